@@ -18,6 +18,16 @@ from tillwatch.operators.windows import latest_event_time, watermark
 from tillwatch.rules import CANCELLATION_PREFIX, GUEST_ID, Rules
 from tillwatch.schemas import EVENT_FIELDS, LINE_KEY
 
+# The tests that a valid line passes, in order, each under the name of its failure.
+QUALITY_RULES = {
+    "missing_invoice": "invoice_no is not null",
+    "cancellation": f"not startswith(invoice_no, '{CANCELLATION_PREFIX}')",
+    "bad_quantity": "quantity > 0",
+    "bad_price": "unit_price > 0 and not isnan(unit_price)",
+    "blank_stock_code": "trim(stock_code) != ''",
+    "missing_time": "event_time is not null",
+}
+
 # Decides between repeats that carry no arrival_id, so that reruns keep the same line.
 CONTENT_ORDER = (
     "event_time",
@@ -36,18 +46,6 @@ def is_cancellation(prefix: str = CANCELLATION_PREFIX) -> Column:
     return F.col("invoice_no").startswith(prefix)
 
 
-def quality_rules() -> dict[str, Column]:
-    """The tests that a valid line passes, in order, each under the name of its failure."""
-    return {
-        "missing_invoice": F.col("invoice_no").isNotNull(),
-        "cancellation": ~is_cancellation(),
-        "bad_quantity": F.col("quantity") > 0,
-        "bad_price": (F.col("unit_price") > 0) & ~F.isnan("unit_price"),
-        "blank_stock_code": F.trim("stock_code") != "",
-        "missing_time": F.col("event_time").isNotNull(),
-    }
-
-
 def with_event_time(bronze: DataFrame) -> DataFrame:
     """Give the event fields their silver names and add ``event_time``, null if unreadable."""
     lines = bronze.withColumnsRenamed(EVENT_FIELDS)
@@ -64,22 +62,22 @@ def drop_cancellations(lines: DataFrame, prefix: str = CANCELLATION_PREFIX) -> D
 
 def keep_positive_quantity(lines: DataFrame) -> DataFrame:
     """Drop lines whose quantity is missing, zero or negative."""
-    return lines.where(quality_rules()["bad_quantity"])
+    return lines.where(QUALITY_RULES["bad_quantity"])
 
 
 def keep_positive_price(lines: DataFrame) -> DataFrame:
     """Drop lines whose price is missing, zero or negative. The price is tested unrounded."""
-    return lines.where(quality_rules()["bad_price"])
+    return lines.where(QUALITY_RULES["bad_price"])
 
 
 def require_stock_code(lines: DataFrame) -> DataFrame:
     """Drop lines whose product code is missing or all spaces. Other codes stay untrimmed."""
-    return lines.where(quality_rules()["blank_stock_code"])
+    return lines.where(QUALITY_RULES["blank_stock_code"])
 
 
 def require_event_time(lines: DataFrame) -> DataFrame:
     """Drop lines without a time."""
-    return lines.where(quality_rules()["missing_time"])
+    return lines.where(QUALITY_RULES["missing_time"])
 
 
 def valid_lines(bronze: DataFrame) -> DataFrame:
@@ -159,15 +157,10 @@ def latest_sale_time(bronze: DataFrame, probe_rows: int = 64) -> datetime | None
     oldest probed line, no other line can beat it. Otherwise the whole table decides.
     """
     valid = valid_lines(bronze)
-    newest = (
-        valid.select("invoice_no", F.unix_micros("event_time").alias("time"))
-        .orderBy(F.desc("time"))
-        .take(probe_rows)
-    )
-    if not newest:
+    newest = valid.orderBy(F.desc("event_time")).limit(probe_rows)
+    probe = newest.agg(F.collect_set("invoice_no"), F.unix_micros(F.min("event_time")))
+    invoices, oldest = probe.first()
+    if not invoices:
         return None
-    probed = valid.where(F.col("invoice_no").isin({line.invoice_no for line in newest}))
-    latest = latest_event_time(dedup_lines(probed))
-    if latest >= instant(newest[-1].time):
-        return latest
-    return latest_event_time(dedup_lines(valid))
+    latest = latest_event_time(dedup_lines(valid.where(F.col("invoice_no").isin(invoices))))
+    return latest if latest >= instant(oldest) else latest_event_time(dedup_lines(valid))

@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillwatch.functions import clock, money
-from tillwatch.functions.columns import ColumnOrName, column
+from tillwatch.functions.columns import ColumnOrName, column, or_zero
 from tillwatch.operators.windows import DEMAND_GROUP
 from tillwatch.rules import LEVEL_OK, Rules, StockBands
 from tillwatch.sources.scratch import materialize
@@ -98,6 +98,42 @@ def alerts_by_level(status: DataFrame) -> DataFrame:
     return counts.orderBy(F.desc("n_alerts"), "alert_level")
 
 
+def stock_sheet_faults(silver: DataFrame, stock: DataFrame) -> DataFrame:
+    """Products whose alert level rests on a missing or doubtful count, or that never sell."""
+    counts = stock.select("stock_code", "initial_stock", F.lit(True).alias("listed"))
+    products = (
+        silver.select("stock_code", "quantity")
+        .unionByName(counts.where(F.col("stock_code").isNotNull()), allowMissingColumns=True)
+        .groupBy("stock_code")
+        .agg(
+            F.count("listed").alias("n_entries"),
+            F.min("initial_stock").alias("lowest_count"),
+            F.max("initial_stock").alias("highest_count"),
+            or_zero(F.sum("quantity")).alias("units_sold"),
+        )
+    )
+    fault = (
+        F.when(F.col("n_entries") == 0, "not_listed")
+        .when(F.col("highest_count").isNull(), "no_count")
+        .when(F.col("highest_count") <= 0, "no_stock")
+        .when(F.col("lowest_count") != F.col("highest_count"), "conflicting_counts")
+        .when(F.col("units_sold") == 0, "never_sold")
+    )
+    return products.withColumn("fault", fault).where(F.col("fault").isNotNull())
+
+
+def reorder_plan(status: DataFrame, forecast: DataFrame, cover_days: int = 7) -> DataFrame:
+    """The units to order of each product whose stock will not last ``cover_days`` at its forecast."""
+    shortfall = F.ceil(F.col("forecast_units") * cover_days) - F.col("estimated_stock_left")
+    days_left = F.floor(F.col("estimated_stock_left") / F.col("forecast_units"))
+    return (
+        status.join(forecast, "stock_code")
+        .where(shortfall > 0)
+        .select("stock_code", "alert_level", "estimated_stock_left", "forecast_units")
+        .withColumns({"days_of_cover": days_left, "units_to_order": shortfall})
+    )
+
+
 def alerts_with_stock_left(
     reorder: DataFrame, stock: DataFrame | None = None, default_stock: int = Rules.default_stock
 ) -> DataFrame:

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from tillwatch.functions import clock, money
 from tillwatch.functions.columns import only_if, or_zero
+from tillwatch.operators.cleaning import require_event_time, with_event_time
 from tillwatch.operators.ordering import earlier_blocks
 from tillwatch.operators.percentiles import percentiles
 from tillwatch.operators.windows import is_closed, latest_event_time
@@ -95,8 +96,24 @@ def _with_front(cells: DataFrame) -> DataFrame:
 
 def ingest_lag(bronze: DataFrame) -> DataFrame:
     """Per ingest hour, percentiles of the seconds between a line's event and its ingestion."""
-    lags = bronze.where(F.col("invoice_date").isNotNull()).select(
+    lags = require_event_time(with_event_time(bronze)).select(
         clock.window_start("ingested_at", clock.HOUR).alias("hour_start"),
-        clock.seconds_between("invoice_date", "ingested_at").alias("lag"),
+        clock.seconds_between("event_time", "ingested_at").alias("lag"),
     )
     return percentiles(lags, ["hour_start"], "lag", (50, 95, 99), count_as="n_rows")
+
+
+def ingest_gaps(bronze: DataFrame, min_gap: timedelta = 15 * clock.MINUTE) -> DataFrame:
+    """The stretches of at least ``min_gap`` between two loads, during which dashboards went stale.
+
+    No such gap fits inside a block of that length, so only each block's first and last load count.
+    """
+    blocks = bronze.groupBy(clock.window_start("ingested_at", min_gap).alias("block")).agg(
+        F.min("ingested_at").alias("resumed_at"), F.max("ingested_at").alias("last_load")
+    )
+    stopped_at = F.max("last_load").over(earlier_blocks("block")).alias("stopped_at")
+    return (
+        blocks.select(stopped_at, "resumed_at")
+        .withColumn("gap_seconds", clock.seconds_between("stopped_at", "resumed_at"))
+        .where(F.col("gap_seconds") >= min_gap.total_seconds())
+    )

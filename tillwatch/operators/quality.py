@@ -1,10 +1,11 @@
 """What ingestion and cleaning discard, and what that does to the reported figures."""
 
+from collections.abc import Sequence
 from functools import reduce
 from itertools import accumulate
 from operator import and_, or_
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillwatch.functions import clock, money
@@ -12,6 +13,7 @@ from tillwatch.functions.columns import only_if
 from tillwatch.functions.events import FEED_FIELDS, event_values, parse_event, values_as_text
 from tillwatch.functions.parsing import is_blank
 from tillwatch.operators import cleaning
+from tillwatch.operators.windows import DEMAND_GROUP
 from tillwatch.schemas import LINE_KEY
 from tillwatch.sources.scratch import materialize
 
@@ -57,8 +59,8 @@ def rejected_lines(bronze: DataFrame) -> DataFrame:
     and for many it shuffles and splits a heavily repeated key adaptively.
     """
     failures = [
-        F.when(~passes.eqNullSafe(True), reason)
-        for reason, passes in cleaning.quality_rules().items()
+        F.when(~F.expr(test).eqNullSafe(True), reason)
+        for reason, test in cleaning.QUALITY_RULES.items()
     ]
     invalid = (
         cleaning.with_event_time(bronze)
@@ -83,8 +85,8 @@ def rejected_lines(bronze: DataFrame) -> DataFrame:
 def quality_funnel(bronze: DataFrame) -> DataFrame:
     """Per ingest date and country, how many rows are left after each rule in turn."""
     group = [clock.utc_date("ingested_at").alias("ingest_date"), "country"]
-    rules = cleaning.quality_rules()
-    passes_up_to = dict(zip(rules, accumulate(rules.values(), and_)))
+    rules = cleaning.QUALITY_RULES
+    passes_up_to = dict(zip(rules, accumulate(map(F.expr, rules.values()), and_)))
     received = cleaning.with_event_time(bronze).select(
         *group,
         F.lit(True).alias("n_received"),
@@ -138,11 +140,11 @@ def net_revenue(bronze: DataFrame) -> DataFrame:
     """
     cancelled = cleaning.is_cancellation()
     quantity = F.col("quantity").cast("long")
-    rules = [test for name, test in cleaning.quality_rules().items() if name != "cancellation"]
+    tests = [test for name, test in cleaning.QUALITY_RULES.items() if name != "cancellation"]
     lines = (
         cleaning.with_event_time(bronze)
         .withColumn("quantity", F.when(cancelled, F.abs(quantity)).otherwise(quantity))
-        .where(reduce(and_, rules))
+        .where(reduce(and_, map(F.expr, tests)))
         .transform(cleaning.dedup_lines)
         .transform(cleaning.with_line_amount)
     )
@@ -154,3 +156,19 @@ def net_revenue(bronze: DataFrame) -> DataFrame:
     )
     net = money.difference("gross_revenue", "cancelled_revenue")
     return products.withColumn("net_revenue", net)
+
+
+def spelling_variants(silver: DataFrame, fields: Sequence[str] = DEMAND_GROUP) -> DataFrame:
+    """Values that differ from a more common one only in case, padding or Unicode form.
+
+    Text compares exactly everywhere else, so each of them splits revenue off into rows of its own.
+    """
+    spellings = (
+        silver.unpivot("total_amount", list(fields), "field", "spelling")
+        .where(F.col("spelling").isNotNull())
+        .groupBy("field", "spelling")
+        .agg(F.count("*").alias("n_lines"), money.total("total_amount").alias("revenue"))
+    )
+    alike = Window.partitionBy("field", F.collate(F.trim("spelling"), "UNICODE_CI"))
+    usual = F.first("spelling").over(alike.orderBy(F.desc("n_lines"), "spelling"))
+    return spellings.withColumn("usual_spelling", usual).where("spelling != usual_spelling")

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tillwatch.functions import clock, money
 from tillwatch.functions.columns import only_if, or_zero
-from tillwatch.operators.windows import is_closed, latest_event_time
+from tillwatch.operators.windows import KPI_GROUP, distinct_count, is_closed, latest_event_time
 from tillwatch.rules import DEFAULT_RULES, Rules
 
 
@@ -67,3 +67,26 @@ def order_overcount(
         money.average(revenue, summed).alias("reported_ticket"),
         money.average(revenue, true).alias("true_ticket"),
     )
+
+
+def estimate_error(silver: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """How far the KPI stream's estimated order counts are from the truth, by size of KPI row.
+
+    Rows are banded by their true orders: from 1, from 10, from 100 and so on.
+    """
+    start = clock.window_start("event_time", rules.kpi_window).alias("window_start")
+    rows = (
+        silver.select(start, *KPI_GROUP, "invoice_no")
+        .distinct()
+        .groupBy("window_start", *KPI_GROUP)
+        .agg(F.count("*").alias("orders"), distinct_count("invoice_no").alias("estimate"))
+    )
+    band = F.pow(10, F.length(F.col("orders").cast("string")) - 1).cast("long")
+    miss = F.abs(F.col("estimate") - F.col("orders"))
+    return rows.groupBy(band.alias("orders_from")).agg(
+        F.count("*").alias("n_rows"),
+        F.count_if(miss > 0).alias("n_rows_off"),
+        F.sum("orders").alias("true_orders"),
+        F.sum("estimate").alias("estimated_orders"),
+        F.max(money.percent(miss, "orders")).alias("worst_error_pct"),
+    )

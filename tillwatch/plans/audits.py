@@ -37,3 +37,8 @@ def late_rows_report(spark: SparkSession, data_dir: str) -> DataFrame:
 def watermark_delay_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
     """For five KPI watermark delays, the revenue lost as late and the revenue kept waiting."""
     return lateness.delay_sweep(inputs.silver(spark, data_dir))
+
+
+def order_estimate_error(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far estimated order counts are off, to decide whether exact ones are worth their cost."""
+    return reconciliation.estimate_error(inputs.silver(spark, data_dir))

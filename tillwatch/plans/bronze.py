@@ -64,6 +64,11 @@ def load_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return table.history().select("version", "operation", load_date, "rows_written", "table_rows")
 
 
+def row_count(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The number of received lines."""
+    return profiles.row_count(raw.order_events(spark, data_dir))
+
+
 def bronze_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows, files, invoices and the range of ingest times of the received lines."""
     return profiles.bronze_profile(raw.order_events(spark, data_dir))
@@ -82,3 +87,8 @@ def feed_file_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 def ingest_lag_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """How fresh the feed was in each hour: percentiles of the delay from event to ingestion."""
     return lateness.ingest_lag(raw.order_events(spark, data_dir))
+
+
+def ingest_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stretches of a quarter of an hour or more in which nothing was loaded."""
+    return lateness.ingest_gaps(raw.order_events(spark, data_dir))

@@ -69,6 +69,11 @@ def alert_breakdown(spark: SparkSession, data_dir: str) -> DataFrame:
     return alerts.alert_breakdown(inputs.reorder(spark, data_dir))
 
 
+def alert_share(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The percentage of reorder rows that do and do not alert."""
+    return alerts.alert_share(inputs.reorder(spark, data_dir))
+
+
 def latest_demand(spark: SparkSession, data_dir: str) -> DataFrame:
     """The twenty newest reorder rows, highest demand first."""
     return alerts.latest_demand(inputs.reorder(spark, data_dir))

@@ -6,6 +6,8 @@ from tillwatch import jobs
 from tillwatch.operators.profiles import layer_growth, layer_totals
 from tillwatch.plans import inputs
 from tillwatch.sources import json_feed, raw
+from tillwatch.sources.files import Folder
+from tillwatch.sources.json_feed import FeedExport
 from tillwatch.sources.scratch import scratch_folder
 from tillwatch.sources.warehouse import Warehouse
 from tillwatch.streaming.continuous import ContinuousRun
@@ -18,8 +20,19 @@ def feed_to_gold_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """Land the feed, carry it through all layers in one pass, and total each table by country."""
     inbox = scratch_folder(spark, "inbox")
     json_feed.land_lines(raw.feed_lines(spark, data_dir), inbox)
-    warehouse = Warehouse.scratch(spark, "feed")
-    run_feed(spark, inbox.path, warehouse.folder.path, warehouse.database)
+    return _totals_after_one_pass(inbox)
+
+
+def history_replay_run(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rehearse the whole flow: export the CSV history as a feed and carry that through to gold."""
+    export = FeedExport(scratch_folder(spark, "replay"))
+    jobs.export_replay(raw.history_lines(spark, data_dir), export)
+    return _totals_after_one_pass(export.current())
+
+
+def _totals_after_one_pass(inbox: Folder) -> DataFrame:
+    warehouse = Warehouse.scratch(inbox.spark, "feed")
+    run_feed(inbox.spark, inbox.path, warehouse.folder.path, warehouse.database)
     return layer_totals({layer: table.read() for layer, table in warehouse.layers.items()})
 
 

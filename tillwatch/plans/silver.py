@@ -72,3 +72,8 @@ def dedup_loss_by_product(spark: SparkSession, data_dir: str) -> DataFrame:
 def net_revenue_by_product(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per product, revenue before and after cancellations."""
     return quality.net_revenue(raw.order_events(spark, data_dir))
+
+
+def spelling_variants(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The product codes and countries that are a more common one, spelled another way."""
+    return quality.spelling_variants(inputs.silver(spark, data_dir))

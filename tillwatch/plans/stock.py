@@ -3,13 +3,18 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tillwatch import jobs
+from tillwatch.models.demand_forecast import forecast_next_day
 from tillwatch.operators import inventory
 from tillwatch.plans import inputs
 from tillwatch.sources import raw
+from tillwatch.sources.scratch import materialize
 from tillwatch.sources.warehouse import Warehouse
 from tillwatch.streaming.deliveries import Deliveries
 from tillwatch.streaming.upserts import StockStatusStage
 
+# The silver columns that a product's sales are computed from.
+_SALES_COLUMNS = ("stock_code", "description", "quantity", "total_amount", "event_time")
+
 
 def stock_status(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the per-product table of sales, stock left and alert level, and return it."""
@@ -19,9 +24,7 @@ def stock_status(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stock_status_upsert_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep one current row per product by upserting each ingest date, and return those rows."""
-    lines = inputs.silver(spark, data_dir).select(
-        "stock_code", "description", "quantity", "total_amount", "event_time", "bronze_ingested_at"
-    )
+    lines = inputs.silver(spark, data_dir).select(*_SALES_COLUMNS, "bronze_ingested_at")
     deliveries = Deliveries.daily(lines, "bronze_ingested_at")
     table = Warehouse.scratch(spark, "live_stock").table("live_stock_status")
     stage = StockStatusStage(deliveries.stream, table, raw.stock_levels(spark, data_dir))
@@ -54,3 +57,16 @@ def stock_band_crossings(spark: SparkSession, data_dir: str) -> DataFrame:
     """When each product first reached each low-stock level."""
     stock = raw.stock_levels(spark, data_dir)
     return inventory.band_crossings(inputs.silver(spark, data_dir), stock)
+
+
+def stock_sheet_faults(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The entries of the hand-kept stock sheet that need a recount, and the products it lacks."""
+    stock = raw.stock_levels(spark, data_dir)
+    return inventory.stock_sheet_faults(inputs.silver(spark, data_dir), stock)
+
+
+def reorder_plan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many units of each product to order so that stock covers a week of forecast demand."""
+    silver = materialize(inputs.silver(spark, data_dir).select(*_SALES_COLUMNS))
+    status = inventory.stock_status(silver, raw.stock_levels(spark, data_dir))
+    return inventory.reorder_plan(status, forecast_next_day(silver))

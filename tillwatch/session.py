@@ -1,4 +1,4 @@
-"""Helpers around the Spark session. The library leaves a caller's settings as it found them."""
+"""Helpers around the caller's Spark session."""
 
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
@@ -45,9 +45,13 @@ def settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
                     spark.conf.set(key, value)
 
 
-def listing_settings(spark: SparkSession) -> dict[str, str]:
-    """List many small folders with one task per core instead of one task per folder."""
-    return _unless_set(spark, {_LISTING_TASKS: str(spark.sparkContext.defaultParallelism)})
+def batch_file_listings(spark: SparkSession) -> None:
+    """Have Spark list many small files with a few tasks per core, instead of one task per file.
+
+    A stream lists files for as long as it runs, so this default stays on the session.
+    """
+    if spark.conf.get(_LISTING_TASKS, None) is None:
+        spark.conf.set(_LISTING_TASKS, max(16, 2 * spark.sparkContext.defaultParallelism))
 
 
 def streaming_settings(spark: SparkSession) -> dict[str, str]:
@@ -57,7 +61,7 @@ def streaming_settings(spark: SparkSession) -> dict[str, str]:
     off the heap in RocksDB unless the session names a state store. On one machine, state gets no
     more partitions than there are cores, because each one costs a file per batch.
     """
-    values = {"spark.sql.streaming.noDataMicroBatches.enabled": "true", **listing_settings(spark)}
+    values = {"spark.sql.streaming.noDataMicroBatches.enabled": "true"}
     if is_local(spark):
         partitions = min(shuffle_partitions(spark), spark.sparkContext.defaultParallelism)
         return values | {"spark.sql.shuffle.partitions": str(partitions)}
@@ -65,7 +69,7 @@ def streaming_settings(spark: SparkSession) -> dict[str, str]:
         f"{_STATE_STORE}.providerClass": _ROCKSDB,
         f"{_STATE_STORE}.rocksdb.changelogCheckpointing.enabled": "true",
     }
-    return values | _unless_set(spark, off_heap)
+    return values | {key: spark.conf.get(key, value) for key, value in off_heap.items()}
 
 
 def in_parallel(spark: SparkSession, jobs: Iterable[Callable[[], T]]) -> list[T]:
@@ -73,7 +77,3 @@ def in_parallel(spark: SparkSession, jobs: Iterable[Callable[[], T]]) -> list[T]
     with ThreadPoolExecutor() as pool:
         running = [pool.submit(inheritable_thread_target(spark)(job)) for job in jobs]
         return [job.result() for job in running]
-
-
-def _unless_set(spark: SparkSession, values: Mapping[str, str]) -> dict[str, str]:
-    return {key: value for key, value in values.items() if spark.conf.get(key, None) is None}

@@ -56,7 +56,8 @@ def split_records(lines: DataFrame, encoding: str = ENCODING) -> DataFrame:
     others = [name for name in lines.columns if name != "csv_bytes"]
     records = lines.where(~F.col("csv_bytes").isin(b"", HEADER.encode(encoding)))
     fields = F.from_csv(F.decode("csv_bytes", encoding), _ALL_TEXT, _DIALECT)
-    return records.select(*others, fields.alias("fields")).select(*others, "fields.*")
+    # As a generator the parser runs once per line, and not again for each later filter on a field.
+    return records.select(*others, F.inline_outer(F.array(fields)))
 
 
 def type_records(records: DataFrame, date_pattern: str = DATE_PATTERN) -> DataFrame:

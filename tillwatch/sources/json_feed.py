@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from tillwatch.functions.columns import ColumnOrName
 from tillwatch.functions.events import FEED_FIELDS, event_values, parse_event
 from tillwatch.functions.parsing import is_blank
-from tillwatch.session import listing_settings, settings, shuffle_partitions
+from tillwatch.session import batch_file_listings, shuffle_partitions
 from tillwatch.sources.files import Folder
 
 # Spark skips files that are over a week older than the newest one. A late upload must still load.
@@ -72,6 +72,7 @@ def stream_json(
     max_files_per_batch: int | None = None,
 ) -> DataFrame:
     """The events of every file that appears at or below ``path``, each read once, with lineage."""
+    batch_file_listings(spark)
     reader = spark.readStream.options(recursiveFileLookup=True, maxFileAge=_ANY_FILE_AGE)
     if max_files_per_batch:
         reader = reader.option("maxFilesPerTrigger", max_files_per_batch)
@@ -104,8 +105,8 @@ class FeedExport:
         with self.folder.publishing(f"export-{self._newest() + 1}") as draft:
             write_jsonl_batches(events, draft.path)
         spark = self.folder.spark
-        with settings(spark, listing_settings(spark)):
-            return spark.read.schema(events.schema).json(self.current().path).select(events.columns)
+        batch_file_listings(spark)
+        return spark.read.schema(events.schema).json(self.current().path).select(events.columns)
 
     def _newest(self) -> int:
         return max(self.folder.numbers("export-"), default=0)

@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tillwatch.schemas import enforce_schema, evolve_schema
-from tillwatch.session import listing_settings, settings
+from tillwatch.session import batch_file_listings
 from tillwatch.sources.files import Folder
 
 log = logging.getLogger(__name__)
@@ -73,6 +73,7 @@ class Table:
         self.spark = folder.spark
         self.folder = folder
         self.name = name
+        batch_file_listings(self.spark)
 
     def head(self) -> Commit | None:
         """The record of the newest version; ``None`` if the table does not exist."""
@@ -112,8 +113,7 @@ class Table:
         # Each folder is named, since Spark takes two scans of one path for the same rows.
         versions = range(max(since, head.generation), head.version + 1)
         paths = [(self.folder / _place(head.generation, version)).path for version in versions]
-        with settings(self.spark, listing_settings(self.spark)):
-            return self.spark.read.schema(head.schema).options(**_DATA_FILES).parquet(*paths)
+        return self.spark.read.schema(head.schema).options(**_DATA_FILES).parquet(*paths)
 
     def read_stream(self) -> DataFrame:
         """The appended rows as a stream. Rewrites are not appends, so they are not seen."""

@@ -86,7 +86,9 @@ class ContinuousRun:
         # Silver keeps its state in its own table, and reports on it in the table's history.
         notes = F.col("notes")
         return batches.select(
-            *("layer", "batch_id", "started_at", "rows_in", "rows_written", "duration_ms"),
+            *("layer", "batch_id", "started_at"),
+            F.coalesce(notes["rows_in"].cast("long"), "rows_in").alias("rows_in"),
+            *("rows_written", "duration_ms"),
             F.coalesce(notes["state_rows"].cast("long"), "state_rows").alias("state_rows"),
             F.coalesce(notes["watermark"].cast("timestamp"), "watermark").alias("watermark"),
         ).orderBy("started_at", "layer")

@@ -9,6 +9,10 @@ from tillwatch.functions.columns import ColumnOrName, column
 from tillwatch.sources.scratch import scratch_folder
 from tillwatch.streaming.stage import Stage, run_available
 
+# Rows stored in arrival order put a whole delivery in few files. Small row groups let many tasks
+# share each of them.
+_SPLITTABLE = {"parquet.block.row.count.limit": 100_000}
+
 
 class Deliveries:
     """Splits rows by a label in one pass, and releases them to ``stream`` one label at a time.
@@ -21,7 +25,7 @@ class Deliveries:
         folder = scratch_folder(spark, "deliveries")
         self._waiting, self._arrived = folder / "waiting", folder / "arrived"
         labelled = rows.withColumn("delivery", column(label))
-        labelled.write.partitionBy("delivery").parquet(self._waiting.path)
+        labelled.write.options(**_SPLITTABLE).partitionBy("delivery").parquet(self._waiting.path)
         self._arrived.create()
         self._schema = rows.schema
         reader = spark.readStream.schema(rows.schema).option("recursiveFileLookup", True)

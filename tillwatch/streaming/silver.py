@@ -71,6 +71,7 @@ class SilverStage(Stage):
             watermark = max(watermark or reached, reached)
         notes = {
             "watermark": F.lit(watermark and watermark.isoformat()),
+            "rows_in": F.lit(arrived.lines),
             "late_rows": F.lit(arrived.late),
             "state_rows": F.lit(state_rows) + F.count("*"),
         }
