@@ -64,9 +64,9 @@ def _watch(spark, args):
     deadline = time.monotonic() + args.seconds
     with ContinuousRun(events, _warehouse(spark, args), interval=interval) as run:
         while time.monotonic() < deadline:
-            run.await_caught_up()
+            run.await_arrival()
             run.record_progress()
-    return run.progress()
+    return run.progress.read()
 
 
 def _rebuild(spark, args):
@@ -74,6 +74,8 @@ def _rebuild(spark, args):
     warehouse = _warehouse(spark, args)
     silver = jobs.rebuild_silver(Warehouse(spark, args.source).bronze.read(), warehouse)
     jobs.rebuild_gold(silver, warehouse)
+    for table in (warehouse.kpi, warehouse.reorder):
+        warehouse.register(table)
 
 
 def _publish(spark, args):

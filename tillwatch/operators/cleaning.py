@@ -46,6 +46,11 @@ def is_cancellation(prefix: str = CANCELLATION_PREFIX) -> Column:
     return F.col("invoice_no").startswith(prefix)
 
 
+def is_valid(waived: Sequence[str] = ()) -> Column:
+    """Whether a line passes every quality rule but the waived ones. Null means that it does not."""
+    return F.expr(" and ".join(test for name, test in QUALITY_RULES.items() if name not in waived))
+
+
 def with_event_time(bronze: DataFrame) -> DataFrame:
     """Give the event fields their silver names and add ``event_time``, null if unreadable."""
     lines = bronze.withColumnsRenamed(EVENT_FIELDS)

@@ -140,11 +140,10 @@ def net_revenue(bronze: DataFrame) -> DataFrame:
     """
     cancelled = cleaning.is_cancellation()
     quantity = F.col("quantity").cast("long")
-    tests = [test for name, test in cleaning.QUALITY_RULES.items() if name != "cancellation"]
     lines = (
         cleaning.with_event_time(bronze)
         .withColumn("quantity", F.when(cancelled, F.abs(quantity)).otherwise(quantity))
-        .where(reduce(and_, map(F.expr, tests)))
+        .where(cleaning.is_valid(waived=["cancellation"]))
         .transform(cleaning.dedup_lines)
         .transform(cleaning.with_line_amount)
     )

@@ -68,5 +68,5 @@ def continuous_run_progress(spark: SparkSession, data_dir: str) -> DataFrame:
     events = json_feed.stream_json(spark, inbox.path)
     with ContinuousRun(events, Warehouse.scratch(spark, "continuous")) as run:
         json_feed.land_lines(later, inbox)
-        run.await_caught_up()
-    return run.progress()
+        run.await_arrival("silver")
+    return run.progress.read()

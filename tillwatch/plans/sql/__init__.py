@@ -17,13 +17,14 @@ def names() -> list[str]:
 
 def statement(name: str) -> str:
     """The complete statement for a query."""
-    return with_definitions(_text(name))
+    return with_definitions(body(name))
 
 
 def with_definitions(select: str) -> str:
     """A ``SELECT`` preceded by the shared definitions of bronze, silver and gold."""
-    return f"{_text(_DEFINITIONS)}SELECT * FROM (\n{select}\n)"
+    return f"{body(_DEFINITIONS)}SELECT * FROM (\n{select}\n)"
 
 
-def _text(name: str) -> str:
+def body(name: str) -> str:
+    """The text of one ``.sql`` file, without the shared definitions."""
     return (files(__name__) / f"{name}.sql").read_text(encoding="utf-8")

@@ -57,11 +57,15 @@ def batch_file_listings(spark: SparkSession) -> None:
 def streaming_settings(spark: SparkSession) -> dict[str, str]:
     """The settings that a stream is started under.
 
-    Windows are closed by batches without input, so those must be on. On a cluster, state is kept
-    off the heap in RocksDB unless the session names a state store. On one machine, state gets no
-    more partitions than there are cores, because each one costs a file per batch.
+    Windows are closed by batches without input, so those must be on, and idle triggers are
+    reported promptly. On a cluster, state is kept off the heap in RocksDB unless the session names
+    a state store. On one machine, state gets no more partitions than there are cores, because each
+    one costs a file per batch.
     """
-    values = {"spark.sql.streaming.noDataMicroBatches.enabled": "true"}
+    values = {
+        "spark.sql.streaming.noDataMicroBatches.enabled": "true",
+        "spark.sql.streaming.noDataProgressEventInterval": "1s",
+    }
     if is_local(spark):
         partitions = min(shuffle_partitions(spark), spark.sparkContext.defaultParallelism)
         return values | {"spark.sql.shuffle.partitions": str(partitions)}

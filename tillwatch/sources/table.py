@@ -29,6 +29,10 @@ from tillwatch.sources.files import Folder
 
 log = logging.getLogger(__name__)
 
+# The operation under which a table's history lists a micro-batch.
+STREAMING_UPDATE = "STREAMING UPDATE"
+
+# Compaction aims at one file per core, within these sizes.
 MIN_FILE_BYTES = 8 << 20
 MAX_FILE_BYTES = 128 << 20
 
@@ -167,7 +171,7 @@ class Table:
         head = self.prepare(rows.schema)
         if batch_id is not None and self.holds_batch(batch_id):
             return head
-        operation = "WRITE" if batch_id is None else "STREAMING UPDATE"
+        operation = "WRITE" if batch_id is None else STREAMING_UPDATE
         return self._publish(
             head, operation, head.schema, rows, batch_id=batch_id, notes=notes, split_by=split_by
         )

@@ -51,6 +51,11 @@ class Warehouse:
         )
         return table.register()
 
+    def register_layers(self) -> None:
+        """Make the four layer tables readable by name."""
+        for table in self.layers.values():
+            self.register(table)
+
     def publish(
         self, name: str, rows: DataFrame, notes: Mapping[str, Column] | None = None
     ) -> DataFrame:

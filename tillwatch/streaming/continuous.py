@@ -1,26 +1,21 @@
-"""Keeping all layers running on a timer, with a record of every batch."""
+"""Keeping all layers running on a timer."""
 
 import time
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable
 from datetime import UTC, datetime, timedelta
-from functools import reduce
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming.listener import StreamingQueryProgress
 
 from tillwatch.rules import DEFAULT_RULES, Rules
 from tillwatch.sources.warehouse import Warehouse
-from tillwatch.streaming.layers import TIERS, layer_stages
-from tillwatch.streaming.stage import run_available
+from tillwatch.streaming.layers import GOLD, TIERS, layer_stages, run_layers
+from tillwatch.streaming.progress import ProgressLog
 
 TRIGGER_INTERVAL = timedelta(seconds=10)
 
 _POLL_SECONDS = 0.1
-_PROGRESS_FIELDS = """
-    name string, batchId long, timestamp timestamp, numInputRows long, batchDuration long,
-    eventTime struct<watermark: timestamp>, stateOperators array<struct<numRowsTotal: long>>
-"""
 
 
 class ContinuousRun:
@@ -40,102 +35,62 @@ class ContinuousRun:
         self.warehouse = warehouse
         self.interval = interval
         self.stages = layer_stages(events, warehouse, rules)
-        self._log = warehouse.table("stream_progress")
-        self._queries: dict[str, StreamingQuery] = {}
-        self._recorded: dict[str, int] = {}
+        self.progress = ProgressLog(warehouse)
+        self._running: dict[str, StreamingQuery] = {}
 
     def __enter__(self) -> "ContinuousRun":
         # A query fires once as it starts, so starting tier by tier clears any backlog at once.
         try:
             for tier in TIERS:
-                started = datetime.now(UTC).replace(microsecond=0)
                 for layer in tier:
-                    self._queries[layer] = self.stages[layer].start(self.interval)
-                self._await_trigger(tier, started)
+                    self._running[layer] = self.stages[layer].start(self.interval)
+                self._await(tier, lambda report: True)
+            self.warehouse.register_layers()
         except BaseException:
-            self._stop()
+            self._stop(*self._running)
             raise
         return self
 
     def __exit__(self, error_type, error, traceback) -> None:
-        self._stop()
-        finished = list(self._queries.values())
+        queries = self._stop("bronze", "silver")
+        try:
+            if error is None:
+                # Windows are written by the batch after the one that closes them. Spark would not
+                # run that batch after a restart unless there were new input.
+                self._await(GOLD, lambda report: report.numInputRows == 0)
+        finally:
+            queries += self._stop(*GOLD)
         if error is None:
-            for tier in TIERS:
-                finished += run_available(*[self.stages[layer] for layer in tier])
-        self._record(finished)
+            queries += run_layers(self.stages)
+            self.progress.record(queries)
+            self.warehouse.register_layers()
 
-    def await_caught_up(self) -> None:
-        """Wait for one trigger of each tier in turn, which carries the files landed so far to gold."""
+    def await_arrival(self, layer: str = "kpi") -> None:
+        """Wait until the timers have carried the files landed so far into a layer's tier."""
         for tier in TIERS:
-            self._await_trigger(tier, datetime.now(UTC))
+            self._await(tier, _began_after(datetime.now(UTC)))
+            if layer in tier:
+                return
 
     def record_progress(self) -> None:
-        """Store the figures of the batches since the last call. Spark keeps only the last 100."""
-        self._record(self._queries.values())
-
-    def progress(self) -> DataFrame:
-        """Each recorded batch's rows in and out, duration, state size and watermark."""
-        loads = [
-            table.history()
-            .where(F.col("operation") == "STREAMING UPDATE")
-            .withColumns({"name": F.lit(table.name), "layer": F.lit(layer)})
-            for layer, table in self.warehouse.layers.items()
-        ]
-        batches = self._log.read().join(reduce(DataFrame.union, loads), ["name", "batch_id"])
-        # Silver keeps its state in its own table, and reports on it in the table's history.
-        notes = F.col("notes")
-        return batches.select(
-            *("layer", "batch_id", "started_at"),
-            F.coalesce(notes["rows_in"].cast("long"), "rows_in").alias("rows_in"),
-            *("rows_written", "duration_ms"),
-            F.coalesce(notes["state_rows"].cast("long"), "state_rows").alias("state_rows"),
-            F.coalesce(notes["watermark"].cast("timestamp"), "watermark").alias("watermark"),
-        ).orderBy("started_at", "layer")
-
-    def _await_trigger(self, layers: Iterable[str], moment: datetime) -> None:
-        """Wait until each layer has finished a trigger that began at ``moment`` or later."""
+        """Add the batches since the last call to ``progress``. Call it now and then."""
+        self.progress.record(self._running.values())
+
+    def _await(self, layers: Iterable[str], holds: Callable[[StreamingQueryProgress], bool]) -> None:
+        """Wait until each layer's last trigger meets a condition; raise if any stream has died."""
         for layer in layers:
-            while not _has_fired(self._queries[layer], moment):
-                for query in self._queries.values():
+            while (report := self._running[layer].lastProgress) is None or not holds(report):
+                for query in self._running.values():
                     if not query.isActive:
                         raise query.exception() or RuntimeError(f"{query.name} was stopped")
                 time.sleep(_POLL_SECONDS)
 
-    def _stop(self) -> None:
-        for query in self._queries.values():
+    def _stop(self, *layers: str) -> list[StreamingQuery]:
+        queries = [self._running.pop(layer) for layer in layers]
+        for query in queries:
             query.stop()
+        return queries
 
-    def _record(self, queries: Iterable[StreamingQuery]) -> None:
-        reports = []
-        for query in queries:
-            for report in query.recentProgress:
-                is_batch = "addBatch" in report.durationMs
-                if is_batch and report.batchId > self._recorded.get(report.name, -1):
-                    self._recorded[report.name] = report.batchId
-                    reports.append(report.json)
-        texts = F.explode(F.lit(reports).cast("array<string>")).alias("text")
-        parsed = self.warehouse.spark.range(0, 1, numPartitions=1).select(texts)
-        state_rows = F.aggregate("stateOperators.numRowsTotal", F.lit(0).cast("long"), F.try_add)
-        batches = (
-            parsed.select(F.from_json("text", _PROGRESS_FIELDS).alias("report"))
-            .select("report.*")
-            .select(
-                "name",
-                F.col("batchId").alias("batch_id"),
-                F.col("timestamp").alias("started_at"),
-                F.col("numInputRows").alias("rows_in"),
-                F.col("batchDuration").alias("duration_ms"),
-                state_rows.alias("state_rows"),
-                "eventTime.watermark",
-            )
-        )
-        if reports:
-            self._log.append(batches)
-        else:
-            self._log.prepare(batches.schema)
-
-
-def _has_fired(query: StreamingQuery, moment: datetime) -> bool:
-    report = query.lastProgress
-    return report is not None and datetime.fromisoformat(report.timestamp) >= moment
+
+def _began_after(moment: datetime) -> Callable[[StreamingQueryProgress], bool]:
+    return lambda report: datetime.fromisoformat(report.timestamp) >= moment

@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from tillwatch.functions import clock
 from tillwatch.operators.windows import kpi_window, reorder_window, watermark
@@ -12,8 +13,10 @@ from tillwatch.sources.warehouse import DEFAULT_DATABASE, Warehouse
 from tillwatch.streaming.silver import SilverStage
 from tillwatch.streaming.stage import Stage, run_available
 
+GOLD = ("kpi", "reorder")
+
 # The layers in the order in which they run. Those of one tier do not depend on each other.
-TIERS = (("bronze",), ("silver",), ("kpi", "reorder"))
+TIERS = (("bronze",), ("silver",), GOLD)
 
 
 def bronze_stage(events: DataFrame, table: Table) -> Stage:
@@ -46,10 +49,12 @@ def layer_stages(
     return {"bronze": bronze, "silver": silver, "kpi": kpi, "reorder": reorder}
 
 
-def run_layers(stages: dict[str, Stage]) -> None:
+def run_layers(stages: dict[str, Stage]) -> list[StreamingQuery]:
     """Carry everything that has arrived through all layers, then stop."""
+    finished = []
     for tier in TIERS:
-        run_available(*[stages[layer] for layer in tier])
+        finished += run_available(*[stages[layer] for layer in tier])
+    return finished
 
 
 def run_feed(
@@ -68,6 +73,5 @@ def run_feed(
     warehouse = Warehouse(spark, root, database)
     events = stream_json(spark, input_dir, max_files_per_batch=max_files_per_batch)
     run_layers(layer_stages(events, warehouse, rules))
-    for table in warehouse.layers.values():
-        warehouse.register(table)
+    warehouse.register_layers()
     return warehouse

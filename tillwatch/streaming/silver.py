@@ -3,13 +3,19 @@
 from bisect import bisect_left
 from datetime import datetime, timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tillwatch.functions import clock
 from tillwatch.functions.columns import or_zero
-from tillwatch.operators.cleaning import as_silver, dedup_lines, valid_lines
+from tillwatch.operators.cleaning import (
+    as_silver,
+    dedup_lines,
+    is_valid,
+    valid_lines,
+    with_event_time,
+)
 from tillwatch.rules import Rules
 from tillwatch.schemas import LINE_KEY
 from tillwatch.sources.table import Commit, Table
@@ -39,39 +45,31 @@ class SilverStage(Stage):
 
     def __init__(self, bronze: DataFrame, table: Table, delay: timedelta = Rules.silver_delay):
         self.delay = delay
-        lines = valid_lines(bronze).drop("invoice_date", "source_file_size", "source_file_modtime")
-        super().__init__(lines, table)
+        super().__init__(bronze.drop("source_file_size", "source_file_modtime"), table)
 
     def stored_schema(self) -> StructType:
-        return as_silver(self.rows).schema
+        return as_silver(valid_lines(self.rows)).schema
 
     def load(self, batch: DataFrame, batch_id: int) -> None:
         head = self.table.head()
         watermark = saved_watermark(head)
-        is_late = F.col("event_time") <= clock.literal(watermark)
-        key_bytes = F.octet_length(F.concat(*LINE_KEY)) + _ROW_OVERHEAD_BYTES
-        arrived = batch.agg(
-            F.count("*").alias("lines"),
-            F.count_if(is_late).alias("late"),
-            or_zero(F.sum(key_bytes)).alias("key_bytes"),
-            F.unix_micros(F.max("event_time")).alias("latest"),
-        ).first()
-
+        arrived = _measure(batch, watermark)
+        lines, state_rows = valid_lines(batch), 0
         if watermark is None:
-            fresh, state_rows = dedup_lines(batch), 0
+            fresh = dedup_lines(lines)
         else:
             known, state_rows = self._remembered_keys(head, watermark - self.delay)
-            is_small = arrived.key_bytes <= BROADCAST_BYTES
-            if is_small and arrived.lines * BROADCAST_RATIO <= state_rows:
-                known = known.join(F.broadcast(batch.select(*LINE_KEY)), list(LINE_KEY), "semi")
-            fresh = dedup_lines(batch.where(~is_late)).join(known, list(LINE_KEY), "anti")
+            if arrived.key_bytes <= BROADCAST_BYTES and arrived.rows * BROADCAST_RATIO <= state_rows:
+                known = known.join(F.broadcast(lines.select(*LINE_KEY)), list(LINE_KEY), "semi")
+            on_time = lines.where(F.col("event_time") > clock.literal(watermark))
+            fresh = dedup_lines(on_time).join(known, list(LINE_KEY), "anti")
 
-        if arrived.lines:
+        if arrived.latest is not None:
             reached = clock.instant(arrived.latest) - self.delay
             watermark = max(watermark or reached, reached)
         notes = {
             "watermark": F.lit(watermark and watermark.isoformat()),
-            "rows_in": F.lit(arrived.lines),
+            "rows_in": F.lit(arrived.rows),
             "late_rows": F.lit(arrived.late),
             "state_rows": F.lit(state_rows) + F.count("*"),
         }
@@ -92,6 +90,19 @@ class SilverStage(Stage):
         return recent.select(*LINE_KEY), head.table_rows - self.table.commit(first - 1).table_rows
 
 
+def _measure(batch: DataFrame, watermark: datetime | None) -> Row:
+    """A batch's ``rows`` and ``key_bytes``, its ``late`` valid lines and its ``latest`` one."""
+    valid_time = F.when(is_valid(), F.col("event_time"))
+    key_bytes = F.octet_length(F.concat(*LINE_KEY)) + _ROW_OVERHEAD_BYTES
+    figures = with_event_time(batch).agg(
+        F.count("*").alias("rows"),
+        or_zero(F.sum(key_bytes)).alias("key_bytes"),
+        F.count_if(valid_time <= clock.literal(watermark)).alias("late"),
+        F.unix_micros(F.max(valid_time)).alias("latest"),
+    )
+    return figures.first()
+
+
 def saved_watermark(commit: Commit) -> datetime | None:
     """Silver's watermark after a version; ``None`` before its first valid line."""
     saved = commit.notes.get("watermark")
