@@ -129,3 +129,17 @@ def test_an_upsert_touches_only_its_keys(spark, table):
     assert set(rows(keyed.read())) == {("a", 1), ("b", 2), ("c", 2), (None, 2)}
     table.compact()
     assert keyed.read().count() == 4
+
+
+def test_a_write_that_was_overtaken_is_not_published(spark, table, monkeypatch):
+    table.append(numbers(spark, 0, 3))
+    count_files = table.file_count
+
+    def append_meanwhile():
+        table.append(numbers(spark, 3, 3))
+        return count_files()
+
+    monkeypatch.setattr(table, "file_count", append_meanwhile)
+    with pytest.raises(RuntimeError, match="another writer"):
+        table.compact()
+    assert table.head().operation == "WRITE"

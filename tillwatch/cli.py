@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tillwatch import jobs
 from tillwatch.operators import ordering
 from tillwatch.reports import REPORTS, report
+from tillwatch.session import PARQUET_TIMES
 from tillwatch.sources.csv_history import scan_csv_lines, validate_csv
 from tillwatch.sources.files import Folder
 from tillwatch.sources.json_feed import FeedExport, stream_json
@@ -30,7 +31,7 @@ def main(argv: Sequence[str] | None = None) -> None:
     logging.basicConfig(format="%(asctime)s %(message)s")
     logging.getLogger("tillwatch").setLevel(logging.INFO)
     builder = SparkSession.builder.appName("tillwatch").config("spark.sql.session.timeZone", "UTC")
-    result = args.command(builder.getOrCreate(), args)
+    result = args.command(builder.config(map=PARQUET_TIMES).getOrCreate(), args)
     if result is not None:
         result.show(args.rows, truncate=False)
 

@@ -14,8 +14,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillwatch.functions import clock
-from tillwatch.functions.columns import ColumnOrName, only_if, or_zero, same_key
-from tillwatch.operators.windows import is_closed
+from tillwatch.functions.columns import ColumnOrName, only_if, or_zero
+from tillwatch.operators.skew import hot_keys, salted_join
+from tillwatch.operators.windows import DEMAND_GROUP, WINDOW, is_closed
 from tillwatch.rules import DEFAULT_RULES, Rules
 from tillwatch.sources.scratch import materialize
 
@@ -85,7 +86,12 @@ def _examples(rows: DataFrame, rules: Rules) -> DataFrame:
             "usual_units": _usual(units, "stock_code"),
         }
     )
-    context = materialize(_shop_context(rows, size))
+    # As part of a struct, a missing country matches itself in the join.
+    place = F.struct("window_start", "country")
+    context = _shop_context(rows, size).withColumn("place", place).drop("window_start", "country")
+    context = materialize(context)
+    rushes = hot_keys(context, ["place"], "orders")
+    joined = salted_join(products.withColumn("place", place), context, ["place"], rushes, "stock_code")
     everything = F.col("usual_shop") + 1
     even_share = size / clock.DAY
     features = {
@@ -98,12 +104,8 @@ def _examples(rows: DataFrame, rules: Rules) -> DataFrame:
         "time_share": F.col("usual_time") / everything + even_share,
         "next_time_share": F.col("usual_next_time") / everything + even_share,
     }
-    key = ("window_start", "country")
-    return products.join(context, same_key(products, context, key)).select(
-        *[products[name] for name in key],
-        *("window_end", "stock_code", "alerts_next"),
-        *[F.log(features[name]).alias(name) for name in FEATURES],
-    )
+    logs = [F.log(features[name]).alias(name) for name in FEATURES]
+    return joined.select(*WINDOW, *DEMAND_GROUP, "alerts_next", *logs)
 
 
 def _shop_context(rows: DataFrame, size: timedelta) -> DataFrame:

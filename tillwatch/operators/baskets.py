@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from tillwatch.functions.columns import only_if
 from tillwatch.operators.components import connected_components
+from tillwatch.operators.skew import hot_keys, salted_join
 from tillwatch.schemas import LINE_KEY
 from tillwatch.session import shuffle_partitions
 from tillwatch.sources.scratch import materialize
@@ -28,30 +29,41 @@ MIN_SHARE = Fraction(1, 5)
 # An invoice with more lines than this has its candidates spread over several tasks.
 TILE_LINES = 256
 
+_LINK = ("stock_code", "partner")
+
 
 def co_purchase_groups(
-    silver: DataFrame, min_shared: int = MIN_SHARED, min_share: Fraction = MIN_SHARE
+    sold: DataFrame, min_shared: int = MIN_SHARED, min_share: Fraction = MIN_SHARE
 ) -> DataFrame:
     """Every sold product with the size and smallest code of the group that its links chain into."""
-    lines = _with_invoice_size(materialize(silver.select(*LINE_KEY).distinct()))
+    lines = materialize(sold.select(*LINE_KEY).distinct())
+    lines = materialize(_with_count(lines, "invoice_no", "size"))
     products = materialize(_profile(lines, min_shared, min_share))
-    roots = connected_components(_links(lines, products)).toDF("stock_code", "group_code")
-    sizes = roots.groupBy("group_code").agg((F.count("*") + 1).alias("group_size"))
-    return (
-        products.join(roots, "stock_code", "left")
-        .withColumn("group_code", F.coalesce("group_code", "stock_code"))
-        .join(sizes, "group_code", "left")
-        .select("stock_code", "group_code", F.coalesce("group_size", F.lit(1)).alias("group_size"))
+
+    linkable = products.where(F.col("invoices") >= F.col("need"))
+    leaders = materialize(
+        linkable.groupBy(*linkable.drop("stock_code").columns).agg(
+            F.min("stock_code").alias("stock_code"), F.count("*").alias("twins")
+        )
+    )
+    links = _twin_links(linkable, leaders).union(_overlap_links(lines, leaders))
+
+    roots = connected_components(links).toDF("stock_code", "root")
+    members = products.join(roots, "stock_code", "left").select(
+        "stock_code", F.coalesce("root", "stock_code").alias("group_code")
     )
+    groups = _with_count(members, "group_code", "group_size")
+    return groups.select("stock_code", "group_code", "group_size")
 
 
-def _with_invoice_size(lines: DataFrame) -> DataFrame:
-    sizes = lines.groupBy("invoice_no").agg(F.count("*").alias("size"))
-    return materialize(lines.join(sizes, "invoice_no"))
+def _with_count(rows: DataFrame, key: str, name: str) -> DataFrame:
+    """Add the number of products that share each row's key."""
+    counts = materialize(rows.groupBy(key).agg(F.count("*").alias(name)))
+    return salted_join(rows, counts, [key], hot_keys(counts, [key], name), spread_by="stock_code")
 
 
 def _profile(lines: DataFrame, min_shared: int, min_share: Fraction) -> DataFrame:
-    """Per product: its ``invoices``, their ``fingerprint``, and how many a link must share.
+    """Per product: its ``invoices``, their 128-bit ``fingerprint``, and how many a link must share.
 
     Its ``aside`` invoices are those larger than ``size_limit``. They are found from a histogram
     of invoice sizes, so the invoices of a best seller are never ranked in one task.
@@ -78,29 +90,29 @@ def _profile(lines: DataFrame, min_shared: int, min_share: Fraction) -> DataFram
     )
 
 
-def _links(lines: DataFrame, products: DataFrame) -> DataFrame:
-    """Enough links to connect every group, as two columns of product codes."""
-    linkable = products.where(F.col("invoices") >= F.col("need"))
-    distinct = linkable.groupBy(*linkable.drop("stock_code").columns).agg(
-        F.min("stock_code").alias("stock_code")
-    )
-    twins = linkable.select("fingerprint", "stock_code").join(
-        distinct.select("fingerprint", F.col("stock_code").alias("partner")), "fingerprint"
-    )
-    members = lines.join(distinct.drop("fingerprint"), "stock_code")
+def _twin_links(products: DataFrame, leaders: DataFrame) -> DataFrame:
+    """A link from each product to the leader of those with the very same invoices."""
+    partners = leaders.select("fingerprint", F.col("stock_code").alias("partner"))
+    hot = hot_keys(leaders, ["fingerprint"], "twins")
+    return salted_join(products, partners, ["fingerprint"], hot, "stock_code").select(*_LINK)
+
+
+def _overlap_links(lines: DataFrame, leaders: DataFrame) -> DataFrame:
+    """All links between leaders."""
+    best_sellers = hot_keys(leaders, ["stock_code"], "invoices")
+    members = salted_join(lines, leaders, ["stock_code"], best_sellers, spread_by="invoice_no")
     is_aside = F.col("size") > F.col("size_limit")
     candidates = materialize(_candidates(members.where(~is_aside)))
+
+    aside, undecided = members.where(is_aside).select(*LINE_KEY), candidates.where("missing > 0")
     confirmed = (
-        candidates.where(F.col("missing") > 0)
-        .join(members.where(is_aside).select(*LINE_KEY), "stock_code")
+        salted_join(aside, undecided, ["stock_code"], best_sellers, spread_by="invoice_no")
         .join(lines.withColumnRenamed("stock_code", "partner"), ["invoice_no", "partner"], "semi")
-        .groupBy("stock_code", "partner", "missing")
+        .groupBy(*_LINK, "missing")
         .count()
-        .where(F.col("count") >= F.col("missing"))
+        .where("count >= missing")
     )
-    found = (twins, candidates.where(F.col("missing") <= 0), confirmed)
-    first, *others = [links.select("stock_code", "partner") for links in found]
-    return first.union(others[0]).union(others[1])
+    return candidates.where("missing <= 0").select(*_LINK).union(confirmed.select(*_LINK))
 
 
 def _candidates(members: DataFrame) -> DataFrame:
@@ -109,7 +121,8 @@ def _candidates(members: DataFrame) -> DataFrame:
     ``stock_code`` is the product with the lower size limit. Every shared invoice up to that limit
     has been counted, so the missing ones can only be among those that it set aside.
     """
-    tiles = F.least(F.ceil(F.col("size") / TILE_LINES), F.lit(shuffle_partitions(members.sparkSession)))
+    most_tiles = F.lit(shuffle_partitions(members.sparkSession))
+    tiles = F.least(F.ceil(F.col("size") / TILE_LINES), most_tiles)
     own = members.withColumn("tile", F.pmod(F.xxhash64("stock_code"), tiles) + 1).alias("own")
     other = members.withColumn("tile", F.explode(F.sequence(F.lit(1), tiles))).alias("other")
     return (
@@ -124,6 +137,6 @@ def _candidates(members: DataFrame) -> DataFrame:
         )
         .count()
         .withColumn("missing", F.col("target") - F.col("count"))
-        .where(F.col("missing") <= F.col("aside"))
-        .select("stock_code", "partner", "missing")
+        .where("missing <= aside")
+        .select(*_LINK, "missing")
     )

@@ -14,6 +14,7 @@ from pyspark.sql.types import TimestampType
 from tillwatch.functions.clock import instant
 from tillwatch.functions.money import line_amount
 from tillwatch.functions.parsing import iso_timestamp
+from tillwatch.operators.skew import thin_repeats
 from tillwatch.operators.windows import latest_event_time, watermark
 from tillwatch.rules import CANCELLATION_PREFIX, GUEST_ID, Rules
 from tillwatch.schemas import EVENT_FIELDS, LINE_KEY
@@ -106,11 +107,12 @@ def dedup_lines(
     Spark applies the rank filter before the shuffle too, so each task sends one line per key,
     however many copies it read.
 
-    In a stream it is whichever line Spark meets first. A key is remembered until the watermark
-    is ``delay`` past it, and lines behind the watermark are dropped.
+    In a stream it is any one line of the first batch that has the key. A key is remembered until
+    the watermark is ``delay`` past it, and lines behind the watermark are dropped.
     """
     if lines.isStreaming:
-        return watermark(lines, delay).dropDuplicatesWithinWatermark(list(keys))
+        thinned = thin_repeats(lines, keys, latest_by="event_time")
+        return watermark(thinned, delay).dropDuplicatesWithinWatermark(list(keys))
     order = ["arrival_id"] if "arrival_id" in lines.columns else CONTENT_ORDER
     place = F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
     return lines.withColumn("_place", place).where(F.col("_place") == 1).drop("_place")
@@ -154,18 +156,19 @@ def clean_orders(bronze: DataFrame) -> DataFrame:
     return as_silver(dedup_lines(valid_lines(bronze)))
 
 
-def latest_sale_time(bronze: DataFrame, probe_rows: int = 64) -> datetime | None:
+def latest_sale_time(bronze: DataFrame, probe_rows: int = 32) -> datetime | None:
     """The latest event time in ``clean_orders(bronze)``, usually without deduplicating it all.
 
-    The newest valid line may be a repeat that silver drops, so the invoices of the newest
+    The newest valid line may be a repeat that silver drops, so the keys of the newest
     ``probe_rows`` valid lines are deduplicated on their own. If a survivor is as new as the
     oldest probed line, no other line can beat it. Otherwise the whole table decides.
     """
     valid = valid_lines(bronze)
     newest = valid.orderBy(F.desc("event_time")).limit(probe_rows)
-    probe = newest.agg(F.collect_set("invoice_no"), F.unix_micros(F.min("event_time")))
-    invoices, oldest = probe.first()
-    if not invoices:
+    probe = newest.agg(*map(F.collect_set, LINE_KEY), F.unix_micros(F.min("event_time")))
+    invoices, codes, oldest = probe.first()
+    if oldest is None:
         return None
-    latest = latest_event_time(dedup_lines(valid.where(F.col("invoice_no").isin(invoices))))
+    probed = valid.where(F.col("invoice_no").isin(invoices) & F.col("stock_code").isin(codes))
+    latest = latest_event_time(dedup_lines(probed))
     return latest if latest >= instant(oldest) else latest_event_time(dedup_lines(valid))

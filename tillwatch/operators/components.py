@@ -8,6 +8,7 @@ and no step gathers the neighbours of a node: each needs only their minimum.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillwatch.operators.skew import hot_keys, salted_join
 from tillwatch.sources.scratch import materialize
 
 
@@ -18,31 +19,38 @@ def connected_components(links: DataFrame) -> DataFrame:
     """
     ends = links.columns
     edges = links.select(F.greatest(*ends).alias("high"), F.least(*ends).alias("low"))
-    edges = materialize(edges.where(F.col("high") != F.col("low")))
-    while not _is_star_forest(edges):
-        edges = materialize(_small_star(materialize(_large_star(edges))))
-    return edges.toDF("node", "root")
-
-
-def _smallest_neighbour(edges: DataFrame, node: str) -> DataFrame:
-    return edges.groupBy(F.col("high").alias(node)).agg(F.min("low").alias("smallest"))
-
-
-def _large_star(edges: DataFrame) -> DataFrame:
+    edges = edges.where(F.col("high") != F.col("low"))
+    while True:
+        edges = materialize(edges)
+        nodes = materialize(_neighbourhoods(edges))
+        # Done once every node is either a root or tied to nothing but its root.
+        if nodes.where("n_smaller > 0 and n_smaller + n_larger > 1").isEmpty():
+            return edges.toDF("node", "root")
+        edges = _small_star(_large_star(edges, nodes), nodes)
+
+
+def _neighbourhoods(edges: DataFrame) -> DataFrame:
+    """Each node's numbers of smaller and larger neighbours, and the smallest of the former."""
+    ends = edges.select(F.stack(F.lit(2), "high", "low", "low", F.lit(None)).alias("node", "below"))
+    return ends.groupBy("node").agg(
+        F.count("below").alias("n_smaller"),
+        F.count_if(F.col("below").isNull()).alias("n_larger"),
+        F.min("below").alias("smallest"),
+    )
+
+
+def _large_star(edges: DataFrame, nodes: DataFrame) -> DataFrame:
     """Hand each node's larger neighbours over to its smallest neighbour."""
-    moved = edges.join(_smallest_neighbour(edges, "low"), "low", "left")
+    targets = nodes.where("n_smaller > 0").select(F.col("node").alias("low"), "smallest")
+    hubs = hot_keys(nodes, ["node"], "n_larger")
+    moved = salted_join(edges, targets, ["low"], hubs, spread_by="high", how="left")
     return moved.select("high", F.coalesce("smallest", "low").alias("low"))
 
 
-def _small_star(edges: DataFrame) -> DataFrame:
+def _small_star(edges: DataFrame, nodes: DataFrame) -> DataFrame:
     """Hand each node's other smaller neighbours over to its smallest neighbour."""
-    moved = edges.join(_smallest_neighbour(edges, "high"), "high")
+    targets = edges.groupBy("high").agg(F.min("low").alias("smallest"))
+    hubs = hot_keys(nodes, ["node"], "n_smaller")
+    moved = salted_join(edges.distinct(), targets, ["high"], hubs, spread_by="low")
     high = F.when(F.col("low") == F.col("smallest"), F.col("high")).otherwise(F.col("low"))
     return moved.select(high.alias("high"), F.col("smallest").alias("low")).distinct()
-
-
-def _is_star_forest(edges: DataFrame) -> bool:
-    """Whether every node either points at one root or is a root."""
-    ends = edges.select(F.posexplode(F.array("low", "high")).alias("points", "node"))
-    nodes = ends.groupBy("node").agg(F.max("points").alias("points"), F.count("*").alias("edges"))
-    return nodes.where("points = 1 and edges > 1").isEmpty()

@@ -1,12 +1,16 @@
 """Stock left per product, from its sales and a sheet of opening stock."""
 
+from datetime import timedelta
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillwatch.functions import clock, money
 from tillwatch.functions.columns import ColumnOrName, column, or_zero
+from tillwatch.operators.skew import hot_keys, salted_join
 from tillwatch.operators.windows import DEMAND_GROUP
 from tillwatch.rules import LEVEL_OK, Rules, StockBands
+from tillwatch.schemas import LINE_KEY
 from tillwatch.sources.scratch import materialize
 
 
@@ -165,36 +169,42 @@ def band_crossings(
     """When each product's running sales first reached each band. Equal times count together.
 
     Hourly totals locate the hour of each crossing, and only that hour is then walked instant by
-    instant, so the lines of a best seller are never sorted in one task.
+    instant. If even the hour is crowded, it is first narrowed down further in the same way. So
+    the lines of a best seller are never sorted in one task.
     """
-    lines = materialize(silver.select("stock_code", "event_time", "quantity")).withColumn(
-        "hour", clock.window_start("event_time", clock.HOUR)
-    )
-    hours = lines.groupBy("stock_code", "hour").agg(F.sum("quantity").alias("units"))
-    hours = _with_running_units(hours, ["stock_code"], "hour", start=F.lit(0))
-    crossing_hours = (
-        with_opening_stock(hours, stock, default_stock)
-        .where(F.size(_levels_crossed(bands)) > 0)
-        .select("stock_code", "hour", "opening_stock", F.col("before").alias("carried"))
-    )
-    instants = (
-        lines.join(crossing_hours, ["stock_code", "hour"])
-        .groupBy(*crossing_hours.columns, "event_time")
-        .agg(F.sum("quantity").alias("units"))
-    )
-    instants = _with_running_units(instants, ["stock_code", "hour"], "event_time", F.col("carried"))
-    return instants.select(
+
+    def crossing_steps(blocks: DataFrame, span: timedelta) -> DataFrame:
+        steps = with_opening_stock(_running_units(blocks, span), stock, default_stock)
+        return steps.withColumn("levels", _levels_crossed(bands)).where(F.size("levels") > 0)
+
+    key = ["stock_code", "block"]
+    lines = materialize(silver.select(*LINE_KEY, "event_time", "quantity"))
+    searched = lines.withColumns({"block": clock.literal(None), "carried": F.lit(0)})
+    for span in (clock.HOUR, clock.SECOND, timedelta(milliseconds=1)):
+        steps = crossing_steps(searched, span).select("stock_code", "step", "before", "lines")
+        blocks = materialize(steps.toDF(*key, "carried", "lines"))
+        crowded = hot_keys(blocks, key, "lines")
+        in_blocks = lines.withColumn("block", clock.window_start("event_time", span))
+        searched = salted_join(in_blocks, blocks, key, crowded, spread_by="invoice_no")
+        if crowded is None:
+            break
+    return crossing_steps(searched, timedelta(microseconds=1)).select(
         "stock_code",
-        F.explode(_levels_crossed(bands)).alias("alert_level"),
-        F.col("event_time").alias("crossed_at"),
+        F.explode("levels").alias("alert_level"),
+        F.col("step").alias("crossed_at"),
         F.col("after").alias("units_at_crossing"),
     )
 
 
-def _with_running_units(steps: DataFrame, keys: list[str], order: str, start: Column) -> DataFrame:
-    """Add the units sold ``before`` and ``after`` each step."""
-    after = start + F.sum("units").over(Window.partitionBy(*keys).orderBy(order))
-    return steps.withColumn("after", after).withColumn("before", F.col("after") - F.col("units"))
+def _running_units(lines: DataFrame, span: timedelta) -> DataFrame:
+    """Cut each product's blocks of time into steps, with the units sold ``before`` and ``after``."""
+    step = clock.window_start("event_time", span).alias("step")
+    steps = lines.groupBy("stock_code", "block", "carried", step).agg(
+        F.sum("quantity").alias("units"), F.count("*").alias("lines")
+    )
+    in_order = Window.partitionBy("stock_code", "block").orderBy("step")
+    steps = steps.withColumn("after", F.col("carried") + F.sum("units").over(in_order))
+    return steps.withColumn("before", F.col("after") - F.col("units"))
 
 
 def _levels_crossed(bands: StockBands) -> Column:

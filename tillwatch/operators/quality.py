@@ -13,6 +13,7 @@ from tillwatch.functions.columns import only_if
 from tillwatch.functions.events import FEED_FIELDS, event_values, parse_event, values_as_text
 from tillwatch.functions.parsing import is_blank
 from tillwatch.operators import cleaning
+from tillwatch.operators.skew import hot_keys, salted_join
 from tillwatch.operators.windows import DEMAND_GROUP
 from tillwatch.schemas import LINE_KEY
 from tillwatch.sources.scratch import materialize
@@ -54,9 +55,7 @@ def feed_file_audit(lines: DataFrame) -> DataFrame:
 def rejected_lines(bronze: DataFrame) -> DataFrame:
     """Every bronze row that silver drops, whole, with the first rule it fails as ``reason``.
 
-    A repeat has the reason ``duplicate`` and names the line kept in its place. The repeated keys
-    are stored before they are joined back, so that Spark knows their size: it broadcasts a few,
-    and for many it shuffles and splits a heavily repeated key adaptively.
+    A repeat has the reason ``duplicate`` and names the line kept in its place.
     """
     failures = [
         F.when(~F.expr(test).eqNullSafe(True), reason)
@@ -68,14 +67,14 @@ def rejected_lines(bronze: DataFrame) -> DataFrame:
         .where(F.col("reason").isNotNull())
     )
     valid = cleaning.valid_lines(bronze)
-    repeated = (
+    repeated = materialize(
         valid.groupBy(*LINE_KEY)
         .agg(F.min("arrival_id").alias("kept_arrival_id"), F.count("*").alias("n_rows"))
         .where(F.col("n_rows") > 1)
-        .drop("n_rows")
     )
+    floods = hot_keys(repeated, LINE_KEY, "n_rows")
     repeats = (
-        valid.join(materialize(repeated), list(LINE_KEY))
+        salted_join(valid, repeated.drop("n_rows"), LINE_KEY, floods, spread_by="arrival_id")
         .where(F.col("arrival_id") > F.col("kept_arrival_id"))
         .withColumn("reason", F.lit("duplicate"))
     )

@@ -11,6 +11,9 @@ from pyspark.sql import SparkSession
 
 T = TypeVar("T")
 
+# Spark's default Parquet type for times has no statistics, so a filter could not skip old files.
+PARQUET_TIMES = {"spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS"}
+
 _STATE_STORE = "spark.sql.streaming.stateStore"
 _ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 _LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
@@ -57,14 +60,15 @@ def batch_file_listings(spark: SparkSession) -> None:
 def streaming_settings(spark: SparkSession) -> dict[str, str]:
     """The settings that a stream is started under.
 
-    Windows are closed by batches without input, so those must be on, and idle triggers are
-    reported promptly. On a cluster, state is kept off the heap in RocksDB unless the session names
-    a state store. On one machine, state gets no more partitions than there are cores, because each
-    one costs a file per batch.
+    On a cluster, state is kept off the heap in RocksDB unless the session names a state store. On
+    one machine, state gets no more partitions than cores, because each costs a file per batch.
     """
     values = {
+        # Closed windows are written by a batch without input.
         "spark.sql.streaming.noDataMicroBatches.enabled": "true",
+        # A timed run learns from the reports of idle triggers that it has caught up.
         "spark.sql.streaming.noDataProgressEventInterval": "1s",
+        **PARQUET_TIMES,
     }
     if is_local(spark):
         partitions = min(shuffle_partitions(spark), spark.sparkContext.defaultParallelism)

@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
-from tillwatch.sources.table import Commit, Table
+from tillwatch.sources.commit import Commit
+from tillwatch.sources.table import Table
 
 _REVISION = "revision"
 

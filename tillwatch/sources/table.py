@@ -16,7 +16,7 @@ import json
 import logging
 import math
 from collections.abc import Mapping
-from dataclasses import asdict, dataclass, field
+from dataclasses import asdict, replace
 from datetime import UTC, datetime
 
 from pyspark.sql import Column, DataFrame, Observation
@@ -25,49 +25,17 @@ from pyspark.sql.types import StructType
 
 from tillwatch.schemas import enforce_schema, evolve_schema
 from tillwatch.session import batch_file_listings
+from tillwatch.sources.commit import HISTORY_SCHEMA, STREAMING_UPDATE, Commit
 from tillwatch.sources.files import Folder
 
 log = logging.getLogger(__name__)
 
-# The operation under which a table's history lists a micro-batch.
-STREAMING_UPDATE = "STREAMING UPDATE"
-
 # Compaction aims at one file per core, within these sizes.
 MIN_FILE_BYTES = 8 << 20
 MAX_FILE_BYTES = 128 << 20
 
 _RECORD = "commit.json"
 _DATA_FILES = {"recursiveFileLookup": "true", "pathGlobFilter": "*.parquet"}
-_HISTORY_SCHEMA = """
-    version long, committed_at timestamp, operation string, rows_written long, table_rows long,
-    batch_id long, notes map<string, string>
-"""
-
-
-@dataclass(frozen=True)
-class Commit:
-    """The audit record of one version of a table.
-
-    Attributes:
-        generation: The version at which the table was last written whole.
-        batch_id: The last micro-batch loaded so far; ``None`` if no stream has fed the table.
-        notes: Facts recorded by the writer. Each stands until a later load states it anew.
-    """
-
-    version: int
-    generation: int
-    operation: str
-    rows_written: int | None
-    table_rows: int
-    columns: dict
-    batch_id: int | None = None
-    notes: dict[str, str | None] = field(default_factory=dict)
-    committed_at: str = field(default_factory=lambda: datetime.now(UTC).isoformat())
-
-    @property
-    def schema(self) -> StructType:
-        """The table's columns at this version."""
-        return StructType.fromJson(self.columns)
 
 
 class Table:
@@ -81,7 +49,7 @@ class Table:
 
     def head(self) -> Commit | None:
         """The record of the newest version; ``None`` if the table does not exist."""
-        generations = self._generations()
+        generations = self.folder.numbers("generation-")
         if not generations:
             return None
         newest = generations[-1]
@@ -89,18 +57,13 @@ class Table:
 
     def commit(self, version: int) -> Commit:
         """The record of one version."""
-        return self._record(max(g for g in self._generations() if g <= version), version)
+        generation = max(n for n in self.folder.numbers("generation-") if n <= version)
+        return self._record(generation, version)
 
     def history(self) -> DataFrame:
         """One row per version, oldest first."""
         reader = self.spark.read.options(recursiveFileLookup=True, pathGlobFilter=_RECORD)
-        records = reader.schema(_HISTORY_SCHEMA).json(self._generation("*").path)
-        return records.orderBy("version")
-
-    def holds_batch(self, batch_id: int) -> bool:
-        """Whether a micro-batch has been loaded already."""
-        head = self.head()
-        return head is not None and head.batch_id is not None and batch_id <= head.batch_id
+        return reader.schema(HISTORY_SCHEMA).json(self._generation("*").path).orderBy("version")
 
     def file_count(self) -> int:
         """The number of data files that a reader has to open."""
@@ -147,12 +110,12 @@ class Table:
         """
         head = self.head()
         if head is None:
-            return self._publish(None, "CREATE TABLE", schema, whole=True)
+            return self._publish(Commit.first(schema))
         if not evolve:
             enforce_schema(schema, head.schema)
             return head
         evolved = evolve_schema(schema, head.schema)
-        return head if evolved == head.schema else self._publish(head, "ADD COLUMNS", evolved)
+        return head if evolved == head.schema else self._publish(head.next("ADD COLUMNS", evolved))
 
     def append(
         self,
@@ -163,89 +126,59 @@ class Table:
     ) -> Commit:
         """Add rows that fit the table's schema as a new version.
 
-        A micro-batch that the table already holds is not added again. ``notes`` are literals or
-        aggregates over the rows; they are taken during the write and kept in its record.
-        With ``split_by``, no file holds two values of that expression, which lets filters on it
-        skip whole files.
+        Args:
+            batch_id: The micro-batch that the rows are. One that the table holds is skipped.
+            notes: Literals or aggregates over the rows, taken during the write, for its record.
+            split_by: An expression of which no file is to hold two values.
         """
         head = self.prepare(rows.schema)
-        if batch_id is not None and self.holds_batch(batch_id):
+        if batch_id is None:
+            return self._publish(head.next("WRITE"), rows, notes, split_by)
+        if head.holds_batch(batch_id):
             return head
-        operation = "WRITE" if batch_id is None else STREAMING_UPDATE
-        return self._publish(
-            head, operation, head.schema, rows, batch_id=batch_id, notes=notes, split_by=split_by
-        )
+        planned = replace(head.next(STREAMING_UPDATE), batch_id=batch_id)
+        return self._publish(planned, rows, notes, split_by)
 
-    def replace(self, rows: DataFrame, notes: Mapping[str, Column] | None = None) -> Commit:
+    def replace(self, rows: DataFrame) -> Commit:
         """Make these rows the whole table. They may add columns, but not drop or retype any."""
         head = self.head()
         if head is None:
-            return self._publish(None, "CREATE TABLE", rows.schema, rows, whole=True, notes=notes)
+            return self._publish(Commit.first(rows.schema), rows)
         if head.batch_id is not None:
             raise RuntimeError(f"{self.name} is fed by a stream; rebuild it in a new warehouse")
         schema = evolve_schema(rows.schema, head.schema)
-        return self._publish(head, "REPLACE TABLE", schema, rows, whole=True, notes=notes)
+        return self._publish(head.next_generation("REPLACE TABLE", schema), rows)
 
     def compact(self) -> Commit:
         """Rewrite the table as a few large files, without a shuffle.
 
         The rewrite is discarded unless it holds as many rows as the table did.
         """
-        head, rows = self._existing(), self.read()
-        files_before = self.file_count()
+        head, files_before = self._existing(), self.file_count()
         size = self._generation(head.generation).size()
         per_core = size / self.spark.sparkContext.defaultParallelism
         n_files = math.ceil(size / min(max(per_core, MIN_FILE_BYTES), MAX_FILE_BYTES))
-        commit = self._publish(
-            head,
-            "OPTIMIZE",
-            head.schema,
-            rows.coalesce(n_files),
-            whole=True,
-            expected_rows=head.table_rows,
-        )
-        log.info(
-            "compacted %s from %d files to %d; it holds %d rows as before",
-            self.name,
-            files_before,
-            self.file_count(),
-            commit.table_rows,
-        )
+        planned = replace(head.next_generation("OPTIMIZE"), rows_written=head.table_rows)
+        commit = self._publish(planned, self.read().coalesce(n_files))
+        log.info("compacted %s from %d files to %d", self.name, files_before, self.file_count())
         return commit
 
     def _publish(
         self,
-        head: Commit | None,
-        operation: str,
-        schema: StructType,
+        commit: Commit,
         rows: DataFrame | None = None,
-        *,
-        whole: bool = False,
-        batch_id: int | None = None,
         notes: Mapping[str, Column] | None = None,
         split_by: Column | None = None,
-        expected_rows: int | None = None,
     ) -> Commit:
-        version = head.version + 1 if head else 0
-        generation = version if whole else head.generation
-        with self.folder.publishing(_place(generation, version)) as draft:
-            written, noted = None, {}
+        """Write a planned version's rows, complete its record, and make both visible at once."""
+        with self.folder.publishing(_place(commit.generation, commit.version)) as draft:
             if rows is not None:
-                written, noted = _write(rows.select(schema.names), draft, notes or {}, split_by)
-            if expected_rows not in (None, written):
-                raise RuntimeError(f"{self.name}: wrote {written} rows instead of {expected_rows}")
-            commit = Commit(
-                version=version,
-                generation=generation,
-                operation=operation,
-                rows_written=written,
-                table_rows=(written or 0) + (0 if whole else head.table_rows),
-                columns=schema.toNullable().jsonValue(),
-                batch_id=head.batch_id if head and batch_id is None else batch_id,
-                notes=head.notes | noted if head else noted,
-            )
+                ordered = rows.select(commit.schema.names)
+                commit = commit.after_writing(*_write(ordered, draft, notes or {}, split_by))
+            commit = replace(commit, committed_at=datetime.now(UTC).isoformat())
             draft.write_text(_RECORD, json.dumps(asdict(commit)))
-            if self.head() != head:
+            head = self.head()
+            if head is not None and head.version >= commit.version:
                 raise RuntimeError(f"{self.name} was changed by another writer")
         return commit
 
@@ -255,9 +188,6 @@ class Table:
             raise FileNotFoundError(f"there is no table at {self.folder.path}")
         return head
 
-    def _generations(self) -> list[int]:
-        return self.folder.numbers("generation-")
-
     def _generation(self, generation: int | str) -> Folder:
         return self.folder / f"generation-{generation}"
 

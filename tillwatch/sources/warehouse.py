@@ -1,8 +1,6 @@
 """A root folder of tables, and the catalog database under which SQL users find them."""
 
-from collections.abc import Mapping
-
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from tillwatch.sources.files import Folder
 from tillwatch.sources.scratch import scratch_folder
@@ -56,10 +54,8 @@ class Warehouse:
         for table in self.layers.values():
             self.register(table)
 
-    def publish(
-        self, name: str, rows: DataFrame, notes: Mapping[str, Column] | None = None
-    ) -> DataFrame:
+    def publish(self, name: str, rows: DataFrame) -> DataFrame:
         """Replace a table by these rows, and return it as read back by name."""
         table = self.table(name)
-        table.replace(rows, notes)
+        table.replace(rows)
         return self.register(table)

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tillwatch.sources.table import STREAMING_UPDATE
+from tillwatch.sources.commit import STREAMING_UPDATE
 from tillwatch.sources.warehouse import Warehouse
 
 _REPORT_FIELDS = """

@@ -18,7 +18,8 @@ from tillwatch.operators.cleaning import (
 )
 from tillwatch.rules import Rules
 from tillwatch.schemas import LINE_KEY
-from tillwatch.sources.table import Commit, Table
+from tillwatch.sources.commit import Commit
+from tillwatch.sources.table import Table
 from tillwatch.streaming.stage import Stage
 
 # A batch is matched against the remembered keys by broadcast, which spares them a shuffle, if its
@@ -85,9 +86,10 @@ class SilverStage(Stage):
             watermark = saved_watermark(self.table.commit(version))
             return watermark is not None and watermark + self.delay > horizon
 
-        first = bisect_left(range(head.version), True, key=reaches_past_horizon)
+        first = bisect_left(range(head.version), True, head.generation, key=reaches_past_horizon)
+        older_rows = self.table.commit(first - 1).table_rows if first > head.generation else 0
         recent = self.table.read(since=first).where(F.col("event_time") > clock.literal(horizon))
-        return recent.select(*LINE_KEY), head.table_rows - self.table.commit(first - 1).table_rows
+        return recent.select(*LINE_KEY), head.table_rows - older_rows
 
 
 def _measure(batch: DataFrame, watermark: datetime | None) -> Row:

@@ -66,7 +66,7 @@ class Stage:
             return writer.start(checkpointLocation=self.checkpoint.path)
 
     def _load_once(self, batch: DataFrame, batch_id: int) -> None:
-        if self.table.holds_batch(batch_id):
+        if self.table.head().holds_batch(batch_id):
             # Stateful operators save their state only when the batch is computed.
             batch.write.format("noop").mode("append").save()
         else:

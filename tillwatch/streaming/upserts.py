@@ -5,7 +5,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tillwatch.functions import clock
-from tillwatch.functions.columns import same_key
 from tillwatch.operators.inventory import product_sales, rate_stock
 from tillwatch.operators.windows import KPI_GROUP, line_totals, summed_totals
 from tillwatch.rules import DEFAULT_RULES, Rules
@@ -62,27 +61,35 @@ class CorrectedKpiStage(Stage):
         super().__init__(lines, table)
 
     def stored_schema(self) -> StructType:
-        return self.kpis.stored_schema(_restate(_ledger_entries(self.rows)).schema)
+        return self.kpis.stored_schema(_restate(_ledger_entries(self.rows, 0), 0).schema)
 
     def load(self, batch: DataFrame, batch_id: int) -> None:
         earliest = {"earliest_window": F.unix_micros(F.min("window_start"))}
-        entered = self.ledger.append(_ledger_entries(batch), batch_id, earliest)
-        touched = self.ledger.read(since=entered.version).select(*KPI_KEY).distinct()
+        entered = self.ledger.append(_ledger_entries(batch, batch_id), batch_id, earliest)
         since = F.timestamp_micros(F.lit(entered.notes["earliest_window"]).cast("long"))
-        entries = self.ledger.read().where(F.col("window_start") >= since)
-        affected = entries.join(touched, same_key(entries, touched, KPI_KEY), "semi")
-        self.kpis.upsert(_restate(affected), batch_id)
+        # One row per clock window, whatever the volume.
+        windows = self.ledger.read(since=entered.version).select("window_start").distinct()
+        entries = (
+            self.ledger.read()
+            .where(F.col("window_start") >= since)
+            .join(F.broadcast(windows), "window_start", "semi")
+        )
+        self.kpis.upsert(_restate(entries, batch_id), batch_id)
 
 
-def _ledger_entries(lines: DataFrame) -> DataFrame:
-    return lines.groupBy(*KPI_KEY, "invoice_no", "pass_date").agg(*line_totals())
+def _ledger_entries(lines: DataFrame, batch_id: int) -> DataFrame:
+    entries = lines.groupBy(*KPI_KEY, "invoice_no", "pass_date").agg(*line_totals())
+    return entries.withColumn("batch_id", F.lit(batch_id).cast("long"))
 
 
-def _restate(entries: DataFrame) -> DataFrame:
-    return entries.groupBy(*KPI_KEY).agg(
+def _restate(entries: DataFrame, batch_id: int) -> DataFrame:
+    """The KPI rows that the newest batch has an entry for, from all of their entries."""
+    kpis = entries.groupBy(*KPI_KEY).agg(
         F.count_distinct("invoice_no").alias("n_orders"),
         *summed_totals(),
         F.min("pass_date").alias("first_pass"),
         F.max("pass_date").alias("last_pass"),
         (F.count_distinct("pass_date") - 1).alias("n_revisions"),
+        F.max("batch_id").alias("batch_id"),
     )
+    return kpis.where(F.col("batch_id") == batch_id).drop("batch_id")
