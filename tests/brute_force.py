@@ -9,6 +9,7 @@ from decimal import ROUND_HALF_UP, Decimal
 
 from tests.shop import read_table
 from tillwatch.schemas import EVENT_FIELDS
+from tillwatch.sources.csv_history import HEADER
 
 GOLD_WINDOWS = {"kpi": timedelta(minutes=1), "reorder": timedelta(minutes=2)}
 
@@ -17,7 +18,7 @@ def csv_records(data_dir: str) -> list[tuple]:
     """The history's records as text, in export order."""
     lines = sorted(read_table(data_dir, "history_lines"), key=lambda row: row["line_id"])
     texts = [row["csv_bytes"].decode("latin-1") for row in lines]
-    parsed = [next(csv.reader([text])) for text in texts if text not in ("", ",".join(EVENT_FIELDS))]
+    parsed = [next(csv.reader([text])) for text in texts if text not in ("", HEADER)]
     return [tuple(field or None for field in (fields + [""] * 8)[:8]) for fields in parsed]
 
 
@@ -136,7 +137,9 @@ class Layers:
         day = timedelta(hours=24)
         self.remembered |= {key_of(line): line["invoice_date"] + day for line in fresh}
         self.silver_mark = max([self.silver_mark] + [line["invoice_date"] - day for line in valid])
-        self.remembered = {key: end for key, end in self.remembered.items() if end > self.silver_mark}
+        self.remembered = {
+            key: until for key, until in self.remembered.items() if until > self.silver_mark
+        }
         self._aggregate(fresh)
 
     def _aggregate(self, lines: list[dict]) -> None:

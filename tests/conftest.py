@@ -38,7 +38,7 @@ def sample_dir():
 
 @pytest.fixture(scope="session")
 def medium_dir():
-    """A supplied data folder that is large enough to judge estimates and models."""
+    """A supplied data folder that is large enough to measure estimates and models."""
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
 
 

@@ -66,13 +66,11 @@ def as_json(received: dict, **extra) -> str:
 
 def write_tables(folder: Path, events=(), feed=(), history=(), stock=()) -> str:
     """Write the four raw tables. Lines arrive in the order given, but are stored shuffled."""
+    export = [(3 * i, f"{i // 20}.csv", text.encode("latin-1")) for i, text in enumerate(history)]
     tables = {
         "order_events": [{"arrival_id": 7 * i, **event} for i, event in enumerate(events)],
         "feed_lines": [dict(zip(SCHEMAS["feed_lines"], row)) for row in feed],
-        "history_lines": [
-            {"line_id": 3 * i, "file_name": f"month_{i // 20}.csv", "csv_bytes": text.encode("latin-1")}
-            for i, text in enumerate(history)
-        ],
+        "history_lines": [dict(zip(SCHEMAS["history_lines"], row)) for row in export],
         "stock_levels": [dict(zip(SCHEMAS["stock_levels"], row)) for row in stock],
     }
     folder.mkdir(exist_ok=True)
@@ -85,7 +83,8 @@ def write_tables(folder: Path, events=(), feed=(), history=(), stock=()) -> str:
 
 def read_table(data_dir: str, name: str) -> list[dict]:
     """A raw table's rows, with times as UTC without a zone."""
-    plain = {key: pa.timestamp("us") if kind == _TIME else kind for key, kind in SCHEMAS[name].items()}
+    zoneless = pa.timestamp("us")
+    plain = {key: zoneless if kind == _TIME else kind for key, kind in SCHEMAS[name].items()}
     return pq.read_table(f"{data_dir}/{name}.parquet").cast(pa.schema(plain)).to_pylist()
 
 
@@ -126,7 +125,8 @@ def awkward_feed() -> list[tuple]:
     """Feed files with odd names, unfit values, and a line cut off after every third character."""
     sound = line("1", "A", description='7" PLATE \\ É/😀')
     whole = as_json(sound, Channel="web")
-    texts = [as_json(event, Channel="app") for event in awkward_events(2, 200) if event["invoice_no"] != "nan"]
+    events = [event for event in awkward_events(2, 200) if event["invoice_no"] != "nan"]
+    texts = [as_json(event, Channel="app") for event in events]
     texts += [whole[:end] for end in range(1, len(whole), 3)] + [whole[:-1]]
     texts += ["", " ", "\t ", "{}", "null", "12", '"text"', "## retry", f" {whole} ", f"{whole}\r"]
     texts += [f"{whole} tail", f"{whole}}}", whole.replace('"', "'"), '{"InvoiceNo":"1",}']

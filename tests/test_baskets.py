@@ -50,10 +50,10 @@ def random_invoices(seed):
 
 @pytest.mark.parametrize(
     "seed, min_shared, min_share",
-    [(1, 3, Fraction(1, 5)), (2, 3, Fraction(1, 5)), (3, 1, Fraction(1, 2)), (4, 4, Fraction(1, 10))],
+    [(1, 3, "1/5"), (2, 3, "1/5"), (3, 1, "1/2"), (4, 4, "1/10")],
 )
 def test_random_invoices(spark, seed, min_shared, min_share):
-    groups = assert_groups_are_right(spark, random_invoices(seed), min_shared, min_share)
+    groups = assert_groups_are_right(spark, random_invoices(seed), min_shared, Fraction(min_share))
     assert sum(len(group) > 1 for group in groups) > 1
 
 

@@ -72,7 +72,8 @@ def test_lag_percentiles(spark, data_dir):
         FROM bronze WHERE invoice_date IS NOT NULL GROUP BY ALL
         """,
     )
-    assert_percentiles_are_close(bronze.ingest_lag_percentiles(spark, data_dir), hours, (50, 95, 99))
+    result = bronze.ingest_lag_percentiles(spark, data_dir)
+    assert_percentiles_are_close(result, hours, (50, 95, 99))
 
 
 def test_ticket_percentiles(spark, data_dir):
@@ -80,7 +81,10 @@ def test_ticket_percentiles(spark, data_dir):
         data_dir,
         """
         SELECT country, is_guest, list_sort(list(ticket))
-        FROM (SELECT country, is_guest, invoice_no, sum(cents) / 100 AS ticket FROM silver GROUP BY ALL)
+        FROM (
+            SELECT country, is_guest, sum(cents) / 100 AS ticket
+            FROM silver GROUP BY country, is_guest, invoice_no
+        )
         GROUP BY ALL
         """,
     )

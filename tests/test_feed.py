@@ -36,8 +36,8 @@ def test_audit_counts_each_kind_of_fault(spark, data_dir):
         return any(brute_force.feed_value(key, value) is None for key, value in values)
 
     expected = Counter()
-    files = brute_force.grouped(shop.read_table(data_dir, "feed_lines"), lambda row: row["file_name"])
-    for name, lines in files.items():
+    feed = shop.read_table(data_dir, "feed_lines")
+    for name, lines in brute_force.grouped(feed, lambda row: row["file_name"]).items():
         parsed = [brute_force.json_object(line["json_text"]) for line in lines]
         events = [event for event in parsed if event is not None]
         blank = sum(not line["json_text"].strip() for line in lines)

@@ -62,7 +62,8 @@ def test_an_unbalanced_quote_leaves_other_lines_alone(spark, tmp_path):
 
 
 def test_backfill_gives_daily_kpis_and_a_rerun_does_not_double_them(spark, data_dir, warehouse):
-    clean = brute_force.first_per_key([*map(brute_force.named, brute_force.typed_records(data_dir))])
+    records = [brute_force.named(record) for record in brute_force.typed_records(data_dir)]
+    clean = brute_force.first_per_key(records)
     days = brute_force.grouped(
         clean, lambda row: (row["invoice_date"].date(), row["country"], row["customer_id"] is None)
     )
@@ -82,7 +83,8 @@ def test_export_keeps_every_record_in_full_batches_on_the_new_timeline(spark, da
     records = brute_force.typed_records(data_dir)
     exported = rows(history.history_replay_export(spark, data_dir))
 
-    assert Counter(row[1:5] + row[6:] for row in exported) == Counter(r[:4] + r[5:] for r in records)
+    undated = Counter(record[:4] + record[5:] for record in records)
+    assert Counter(row[1:5] + row[6:] for row in exported) == undated
     assert sorted(row[0] for row in exported) == [i // 50 + 1 for i in range(len(records))]
     for row in exported:
         assert row[5] == datetime(2025, 1, 1) + timedelta(seconds=5 * (row[0] - 1))

@@ -117,7 +117,8 @@ def test_tables_grow_as_the_watermarks_allow(spark, data_dir):
 
 
 def test_watermarked_deduplication_emits_each_unremembered_key(spark, data_dir):
-    emitted = brute_force.grouped(rows(silver.dedup_watermark_stream(spark, data_dir)), lambda r: r[0])
+    result = rows(silver.dedup_watermark_stream(spark, data_dir))
+    emitted = brute_force.grouped(result, lambda row: row[0])
     day, watermark, remembered = timedelta(hours=24), at("00:00:00") - timedelta(days=999), {}
     for pass_date, lines in daily_deliveries(data_dir):
         valid = [each for each in lines if brute_force.is_valid(each)]
@@ -134,7 +135,7 @@ def test_watermarked_deduplication_emits_each_unremembered_key(spark, data_dir):
 
 
 @pytest.mark.parametrize("newest, returns", [("09:59:59.999", False), ("10:00:00", True)])
-def test_silver_forgets_a_key_exactly_when_the_watermark_says(spark, inbox, warehouse, newest, returns):
+def test_silver_forgets_a_key_exactly_on_time(spark, inbox, warehouse, newest, returns):
     stage = SilverStage(stream_json(spark, inbox.path), warehouse.silver)
     for invoice, time in [("1", at("10:00")), ("2", at(newest, 10)), ("1", at("09:00", 10))]:
         land(inbox, [line(invoice, "A", time)])
@@ -147,7 +148,8 @@ def test_a_small_batch_finds_its_repeats_among_many_remembered_keys(spark, inbox
     for invoices in (range(200), [5, 5, 200]):
         land(inbox, [line(str(invoice), "A") for invoice in invoices])
         run_available(stage)
-    assert bag(warehouse.silver.read().select("invoice_no")) == Counter((str(n),) for n in range(201))
+    invoices = warehouse.silver.read().select("invoice_no")
+    assert bag(invoices) == Counter((str(invoice),) for invoice in range(201))
 
 
 def test_silver_consults_only_recent_loads(spark, inbox, warehouse):
@@ -183,7 +185,8 @@ def test_timed_triggers_build_the_same_tables_and_report_every_batch(spark, inbo
 
 def test_a_continuous_run_takes_in_the_whole_feed(spark, sample_dir):
     progress = runs.continuous_run_progress(spark, sample_dir).collect()
-    days = brute_force.grouped(shop.read_table(sample_dir, "feed_lines"), lambda r: r["landed_at"].date())
+    feed = shop.read_table(sample_dir, "feed_lines")
+    days = brute_force.grouped(feed, lambda row: row["landed_at"].date())
     totals = brute_force.layer_totals(*[brute_force.feed_events(days[day]) for day in sorted(days)])
     for layer, found in brute_force.grouped(totals, lambda row: row[0]).items():
         written = [row.rows_written for row in progress if row.layer == layer]

@@ -70,7 +70,7 @@ def test_a_repeated_pass_counts_no_sale_twice(spark, clean, warehouse, awkward_d
     assert_matches(stage.status.read(), awkward_dir, "stock_status")
 
 
-def test_a_merge_survives_a_crash_between_its_two_writes(clean, warehouse, awkward_dir, monkeypatch):
+def test_a_merge_survives_a_crash_between_its_writes(clean, warehouse, awkward_dir, monkeypatch):
     def fail(rows, batch_id):
         raise OSError("the store is down")
 

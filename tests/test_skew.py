@@ -52,7 +52,7 @@ def test_hot_keys_beyond_the_limit_still_join(lopsided, monkeypatch):
 
 def test_thinning_leaves_each_task_the_latest_copy(lopsided):
     thinned = skew.thin_repeats(lopsided, ["key"], latest_by="id")
-    assert sorted(rows(thinned.where("key = 0").select("id"))) == [(998,), (1998,), (2998,), (3998,)]
+    assert sorted(rows(thinned.where("key = 0"))) == [(998, 0), (1998, 0), (2998, 0), (3998, 0)]
     assert bag(thinned.where("key > 0")) == bag(lopsided.where("key > 0"))
 
 

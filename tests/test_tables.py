@@ -27,14 +27,15 @@ def test_history_has_a_version_for_every_write(spark, table, warehouse):
     table.compact()
 
     reopened = Warehouse(spark, warehouse.folder.path).table("numbers")
-    assert rows(reopened.history().select("version", "operation", "rows_written", "table_rows")) == [
+    history = reopened.history()
+    assert rows(history.select("version", "operation", "rows_written", "table_rows")) == [
         (0, "CREATE TABLE", None, 0),
         (1, "WRITE", 3, 3),
         (2, "WRITE", 0, 3),
         (3, "STREAMING UPDATE", 2, 5),
         (4, "OPTIMIZE", 5, 5),
     ]
-    times = rows(reopened.history().select("committed_at"))
+    times = rows(history.select("committed_at"))
     assert times == sorted(set(times))
     assert reopened.commit(1).notes == {"largest": "2"}
     assert bag(reopened.read()) == bag(numbers(spark, 0, 5))

@@ -141,7 +141,7 @@ def _parser() -> argparse.ArgumentParser:
     export.add_argument("--seed", type=int, default=ordering.SEED)
     export.add_argument("--batch-size", type=int, default=ordering.BATCH_SIZE)
     export.add_argument("--max-batches", type=int, help="stop after this many; default: all")
-    export.add_argument("--start", type=_utc_time, default=ordering.REPLAY_START, help="ISO, or now")
+    export.add_argument("--start", type=_utc_time, default=ordering.REPLAY_START, help="ISO or now")
     add("backfill", _backfill, "csv", "root")
     run = add("run", _run, "input", "root")
     run.add_argument("--max-files", type=int, help="most files in one bronze load")

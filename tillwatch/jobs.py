@@ -79,7 +79,7 @@ def refresh_dashboard(warehouse: Warehouse) -> DataFrame:
 
 
 def quarantine_rejects(bronze: DataFrame, warehouse: Warehouse) -> DataFrame:
-    """Write the rows that silver drops to ``quarantine``, and check that none is unaccounted for."""
+    """Write the rows that silver drops to ``quarantine``, and check that all rows add up."""
     rejected = warehouse.publish("quarantine", quality.rejected_lines(bronze))
     n_rejected = warehouse.table("quarantine").head().table_rows
     n_kept = valid_lines(bronze).select(*LINE_KEY).distinct().count()

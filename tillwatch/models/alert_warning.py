@@ -91,7 +91,8 @@ def _examples(rows: DataFrame, rules: Rules) -> DataFrame:
     context = _shop_context(rows, size).withColumn("place", place).drop("window_start", "country")
     context = materialize(context)
     rushes = hot_keys(context, ["place"], "orders")
-    joined = salted_join(products.withColumn("place", place), context, ["place"], rushes, "stock_code")
+    placed = products.withColumn("place", place)
+    joined = salted_join(placed, context, ["place"], rushes, spread_by="stock_code")
     everything = F.col("usual_shop") + 1
     even_share = size / clock.DAY
     features = {
@@ -114,8 +115,8 @@ def _shop_context(rows: DataFrame, size: timedelta) -> DataFrame:
         F.sum("n_orders").alias("count")
     )
     # Each count is also entered under the window before, as the traffic that follows that one.
-    before, count, nothing = clock.shift("window_start", -size), F.col("count"), F.lit(0).cast("long")
-    entries = F.stack(F.lit(2), "window_start", count, nothing, before, nothing, count)
+    before, nothing = clock.shift("window_start", -size), F.lit(0).cast("long")
+    entries = F.stack(F.lit(2), "window_start", "count", nothing, before, nothing, "count")
     past_orders = F.sum(only_if("is_past", "orders"))
     all_past = rows.where("is_past").agg(or_zero(F.sum("n_orders"))).scalar()
     return (

@@ -43,9 +43,8 @@ def backtest_forecast(silver: DataFrame) -> DataFrame:
     Logs the summed absolute error of the forecast, and of just repeating the previous day.
     """
     result = materialize(_forecast(silver, days_ahead=0))
-    errors = result.agg(
-        *[F.sum(F.abs(F.col(guess) - F.col("actual_units"))) for guess in ("forecast_units", "previous_units")]
-    ).first()
+    misses = [F.col(name) - F.col("actual_units") for name in ("forecast_units", "previous_units")]
+    errors = result.agg(*[F.sum(F.abs(miss)) for miss in misses]).first()
     log.info("summed absolute error: forecast %s, previous-day baseline %s", *errors)
     return result
 
@@ -83,12 +82,15 @@ def _features(daily: DataFrame, volumes: dict[int, int], targets: range) -> Data
         for day in targets
     ]
     age = F.col("target") - F.col("day")
-    in_history = age.between(1, HISTORY_DAYS)
+    history = [
+        F.sum(only_if(age.between(1, HISTORY_DAYS), name)).alias(name)
+        for name in ("orders", "units", "log_units")
+    ]
     return (
         daily.select("*", F.inline(F.array(*days)))
         .groupBy("stock_code", "target", "days")
         .agg(
-            *[F.sum(only_if(in_history, name)).alias(name) for name in ("orders", "units", "log_units")],
+            *history,
             F.sum(only_if(age == 1, "orders")).alias("previous_orders"),
             F.sum(only_if(age == 1, "units")).alias("previous_units"),
             F.sum(only_if(age == 0, "units")).alias("actual_units"),

@@ -127,7 +127,7 @@ def stock_sheet_faults(silver: DataFrame, stock: DataFrame) -> DataFrame:
 
 
 def reorder_plan(status: DataFrame, forecast: DataFrame, cover_days: int = 7) -> DataFrame:
-    """The units to order of each product whose stock will not last ``cover_days`` at its forecast."""
+    """The units to order of each product whose stock is forecast not to last ``cover_days``."""
     shortfall = F.ceil(F.col("forecast_units") * cover_days) - F.col("estimated_stock_left")
     days_left = F.floor(F.col("estimated_stock_left") / F.col("forecast_units"))
     return (
@@ -197,7 +197,7 @@ def band_crossings(
 
 
 def _running_units(lines: DataFrame, span: timedelta) -> DataFrame:
-    """Cut each product's blocks of time into steps, with the units sold ``before`` and ``after``."""
+    """Cut each product's blocks of time into steps, with units sold ``before`` and ``after``."""
     step = clock.window_start("event_time", span).alias("step")
     steps = lines.groupBy("stock_code", "block", "carried", step).agg(
         F.sum("quantity").alias("units"), F.count("*").alias("lines")

@@ -22,9 +22,10 @@ def reconcile(silver: DataFrame, kpi: DataFrame, rules: Rules = DEFAULT_RULES) -
     amounts = silver.select(
         F.col("total_amount").alias("silver"), only_if(is_open, "total_amount").alias("open")
     ).unionByName(kpi.select(F.col("revenue").alias("closed")), allowMissingColumns=True)
-    cents = amounts.agg(*[or_zero(F.sum(money.cents(part))).alias(part) for part in amounts.columns])
+    sums = [or_zero(F.sum(money.cents(part))).alias(part) for part in amounts.columns]
+    cents = amounts.agg(*sums).withColumn("late", F.expr("silver - closed - open"))
     parts = ("closed", "open", "late")
-    return cents.withColumn("late", F.col("silver") - F.col("closed") - F.col("open")).select(
+    return cents.select(
         *[(F.col(part) / 100).alias(f"{part}_revenue") for part in ("silver", *parts)],
         *[money.percent(part, "silver").alias(f"{part}_pct") for part in parts],
     )

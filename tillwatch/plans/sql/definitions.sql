@@ -95,9 +95,9 @@ status AS (
                 WHEN 100 * units_sold_total >= 50 * stock THEN 'MEDIUM'
                 ELSE 'OK'
            END AS alert_level,
-           'at least '
-               || CASE alert_level WHEN 'CRITICAL' THEN 90 WHEN 'HIGH' THEN 75 WHEN 'MEDIUM' THEN 50 END
-               || '% of stock consumed' AS alert_reason,
+           'at least ' || CASE alert_level
+               WHEN 'CRITICAL' THEN 90 WHEN 'HIGH' THEN 75 WHEN 'MEDIUM' THEN 50
+           END || '% of stock consumed' AS alert_reason,
            max(event_time) AS last_event_time
     FROM silver JOIN opening USING (stock_code)
     GROUP BY stock_code, stock

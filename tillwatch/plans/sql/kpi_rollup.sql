@@ -8,7 +8,8 @@ SELECT grain, period_start, country,
 FROM (
     SELECT *,
            unnest(['hour', 'day', 'total']) AS grain,
-           unnest([date_trunc('hour', event_time), event_time::DATE::TIMESTAMP, NULL]) AS period_start
+           unnest([date_trunc('hour', event_time), event_time::DATE::TIMESTAMP, NULL])
+               AS period_start
     FROM silver
 )
 GROUP BY grain, period_start, country

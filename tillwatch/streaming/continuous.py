@@ -17,6 +17,8 @@ TRIGGER_INTERVAL = timedelta(seconds=10)
 
 _POLL_SECONDS = 0.1
 
+_Condition = Callable[[StreamingQueryProgress], bool]
+
 
 class ContinuousRun:
     """The four layers, each on its own timed trigger, for the length of a ``with`` block.
@@ -76,7 +78,7 @@ class ContinuousRun:
         """Add the batches since the last call to ``progress``. Call it now and then."""
         self.progress.record(self._running.values())
 
-    def _await(self, layers: Iterable[str], holds: Callable[[StreamingQueryProgress], bool]) -> None:
+    def _await(self, layers: Iterable[str], holds: _Condition) -> None:
         """Wait until each layer's last trigger meets a condition; raise if any stream has died."""
         for layer in layers:
             while (report := self._running[layer].lastProgress) is None or not holds(report):
@@ -92,5 +94,5 @@ class ContinuousRun:
         return queries
 
 
-def _began_after(moment: datetime) -> Callable[[StreamingQueryProgress], bool]:
+def _began_after(moment: datetime) -> _Condition:
     return lambda report: datetime.fromisoformat(report.timestamp) >= moment

@@ -60,7 +60,8 @@ class SilverStage(Stage):
             fresh = dedup_lines(lines)
         else:
             known, state_rows = self._remembered_keys(head, watermark - self.delay)
-            if arrived.key_bytes <= BROADCAST_BYTES and arrived.rows * BROADCAST_RATIO <= state_rows:
+            is_small = arrived.key_bytes <= BROADCAST_BYTES
+            if is_small and arrived.rows * BROADCAST_RATIO <= state_rows:
                 known = known.join(F.broadcast(lines.select(*LINE_KEY)), list(LINE_KEY), "semi")
             on_time = lines.where(F.col("event_time") > clock.literal(watermark))
             fresh = dedup_lines(on_time).join(known, list(LINE_KEY), "anti")

@@ -82,7 +82,7 @@ class Stage:
             lost = not (self.checkpoint / f"offsets/{head.batch_id}").exists()
             ahead = (self.checkpoint / f"commits/{head.batch_id + 1}").exists()
         if lost:
-            raise ProgressMismatch(f"{self.table.name} is loaded, but its saved progress is missing")
+            raise ProgressMismatch(f"{self.table.name} is loaded, but its progress is missing")
         if ahead:
             raise ProgressMismatch(f"{self.table.name} lacks batches that its stream has finished")
 

@@ -50,7 +50,9 @@ class CorrectedKpiStage(Stage):
     date. Both tables record the batch id, so a crash between the two writes does no harm.
     """
 
-    def __init__(self, silver: DataFrame, table: Table, ledger: Table, rules: Rules = DEFAULT_RULES):
+    def __init__(
+        self, silver: DataFrame, table: Table, ledger: Table, rules: Rules = DEFAULT_RULES
+    ):
         self.kpis = KeyedTable(table, KPI_KEY)
         self.ledger = ledger
         lines = silver.select(
