@@ -144,6 +144,6 @@ def _fit(training: DataFrame) -> Column:
         F.col("alerts_next").cast("double").alias("label"),
         array_to_vector(F.array(*FEATURES)).alias("features"),
     )
-    model = LogisticRegression(regParam=1e-5, tol=1e-5, maxIter=60).fit(labelled)
+    model = LogisticRegression(regParam=1e-5, maxIter=25).fit(labelled)
     terms = [float(weight) * F.col(name) for name, weight in zip(FEATURES, model.coefficients)]
     return F.round(1 / (1 + F.exp(-sum(terms, F.lit(model.intercept)))), 6)

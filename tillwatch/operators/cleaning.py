@@ -29,15 +29,15 @@ QUALITY_RULES = {
     "missing_time": "event_time is not null",
 }
 
-# Decides between repeats that carry no arrival_id, so that reruns keep the same line.
-CONTENT_ORDER = (
+# Decides between repeats that carry no arrival_id: the earlier load, then the smaller content.
+FEED_ORDER = (
+    "ingested_at",
     "event_time",
     "quantity",
     "unit_price",
     "customer_id",
     "country",
     "description",
-    "ingested_at",
     "source_file",
 )
 
@@ -103,7 +103,7 @@ def dedup_lines(
 ) -> DataFrame:
     """Keep one line per key, whatever its repeats hold.
 
-    In batch that is the lowest ``arrival_id``, or without one the first by ``CONTENT_ORDER``.
+    In batch that is the lowest ``arrival_id``, or without one the first by ``FEED_ORDER``.
     Spark applies the rank filter before the shuffle too, so each task sends one line per key,
     however many copies it read.
 
@@ -113,7 +113,7 @@ def dedup_lines(
     if lines.isStreaming:
         thinned = thin_repeats(lines, keys, latest_by="event_time")
         return watermark(thinned, delay).dropDuplicatesWithinWatermark(list(keys))
-    order = ["arrival_id"] if "arrival_id" in lines.columns else CONTENT_ORDER
+    order = ["arrival_id"] if "arrival_id" in lines.columns else FEED_ORDER
     place = F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
     return lines.withColumn("_place", place).where(F.col("_place") == 1).drop("_place")
 
