@@ -64,6 +64,17 @@ def test_links_that_rest_on_large_invoices_alone(spark):
     assert sorted(len(group) for group in groups if len(group) > 1) == [10, 400]
 
 
+@pytest.mark.parametrize("seed, coverage", [(6, 0.9), (7, 0.15)])
+def test_repeated_orders_across_the_whole_range(spark, monkeypatch, seed, coverage):
+    monkeypatch.setattr(baskets, "LARGE_INVOICE", 10)
+    monkeypatch.setattr(baskets, "HUGE_INVOICE", 20)
+    draw = random.Random(seed)
+    ranges = [range(200)] * 7 + [range(300, 550)] * 7 + [range(150, 350)]
+    bulk = [[code for code in codes if draw.random() < coverage] for codes in ranges]
+    groups = assert_groups_are_right(spark, random_invoices(seed) + bulk)
+    assert len(groups) > 10 and max(map(len, groups)) > 20
+
+
 def test_a_share_of_exactly_a_fifth_links(spark):
     invoices = [[1, 2]] * 3 + [[1]] * 12 + [[3, 4]] * 3 + [[3]] * 13
     groups = assert_groups_are_right(spark, invoices)

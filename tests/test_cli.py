@@ -41,7 +41,8 @@ def feed(tillwatch, csv_file, tmp_path_factory):
 def root(tillwatch, feed, sample_dir, tmp_path_factory):
     root = tmp_path_factory.mktemp("warehouse")
     tillwatch("run", feed, root)
-    tillwatch("publish", root, "--stock", f"{sample_dir}/stock_levels.parquet")
+    for command in ("publish", "upsert"):
+        tillwatch(command, root, "--stock", f"{sample_dir}/stock_levels.parquet")
     return root
 
 
@@ -71,3 +72,32 @@ def test_a_csv_file_backfills_like_its_lines(spark, tillwatch, csv_file, sample_
     tillwatch("backfill", csv_file, tmp_path)
     expected = bag(history.history_backfill(spark, sample_dir))
     assert bag(spark.table("cli_test.history_daily_kpis")) == expected
+
+
+def test_quarantine_holds_what_silver_left_out(spark, tillwatch, root):
+    tillwatch("quarantine", root)
+    tables = map(Warehouse(spark, str(root)).table, ("bronze", "silver", "quarantine"))
+    received, kept, rejected = [table.read().count() for table in tables]
+    assert 0 < rejected == received - kept
+
+
+def test_a_ready_made_query_is_printed(tillwatch, sample_dir, capsys):
+    tillwatch("query", sample_dir, "row_count")
+    assert str(len(shop.read_table(sample_dir, "order_events"))) in capsys.readouterr().out
+
+
+def test_a_rules_file_changes_fields_windows_and_thresholds(spark, tillwatch, inbox, tmp_path):
+    rules = tmp_path / "rules.toml"
+    rules.write_text('reorder_window = 10\nmin_orders = 1\nextra_fields = {Channel = "string"}')
+    lines = [shop.line("1", "A", "10:00:00", 12), shop.line("2", "A", "10:00:40")]
+    inbox.write_text("a.json", "\n".join(shop.as_json(line, Channel="web") for line in lines))
+    tillwatch("--rules", rules, "--database", "cli_rules", "run", inbox.path, tmp_path / "shop")
+    assert spark.table("cli_rules.bronze").where("Channel = 'web'").count() == 2
+    assert spark.table("cli_rules.reorder_window").where("is_alert").count() == 1
+
+
+def test_an_unknown_rule_is_refused(tillwatch, tmp_path, capsys):
+    (tmp_path / "rules.toml").write_text("min_unit = 3")
+    with pytest.raises(SystemExit):
+        tillwatch("--rules", tmp_path / "rules.toml", "history", tmp_path, "bronze")
+    assert "min_unit" in capsys.readouterr().err

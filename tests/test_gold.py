@@ -37,8 +37,8 @@ def test_stream_and_rebuild_agree_under_other_rules(spark, awkward_dir, warehous
     run_available(
         kpi_stage(stream, warehouse.kpi, rules), reorder_stage(stream, warehouse.reorder, rules)
     )
-    rebuilt = Warehouse.scratch(spark, "rebuilt")
-    jobs.rebuild_gold(warehouse.silver.read(), rebuilt, rules)
+    rebuilt = Warehouse.scratch(spark, "rebuilt", rules)
+    jobs.rebuild_gold(warehouse.silver.read(), rebuilt)
     assert warehouse.kpi.head().table_rows > 0
     assert bag(warehouse.kpi.read()) == bag(rebuilt.kpi.read())
     assert bag(warehouse.reorder.read()) == bag(rebuilt.reorder.read())

@@ -65,7 +65,7 @@ def test_open_kpi_windows_survive_crashes(clean, warehouse, awkward_dir):
 
 def test_a_repeated_pass_counts_no_sale_twice(spark, clean, warehouse, awkward_dir):
     stock = raw.stock_levels(spark, awkward_dir)
-    stage = StockStatusStage(clean.stream, warehouse.table("status"), stock)
+    stage = StockStatusStage(clean.stream, stock, warehouse)
     crash_in_every_pass(clean, stage)
     assert_matches(stage.status.read(), awkward_dir, "stock_status")
 
@@ -74,7 +74,7 @@ def test_a_merge_survives_a_crash_between_its_writes(clean, warehouse, awkward_d
     def fail(rows, batch_id):
         raise OSError("the store is down")
 
-    stage = CorrectedKpiStage(clean.stream, warehouse.table("kpis"), warehouse.table("ledger"))
+    stage = CorrectedKpiStage(clean.stream, warehouse)
     for _ in clean:
         with monkeypatch.context() as patch, pytest.raises(Exception, match="the store is down"):
             patch.setattr(stage.kpis, "upsert", fail)

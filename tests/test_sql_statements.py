@@ -5,18 +5,16 @@ from collections import Counter
 import pytest
 
 from tests.results import rows, run_sql
-from tillwatch.plans import audits, bronze, demand, history, kpis, runs, sales, silver, sql, stock
-
-MODULES = (audits, bronze, demand, history, kpis, runs, sales, silver, stock)
+from tillwatch.plans import sql
+from tillwatch.plans.catalog import QUERIES
 
 
 @pytest.mark.parametrize("name", sql.names())
 def test_query_matches_its_statement(spark, data_dir, name):
-    (query,) = [getattr(module, name) for module in MODULES if hasattr(module, name)]
     statement = sql.statement(name)
     columns, expected = run_sql(data_dir, statement)
 
-    result = query(spark, data_dir)
+    result = QUERIES[name](spark, data_dir)
 
     assert result.columns == columns
     compare = list if "ORDER BY" in _outside_brackets(sql.body(name)) else Counter

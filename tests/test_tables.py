@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tests.results import bag, rows
 from tillwatch.schemas import SchemaMismatch
+from tillwatch.sources import keyed_table
 from tillwatch.sources.keyed_table import KeyedTable
 from tillwatch.sources.warehouse import Warehouse
 
@@ -144,3 +145,12 @@ def test_a_write_that_was_overtaken_is_not_published(spark, table, monkeypatch):
     with pytest.raises(RuntimeError, match="another writer"):
         table.compact()
     assert table.head().operation == "WRITE"
+
+
+def test_superseded_revisions_are_cleared_out(spark, table, monkeypatch):
+    monkeypatch.setattr(keyed_table, "MIN_UPSERTS_PER_COMPACTION", 3)
+    keyed = KeyedTable(table, ["id"])
+    for batch_id in range(4):
+        keyed.upsert(spark.range(4 - batch_id).withColumn("value", F.lit(batch_id)), batch_id)
+    assert sorted(rows(keyed.read())) == [(0, 3), (1, 2), (2, 1), (3, 0)]
+    assert table.head().table_rows == 5

@@ -6,19 +6,24 @@ import math
 import time
 from collections.abc import Callable, Sequence
 from datetime import UTC, datetime, timedelta
+from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tillwatch import jobs
 from tillwatch.operators import ordering
-from tillwatch.reports import REPORTS, report
+from tillwatch.plans.catalog import QUERIES
+from tillwatch.reports import REPORTS
+from tillwatch.rules import DEFAULT_RULES, Rules
 from tillwatch.session import PARQUET_TIMES
 from tillwatch.sources.csv_history import scan_csv_lines, validate_csv
 from tillwatch.sources.files import Folder
-from tillwatch.sources.json_feed import FeedExport, stream_json
+from tillwatch.sources.json_feed import FeedExport
 from tillwatch.sources.warehouse import DEFAULT_DATABASE, Warehouse
 from tillwatch.streaming.continuous import TRIGGER_INTERVAL, ContinuousRun
-from tillwatch.streaming.layers import run_feed
+from tillwatch.streaming.layers import feed_events, run_feed
+from tillwatch.streaming.stage import run_available
+from tillwatch.streaming.upserts import CorrectedKpiStage, StockStatusStage
 
 log = logging.getLogger(__name__)
 
@@ -56,20 +61,34 @@ def _backfill(spark, args):
 
 def _run(spark, args):
     """Carry new feed files through bronze, silver and gold, then stop."""
-    run_feed(spark, args.input, args.root, args.database, max_files_per_batch=args.max_files)
+    run_feed(spark, args.input, args.root, args.database, args.rules, args.max_files)
 
 
 def _watch(spark, args):
     """Keep all layers running on a timer."""
-    events, interval = stream_json(spark, args.input), timedelta(seconds=args.interval)
+    warehouse, interval = _warehouse(spark, args), timedelta(seconds=args.interval)
     deadline = time.monotonic() + args.seconds
-    with ContinuousRun(events, _warehouse(spark, args), interval=interval) as run:
+    with ContinuousRun(feed_events(args.input, warehouse), warehouse, interval) as run:
         while time.monotonic() < deadline:
             run.await_arrival()
             run.record_progress()
     return run.progress.read()
 
 
+def _upsert(spark, args):
+    """Bring the corrected KPIs and the live stock status up to date with silver."""
+    warehouse = _warehouse(spark, args)
+    silver = warehouse.silver.read_stream()
+    stock = StockStatusStage(silver, _stock(spark, args), warehouse)
+    run_available(stock, CorrectedKpiStage(silver, warehouse))
+
+
+def _quarantine(spark, args):
+    """Store the bronze rows that the cleaning rules reject, and count them by reason."""
+    warehouse = _warehouse(spark, args)
+    return jobs.quarantine_rejects(warehouse.bronze.read(), warehouse).groupBy("reason").count()
+
+
 def _rebuild(spark, args):
     """Build silver and gold in batch from another warehouse's bronze table."""
     warehouse = _warehouse(spark, args)
@@ -82,15 +101,19 @@ def _rebuild(spark, args):
 def _publish(spark, args):
     """Refresh the tables behind the saved reports and the dashboard."""
     warehouse = _warehouse(spark, args)
-    stock = spark.read.parquet(args.stock) if args.stock else None
     jobs.publish_kpi_minute(warehouse.kpi.read(), warehouse)
-    jobs.publish_stock_status(warehouse.silver.read(), stock, warehouse)
+    jobs.publish_stock_status(warehouse.silver.read(), _stock(spark, args), warehouse)
     return jobs.refresh_dashboard(warehouse)
 
 
 def _report(spark, args):
     """Print a report on the stored tables."""
-    return report(_warehouse(spark, args), args.name)
+    return REPORTS[args.name](_warehouse(spark, args))
+
+
+def _query(spark, args):
+    """Print a ready-made query over a folder of raw tables."""
+    return QUERIES[args.name](spark, args.data)
 
 
 def _history(spark, args):
@@ -107,7 +130,18 @@ def _compact(spark, args):
 
 
 def _warehouse(spark: SparkSession, args: argparse.Namespace) -> Warehouse:
-    return Warehouse(spark, args.root, args.database)
+    return Warehouse(spark, args.root, args.database, args.rules)
+
+
+def _stock(spark: SparkSession, args: argparse.Namespace) -> DataFrame | None:
+    return spark.read.parquet(args.stock) if args.stock else None
+
+
+def _rules(path: str) -> Rules:
+    try:
+        return Rules.from_toml(Path(path).read_text(encoding="utf-8"))
+    except (OSError, TypeError, ValueError) as error:
+        raise argparse.ArgumentTypeError(str(error)) from error
 
 
 def _utc_time(text: str) -> datetime:
@@ -118,10 +152,12 @@ def _utc_time(text: str) -> datetime:
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="tillwatch", description="Retail order analytics.")
     parser.add_argument("--database", default=DEFAULT_DATABASE, help="catalog name for the tables")
+    parser.add_argument("--rules", type=_rules, default=DEFAULT_RULES, help="TOML file of rules")
     parser.add_argument("--rows", type=int, default=20, help="most rows to print")
     subcommands = parser.add_subparsers(required=True, metavar="command")
     meaning = {
         "csv": "CSV file, or folder of them",
+        "data": "folder of the raw Parquet tables",
         "input": "folder in which JSON Lines files arrive",
         "output": "folder for the exports",
         "root": "folder of the warehouse",
@@ -149,8 +185,11 @@ def _parser() -> argparse.ArgumentParser:
     watch.add_argument("--interval", type=float, default=TRIGGER_INTERVAL.total_seconds())
     watch.add_argument("--seconds", type=float, default=math.inf, help="stop after about this long")
     add("rebuild", _rebuild, "source", "root")
-    add("publish", _publish, "root").add_argument("--stock", help="Parquet sheet of opening stock")
+    for name, command in (("publish", _publish), ("upsert", _upsert)):
+        add(name, command, "root").add_argument("--stock", help="Parquet sheet of opening stock")
+    add("quarantine", _quarantine, "root")
     add("report", _report, "root").add_argument("name", choices=sorted(REPORTS))
+    add("query", _query, "data").add_argument("name", choices=sorted(QUERIES))
     add("history", _history, "root", "table")
     add("compact", _compact, "root", "table")
     return parser

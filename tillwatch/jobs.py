@@ -8,9 +8,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillwatch.operators import dashboard, inventory, ordering, quality, rollups, sales, windows
-from tillwatch.operators.cleaning import clean_orders, valid_lines
+from tillwatch.operators.cleaning import clean_orders, valid_lines, with_arrival_id
 from tillwatch.operators.profiles import duplicate_keys
-from tillwatch.rules import DEFAULT_RULES, Rules
 from tillwatch.schemas import EVENT_FIELDS, LINE_KEY
 from tillwatch.session import in_parallel
 from tillwatch.sources.csv_history import split_records, type_records
@@ -40,9 +39,9 @@ def rebuild_silver(bronze: DataFrame, warehouse: Warehouse) -> DataFrame:
     return warehouse.publish("silver", clean_orders(bronze))
 
 
-def rebuild_gold(silver: DataFrame, warehouse: Warehouse, rules: Rules = DEFAULT_RULES) -> None:
+def rebuild_gold(silver: DataFrame, warehouse: Warehouse) -> None:
     """Write both gold tables anew from stored silver lines: closed windows, exact counts."""
-    latest = windows.latest_event_time(silver)
+    rules, latest = warehouse.rules, windows.latest_event_time(silver)
     kpi = windows.kpi_window(silver, rules.kpi_window, exact=True)
     demand = windows.reorder_window(silver, rules.reorder_window, rules.min_units, rules.min_orders)
     writes = [
@@ -58,9 +57,10 @@ def publish_kpi_minute(kpi: DataFrame, warehouse: Warehouse) -> DataFrame:
 
 
 def publish_stock_status(
-    silver: DataFrame, stock: DataFrame | None, warehouse: Warehouse, rules: Rules = DEFAULT_RULES
+    silver: DataFrame, stock: DataFrame | None, warehouse: Warehouse
 ) -> DataFrame:
     """Write ``stock_status``, the table behind the stock reports."""
+    rules = warehouse.rules
     status = inventory.stock_status(silver, stock, rules.default_stock, rules.stock_bands)
     return warehouse.publish("stock_status", status)
 
@@ -80,7 +80,7 @@ def refresh_dashboard(warehouse: Warehouse) -> DataFrame:
 
 def quarantine_rejects(bronze: DataFrame, warehouse: Warehouse) -> DataFrame:
     """Write the rows that silver drops to ``quarantine``, and check that all rows add up."""
-    rejected = warehouse.publish("quarantine", quality.rejected_lines(bronze))
+    rejected = warehouse.publish("quarantine", quality.rejected_lines(with_arrival_id(bronze)))
     n_rejected = warehouse.table("quarantine").head().table_rows
     n_kept = valid_lines(bronze).select(*LINE_KEY).distinct().count()
     n_received = bronze.count()

@@ -1,7 +1,6 @@
 """Demand reports over the reorder table."""
 
 from collections.abc import Sequence
-from datetime import timedelta
 from itertools import product
 
 from pyspark.sql import DataFrame
@@ -10,7 +9,7 @@ from pyspark.sql import functions as F
 from tillwatch.functions import clock, money
 from tillwatch.functions.columns import only_if, or_zero
 from tillwatch.operators.windows import DEMAND_GROUP, is_burst
-from tillwatch.rules import Rules
+from tillwatch.rules import DEFAULT_RULES, Rules
 
 
 def alert_summary(reorder: DataFrame) -> DataFrame:
@@ -57,9 +56,9 @@ def top_alerts(reorder: DataFrame, n: int = 10) -> DataFrame:
     return alerts.orderBy(F.desc("units_sold"), "window_start", *DEMAND_GROUP).limit(n)
 
 
-def alert_episodes(reorder: DataFrame, size: timedelta = Rules.reorder_window) -> DataFrame:
+def alert_episodes(reorder: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Merge a product's alerts in adjoining windows of one country, so a burst is one notice."""
-    episode = F.session_window("window_start", clock.duration(size))
+    episode = F.session_window("window_start", clock.duration(rules.reorder_window))
     episodes = (
         reorder.where("is_alert")
         .groupBy(*DEMAND_GROUP, episode)

@@ -1,24 +1,28 @@
 """Products that sell together.
 
 Two products are linked if they share enough invoices: a fixed minimum, and a fixed share of the
-invoices of each. Pairing up every invoice would cost the square of its size, so the links are
-found by prefix filtering (Chaudhuri, Ganti and Kaushik, 2006), which is exact:
-
-* Products with the very same invoices are linked outright, and only one of them goes on.
-* A product that needs ``k`` shared invoices sets its largest invoices aside, fewer than ``k`` of
-  them. Each of its links must then show in one of the others.
-* Candidates come from those remaining invoices, between products of comparable popularity.
-* Candidates that could still reach their target look up the invoices that were set aside.
+invoices of each. Pairing up every invoice would cost the square of its size. Two exact shortcuts
+avoid that, so invoices of every size count.
+
+*Prefix filtering* (Chaudhuri, Ganti and Kaushik, 2006). A product that needs ``k`` shared
+invoices sets its largest invoices aside, fewer than ``k`` of them. Each of its links must then
+show in one of the others, so only those yield candidates. A candidate that could still reach its
+target then looks up the invoices that were set aside.
+
+*Cores.* A wholesaler who orders the whole range again and again leaves too many huge invoices to
+set aside. Their products are first tested against a few hubs, which connects most of them. Pairs
+within the largest connected part of such an invoice, its core, could add nothing and are skipped.
 """
 
 from fractions import Fraction
+from functools import reduce
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillwatch.functions.columns import only_if
 from tillwatch.operators.components import connected_components
-from tillwatch.operators.skew import hot_keys, salted_join
+from tillwatch.operators.skew import hot_keys, salted_join, with_group_figures
 from tillwatch.schemas import LINE_KEY
 from tillwatch.session import shuffle_partitions
 from tillwatch.sources.scratch import materialize
@@ -26,8 +30,11 @@ from tillwatch.sources.scratch import materialize
 MIN_SHARED = 3
 MIN_SHARE = Fraction(1, 5)
 
-# An invoice with more lines than this has its candidates spread over several tasks.
-TILE_LINES = 256
+# Above these numbers of lines, an invoice has its candidates spread over tasks, and gets a core.
+LARGE_INVOICE = 256
+HUGE_INVOICE = 1024
+
+HUBS_PER_PRODUCT = 3
 
 _LINK = ("stock_code", "partner")
 
@@ -37,82 +44,110 @@ def co_purchase_groups(
 ) -> DataFrame:
     """Every sold product with the size and smallest code of the group that its links chain into."""
     lines = materialize(sold.select(*LINE_KEY).distinct())
-    lines = materialize(_with_count(lines, "invoice_no", "size"))
+    lines = materialize(with_group_figures(lines, ["invoice_no"], "size", spread_by="stock_code"))
     products = materialize(_profile(lines, min_shared, min_share))
-
-    linkable = products.where(F.col("invoices") >= F.col("need"))
-    leaders = materialize(
-        linkable.groupBy(*linkable.drop("stock_code").columns).agg(
-            F.min("stock_code").alias("stock_code"), F.count("*").alias("twins")
-        )
-    )
-    links = _twin_links(linkable, leaders).union(_overlap_links(lines, leaders))
-
-    roots = connected_components(links).toDF("stock_code", "root")
-    members = products.join(roots, "stock_code", "left").select(
-        "stock_code", F.coalesce("root", "stock_code").alias("group_code")
-    )
-    groups = _with_count(members, "group_code", "group_size")
+    links = _links(lines, products.where("invoices >= need"))
+    members = _with_group(products.select("stock_code"), links)
+    groups = with_group_figures(members, ["group_code"], "group_size", spread_by="stock_code")
     return groups.select("stock_code", "group_code", "group_size")
 
 
-def _with_count(rows: DataFrame, key: str, name: str) -> DataFrame:
-    """Add the number of products that share each row's key."""
-    counts = materialize(rows.groupBy(key).agg(F.count("*").alias(name)))
-    return salted_join(rows, counts, [key], hot_keys(counts, [key], name), spread_by="stock_code")
+def _with_group(rows: DataFrame, links: DataFrame) -> DataFrame:
+    """Add ``group_code``, the smallest product that the links connect each row's product to."""
+    roots = connected_components(links).toDF("stock_code", "group_code")
+    grouped = rows.join(roots, "stock_code", "left")
+    return grouped.withColumn("group_code", F.coalesce("group_code", "stock_code"))
 
 
 def _profile(lines: DataFrame, min_shared: int, min_share: Fraction) -> DataFrame:
-    """Per product: its ``invoices``, their 128-bit ``fingerprint``, and how many a link must share.
+    """Per product: its number of ``invoices``, and how many of them a link would ``need``.
 
     Its ``aside`` invoices are those larger than ``size_limit``. They are found from a histogram
     of invoice sizes, so the invoices of a best seller are never ranked in one task.
     """
-    histogram = lines.groupBy("stock_code", "size").agg(
-        F.count("*").alias("count"),
-        *[F.bit_xor(F.xxhash64(F.lit(half), "invoice_no")).alias(half) for half in ("h1", "h2")],
-    )
     product = Window.partitionBy("stock_code")
     share = F.ceil(F.col("invoices") * min_share.numerator / min_share.denominator)
-    histogram = histogram.withColumns(
-        {
-            "invoices": F.sum("count").over(product),
-            "this_large": F.sum("count").over(product.orderBy(F.desc("size"))),
-        }
-    ).withColumn("need", F.greatest(F.lit(min_shared), share))
+    histogram = (
+        lines.groupBy("stock_code", "size")
+        .count()
+        .withColumn("this_large", F.sum("count").over(product.orderBy(F.desc("size"))))
+        .withColumn("invoices", F.sum("count").over(product))
+        .withColumn("need", F.greatest(F.lit(min_shared), share))
+    )
     # Ordinary invoices use up only half the allowance, so that chance meetings need no lookup.
-    allowance = F.when(F.col("size") > TILE_LINES, F.col("need")).otherwise(F.col("need") / 2 + 1)
-    is_aside = F.col("this_large") < F.least(allowance, "need")
+    need = F.col("need")
+    allowance = F.when(F.col("size") > LARGE_INVOICE, need).otherwise(F.least(need, need / 2 + 1))
+    is_aside = F.col("this_large") < allowance
     return histogram.groupBy("stock_code", "invoices", "need").agg(
         F.sum(only_if(is_aside, "count")).alias("aside"),
         F.max(only_if(~is_aside, "size")).alias("size_limit"),
-        F.struct(F.bit_xor("h1").alias("h1"), F.bit_xor("h2").alias("h2")).alias("fingerprint"),
     )
 
 
-def _twin_links(products: DataFrame, leaders: DataFrame) -> DataFrame:
-    """A link from each product to the leader of those with the very same invoices."""
-    partners = leaders.select("fingerprint", F.col("stock_code").alias("partner"))
-    hot = hot_keys(leaders, ["fingerprint"], "twins")
-    return salted_join(products, partners, ["fingerprint"], hot, "stock_code").select(*_LINK)
+def _links(lines: DataFrame, products: DataFrame) -> DataFrame:
+    """Enough links to connect every group."""
+    best_sellers = hot_keys(products, ["stock_code"], "invoices")
+    members = salted_join(lines, products, ["stock_code"], best_sellers, spread_by="invoice_no")
+
+    def confirmed(pairs: DataFrame, unseen: DataFrame) -> DataFrame:
+        """The pairs whose partner is on at least ``missing`` of the product's unseen invoices."""
+        partner_lines = lines.select("invoice_no", F.col("stock_code").alias("partner"))
+        return (
+            salted_join(unseen.select(*LINE_KEY), pairs, ["stock_code"], best_sellers, "invoice_no")
+            .join(partner_lines, partner_lines.columns, "semi")
+            .groupBy(*_LINK, "missing")
+            .count()
+            .where("count >= missing")
+            .select(*_LINK)
+        )
 
+    found = []
+    searched = members.where("size <= size_limit").withColumn("in_core", F.lit(False))
+    in_bulk, is_huge = F.col("size_limit") > HUGE_INVOICE, F.col("size") > HUGE_INVOICE
+    if not products.where(in_bulk).isEmpty():
+        bulk = members.where(in_bulk & is_huge)
+        hub_links = materialize(confirmed(_hub_candidates(bulk), bulk))
+        found.append(hub_links)
+        cored = _with_cores(searched.where(is_huge), hub_links)
+        searched = searched.where(~is_huge).unionByName(cored)
 
-def _overlap_links(lines: DataFrame, leaders: DataFrame) -> DataFrame:
-    """All links between leaders."""
-    best_sellers = hot_keys(leaders, ["stock_code"], "invoices")
-    members = salted_join(lines, leaders, ["stock_code"], best_sellers, spread_by="invoice_no")
-    is_aside = F.col("size") > F.col("size_limit")
-    candidates = materialize(_candidates(members.where(~is_aside)))
+    candidates = materialize(_candidates(searched))
+    found.append(candidates.where("missing <= 0").select(*_LINK))
+    found.append(confirmed(candidates.where("missing > 0"), members.where("size > size_limit")))
+    return reduce(DataFrame.union, found)
 
-    aside, undecided = members.where(is_aside).select(*LINE_KEY), candidates.where("missing > 0")
-    confirmed = (
-        salted_join(aside, undecided, ["stock_code"], best_sellers, spread_by="invoice_no")
-        .join(lines.withColumnRenamed("stock_code", "partner"), ["invoice_no", "partner"], "semi")
-        .groupBy(*_LINK, "missing")
-        .count()
-        .where("count >= missing")
+
+def _hub_candidates(bulk: DataFrame) -> DataFrame:
+    """Pair each product with the hubs of a few of its huge invoices, drawn by min-hash.
+
+    Of the products that drew an invoice, the hub has the most huge invoices beyond its own need.
+    """
+    draws = [
+        F.min_by("invoice_no", F.xxhash64(F.lit(draw), "invoice_no"))
+        for draw in range(HUBS_PER_PRODUCT)
+    ]
+    drawn = materialize(
+        bulk.groupBy("stock_code", "need")
+        .agg((F.count("*") - F.col("need")).alias("spare"), F.array(*draws).alias("draws"))
+        .select("stock_code", "need", "spare", F.explode("draws").alias("invoice_no"))
     )
-    return candidates.where("missing <= 0").select(*_LINK).union(confirmed.select(*_LINK))
+    hub = F.max(F.struct("spare", "stock_code", "need")).alias("hub")
+    paired = with_group_figures(drawn, ["invoice_no"], "n_drawn", hub, spread_by="stock_code")
+    return paired.selectExpr(
+        "stock_code", "hub.stock_code as partner", "greatest(need, hub.need) as missing"
+    ).distinct()
+
+
+def _with_cores(members: DataFrame, links: DataFrame) -> DataFrame:
+    """Set ``in_core`` on the lines of the largest set that the links connect in each invoice."""
+    grouped = _with_group(members, links)
+    sets = grouped.groupBy("invoice_no", "group_code").count()
+    largest = F.max_by("group_code", "count").alias("core")
+    cores = materialize(sets.groupBy("invoice_no").agg(largest, F.sum("count").alias("n_lines")))
+    hot = hot_keys(cores, ["invoice_no"], "n_lines")
+    marked = salted_join(grouped, cores, ["invoice_no"], hot, spread_by="stock_code")
+    in_core = F.col("group_code") == F.col("core")
+    return materialize(marked.withColumn("in_core", in_core).select(members.columns))
 
 
 def _candidates(members: DataFrame) -> DataFrame:
@@ -122,19 +157,28 @@ def _candidates(members: DataFrame) -> DataFrame:
     has been counted, so the missing ones can only be among those that it set aside.
     """
     most_tiles = F.lit(shuffle_partitions(members.sparkSession))
-    tiles = F.least(F.ceil(F.col("size") / TILE_LINES), most_tiles)
-    own = members.withColumn("tile", F.pmod(F.xxhash64("stock_code"), tiles) + 1).alias("own")
-    other = members.withColumn("tile", F.explode(F.sequence(F.lit(1), tiles))).alias("other")
+    tiles = F.least(F.ceil(F.col("size") / LARGE_INVOICE), most_tiles)
+    product = F.struct("size_limit", "stock_code", "aside", "need", "invoices")
+    # Each line lies in one tile of its invoice, where the lines outside the core visit it.
+    hosts = members.select(
+        "invoice_no",
+        (F.pmod(F.xxhash64("stock_code"), tiles) + 1).alias("tile"),
+        "in_core",
+        product.alias("host"),
+    )
+    visitors = members.where("not in_core").select(
+        "invoice_no", F.explode(F.sequence(F.lit(1), tiles)).alias("tile"), product.alias("visitor")
+    )
+    meetings = (
+        hosts.join(visitors, ["invoice_no", "tile"])
+        .where("in_core or host < visitor")
+        .where("host.invoices >= visitor.need and visitor.invoices >= host.need")
+        .selectExpr("least(host, visitor) as own", "greatest(host, visitor) as other")
+    )
+    target = F.greatest("own.need", "other.need").alias("target")
+    partner = F.col("other.stock_code").alias("partner")
     return (
-        own.join(other, ["invoice_no", "tile"])
-        .where("(own.size_limit, own.stock_code) < (other.size_limit, other.stock_code)")
-        .where("own.invoices >= other.need and other.invoices >= own.need")
-        .groupBy(
-            "own.stock_code",
-            F.col("other.stock_code").alias("partner"),
-            "own.aside",
-            F.greatest("own.need", "other.need").alias("target"),
-        )
+        meetings.groupBy("own.stock_code", partner, "own.aside", target)
         .count()
         .withColumn("missing", F.col("target") - F.col("count"))
         .where("missing <= aside")

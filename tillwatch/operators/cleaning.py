@@ -14,6 +14,7 @@ from pyspark.sql.types import TimestampType
 from tillwatch.functions.clock import instant
 from tillwatch.functions.money import line_amount
 from tillwatch.functions.parsing import iso_timestamp
+from tillwatch.operators.ordering import number_rows
 from tillwatch.operators.skew import thin_repeats
 from tillwatch.operators.windows import latest_event_time, watermark
 from tillwatch.rules import CANCELLATION_PREFIX, GUEST_ID, Rules
@@ -118,6 +119,15 @@ def dedup_lines(
     return lines.withColumn("_place", place).where(F.col("_place") == 1).drop("_place")
 
 
+def with_arrival_id(bronze: DataFrame) -> DataFrame:
+    """Number feed lines in ``FEED_ORDER``, for the audits that refer to single lines."""
+    if "arrival_id" in bronze.columns:
+        return bronze
+    lines = with_event_time(bronze)
+    order = [*FEED_ORDER, *lines.drop(*FEED_ORDER).columns]
+    return number_rows(lines, order, "arrival_id").drop("event_time")
+
+
 def with_line_amount(lines: DataFrame) -> DataFrame:
     """Add ``total_amount``, rounded per line before any sum."""
     return lines.withColumn("total_amount", line_amount("quantity", "unit_price"))

@@ -45,8 +45,8 @@ def late_rows(valid: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
 
 def delay_sweep(
     silver: DataFrame,
+    rules: Rules = DEFAULT_RULES,
     delay_seconds: Sequence[int] = (0, 30, 300, 3600, 86400),
-    size: timedelta = Rules.kpi_window,
 ) -> DataFrame:
     """For each KPI watermark delay, the sales lost as late and those still in open windows.
 
@@ -55,7 +55,7 @@ def delay_sweep(
     cells = materialize(
         silver.groupBy(
             F.col("bronze_ingested_at").alias("ingested_at"),
-            clock.window_end("event_time", size).alias("window_end"),
+            clock.window_end("event_time", rules.kpi_window).alias("window_end"),
         ).agg(
             F.count("*").alias("n_lines"),
             money.total("total_amount").alias("revenue"),

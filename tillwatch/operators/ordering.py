@@ -27,7 +27,7 @@ def earlier_blocks(block: str) -> WindowSpec:
 
 
 def number_rows(rows: DataFrame, order: Sequence[ColumnOrName], name: str) -> DataFrame:
-    """Add each row's place, from 1, in an order that has no ties.
+    """Add each row's place, from 1, in an order under which only identical rows tie.
 
     Rows are sorted into ranges of similar size and numbered within each. Spark samples the range
     bounds, so the ranges are stored before their sizes are used as offsets.

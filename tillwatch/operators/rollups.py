@@ -1,7 +1,5 @@
 """Views of silver at coarser grains than the gold tables can be summed to."""
 
-from datetime import timedelta
-
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -18,7 +16,7 @@ from tillwatch.operators.windows import (
     summed_totals,
     with_avg_ticket,
 )
-from tillwatch.rules import Rules
+from tillwatch.rules import DEFAULT_RULES, Rules
 from tillwatch.sources.scratch import materialize
 
 # What the hourly sketches count, and the silver column that identifies each.
@@ -112,7 +110,7 @@ def top_products(silver: DataFrame, n: int = 10) -> DataFrame:
 
 
 def revenue_trend(
-    silver: DataFrame, trailing_minutes: int = 15, delay: timedelta = Rules.gold_delay
+    silver: DataFrame, rules: Rules = DEFAULT_RULES, trailing_minutes: int = 15
 ) -> DataFrame:
     """Revenue, its trailing sum and its running total for every closed minute of each sales day.
 
@@ -141,7 +139,8 @@ def revenue_trend(
         .withColumn("window_start", _each_minute("day", clock.DAY // clock.MINUTE))
     )
     latest = clock.literal(latest_event_time(minutes))
-    closed = calendar.where(is_closed(clock.shift("window_start", clock.MINUTE), latest, delay))
+    end = clock.shift("window_start", clock.MINUTE)
+    closed = calendar.where(is_closed(end, latest, rules.gold_delay))
     today = F.sum(or_zero("own")).over(Window.partitionBy("day").orderBy("window_start"))
     return closed.join(trailed, "window_start", "left").select(
         "window_start",

@@ -3,10 +3,11 @@
 from collections.abc import Sequence
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillwatch.session import shuffle_partitions
+from tillwatch.sources.scratch import materialize
 
 # A key with more rows than this is hot.
 HOT_ROWS = 100_000
@@ -51,6 +52,14 @@ def salted_join(
     return spread.drop("_salts").join(repeated.drop("_salts"), [*keys, "_salt"], how).drop("_salt")
 
 
+def with_group_figures(
+    rows: DataFrame, keys: Sequence[str], count_as: str, *figures: Column, spread_by: str
+) -> DataFrame:
+    """Give each row its group's size and other aggregates, without a window over the group."""
+    groups = materialize(rows.groupBy(*keys).agg(F.count("*").alias(count_as), *figures))
+    return salted_join(rows, groups, keys, hot_keys(groups, keys, count_as), spread_by)
+
+
 def thin_repeats(rows: DataFrame, keys: Sequence[str], latest_by: str) -> DataFrame:
     """Within each Arrow batch of a task, keep only the latest row of each key.
 

@@ -32,9 +32,7 @@ def kpi_late_data_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 def kpi_late_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge each ingest date into a corrected KPI table, where late lines restate old minutes."""
     deliveries = inputs.silver_deliveries(spark, data_dir)
-    warehouse = Warehouse.scratch(spark, "corrected_kpi")
-    table, ledger = warehouse.table("kpi_corrected"), warehouse.table("kpi_ledger")
-    stage = CorrectedKpiStage(deliveries.stream, table, ledger)
+    stage = CorrectedKpiStage(deliveries.stream, Warehouse.scratch(spark, "corrected_kpis"))
     deliveries.feed(stage)
     return stage.kpis.read()
 

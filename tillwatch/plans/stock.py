@@ -26,8 +26,8 @@ def stock_status_upsert_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep one current row per product by upserting each ingest date, and return those rows."""
     lines = inputs.silver(spark, data_dir).select(*_SALES_COLUMNS, "bronze_ingested_at")
     deliveries = Deliveries.daily(lines, "bronze_ingested_at")
-    table = Warehouse.scratch(spark, "live_stock").table("live_stock_status")
-    stage = StockStatusStage(deliveries.stream, table, raw.stock_levels(spark, data_dir))
+    warehouse = Warehouse.scratch(spark, "live_stock")
+    stage = StockStatusStage(deliveries.stream, raw.stock_levels(spark, data_dir), warehouse)
     deliveries.feed(stage)
     return stage.status.read().drop("description", "stock_consumed_pct", "alert_reason")
 

@@ -1,53 +1,90 @@
 """The reports that can be run on a warehouse's stored tables, by name."""
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 
-from tillwatch.operators import alerts, inventory, lateness, profiles, quality, rollups, sales
-from tillwatch.operators.reconciliation import gold_cross_check, reconcile
+from tillwatch.models.demand_forecast import forecast_next_day
+from tillwatch.operators import (
+    alerts,
+    baskets,
+    inventory,
+    lateness,
+    profiles,
+    quality,
+    reconciliation,
+    rollups,
+    sales,
+)
+from tillwatch.operators.cleaning import valid_lines, with_arrival_id
 from tillwatch.sources.warehouse import Warehouse
+from tillwatch.streaming.upserts import corrected_kpis, live_stock
+
+
+def _minutes(shop: Warehouse) -> DataFrame:
+    return shop.table("kpi_minute").read()
 
-# Each report's operator, followed by the tables that it takes.
-REPORTS = {
-    "bronze_profile": (profiles.bronze_profile, "bronze"),
-    "latest_ingested": (profiles.latest_ingested, "bronze"),
-    "ingest_lag": (lateness.ingest_lag, "bronze"),
-    "ingest_gaps": (lateness.ingest_gaps, "bronze"),
-    "quality_funnel": (quality.quality_funnel, "bronze"),
-    "net_revenue": (quality.net_revenue, "bronze"),
-    "silver_profile": (profiles.silver_profile, "silver"),
-    "duplicate_keys": (profiles.duplicate_keys, "silver"),
-    "spelling_variants": (quality.spelling_variants, "silver"),
-    "delay_sweep": (lateness.delay_sweep, "silver"),
-    "kpi_rollup": (rollups.kpi_rollup, "silver"),
-    "revenue_trend": (rollups.revenue_trend, "silver"),
-    "ticket_percentiles": (rollups.ticket_percentiles, "silver"),
-    "top_products": (rollups.top_products, "silver"),
-    "kpi_summary": (sales.kpi_summary, "kpi_window"),
-    "latest_kpis": (sales.latest_kpis, "kpi_window"),
-    "revenue_by_country": (sales.revenue_by_country, "kpi_window"),
-    "guest_split": (sales.guest_split, "kpi_window"),
-    "alert_summary": (alerts.alert_summary, "reorder_window"),
-    "alert_breakdown": (alerts.alert_breakdown, "reorder_window"),
-    "alert_episodes": (alerts.alert_episodes, "reorder_window"),
-    "latest_demand": (alerts.latest_demand, "reorder_window"),
-    "top_alerts": (alerts.top_alerts, "reorder_window"),
-    "threshold_sweep": (alerts.threshold_sweep, "reorder_window"),
-    "total_revenue": (sales.total_revenue, "kpi_minute"),
-    "total_orders": (sales.total_orders, "kpi_minute"),
-    "total_units": (sales.total_units, "kpi_minute"),
-    "revenue_per_minute": (sales.revenue_per_minute, "kpi_minute"),
-    "orders_per_minute": (sales.orders_per_minute, "kpi_minute"),
-    "units_per_minute": (sales.units_per_minute, "kpi_minute"),
-    "guest_orders_per_minute": (sales.guest_orders_per_minute, "kpi_minute"),
-    "alerts_by_level": (inventory.alerts_by_level, "stock_status"),
-    "lowest_stock": (inventory.lowest_stock, "stock_status"),
-    "alert_detail": (inventory.alert_detail, "stock_status"),
-    "reconcile": (reconcile, "silver", "kpi_window"),
-    "gold_cross_check": (gold_cross_check, "kpi_window", "reorder_window"),
-}
 
+def _status(shop: Warehouse) -> DataFrame:
+    return shop.table("stock_status").read()
 
-def report(warehouse: Warehouse, name: str) -> DataFrame:
-    """One of ``REPORTS``, over the warehouse's tables as they are now."""
-    operator, *tables = REPORTS[name]
-    return operator(*[warehouse.table(table).read() for table in tables])
+
+def _arrivals(shop: Warehouse) -> DataFrame:
+    return with_arrival_id(shop.bronze.read())
+
+
+REPORTS: dict[str, Callable[[Warehouse], DataFrame]] = {
+    # What arrived, and what became of it.
+    "bronze_profile": lambda shop: profiles.bronze_profile(shop.bronze.read()),
+    "latest_ingested": lambda shop: profiles.latest_ingested(shop.bronze.read()),
+    "ingest_lag": lambda shop: lateness.ingest_lag(shop.bronze.read()),
+    "ingest_gaps": lambda shop: lateness.ingest_gaps(shop.bronze.read()),
+    "quality_funnel": lambda shop: quality.quality_funnel(shop.bronze.read()),
+    "net_revenue": lambda shop: quality.net_revenue(shop.bronze.read()),
+    "dedup_loss": lambda shop: quality.dedup_loss(_arrivals(shop)),
+    "late_rows": lambda shop: lateness.late_rows(valid_lines(_arrivals(shop)), shop.rules),
+    "silver_profile": lambda shop: profiles.silver_profile(shop.silver.read()),
+    "duplicate_keys": lambda shop: profiles.duplicate_keys(shop.silver.read()),
+    "spelling_variants": lambda shop: quality.spelling_variants(shop.silver.read()),
+    # Sales.
+    "total_revenue": lambda shop: sales.total_revenue(_minutes(shop)),
+    "total_orders": lambda shop: sales.total_orders(_minutes(shop)),
+    "total_units": lambda shop: sales.total_units(_minutes(shop)),
+    "revenue_per_minute": lambda shop: sales.revenue_per_minute(_minutes(shop)),
+    "orders_per_minute": lambda shop: sales.orders_per_minute(_minutes(shop)),
+    "units_per_minute": lambda shop: sales.units_per_minute(_minutes(shop)),
+    "guest_orders_per_minute": lambda shop: sales.guest_orders_per_minute(_minutes(shop)),
+    "kpi_summary": lambda shop: sales.kpi_summary(shop.kpi.read()),
+    "latest_kpis": lambda shop: sales.latest_kpis(shop.kpi.read()),
+    "revenue_by_country": lambda shop: sales.revenue_by_country(shop.kpi.read()),
+    "guest_split": lambda shop: sales.guest_split(shop.kpi.read()),
+    "corrected_kpis": lambda shop: corrected_kpis(shop).read(),
+    "kpi_rollup": lambda shop: rollups.kpi_rollup(shop.silver.read()),
+    "ticket_percentiles": lambda shop: rollups.ticket_percentiles(shop.silver.read()),
+    "revenue_trend": lambda shop: rollups.revenue_trend(shop.silver.read(), shop.rules),
+    # Demand.
+    "alert_summary": lambda shop: alerts.alert_summary(shop.reorder.read()),
+    "alert_breakdown": lambda shop: alerts.alert_breakdown(shop.reorder.read()),
+    "alert_episodes": lambda shop: alerts.alert_episodes(shop.reorder.read(), shop.rules),
+    "latest_demand": lambda shop: alerts.latest_demand(shop.reorder.read()),
+    "top_alerts": lambda shop: alerts.top_alerts(shop.reorder.read()),
+    "threshold_sweep": lambda shop: alerts.threshold_sweep(shop.reorder.read()),
+    "top_products": lambda shop: rollups.top_products(shop.silver.read()),
+    "co_purchase_groups": lambda shop: baskets.co_purchase_groups(shop.silver.read()),
+    # Stock.
+    "alerts_by_level": lambda shop: inventory.alerts_by_level(_status(shop)),
+    "lowest_stock": lambda shop: inventory.lowest_stock(_status(shop)),
+    "alert_detail": lambda shop: inventory.alert_detail(_status(shop)),
+    "live_stock": lambda shop: live_stock(shop).read(),
+    "reorder_plan": lambda shop: inventory.reorder_plan(
+        _status(shop), forecast_next_day(shop.silver.read())
+    ),
+    # One layer against another.
+    "delay_sweep": lambda shop: lateness.delay_sweep(shop.silver.read(), shop.rules),
+    "reconcile": lambda shop: reconciliation.reconcile(
+        shop.silver.read(), shop.kpi.read(), shop.rules
+    ),
+    "gold_cross_check": lambda shop: reconciliation.gold_cross_check(
+        shop.kpi.read(), shop.reorder.read(), shop.rules
+    ),
+}

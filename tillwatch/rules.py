@@ -1,5 +1,6 @@
 """The business parameters of the shop, in one place."""
 
+import tomllib
 from dataclasses import dataclass
 from datetime import timedelta
 
@@ -24,6 +25,7 @@ class Rules:
     either needs a new warehouse.
 
     Attributes:
+        extra_fields: Further feed keys for bronze to keep, each with its Spark type.
         silver_delay: How far behind the newest sale a line may be and still enter silver.
         gold_delay: How long after its end, in event time, a gold window stays open.
         kpi_window: Length of a sales KPI window.
@@ -35,6 +37,7 @@ class Rules:
         stock_bands: The low-stock levels.
     """
 
+    extra_fields: tuple[tuple[str, str], ...] = ()
     silver_delay: timedelta = timedelta(hours=24)
     gold_delay: timedelta = timedelta(seconds=30)
     kpi_window: timedelta = timedelta(minutes=1)
@@ -45,5 +48,17 @@ class Rules:
     default_stock: int = 100
     stock_bands: StockBands = (("CRITICAL", 90), ("HIGH", 75), ("MEDIUM", 50))
 
+    @classmethod
+    def from_toml(cls, text: str) -> "Rules":
+        """Rules from TOML, with spans in seconds and pairs as tables. The rest stay as they are."""
+        values = tomllib.loads(text)
+        for name, value in values.items():
+            default = getattr(cls, name, None)
+            if isinstance(default, timedelta):
+                values[name] = timedelta(seconds=value)
+            elif isinstance(default, tuple):
+                values[name] = tuple(value.items())
+        return cls(**values)
+
 
 DEFAULT_RULES = Rules()

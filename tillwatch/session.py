@@ -14,8 +14,30 @@ T = TypeVar("T")
 # Spark's default Parquet type for times has no statistics, so a filter could not skip old files.
 PARQUET_TIMES = {"spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS"}
 
-_STATE_STORE = "spark.sql.streaming.stateStore"
-_ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+_STREAM_NEEDS = {
+    # Closed windows are written by a batch without input.
+    "spark.sql.streaming.noDataMicroBatches.enabled": "true",
+    # A timed run learns from the reports of idle triggers that it has caught up.
+    "spark.sql.streaming.noDataProgressEventInterval": "1s",
+    **PARQUET_TIMES,
+}
+
+# State is kept off the heap, and only its changes are uploaded with each batch.
+_CLUSTER_STREAM_DEFAULTS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
+# On a local disk, the default manager starts several processes for each file that it renames.
+_LOCAL_STREAM_DEFAULTS = {
+    "spark.sql.streaming.checkpointFileManagerClass": (
+        "org.apache.spark.sql.execution.streaming.checkpointing"
+        ".FileSystemBasedCheckpointFileManager"
+    ),
+}
+
 _LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
 
 _settings_lock = RLock()
@@ -58,26 +80,14 @@ def batch_file_listings(spark: SparkSession) -> None:
 
 
 def streaming_settings(spark: SparkSession) -> dict[str, str]:
-    """The settings that a stream is started under.
-
-    On a cluster, state is kept off the heap in RocksDB unless the session names a state store. On
-    one machine, state gets no more partitions than cores, because each costs a file per batch.
-    """
-    values = {
-        # Closed windows are written by a batch without input.
-        "spark.sql.streaming.noDataMicroBatches.enabled": "true",
-        # A timed run learns from the reports of idle triggers that it has caught up.
-        "spark.sql.streaming.noDataProgressEventInterval": "1s",
-        **PARQUET_TIMES,
-    }
+    """The settings that a stream is started under: those it needs, and defaults for its host."""
+    defaults = _LOCAL_STREAM_DEFAULTS if is_local(spark) else _CLUSTER_STREAM_DEFAULTS
+    values = {key: spark.conf.get(key, value) for key, value in defaults.items()} | _STREAM_NEEDS
     if is_local(spark):
+        # Each state partition costs a file per batch, and more than one per core gains nothing.
         partitions = min(shuffle_partitions(spark), spark.sparkContext.defaultParallelism)
-        return values | {"spark.sql.shuffle.partitions": str(partitions)}
-    off_heap = {
-        f"{_STATE_STORE}.providerClass": _ROCKSDB,
-        f"{_STATE_STORE}.rocksdb.changelogCheckpointing.enabled": "true",
-    }
-    return values | {key: spark.conf.get(key, value) for key, value in off_heap.items()}
+        values["spark.sql.shuffle.partitions"] = str(partitions)
+    return values
 
 
 def in_parallel(spark: SparkSession, jobs: Iterable[Callable[[], T]]) -> list[T]:

@@ -6,9 +6,11 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
-from tillwatch.sources.commit import Commit
 from tillwatch.sources.table import Table
 
+# Superseded revisions are cleared out no more often than once in this many upserts.
+MIN_UPSERTS_PER_COMPACTION = 16
+
 _REVISION = "revision"
 
 
@@ -16,7 +18,8 @@ class KeyedTable:
     """Upserts on top of a table of row revisions.
 
     An upsert stores only the rows that it changes, so its cost follows the delivery and not the
-    table. Readers get the newest revision of each key.
+    table. Readers get the newest revision of each key. Whenever the revisions have doubled in
+    number, the superseded ones are compacted away.
     """
 
     def __init__(self, revisions: Table, key: Sequence[str]):
@@ -27,13 +30,20 @@ class KeyedTable:
         """The columns under which rows of this schema are stored."""
         return StructType([*schema, StructField(_REVISION, LongType())])
 
-    def upsert(self, rows: DataFrame, batch_id: int) -> Commit:
+    def upsert(self, rows: DataFrame, batch_id: int) -> None:
         """Insert or update one row per key. Repeating a micro-batch changes nothing."""
         stamped = rows.withColumn(_REVISION, F.lit(batch_id).cast("long"))
-        return self.revisions.append(stamped, batch_id)
+        head = self.revisions.append(stamped, batch_id)
+        if head.version - head.generation >= MIN_UPSERTS_PER_COMPACTION:
+            base = self.revisions.commit(head.generation)
+            if head.table_rows >= 2 * base.table_rows:
+                self.revisions.compact(keep=self._newest)
 
     def read(self) -> DataFrame:
         """The current row of every key."""
+        return self._newest(self.revisions.read()).drop(_REVISION)
+
+    def _newest(self, revisions: DataFrame) -> DataFrame:
         newest_first = Window.partitionBy(*self.key).orderBy(F.desc(_REVISION))
-        ranked = self.revisions.read().withColumn("_age", F.row_number().over(newest_first))
-        return ranked.where(F.col("_age") == 1).drop("_age", _REVISION)
+        ranked = revisions.withColumn("_age", F.row_number().over(newest_first))
+        return ranked.where(F.col("_age") == 1).drop("_age")

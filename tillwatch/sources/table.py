@@ -15,7 +15,7 @@ overwritten: a reader keeps the state it started with. A table has one writer at
 import json
 import logging
 import math
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 from dataclasses import asdict, replace
 from datetime import UTC, datetime
 
@@ -149,17 +149,19 @@ class Table:
         schema = evolve_schema(rows.schema, head.schema)
         return self._publish(head.next_generation("REPLACE TABLE", schema), rows)
 
-    def compact(self) -> Commit:
-        """Rewrite the table as a few large files, without a shuffle.
+    def compact(self, keep: Callable[[DataFrame], DataFrame] | None = None) -> Commit:
+        """Rewrite the table, or the rows that ``keep`` picks from it, as a few large files.
 
-        The rewrite is discarded unless it holds as many rows as the table did.
+        The rewrite is discarded unless it holds as many rows as it should.
         """
         head, files_before = self._existing(), self.file_count()
+        rows = keep(self.read()) if keep else self.read()
+        n_rows = rows.count() if keep else head.table_rows
         size = self._generation(head.generation).size()
         per_core = size / self.spark.sparkContext.defaultParallelism
         n_files = math.ceil(size / min(max(per_core, MIN_FILE_BYTES), MAX_FILE_BYTES))
-        planned = replace(head.next_generation("OPTIMIZE"), rows_written=head.table_rows)
-        commit = self._publish(planned, self.read().coalesce(n_files))
+        planned = replace(head.next_generation("OPTIMIZE"), rows_written=n_rows)
+        commit = self._publish(planned, rows.coalesce(n_files))
         log.info("compacted %s from %d files to %d", self.name, files_before, self.file_count())
         return commit
 

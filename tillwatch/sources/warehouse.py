@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tillwatch.rules import DEFAULT_RULES, Rules
 from tillwatch.sources.files import Folder
 from tillwatch.sources.scratch import scratch_folder
 from tillwatch.sources.table import Table
@@ -10,22 +11,29 @@ DEFAULT_DATABASE = "tillwatch"
 
 
 class Warehouse:
-    """The four layer tables, and any further table by name."""
+    """The four layer tables, any further table by name, and the rules that they are built by."""
 
-    def __init__(self, spark: SparkSession, root: str, database: str = DEFAULT_DATABASE):
+    def __init__(
+        self,
+        spark: SparkSession,
+        root: str,
+        database: str = DEFAULT_DATABASE,
+        rules: Rules = DEFAULT_RULES,
+    ):
         self.spark = spark
         self.folder = Folder(spark, root)
         self.database = database
+        self.rules = rules
         self.bronze = self.table("bronze")
         self.silver = self.table("silver")
         self.kpi = self.table("kpi_window")
         self.reorder = self.table("reorder_window")
 
     @classmethod
-    def scratch(cls, spark: SparkSession, label: str) -> "Warehouse":
+    def scratch(cls, spark: SparkSession, label: str, rules: Rules = DEFAULT_RULES) -> "Warehouse":
         """A new, empty warehouse in scratch space, with a database of its own."""
         root = scratch_folder(spark, label).path
-        return cls(spark, root, database=root.rpartition("/")[2])
+        return cls(spark, root, database=root.rpartition("/")[2], rules=rules)
 
     @property
     def layers(self) -> dict[str, Table]:

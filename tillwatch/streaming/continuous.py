@@ -8,7 +8,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.streaming.listener import StreamingQueryProgress
 
-from tillwatch.rules import DEFAULT_RULES, Rules
 from tillwatch.sources.warehouse import Warehouse
 from tillwatch.streaming.layers import GOLD, TIERS, layer_stages, run_layers
 from tillwatch.streaming.progress import ProgressLog
@@ -28,15 +27,11 @@ class ContinuousRun:
     """
 
     def __init__(
-        self,
-        events: DataFrame,
-        warehouse: Warehouse,
-        rules: Rules = DEFAULT_RULES,
-        interval: timedelta = TRIGGER_INTERVAL,
+        self, events: DataFrame, warehouse: Warehouse, interval: timedelta = TRIGGER_INTERVAL
     ):
         self.warehouse = warehouse
         self.interval = interval
-        self.stages = layer_stages(events, warehouse, rules)
+        self.stages = layer_stages(events, warehouse)
         self.progress = ProgressLog(warehouse)
         self._running: dict[str, StreamingQuery] = {}
 

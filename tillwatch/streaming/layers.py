@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tillwatch.functions import clock
+from tillwatch.functions.events import FEED_FIELDS
 from tillwatch.operators.windows import kpi_window, reorder_window, watermark
 from tillwatch.rules import DEFAULT_RULES, Rules
 from tillwatch.sources.json_feed import stream_json
@@ -20,7 +21,7 @@ TIERS = (("bronze",), ("silver",), GOLD)
 
 
 def bronze_stage(events: DataFrame, table: Table) -> Stage:
-    """Append events unfiltered. Bronze alone takes new columns, so no event field is lost."""
+    """Append events unfiltered. Bronze alone takes new columns."""
     load_date = clock.utc_date(F.max("ingested_at"))
     return Stage(events, table, evolve=True, notes={"load_date": load_date})
 
@@ -38,10 +39,17 @@ def reorder_stage(silver: DataFrame, table: Table, rules: Rules = DEFAULT_RULES)
     return Stage(demand, table)
 
 
-def layer_stages(
-    events: DataFrame, warehouse: Warehouse, rules: Rules = DEFAULT_RULES
-) -> dict[str, Stage]:
+def feed_events(
+    input_dir: str, warehouse: Warehouse, max_files_per_batch: int | None = None
+) -> DataFrame:
+    """The feed in ``input_dir`` as a stream, with the fields that a warehouse keeps."""
+    fields = FEED_FIELDS | dict(warehouse.rules.extra_fields)
+    return stream_json(warehouse.spark, input_dir, fields, max_files_per_batch)
+
+
+def layer_stages(events: DataFrame, warehouse: Warehouse) -> dict[str, Stage]:
     """The stage of each layer, for a stream of events with lineage."""
+    rules = warehouse.rules
     bronze = bronze_stage(events, warehouse.bronze)
     silver = SilverStage(warehouse.bronze.read_stream(), warehouse.silver, rules.silver_delay)
     kpi = kpi_stage(warehouse.silver.read_stream(), warehouse.kpi, rules)
@@ -70,8 +78,8 @@ def run_feed(
     Call it again whenever files have arrived; without new ones it changes nothing. Afterwards the
     four tables can be read by name in ``database``.
     """
-    warehouse = Warehouse(spark, root, database)
-    events = stream_json(spark, input_dir, max_files_per_batch=max_files_per_batch)
-    run_layers(layer_stages(events, warehouse, rules))
+    warehouse = Warehouse(spark, root, database, rules)
+    events = feed_events(input_dir, warehouse, max_files_per_batch)
+    run_layers(layer_stages(events, warehouse))
     warehouse.register_layers()
     return warehouse

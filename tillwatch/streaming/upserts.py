@@ -7,14 +7,23 @@ from pyspark.sql.types import StructType
 from tillwatch.functions import clock
 from tillwatch.operators.inventory import product_sales, rate_stock
 from tillwatch.operators.windows import KPI_GROUP, line_totals, summed_totals
-from tillwatch.rules import DEFAULT_RULES, Rules
 from tillwatch.sources.keyed_table import KeyedTable
-from tillwatch.sources.table import Table
+from tillwatch.sources.warehouse import Warehouse
 from tillwatch.streaming.stage import Stage
 
 KPI_KEY = ("window_start", *KPI_GROUP)
 
 
+def live_stock(warehouse: Warehouse) -> KeyedTable:
+    """The table that ``StockStatusStage`` keeps."""
+    return KeyedTable(warehouse.table("live_stock"), ["stock_code"])
+
+
+def corrected_kpis(warehouse: Warehouse) -> KeyedTable:
+    """The table that ``CorrectedKpiStage`` keeps."""
+    return KeyedTable(warehouse.table("corrected_kpis"), KPI_KEY)
+
+
 class StockStatusStage(Stage):
     """Upserts the status of each product that a batch of silver lines sold into ``status``.
 
@@ -24,13 +33,11 @@ class StockStatusStage(Stage):
 
     output_mode = "update"
 
-    def __init__(
-        self, silver: DataFrame, table: Table, stock: DataFrame | None, rules: Rules = DEFAULT_RULES
-    ):
-        self.status = KeyedTable(table, ["stock_code"])
+    def __init__(self, silver: DataFrame, stock: DataFrame | None, warehouse: Warehouse):
+        self.status = live_stock(warehouse)
         self.stock = stock
-        self.rules = rules
-        super().__init__(product_sales(silver), table)
+        self.rules = warehouse.rules
+        super().__init__(product_sales(silver), self.status.revisions)
 
     def stored_schema(self) -> StructType:
         return self.status.stored_schema(self._rated(self.rows).schema)
@@ -50,17 +57,15 @@ class CorrectedKpiStage(Stage):
     date. Both tables record the batch id, so a crash between the two writes does no harm.
     """
 
-    def __init__(
-        self, silver: DataFrame, table: Table, ledger: Table, rules: Rules = DEFAULT_RULES
-    ):
-        self.kpis = KeyedTable(table, KPI_KEY)
-        self.ledger = ledger
+    def __init__(self, silver: DataFrame, warehouse: Warehouse):
+        self.kpis = corrected_kpis(warehouse)
+        self.ledger = warehouse.table("kpi_ledger")
         lines = silver.select(
-            clock.window_start("event_time", rules.kpi_window).alias("window_start"),
+            clock.window_start("event_time", warehouse.rules.kpi_window).alias("window_start"),
             clock.utc_date("bronze_ingested_at").alias("pass_date"),
             *(*KPI_GROUP, "invoice_no", "quantity", "total_amount"),
         )
-        super().__init__(lines, table)
+        super().__init__(lines, self.kpis.revisions)
 
     def stored_schema(self) -> StructType:
         return self.kpis.stored_schema(_restate(_ledger_entries(self.rows, 0), 0).schema)
