@@ -11,11 +11,10 @@ target then looks up the invoices that were set aside.
 
 *Cores.* A wholesaler who orders the whole range again and again leaves too many huge invoices to
 set aside. Their products are first tested against a few hubs, which connects most of them. Pairs
-within the largest connected part of such an invoice, its core, could add nothing and are skipped.
+that are connected add nothing, so the largest connected part of such an invoice is not paired up.
 """
 
 from fractions import Fraction
-from functools import reduce
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -46,16 +45,24 @@ def co_purchase_groups(
     lines = materialize(sold.select(*LINE_KEY).distinct())
     lines = materialize(with_group_figures(lines, ["invoice_no"], "size", spread_by="stock_code"))
     products = materialize(_profile(lines, min_shared, min_share))
-    links = _links(lines, products.where("invoices >= need"))
+
+    hub_links = _hub_links(lines, products)
+    if hub_links is None:
+        unconnected = products.withColumn("group_code", F.lit(None).cast("string"))
+        links = _prefix_links(lines, unconnected, cores=False)
+    else:
+        connected = materialize(_with_group(products, hub_links))
+        links = _prefix_links(lines, connected, cores=True).union(hub_links)
+
     members = _with_group(products.select("stock_code"), links)
     groups = with_group_figures(members, ["group_code"], "group_size", spread_by="stock_code")
     return groups.select("stock_code", "group_code", "group_size")
 
 
-def _with_group(rows: DataFrame, links: DataFrame) -> DataFrame:
-    """Add ``group_code``, the smallest product that the links connect each row's product to."""
+def _with_group(products: DataFrame, links: DataFrame) -> DataFrame:
+    """Add ``group_code``, the smallest product that the links connect each product to."""
     roots = connected_components(links).toDF("stock_code", "group_code")
-    grouped = rows.join(roots, "stock_code", "left")
+    grouped = products.join(roots, "stock_code", "left")
     return grouped.withColumn("group_code", F.coalesce("group_code", "stock_code"))
 
 
@@ -84,70 +91,71 @@ def _profile(lines: DataFrame, min_shared: int, min_share: Fraction) -> DataFram
     )
 
 
-def _links(lines: DataFrame, products: DataFrame) -> DataFrame:
-    """Enough links to connect every group."""
-    best_sellers = hot_keys(products, ["stock_code"], "invoices")
-    members = salted_join(lines, products, ["stock_code"], best_sellers, spread_by="invoice_no")
-
-    def confirmed(pairs: DataFrame, unseen: DataFrame) -> DataFrame:
-        """The pairs whose partner is on at least ``missing`` of the product's unseen invoices."""
-        partner_lines = lines.select("invoice_no", F.col("stock_code").alias("partner"))
-        return (
-            salted_join(unseen.select(*LINE_KEY), pairs, ["stock_code"], best_sellers, "invoice_no")
-            .join(partner_lines, partner_lines.columns, "semi")
-            .groupBy(*_LINK, "missing")
-            .count()
-            .where("count >= missing")
-            .select(*_LINK)
-        )
-
-    found = []
-    searched = members.where("size <= size_limit").withColumn("in_core", F.lit(False))
-    in_bulk, is_huge = F.col("size_limit") > HUGE_INVOICE, F.col("size") > HUGE_INVOICE
-    if not products.where(in_bulk).isEmpty():
-        bulk = members.where(in_bulk & is_huge)
-        hub_links = materialize(confirmed(_hub_candidates(bulk), bulk))
-        found.append(hub_links)
-        cored = _with_cores(searched.where(is_huge), hub_links)
-        searched = searched.where(~is_huge).unionByName(cored)
-
-    candidates = materialize(_candidates(searched))
-    found.append(candidates.where("missing <= 0").select(*_LINK))
-    found.append(confirmed(candidates.where("missing > 0"), members.where("size > size_limit")))
-    return reduce(DataFrame.union, found)
+def _join_by_product(lines: DataFrame, lookup: DataFrame, hot: DataFrame | None) -> DataFrame:
+    return salted_join(lines, lookup, ["stock_code"], hot, spread_by="invoice_no")
 
 
-def _hub_candidates(bulk: DataFrame) -> DataFrame:
-    """Pair each product with the hubs of a few of its huge invoices, drawn by min-hash.
+def _hub_links(lines: DataFrame, products: DataFrame) -> DataFrame | None:
+    """Some links of the products left with huge invoices; ``None`` if there are no such products.
 
-    Of the products that drew an invoice, the hub has the most huge invoices beyond its own need.
+    Each draws a few of its huge invoices by min-hash, and is tested against the hub of each: of
+    the products that drew it, the one with the most huge invoices beyond its own need.
     """
+    in_bulk = products.where(F.col("size_limit") > HUGE_INVOICE)
+    if in_bulk.isEmpty():
+        return None
+    best_sellers = hot_keys(in_bulk, ["stock_code"], "invoices")
+    huge = lines.where(F.col("size") > HUGE_INVOICE)
     draws = [
         F.min_by("invoice_no", F.xxhash64(F.lit(draw), "invoice_no"))
         for draw in range(HUBS_PER_PRODUCT)
     ]
     drawn = materialize(
-        bulk.groupBy("stock_code", "need")
+        _join_by_product(huge, in_bulk, best_sellers)
+        .groupBy("stock_code", "need")
         .agg((F.count("*") - F.col("need")).alias("spare"), F.array(*draws).alias("draws"))
         .select("stock_code", "need", "spare", F.explode("draws").alias("invoice_no"))
     )
     hub = F.max(F.struct("spare", "stock_code", "need")).alias("hub")
-    paired = with_group_figures(drawn, ["invoice_no"], "n_drawn", hub, spread_by="stock_code")
-    return paired.selectExpr(
-        "stock_code", "hub.stock_code as partner", "greatest(need, hub.need) as missing"
-    ).distinct()
-
-
-def _with_cores(members: DataFrame, links: DataFrame) -> DataFrame:
-    """Set ``in_core`` on the lines of the largest set that the links connect in each invoice."""
-    grouped = _with_group(members, links)
-    sets = grouped.groupBy("invoice_no", "group_code").count()
-    largest = F.max_by("group_code", "count").alias("core")
-    cores = materialize(sets.groupBy("invoice_no").agg(largest, F.sum("count").alias("n_lines")))
+    pairs = (
+        with_group_figures(drawn, ["invoice_no"], "n_drawn", hub, spread_by="stock_code")
+        .selectExpr("stock_code", "hub.stock_code partner", "greatest(need, hub.need) missing")
+        .distinct()
+    )
+    return materialize(_confirmed(_join_by_product(huge, pairs, best_sellers), huge))
+
+
+def _prefix_links(lines: DataFrame, products: DataFrame, cores: bool) -> DataFrame:
+    """All links between products that do not share a ``group_code`` already."""
+    best_sellers = hot_keys(products, ["stock_code"], "invoices")
+    members = _join_by_product(lines, products.where("invoices >= need"), best_sellers)
+    searched = members.where("size <= size_limit")
+    searched = _with_cores(searched) if cores else searched.withColumn("in_core", F.lit(False))
+    candidates = materialize(_candidates(searched))
+    aside = members.where("size > size_limit").select(*LINE_KEY)
+    lookups = _join_by_product(aside, candidates.where("missing > 0"), best_sellers)
+    return candidates.where("missing <= 0").select(*_LINK).union(_confirmed(lookups, lines))
+
+
+def _confirmed(lookups: DataFrame, lines: DataFrame) -> DataFrame:
+    """The pairs whose partner is on at least ``missing`` of the invoices looked up for them."""
+    partner_lines = lines.select("invoice_no", F.col("stock_code").alias("partner"))
+    shared = lookups.join(partner_lines, partner_lines.columns, "semi")
+    return shared.groupBy(*_LINK, "missing").count().where("count >= missing").select(*_LINK)
+
+
+def _with_cores(members: DataFrame) -> DataFrame:
+    """Mark as ``in_core`` the lines of the largest group in each huge invoice."""
+    cores = materialize(
+        members.where(F.col("size") > HUGE_INVOICE)
+        .groupBy("invoice_no", "group_code")
+        .count()
+        .groupBy("invoice_no")
+        .agg(F.max_by("group_code", "count").alias("core"), F.sum("count").alias("n_lines"))
+    )
     hot = hot_keys(cores, ["invoice_no"], "n_lines")
-    marked = salted_join(grouped, cores, ["invoice_no"], hot, spread_by="stock_code")
-    in_core = F.col("group_code") == F.col("core")
-    return materialize(marked.withColumn("in_core", in_core).select(members.columns))
+    marked = salted_join(members, cores, ["invoice_no"], hot, spread_by="stock_code", how="left")
+    return marked.withColumn("in_core", F.col("group_code").eqNullSafe(F.col("core")))
 
 
 def _candidates(members: DataFrame) -> DataFrame:
@@ -158,7 +166,7 @@ def _candidates(members: DataFrame) -> DataFrame:
     """
     most_tiles = F.lit(shuffle_partitions(members.sparkSession))
     tiles = F.least(F.ceil(F.col("size") / LARGE_INVOICE), most_tiles)
-    product = F.struct("size_limit", "stock_code", "aside", "need", "invoices")
+    product = F.struct("size_limit", "stock_code", "aside", "need", "invoices", "group_code")
     # Each line lies in one tile of its invoice, where the lines outside the core visit it.
     hosts = members.select(
         "invoice_no",
@@ -172,6 +180,7 @@ def _candidates(members: DataFrame) -> DataFrame:
     meetings = (
         hosts.join(visitors, ["invoice_no", "tile"])
         .where("in_core or host < visitor")
+        .where("(host.group_code = visitor.group_code) is not true")
         .where("host.invoices >= visitor.need and visitor.invoices >= host.need")
         .selectExpr("least(host, visitor) as own", "greatest(host, visitor) as other")
     )

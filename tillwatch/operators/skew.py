@@ -48,7 +48,8 @@ def salted_join(
     salts = F.coalesce("_salts", F.lit(1))
     spread = rows.join(hot, keys, "left").withColumn("_salt", F.pmod(F.xxhash64(spread_by), salts))
     every_salt = F.explode(F.sequence(F.lit(0), salts - 1))
-    repeated = lookup.join(hot, keys, "left").withColumn("_salt", every_salt)
+    # Stored, so that Spark knows its size and can still broadcast a small one.
+    repeated = materialize(lookup.join(hot, keys, "left").withColumn("_salt", every_salt))
     return spread.drop("_salts").join(repeated.drop("_salts"), [*keys, "_salt"], how).drop("_salt")
 
 

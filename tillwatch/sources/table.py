@@ -63,7 +63,7 @@ class Table:
     def history(self) -> DataFrame:
         """One row per version, oldest first."""
         reader = self.spark.read.options(recursiveFileLookup=True, pathGlobFilter=_RECORD)
-        return reader.schema(HISTORY_SCHEMA).json(self._generation("*").path).orderBy("version")
+        return reader.schema(HISTORY_SCHEMA).json(self.folder.path).orderBy("version")
 
     def file_count(self) -> int:
         """The number of data files that a reader has to open."""
