@@ -8,8 +8,9 @@ from tests.results import bag, rows
 from tests.shop import at, line
 from tillwatch import jobs
 from tillwatch.operators import alerts, dashboard, inventory, rollups, windows
-from tillwatch.plans import demand, inputs, sales
+from tillwatch.plans import demand, inputs, sales, stock
 from tillwatch.rules import Rules
+from tillwatch.sources import raw
 from tillwatch.sources.warehouse import Warehouse
 from tillwatch.streaming.layers import kpi_stage, reorder_stage
 from tillwatch.streaming.stage import run_available
@@ -96,6 +97,17 @@ def test_lines_at_one_instant_cross_bands_together(silver_of):
     }
 
 
+def test_report_tables_can_be_queried_by_name(spark, sample_dir, warehouse):
+    jobs.publish_kpi_minute(inputs.kpi(spark, sample_dir), warehouse)
+    sheet = raw.stock_levels(spark, sample_dir)
+    jobs.publish_stock_status(inputs.silver(spark, sample_dir), sheet, warehouse)
+
+    units = spark.sql(f"SELECT sum(units_sold) FROM {warehouse.database}.kpi_minute")
+    assert rows(units) == rows(sales.total_units(spark, sample_dir))
+    low = spark.sql(f"SELECT * FROM {warehouse.database}.stock_status WHERE alert_level != 'OK'")
+    assert bag(low) == bag(stock.alert_detail(spark, sample_dir))
+
+
 def test_a_refresh_replaces_all_eight_datasets(spark, sample_dir):
     warehouse = inputs.gold_warehouse(spark, sample_dir)
     assert rows(jobs.refresh_dashboard(warehouse)) == rows(jobs.refresh_dashboard(warehouse))

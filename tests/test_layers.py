@@ -1,7 +1,7 @@
 """The streams from bronze to gold, across restarts."""
 
 from collections import Counter
-from datetime import timedelta
+from datetime import datetime, timedelta
 
 import pytest
 
@@ -143,6 +143,14 @@ def test_silver_forgets_a_key_exactly_on_time(spark, inbox, warehouse, newest, r
     assert warehouse.silver.read().where("invoice_no = '1'").count() == 1 + returns
 
 
+def test_a_zero_date_does_not_block_silver(spark, inbox, warehouse):
+    stage = SilverStage(stream_json(spark, inbox.path), warehouse.silver)
+    for invoice, time in [("1", datetime.min), ("2", at("10:00"))]:
+        land(inbox, [line(invoice, "A", time)])
+        run_available(stage)
+    assert warehouse.silver.read().count() == 2
+
+
 def test_a_small_batch_finds_its_repeats_among_many_remembered_keys(spark, inbox, warehouse):
     stage = SilverStage(stream_json(spark, inbox.path), warehouse.silver)
     for invoices in (range(200), [5, 5, 200]):

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tests.results import rows, select
 from tests.shop import at, line
 from tillwatch.functions import clock
-from tillwatch.models.alert_warning import backtest_warnings
+from tillwatch.models.alert_warning import backtest_warnings, warn_next_window
 from tillwatch.models.demand_forecast import backtest_forecast, forecast_next_day
 from tillwatch.operators.windows import reorder_window
 from tillwatch.plans import demand, inputs, stock
@@ -101,3 +101,12 @@ def test_later_windows_have_no_effect_on_a_warning(spark, medium_dir, warnings):
     early = {row[:3]: row[4] for row in rows(backtest_warnings(reorder_window(morning), latest))}
     whole = {row[:3]: row[4] for row in warnings}
     assert early and early == pytest.approx({key: whole[key] for key in early}, abs=1e-4)
+
+
+def test_live_warnings_are_those_of_the_backtest(spark, medium_dir, warnings):
+    cut = inputs.latest_sale(spark, medium_dir).replace(hour=11, minute=32, second=0, microsecond=0)
+    so_far = inputs.reorder(spark, medium_dir).where(F.col("window_end") <= clock.literal(cut))
+    live = {row[:3]: row[3] for row in rows(warn_next_window(so_far).drop("window_end"))}
+    newest = cut.replace(minute=30, tzinfo=None)
+    expected = {row[:3]: row[4] for row in warnings if row[0] == newest}
+    assert live and live == pytest.approx(expected, abs=1e-4)

@@ -41,12 +41,12 @@ def main(argv: Sequence[str] | None = None) -> None:
         result.show(args.rows, truncate=False)
 
 
-def _validate(spark, args):
+def _validate(spark: SparkSession, args: argparse.Namespace) -> None:
     """Check a CSV export, and log its size, columns and first rows."""
     validate_csv(spark, args.csv)
 
 
-def _export(spark, args):
+def _export(spark: SparkSession, args: argparse.Namespace) -> None:
     """Turn a CSV export into a shuffled JSON Lines feed for replay."""
     export = FeedExport(Folder(spark, args.output))
     lines = scan_csv_lines(spark, args.csv)
@@ -54,17 +54,17 @@ def _export(spark, args):
     log.info("the feed is in %s", export.current().path)
 
 
-def _backfill(spark, args):
+def _backfill(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Load a CSV export on its original dates, with daily KPIs."""
     return jobs.backfill_history(scan_csv_lines(spark, args.csv), _warehouse(spark, args))
 
 
-def _run(spark, args):
+def _run(spark: SparkSession, args: argparse.Namespace) -> None:
     """Carry new feed files through bronze, silver and gold, then stop."""
     run_feed(spark, args.input, args.root, args.database, args.rules, args.max_files)
 
 
-def _watch(spark, args):
+def _watch(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Keep all layers running on a timer."""
     warehouse, interval = _warehouse(spark, args), timedelta(seconds=args.interval)
     deadline = time.monotonic() + args.seconds
@@ -75,7 +75,7 @@ def _watch(spark, args):
     return run.progress.read()
 
 
-def _upsert(spark, args):
+def _upsert(spark: SparkSession, args: argparse.Namespace) -> None:
     """Bring the corrected KPIs and the live stock status up to date with silver."""
     warehouse = _warehouse(spark, args)
     silver = warehouse.silver.read_stream()
@@ -83,13 +83,13 @@ def _upsert(spark, args):
     run_available(stock, CorrectedKpiStage(silver, warehouse))
 
 
-def _quarantine(spark, args):
+def _quarantine(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Store the bronze rows that the cleaning rules reject, and count them by reason."""
     warehouse = _warehouse(spark, args)
     return jobs.quarantine_rejects(warehouse.bronze.read(), warehouse).groupBy("reason").count()
 
 
-def _rebuild(spark, args):
+def _rebuild(spark: SparkSession, args: argparse.Namespace) -> None:
     """Build silver and gold in batch from another warehouse's bronze table."""
     warehouse = _warehouse(spark, args)
     silver = jobs.rebuild_silver(Warehouse(spark, args.source).bronze.read(), warehouse)
@@ -98,7 +98,7 @@ def _rebuild(spark, args):
         warehouse.register(table)
 
 
-def _publish(spark, args):
+def _publish(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Refresh the tables behind the saved reports and the dashboard."""
     warehouse = _warehouse(spark, args)
     jobs.publish_kpi_minute(warehouse.kpi.read(), warehouse)
@@ -106,22 +106,22 @@ def _publish(spark, args):
     return jobs.refresh_dashboard(warehouse)
 
 
-def _report(spark, args):
+def _report(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Print a report on the stored tables."""
     return REPORTS[args.name](_warehouse(spark, args))
 
 
-def _query(spark, args):
+def _query(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Print a ready-made query over a folder of raw tables."""
     return QUERIES[args.name](spark, args.data)
 
 
-def _history(spark, args):
+def _history(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Print a table's versions."""
     return _warehouse(spark, args).table(args.table).history()
 
 
-def _compact(spark, args):
+def _compact(spark: SparkSession, args: argparse.Namespace) -> None:
     """Rewrite a table's many small files as a few large ones."""
     warehouse = _warehouse(spark, args)
     table = warehouse.table(args.table)
@@ -149,6 +149,10 @@ def _utc_time(text: str) -> datetime:
     return moment if moment.tzinfo else moment.replace(tzinfo=UTC)
 
 
+def _summary(function: Callable) -> str:
+    return function.__doc__.splitlines()[0]
+
+
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="tillwatch", description="Retail order analytics.")
     parser.add_argument("--database", default=DEFAULT_DATABASE, help="catalog name for the tables")
@@ -189,7 +193,10 @@ def _parser() -> argparse.ArgumentParser:
         add(name, command, "root").add_argument("--stock", help="Parquet sheet of opening stock")
     add("quarantine", _quarantine, "root")
     add("report", _report, "root").add_argument("name", choices=sorted(REPORTS))
-    add("query", _query, "data").add_argument("name", choices=sorted(QUERIES))
+    query = add("query", _query, "data")
+    query.add_argument("name", choices=QUERIES, metavar="name", help="one of the queries below")
+    query.formatter_class = argparse.RawDescriptionHelpFormatter
+    query.epilog = "\n".join(f"{name}\n    {_summary(QUERIES[name])}" for name in sorted(QUERIES))
     add("history", _history, "root", "table")
     add("compact", _compact, "root", "table")
     return parser

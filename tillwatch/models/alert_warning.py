@@ -1,7 +1,7 @@
 """Warning one window ahead that a product and country will raise a reorder alert.
 
 A logistic regression weighs what is happening in the current window against what is usual for the
-product, the country and the time of day. "Usual" comes from the dates before the test date, and
+product, the country and the time of day. "Usual" comes from the dates before the scored date, and
 for a training row it leaves out the row's own date, so no row's features contain its outcome.
 """
 
@@ -22,63 +22,82 @@ from tillwatch.sources.scratch import materialize
 
 log = logging.getLogger(__name__)
 
-FEATURES = (
-    "own_orders",
-    "product_orders",
-    "shop_orders",
-    "product_share",
-    "order_size",
-    "country_share",
-    "time_share",
-    "next_time_share",
-)
+
+def warn_next_window(reorder: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """The reorder table's newest window, by each row's chance of an alert in the one after it."""
+    newest = clock.instant(reorder.agg(F.unix_micros(F.max("window_start"))).first()[0])
+    rows = _score_date(reorder, newest, rules).where(F.col("window_start") == clock.literal(newest))
+    return rows.drop("alerts_next").orderBy(F.desc("probability"), *DEMAND_GROUP)
 
 
 def backtest_warnings(
     reorder: DataFrame, latest: datetime | None, rules: Rules = DEFAULT_RULES
 ) -> DataFrame:
-    """Train on the dates before that of ``latest``, and score the reorder rows of that date.
+    """Score the reorder rows of the latest sale's date, next to what really happened.
 
-    Only rows whose next window is closed are returned, with what really happened in it. Logs the
-    mean squared error of the model, and that of the best constant.
+    Only rows whose next window is closed are returned. Logs the mean squared error of the model,
+    and that of the best constant.
     """
-    test_day = clock.window_start(clock.literal(latest), clock.DAY)
-    rows = materialize(reorder.drop("revenue")).withColumns(
-        {
-            "day": clock.window_start("window_start", clock.DAY),
-            "is_past": F.col("window_start") < test_day,
-        }
-    )
-    examples = materialize(_examples(rows, rules))
     next_end = clock.shift("window_end", rules.reorder_window)
-    scored = (
-        examples.where(F.col("window_start") >= test_day)
-        .where(is_closed(next_end, clock.literal(latest), rules.gold_delay))
-        .withColumn("probability", _fit(examples.where(F.col("window_end") < test_day)))
-        .select("window_start", "stock_code", "country", "alerts_next", "probability")
-    )
+    is_decided = is_closed(next_end, clock.literal(latest), rules.gold_delay)
+    scored = _score_date(reorder, latest, rules).where(is_decided).drop("window_end")
     outcome = F.col("alerts_next").cast("double")
     errors = scored.agg(F.avg((F.col("probability") - outcome) ** 2), F.var_pop(outcome)).first()
     log.info("mean squared error: model %s, best constant %s", *errors)
     return scored
 
 
+def _score_date(reorder: DataFrame, moment: datetime | None, rules: Rules) -> DataFrame:
+    """Train on the dates before that of ``moment``, and add a ``probability`` to its rows."""
+    midnight = clock.window_start(clock.literal(moment), clock.DAY)
+    rows = (
+        materialize(reorder.drop("revenue"))
+        .withColumn("day", clock.window_start("window_start", clock.DAY))
+        .withColumn("is_past", F.col("window_start") < midnight)
+    )
+    context = _shop_context(rows, rules.reorder_window)
+    rows = _with_shop_context(_with_product_context(rows, rules), context)
+    features = _features(rules.reorder_window)
+    logs = [F.log(value).alias(name) for name, value in features.items()]
+    examples = materialize(rows.select(*WINDOW, *DEMAND_GROUP, "alerts_next", *logs))
+    probability = _fit(examples.where(F.col("window_end") < midnight), list(features))
+    scored = examples.where(F.col("window_start") >= midnight)
+    return scored.withColumn("probability", probability).drop(*features)
+
+
+def _features(size: timedelta) -> dict[str, Column]:
+    """The positive quantities whose logarithms the model weighs."""
+    everything = F.col("usual_shop") + 1
+    even_share = size / clock.DAY
+    return {
+        "own_orders": F.col("n_orders"),
+        "product_orders": F.col("product_orders"),
+        "shop_orders": F.col("shop_orders"),
+        "product_share": (F.col("usual_product") + 1) / everything,
+        "order_size": (F.col("usual_units") + 1) / (F.col("usual_product") + 1),
+        "country_share": (F.col("usual_country") + 1) / everything,
+        "time_share": F.col("usual_time") / everything + even_share,
+        "next_time_share": F.col("usual_next_time") / everything + even_share,
+    }
+
+
 def _usual(value: ColumnOrName, *keys: str) -> Column:
     """A value's sum per key over the past dates other than the row's own."""
     past = F.sum(only_if("is_past", value))
     return past.over(Window.partitionBy(*keys)) - past.over(Window.partitionBy(*keys, "day"))
 
 
-def _examples(rows: DataFrame, rules: Rules) -> DataFrame:
-    """Each reorder row with its outcome and its features, all on a log scale."""
-    size = rules.reorder_window
-    series = Window.partitionBy("stock_code", "country").orderBy("window_start")
+def _with_product_context(rows: DataFrame, rules: Rules) -> DataFrame:
+    """Add each row's outcome, and how its product is selling and usually sells.
+
+    One shuffle serves all the windows. A product has at most one row per window and country.
+    """
+    series = Window.partitionBy(*DEMAND_GROUP).orderBy("window_start")
+    all_countries = Window.partitionBy("stock_code", "window_start")
     next_alert = F.lead(F.when(F.col("is_alert"), F.col("window_start"))).over(series)
     # Units beyond the alert threshold make no difference, so one huge order must not either.
     units = F.least("units_sold", F.col("n_orders") * rules.min_units)
-    # One shuffle serves all these windows. A product has at most a row per window and country.
-    all_countries = Window.partitionBy("stock_code", "window_start")
-    products = rows.repartition("stock_code").withColumns(
+    return rows.repartition("stock_code").withColumns(
         {
             "alerts_next": next_alert.eqNullSafe(F.col("window_end")),
             "product_orders": F.sum("n_orders").over(all_countries),
@@ -86,27 +105,14 @@ def _examples(rows: DataFrame, rules: Rules) -> DataFrame:
             "usual_units": _usual(units, "stock_code"),
         }
     )
+
+
+def _with_shop_context(rows: DataFrame, context: DataFrame) -> DataFrame:
     # As part of a struct, a missing country matches itself in the join.
     place = F.struct("window_start", "country")
-    context = _shop_context(rows, size).withColumn("place", place).drop("window_start", "country")
-    context = materialize(context)
-    rushes = hot_keys(context, ["place"], "orders")
-    placed = products.withColumn("place", place)
-    joined = salted_join(placed, context, ["place"], rushes, spread_by="stock_code")
-    everything = F.col("usual_shop") + 1
-    even_share = size / clock.DAY
-    features = {
-        "own_orders": F.col("n_orders"),
-        "product_orders": F.col("product_orders"),
-        "shop_orders": F.col("shop_orders"),
-        "product_share": (F.col("usual_product") + 1) / everything,
-        "order_size": (F.col("usual_units") + 1) / (F.col("usual_product") + 1),
-        "country_share": (F.col("usual_country") + 1) / everything,
-        "time_share": F.col("usual_time") / everything + even_share,
-        "next_time_share": F.col("usual_next_time") / everything + even_share,
-    }
-    logs = [F.log(features[name]).alias(name) for name in FEATURES]
-    return joined.select(*WINDOW, *DEMAND_GROUP, "alerts_next", *logs)
+    places = materialize(context.withColumn("place", place).drop("window_start", "country"))
+    rushes = hot_keys(places, ["place"], "orders")
+    return salted_join(rows.withColumn("place", place), places, ["place"], rushes, "stock_code")
 
 
 def _shop_context(rows: DataFrame, size: timedelta) -> DataFrame:
@@ -135,15 +141,15 @@ def _shop_context(rows: DataFrame, size: timedelta) -> DataFrame:
     )
 
 
-def _fit(training: DataFrame) -> Column:
+def _fit(training: DataFrame, features: list[str]) -> Column:
     """The learned probability as an expression; a constant unless both outcomes were seen."""
     n_rows, n_alerts = training.agg(F.count("*"), F.count_if("alerts_next")).first()
     if n_alerts in (0, n_rows):
         return F.lit(n_alerts / max(n_rows, 1))
     labelled = training.select(
         F.col("alerts_next").cast("double").alias("label"),
-        array_to_vector(F.array(*FEATURES)).alias("features"),
+        array_to_vector(F.array(*features)).alias("features"),
     )
     model = LogisticRegression(regParam=1e-5, maxIter=25).fit(labelled)
-    terms = [float(weight) * F.col(name) for name, weight in zip(FEATURES, model.coefficients)]
+    terms = [float(weight) * F.col(name) for name, weight in zip(features, model.coefficients)]
     return F.round(1 / (1 + F.exp(-sum(terms, F.lit(model.intercept)))), 6)

@@ -140,9 +140,8 @@ def with_guest_flag(lines: DataFrame) -> DataFrame:
 
 def impute_customer(lines: DataFrame, fill: str = GUEST_ID) -> DataFrame:
     """Turn ``customer_id`` into text, with one shared id for all guests."""
-    return lines.withColumn("customer_id", F.col("customer_id").cast("string")).fillna(
-        {"customer_id": fill}
-    )
+    as_text = lines.withColumn("customer_id", F.col("customer_id").cast("string"))
+    return as_text.fillna({"customer_id": fill})
 
 
 def project_silver(lines: DataFrame) -> DataFrame:

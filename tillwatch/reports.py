@@ -4,6 +4,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 
+from tillwatch.models.alert_warning import warn_next_window
 from tillwatch.models.demand_forecast import forecast_next_day
 from tillwatch.operators import (
     alerts,
@@ -69,6 +70,7 @@ REPORTS: dict[str, Callable[[Warehouse], DataFrame]] = {
     "latest_demand": lambda shop: alerts.latest_demand(shop.reorder.read()),
     "top_alerts": lambda shop: alerts.top_alerts(shop.reorder.read()),
     "threshold_sweep": lambda shop: alerts.threshold_sweep(shop.reorder.read()),
+    "next_window_warnings": lambda shop: warn_next_window(shop.reorder.read(), shop.rules),
     "top_products": lambda shop: rollups.top_products(shop.silver.read()),
     "co_purchase_groups": lambda shop: baskets.co_purchase_groups(shop.silver.read()),
     # Stock.

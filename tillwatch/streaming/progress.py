@@ -48,6 +48,7 @@ class ProgressLog:
         batches = self.table.read().join(reduce(DataFrame.union, loads), ["name", "batch_id"])
         # Silver keeps its state in its own table, and reports on it in that table's history.
         notes = F.col("notes")
+        own_watermark = F.timestamp_micros(notes["watermark_micros"].cast("long"))
         return batches.select(
             "layer",
             "batch_id",
@@ -56,7 +57,7 @@ class ProgressLog:
             "rows_written",
             "duration_ms",
             F.coalesce(notes["state_rows"].cast("long"), "state_rows").alias("state_rows"),
-            F.coalesce(notes["watermark"].cast("timestamp"), "watermark").alias("watermark"),
+            F.coalesce(own_watermark, "watermark").alias("watermark"),
         ).orderBy("started_at", "layer")
 
 

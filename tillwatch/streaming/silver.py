@@ -1,7 +1,7 @@
 """The stream from bronze into silver."""
 
 from bisect import bisect_left
-from datetime import datetime, timedelta
+from datetime import timedelta
 
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
@@ -9,13 +9,7 @@ from pyspark.sql.types import StructType
 
 from tillwatch.functions import clock
 from tillwatch.functions.columns import or_zero
-from tillwatch.operators.cleaning import (
-    as_silver,
-    dedup_lines,
-    is_valid,
-    valid_lines,
-    with_event_time,
-)
+from tillwatch.operators import cleaning
 from tillwatch.rules import Rules
 from tillwatch.schemas import LINE_KEY
 from tillwatch.sources.commit import Commit
@@ -37,76 +31,73 @@ class SilverStage(Stage):
     behind it are dropped as late. A key is remembered until the watermark is ``delay`` past the
     line that was kept for it, and is accepted again after that.
 
-    These are the rules of Spark's ``dropDuplicatesWithinWatermark``. That operator keeps an
-    arbitrary line when a batch holds several, so revenue would vary from run to run, and it sends
-    every copy of a key to one task. Here each batch keeps its first arrivals and is anti-joined
-    with the recent end of silver itself. The watermark is saved with the rows, in the load's
-    record, along with the number of late lines.
+    These are the rules of Spark's ``dropDuplicatesWithinWatermark``. But that operator keeps an
+    arbitrary line when a batch holds several, so revenue would vary from run to run. Here each
+    batch keeps its first arrivals and is anti-joined with the recent end of silver itself. The
+    watermark is saved with the rows, in the load's record, along with the number of late lines.
     """
 
     def __init__(self, bronze: DataFrame, table: Table, delay: timedelta = Rules.silver_delay):
-        self.delay = delay
+        self._delay = clock.micros(delay)
         super().__init__(bronze.drop("source_file_size", "source_file_modtime"), table)
 
     def stored_schema(self) -> StructType:
-        return as_silver(valid_lines(self.rows)).schema
+        return cleaning.as_silver(cleaning.valid_lines(self.rows)).schema
 
     def load(self, batch: DataFrame, batch_id: int) -> None:
         head = self.table.head()
-        watermark = saved_watermark(head)
-        arrived = _measure(batch, watermark)
-        lines, state_rows = valid_lines(batch), 0
+        watermark = _saved_watermark(head)
+        arrived = self._measure(batch, watermark)
+        lines = cleaning.valid_lines(batch)
         if watermark is None:
-            fresh = dedup_lines(lines)
+            fresh, n_known = cleaning.dedup_lines(lines), 0
         else:
-            known, state_rows = self._remembered_keys(head, watermark - self.delay)
-            is_small = arrived.key_bytes <= BROADCAST_BYTES
-            if is_small and arrived.rows * BROADCAST_RATIO <= state_rows:
+            known, n_known = self._remembered_keys(head, watermark - self._delay)
+            if arrived.key_bytes <= BROADCAST_BYTES and arrived.rows * BROADCAST_RATIO <= n_known:
                 known = known.join(F.broadcast(lines.select(*LINE_KEY)), list(LINE_KEY), "semi")
-            on_time = lines.where(F.col("event_time") > clock.literal(watermark))
-            fresh = dedup_lines(on_time).join(known, list(LINE_KEY), "anti")
-
-        if arrived.latest is not None:
-            reached = clock.instant(arrived.latest) - self.delay
-            watermark = max(watermark or reached, reached)
+            on_time = cleaning.dedup_lines(_after(lines, watermark))
+            fresh = on_time.join(known, list(LINE_KEY), "anti")
         notes = {
-            "watermark": F.lit(watermark and watermark.isoformat()),
+            "watermark_micros": F.lit(arrived.next_watermark),
             "rows_in": F.lit(arrived.rows),
             "late_rows": F.lit(arrived.late),
-            "state_rows": F.lit(state_rows) + F.count("*"),
+            "state_rows": F.lit(n_known) + F.count("*"),
         }
-        self.table.append(as_silver(fresh), batch_id, notes)
-
-    def _remembered_keys(self, head: Commit, horizon: datetime) -> tuple[DataFrame, int]:
+        self.table.append(cleaning.as_silver(fresh), batch_id, notes)
+
+    def _measure(self, batch: DataFrame, watermark: int | None) -> Row:
+        """A batch's ``rows``, ``key_bytes`` and ``late`` lines, and the ``next_watermark``."""
+        valid_time = F.when(cleaning.is_valid(), F.unix_micros("event_time"))
+        key_bytes = F.octet_length(F.concat(*LINE_KEY)) + _ROW_OVERHEAD_BYTES
+        figures = cleaning.with_event_time(batch).agg(
+            F.count("*").alias("rows"),
+            or_zero(F.sum(key_bytes)).alias("key_bytes"),
+            F.count_if(valid_time <= F.lit(watermark)).alias("late"),
+            F.greatest(F.lit(watermark), F.max(valid_time) - self._delay).alias("next_watermark"),
+        )
+        return figures.first()
+
+    def _remembered_keys(self, head: Commit, horizon: int) -> tuple[DataFrame, int]:
         """The keys kept after ``horizon``, and the rows in the loads that can hold such keys.
 
         Older loads are not even listed, so the cost of a batch does not grow with the table.
         """
 
         def reaches_past_horizon(version: int) -> bool:
-            watermark = saved_watermark(self.table.commit(version))
-            return watermark is not None and watermark + self.delay > horizon
+            watermark = _saved_watermark(self.table.commit(version))
+            return watermark is not None and watermark + self._delay > horizon
 
         first = bisect_left(range(head.version), True, head.generation, key=reaches_past_horizon)
         older_rows = self.table.commit(first - 1).table_rows if first > head.generation else 0
-        recent = self.table.read(since=first).where(F.col("event_time") > clock.literal(horizon))
+        recent = _after(self.table.read(since=first), horizon)
         return recent.select(*LINE_KEY), head.table_rows - older_rows
 
 
-def _measure(batch: DataFrame, watermark: datetime | None) -> Row:
-    """A batch's ``rows`` and ``key_bytes``, its ``late`` valid lines and its ``latest`` one."""
-    valid_time = F.when(is_valid(), F.col("event_time"))
-    key_bytes = F.octet_length(F.concat(*LINE_KEY)) + _ROW_OVERHEAD_BYTES
-    figures = with_event_time(batch).agg(
-        F.count("*").alias("rows"),
-        or_zero(F.sum(key_bytes)).alias("key_bytes"),
-        F.count_if(valid_time <= clock.literal(watermark)).alias("late"),
-        F.unix_micros(F.max(valid_time)).alias("latest"),
-    )
-    return figures.first()
+def _saved_watermark(commit: Commit) -> int | None:
+    """The watermark after a version, in microseconds since 1970; ``None`` before any valid line."""
+    saved = commit.notes.get("watermark_micros")
+    return None if saved is None else int(saved)
 
 
-def saved_watermark(commit: Commit) -> datetime | None:
-    """Silver's watermark after a version; ``None`` before its first valid line."""
-    saved = commit.notes.get("watermark")
-    return datetime.fromisoformat(saved) if saved else None
+def _after(lines: DataFrame, epoch_micros: int) -> DataFrame:
+    return lines.where(F.col("event_time") > F.timestamp_micros(F.lit(epoch_micros)))
