@@ -52,6 +52,13 @@ def test_every_report_runs_on_streamed_tables(tillwatch, root, name, capsys):
     assert capsys.readouterr().out.startswith("+-")
 
 
+def test_upserted_tables_can_be_read_by_name(spark, root):
+    live, published = map(spark.table, ("cli_test.live_stock_current", "cli_test.stock_status"))
+    assert bag(live) == bag(published)
+    lines = spark.sql("SELECT sum(n_lines) FROM cli_test.corrected_kpis_current").first()[0]
+    assert lines == Warehouse(spark, str(root)).silver.head().table_rows
+
+
 def test_compaction_shows_in_the_history(tillwatch, root, capsys):
     tillwatch("compact", root, "bronze")
     tillwatch("history", root, "bronze")

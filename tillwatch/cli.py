@@ -22,8 +22,7 @@ from tillwatch.sources.json_feed import FeedExport
 from tillwatch.sources.warehouse import DEFAULT_DATABASE, Warehouse
 from tillwatch.streaming.continuous import TRIGGER_INTERVAL, ContinuousRun
 from tillwatch.streaming.layers import feed_events, run_feed
-from tillwatch.streaming.stage import run_available
-from tillwatch.streaming.upserts import CorrectedKpiStage, StockStatusStage
+from tillwatch.streaming.upserts import run_upserts
 
 log = logging.getLogger(__name__)
 
@@ -77,10 +76,7 @@ def _watch(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
 
 def _upsert(spark: SparkSession, args: argparse.Namespace) -> None:
     """Bring the corrected KPIs and the live stock status up to date with silver."""
-    warehouse = _warehouse(spark, args)
-    silver = warehouse.silver.read_stream()
-    stock = StockStatusStage(silver, _stock(spark, args), warehouse)
-    run_available(stock, CorrectedKpiStage(silver, warehouse))
+    run_upserts(_warehouse(spark, args), _stock(spark, args))
 
 
 def _quarantine(spark: SparkSession, args: argparse.Namespace) -> DataFrame:

@@ -36,7 +36,12 @@ def rebuild_silver(bronze: DataFrame, warehouse: Warehouse) -> DataFrame:
 
     Unlike the stream, a rebuild drops no line as late and removes repeats however far apart.
     """
-    return warehouse.publish("silver", clean_orders(bronze))
+    return warehouse.publish("silver", _in_time_order(clean_orders(bronze)))
+
+
+def _in_time_order(silver: DataFrame) -> DataFrame:
+    """Sort each file by event time, without a shuffle, so that a date filter skips most of it."""
+    return silver.sortWithinPartitions("event_time")
 
 
 def rebuild_gold(silver: DataFrame, warehouse: Warehouse) -> None:
@@ -101,7 +106,7 @@ def backfill_history(lines: DataFrame, warehouse: Warehouse) -> DataFrame:
         .withColumnsRenamed({"line_id": "arrival_id", "file_name": "source_file"})
         .withColumn("ingested_at", F.current_timestamp())
     )
-    silver = warehouse.publish("history_silver", clean_orders(bronze))
+    silver = warehouse.publish("history_silver", _in_time_order(clean_orders(bronze)))
     return warehouse.publish("history_daily_kpis", rollups.daily_kpis(silver))
 
 

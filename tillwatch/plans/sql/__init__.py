@@ -21,7 +21,7 @@ def statement(name: str) -> str:
 
 
 def with_definitions(select: str) -> str:
-    """A ``SELECT`` preceded by the shared definitions of bronze, silver and gold."""
+    """A ``SELECT`` preceded by the shared definitions of the inputs and the layers."""
     return f"{body(_DEFINITIONS)}SELECT * FROM (\n{select}\n)"
 
 

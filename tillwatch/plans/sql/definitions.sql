@@ -109,4 +109,58 @@ silver_by_pass AS (
                ORDER BY pass_date RANGE BETWEEN UNBOUNDED PRECEDING AND INTERVAL 1 DAY PRECEDING
            ), false) AS is_late
     FROM silver
+),
+history_text AS (
+    -- In Latin-1 each byte is the code point of its character.
+    SELECT line_id, array_to_string(
+        [chr(('0x' || byte)::INTEGER) FOR byte IN regexp_extract_all(hex(csv_bytes), '..')], ''
+    ) AS text
+    FROM history_lines
+),
+history_fields AS (
+    SELECT line_id, [
+        nullif(CASE WHEN field LIKE '"%' THEN replace(field[2:-2], '""', '"') ELSE field END, '')
+        FOR field IN regexp_extract_all(text || ',', '("(?:[^"]|"")*"|[^,]*),', 1)
+    ] AS fields
+    FROM history_text
+    WHERE text NOT IN (
+        '', 'InvoiceNo,StockCode,Description,Quantity,InvoiceDate,UnitPrice,CustomerID,Country'
+    )
+),
+history AS (
+    SELECT line_id, fields[1] AS InvoiceNo, fields[2] AS StockCode, fields[3] AS Description,
+           try_cast(regexp_extract(fields[4], '^[+-]?\d+$') AS BIGINT) AS Quantity,
+           try_strptime(fields[5], '%m/%d/%Y %H:%M') AS InvoiceDate,
+           try_cast(regexp_extract(fields[6], '^[+-]?[\d.]+$') AS DOUBLE) AS UnitPrice,
+           try_cast(regexp_extract(fields[7], '^[+-]?\d+$') AS BIGINT) AS CustomerID,
+           fields[8] AS Country
+    FROM history_fields
+),
+feed_objects AS (
+    -- DuckDB would accept a comma before the closing brace.
+    SELECT file_name,
+           make_timestamp(epoch_us(landed_at))::DATE AS landed_on,
+           regexp_full_match(json_text, '[\s\pZ]*') AS is_blank,
+           CASE WHEN json_valid(json_text) AND regexp_matches(json_text, '^\s*\{')
+                     AND NOT regexp_matches(json_text, ',\s*\}\s*$') THEN json_text
+           END AS object
+    FROM feed_lines
+),
+feed AS (
+    SELECT *,
+           object ->> 'InvoiceNo' AS InvoiceNo,
+           object ->> 'StockCode' AS StockCode,
+           object ->> 'Description' AS Description,
+           try_cast(regexp_extract((object -> 'Quantity'), '^-?\d+$') AS INTEGER) AS Quantity,
+           CASE WHEN regexp_matches(object ->> 'InvoiceDate', 'T.*[Z+-]')
+                THEN make_timestamp(epoch_us(try_cast(
+                    regexp_replace(object ->> 'InvoiceDate', '^(.{16})([Z+-])', '\1:00\2')
+                    AS TIMESTAMPTZ
+                )))
+                ELSE try_cast(object ->> 'InvoiceDate' AS TIMESTAMP)
+           END AS InvoiceDate,
+           try_cast(regexp_extract((object -> 'UnitPrice'), '^-?\d.*') AS DOUBLE) AS UnitPrice,
+           try_cast(regexp_extract((object -> 'CustomerID'), '^-?\d+$') AS INTEGER) AS CustomerID,
+           object ->> 'Country' AS Country
+    FROM feed_objects
 )

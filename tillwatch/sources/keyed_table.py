@@ -2,11 +2,12 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
 from tillwatch.sources.table import Table
+from tillwatch.sources.warehouse import Warehouse
 
 # Superseded revisions are cleared out no more often than once in this many upserts.
 MIN_UPSERTS_PER_COMPACTION = 16
@@ -43,7 +44,16 @@ class KeyedTable:
         """The current row of every key."""
         return self._newest(self.revisions.read()).drop(_REVISION)
 
+    def register(self, warehouse: Warehouse) -> None:
+        """Make the current rows readable by name, as the view ``<table>_current``."""
+        warehouse.register(self.revisions)
+        name = self.revisions.name
+        current = f"SELECT * EXCEPT ({_REVISION}) FROM ({self._newest_of(name)})"
+        warehouse.spark.sql(f"CREATE OR REPLACE VIEW {name}_current AS {current}")
+
     def _newest(self, revisions: DataFrame) -> DataFrame:
-        newest_first = Window.partitionBy(*self.key).orderBy(F.desc(_REVISION))
-        ranked = revisions.withColumn("_age", F.row_number().over(newest_first))
-        return ranked.where(F.col("_age") == 1).drop("_age")
+        return revisions.sparkSession.sql(self._newest_of("{revisions}"), revisions=revisions)
+
+    def _newest_of(self, relation: str) -> str:
+        age = f"row_number() OVER (PARTITION BY {', '.join(self.key)} ORDER BY {_REVISION} DESC)"
+        return f"SELECT * EXCEPT (_age) FROM (SELECT *, {age} _age FROM {relation}) WHERE _age = 1"

@@ -9,7 +9,7 @@ from tillwatch.operators.inventory import product_sales, rate_stock
 from tillwatch.operators.windows import KPI_GROUP, line_totals, summed_totals
 from tillwatch.sources.keyed_table import KeyedTable
 from tillwatch.sources.warehouse import Warehouse
-from tillwatch.streaming.stage import Stage
+from tillwatch.streaming.stage import Stage, run_available
 
 KPI_KEY = ("window_start", *KPI_GROUP)
 
@@ -24,6 +24,14 @@ def corrected_kpis(warehouse: Warehouse) -> KeyedTable:
     return KeyedTable(warehouse.table("corrected_kpis"), KPI_KEY)
 
 
+def run_upserts(warehouse: Warehouse, stock: DataFrame | None = None) -> None:
+    """Bring both keyed tables up to date with silver, and make them readable by name."""
+    silver = warehouse.silver.read_stream()
+    run_available(StockStatusStage(silver, stock, warehouse), CorrectedKpiStage(silver, warehouse))
+    for table in (live_stock(warehouse), corrected_kpis(warehouse)):
+        table.register(warehouse)
+
+
 class StockStatusStage(Stage):
     """Upserts the status of each product that a batch of silver lines sold into ``status``.
 
