@@ -150,7 +150,7 @@ def awkward_history() -> list[str]:
     sound = ["10", "A", "MUG", "2", "3/7/2024 9:05", "1.005", "17", "UK"]
     variants = {
         0: ["", "C1", "c1", " 1", "#1"],
-        1: ["", " ", "\t", " a "],
+        1: ["", " ", "\t", " a ", '"a\rb"', "a\x00b"],
         2: ['"7"" PLATE, RED"', '"7"""', '""', "CAFÉ £2 ", "back\\", '"a\\"', "\x85\xa0\xff"],
         3: ["", "0", "-2", "a dozen", "2.0", "3000000000", "9" * 20],
         4: ["", "2/30/2024 9:05", "13/1/2024 9:05", "3/10/2024 2:30", "12/31/2024 23:59", "soon"],

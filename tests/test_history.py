@@ -55,6 +55,7 @@ def test_validation_refuses_another_header(spark, tmp_path):
 
 
 def test_an_unbalanced_quote_leaves_other_lines_alone(spark, tmp_path):
+    # The broken lines are made up for the test.
     data_dir = shop.write_tables(tmp_path, history=['1,A,"OPEN,2', '2,B,SO"SO,3', "3,C,FINE,4"])
     records = rows(history.history_csv_validate(spark, data_dir))
     assert len(records) == 3

@@ -130,7 +130,9 @@ def _shop_context(rows: DataFrame, size: timedelta) -> DataFrame:
         .withColumn("day", clock.window_start("window_start", clock.DAY))
         .withColumn("time_of_day", F.unix_micros("window_start") - F.unix_micros("day"))
         .select(
-            *("window_start", "country", "orders"),
+            "window_start",
+            "country",
+            "orders",
             F.sum("orders").over(Window.partitionBy("time_of_day", "day")).alias("shop_orders"),
             _usual("orders", "time_of_day").alias("usual_time"),
             _usual("next_orders", "time_of_day").alias("usual_next_time"),

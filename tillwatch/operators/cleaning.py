@@ -146,13 +146,10 @@ def impute_customer(lines: DataFrame, fill: str = GUEST_ID) -> DataFrame:
 
 def project_silver(lines: DataFrame) -> DataFrame:
     """The twelve columns of the silver table."""
+    buyer = ("country", "customer_id", "is_guest")
+    sale = ("quantity", "unit_price", "total_amount", "event_time")
     lineage = [F.col(name).alias(f"bronze_{name}") for name in ("ingested_at", "source_file")]
-    return lines.select(
-        *LINE_KEY,
-        *("description", "country", "customer_id", "is_guest"),
-        *("quantity", "unit_price", "total_amount", "event_time"),
-        *lineage,
-    )
+    return lines.select(*LINE_KEY, "description", *buyer, *sale, *lineage)
 
 
 def as_silver(lines: DataFrame) -> DataFrame:

@@ -13,11 +13,10 @@ from pyspark.sql import functions as F
 from tillwatch.functions import clock, money
 from tillwatch.functions.columns import only_if, or_zero
 from tillwatch.operators.cleaning import require_event_time, with_event_time
-from tillwatch.operators.ordering import earlier_blocks
+from tillwatch.operators.ordering import earlier_blocks, sorted_ranges
 from tillwatch.operators.percentiles import percentiles
 from tillwatch.operators.windows import is_closed, latest_event_time
 from tillwatch.rules import DEFAULT_RULES, Rules
-from tillwatch.sources.scratch import materialize
 
 
 def late_rows(valid: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
@@ -52,16 +51,15 @@ def delay_sweep(
 
     Each distinct ingest time is one delivery. Lines are first summed per delivery and window.
     """
-    cells = materialize(
-        silver.groupBy(
-            F.col("bronze_ingested_at").alias("ingested_at"),
-            clock.window_end("event_time", rules.kpi_window).alias("window_end"),
-        ).agg(
-            F.count("*").alias("n_lines"),
-            money.total("total_amount").alias("revenue"),
-            F.max("event_time").alias("event_time"),
-        )
+    cells = silver.groupBy(
+        F.unix_micros("bronze_ingested_at").alias("delivery"),
+        clock.window_end("event_time", rules.kpi_window).alias("window_end"),
+    ).agg(
+        F.count("*").alias("n_lines"),
+        money.total("total_amount").alias("revenue"),
+        F.max("event_time").alias("event_time"),
     )
+    cells = sorted_ranges(cells, ["delivery"])
     latest = clock.literal(latest_event_time(cells))
     outcomes = []
     for seconds in delay_seconds:
@@ -77,21 +75,17 @@ def delay_sweep(
 
 
 def _with_front(cells: DataFrame) -> DataFrame:
-    """Add each delivery's front: a running maximum per hour, seeded with that of earlier hours."""
-    cells = cells.withColumn("hour", clock.window_start("ingested_at", clock.HOUR))
-    # One row per clock hour, whatever the volume.
-    hours = (
-        cells.groupBy("hour")
+    """Add each delivery's front: a running maximum per range, seeded with that of earlier ones."""
+    # One row per shuffle partition.
+    ranges = (
+        cells.groupBy("_range")
         .agg(F.max("event_time").alias("latest"))
-        .select("hour", F.max("latest").over(earlier_blocks("hour")).alias("carried"))
+        .select("_range", F.max("latest").over(earlier_blocks("_range")).alias("carried"))
     )
-    earlier_in_hour = (
-        Window.partitionBy("hour")
-        .orderBy(F.unix_micros("ingested_at"))
-        .rangeBetween(Window.unboundedPreceding, -1)
-    )
-    front = F.greatest("carried", F.max("event_time").over(earlier_in_hour))
-    return cells.join(F.broadcast(hours), "hour").withColumn("front", front)
+    in_range = Window.partitionBy("_range").orderBy("delivery")
+    earlier = F.max("event_time").over(in_range.rangeBetween(Window.unboundedPreceding, -1))
+    seeded = cells.join(F.broadcast(ranges), "_range")
+    return seeded.withColumn("front", F.greatest("carried", earlier))
 
 
 def ingest_lag(bronze: DataFrame) -> DataFrame:

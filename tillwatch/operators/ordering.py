@@ -26,17 +26,22 @@ def earlier_blocks(block: str) -> WindowSpec:
     return Window.orderBy(block).rowsBetween(Window.unboundedPreceding, -1)
 
 
-def number_rows(rows: DataFrame, order: Sequence[ColumnOrName], name: str) -> DataFrame:
-    """Add each row's place, from 1, in an order under which only identical rows tie.
+def sorted_ranges(rows: DataFrame, order: Sequence[ColumnOrName]) -> DataFrame:
+    """Sort rows into ranges of similar size, adding the ``_range`` and a ``_serial`` within it.
 
-    Rows are sorted into ranges of similar size and numbered within each. Spark samples the range
-    bounds, so the ranges are stored before their sizes are used as offsets.
+    There is at most one range per shuffle partition, and rows that tie share one. Spark samples
+    the bounds, so the ranges are stored, or a second read might cut them differently.
     """
-    ranges = materialize(
+    return materialize(
         rows.repartitionByRange(*order)
         .sortWithinPartitions(*order)
         .withColumns({"_range": F.spark_partition_id(), "_serial": F.monotonically_increasing_id()})
     )
+
+
+def number_rows(rows: DataFrame, order: Sequence[ColumnOrName], name: str) -> DataFrame:
+    """Add each row's place, from 1, in an order under which only identical rows tie."""
+    ranges = sorted_ranges(rows, order)
     rows_before = or_zero(F.sum("size").over(earlier_blocks("_range")))
     # One row per shuffle partition.
     offsets = (

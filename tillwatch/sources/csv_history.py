@@ -40,10 +40,13 @@ def scan_csv_lines(spark: SparkSession, path: str) -> DataFrame:
     """The undecoded lines of CSV files, with a ``line_id`` that sorts in export order."""
     row = F.monotonically_increasing_id().alias("row")
     place = F.struct("_metadata.file_path", "_metadata.file_block_start", row)
-    return spark.read.text(path).select(
+    # A carriage return counts as part of the line end only where a line feed follows it.
+    line = F.col("value").cast("binary")
+    trimmed = F.when(F.endswith(line, F.lit(b"\r")), F.substring(line, 1, F.length(line) - 1))
+    return spark.read.text(path, lineSep="\n").select(
         place.alias("line_id"),
         F.col("_metadata.file_name").alias("file_name"),
-        F.col("value").cast("binary").alias("csv_bytes"),
+        trimmed.otherwise(line).alias("csv_bytes"),
     )
 
 

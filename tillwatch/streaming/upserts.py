@@ -71,7 +71,10 @@ class CorrectedKpiStage(Stage):
         lines = silver.select(
             clock.window_start("event_time", warehouse.rules.kpi_window).alias("window_start"),
             clock.utc_date("bronze_ingested_at").alias("pass_date"),
-            *(*KPI_GROUP, "invoice_no", "quantity", "total_amount"),
+            *KPI_GROUP,
+            "invoice_no",
+            "quantity",
+            "total_amount",
         )
         super().__init__(lines, self.kpis.revisions)
 
