@@ -6,7 +6,7 @@ import pytest
 
 from tillwatch.plans import audits, bronze, demand, kpis, sales, silver, stock
 from tillwatch.session import settings, streaming_settings
-from tillwatch.sources.scratch import materialize, scratch_folder
+from tillwatch.sources.scratch import materialize, scratch_folder, temporary_scratch
 
 BATCH_QUERIES = (
     audits.late_rows_report,
@@ -65,6 +65,15 @@ def test_intermediate_results_go_to_the_shared_folder(spark):
     assert files and all(spark.conf.get("spark.checkpoint.dir") in path for path in files)
 
 
+def test_a_block_removes_its_own_scratch_folders_and_no_others(spark):
+    kept = materialize(spark.range(10))
+    with temporary_scratch():
+        own = scratch_folder(spark, "own")
+        own.write_text("note.txt", "short-lived")
+    assert not own.exists()
+    assert kept.count() == 10
+
+
 def test_a_cluster_never_falls_back_on_a_local_folder():
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         scratch_folder(cluster_session({}), "rows")

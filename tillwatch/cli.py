@@ -19,6 +19,7 @@ from tillwatch.session import PARQUET_TIMES
 from tillwatch.sources.csv_history import scan_csv_lines, validate_csv
 from tillwatch.sources.files import Folder
 from tillwatch.sources.json_feed import FeedExport
+from tillwatch.sources.scratch import temporary_scratch
 from tillwatch.sources.warehouse import DEFAULT_DATABASE, Warehouse
 from tillwatch.streaming.continuous import TRIGGER_INTERVAL, ContinuousRun
 from tillwatch.streaming.layers import feed_events, run_feed
@@ -35,9 +36,11 @@ def main(argv: Sequence[str] | None = None) -> None:
     logging.basicConfig(format="%(asctime)s %(message)s")
     logging.getLogger("tillwatch").setLevel(logging.INFO)
     builder = SparkSession.builder.appName("tillwatch").config("spark.sql.session.timeZone", "UTC")
-    result = args.command(builder.config(map=PARQUET_TIMES).getOrCreate(), args)
-    if result is not None:
-        result.show(args.rows, truncate=False)
+    spark = builder.config(map=PARQUET_TIMES).getOrCreate()
+    with temporary_scratch():
+        result = args.command(spark, args)
+        if result is not None:
+            result.show(args.rows, truncate=False)
 
 
 def _validate(spark: SparkSession, args: argparse.Namespace) -> None:

@@ -89,13 +89,12 @@ class Folder:
 
         If the block fails, the hidden folder is removed and nothing appears.
         """
-        draft = self / f"_drafts/{uuid4().hex}"
+        draft = NewFolder(self / "_drafts", "draft")
         try:
             yield draft
             draft.move_to(self / name)
         except Exception:
-            system, path = draft._resolve()
-            system.delete(path, True)
+            draft.discard()
             raise
 
     def _glob(self, pattern: str):
@@ -105,3 +104,16 @@ class Folder:
     def _resolve(self):
         path = getattr(self.spark._jvm, "org.apache.hadoop.fs.Path")(self.path)
         return path.getFileSystem(self.spark._jsc.hadoopConfiguration()), path
+
+
+class NewFolder(Folder):
+    """A folder under a random name of this run's own making. No other kind can be removed."""
+
+    def __init__(self, parent: Folder, label: str):
+        self.name = f"{label}_{uuid4().hex[:16]}"
+        super().__init__(parent.spark, f"{parent.path}/{self.name}")
+
+    def discard(self) -> None:
+        """Remove the folder with all that was written into it."""
+        system, path = self._resolve()
+        system.delete(path, True)

@@ -1,20 +1,42 @@
 """Working space on shared storage, so intermediate results outlive any executor."""
 
 import tempfile
-from uuid import uuid4
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tillwatch.session import is_local
-from tillwatch.sources.files import Folder
+from tillwatch.sources.files import Folder, NewFolder
 
 CHECKPOINT_DIR = "spark.checkpoint.dir"
 
+_to_discard: ContextVar[list[NewFolder]] = ContextVar("to_discard")
 
-def scratch_folder(spark: SparkSession, label: str) -> Folder:
+
+def scratch_folder(spark: SparkSession, label: str) -> NewFolder:
     """A new folder under the session's ``spark.checkpoint.dir``, grouped by application."""
     application = Folder(spark, _shared_root(spark)) / spark.sparkContext.applicationId
-    return application / f"{label}_{uuid4().hex[:12]}"
+    folder = NewFolder(application, label)
+    _to_discard.get([]).append(folder)
+    return folder
+
+
+@contextmanager
+def temporary_scratch() -> Iterator[None]:
+    """Remove the scratch folders made inside a ``with`` block when it ends.
+
+    Results may read from those folders, so collect or store them before leaving the block.
+    """
+    made: list[NewFolder] = []
+    token = _to_discard.set(made)
+    try:
+        yield
+    finally:
+        _to_discard.reset(token)
+        for folder in made:
+            folder.discard()
 
 
 def materialize(rows: DataFrame) -> DataFrame:

@@ -32,8 +32,8 @@ class Warehouse:
     @classmethod
     def scratch(cls, spark: SparkSession, label: str, rules: Rules = DEFAULT_RULES) -> "Warehouse":
         """A new, empty warehouse in scratch space, with a database of its own."""
-        root = scratch_folder(spark, label).path
-        return cls(spark, root, database=root.rpartition("/")[2], rules=rules)
+        root = scratch_folder(spark, label)
+        return cls(spark, root.path, database=root.name, rules=rules)
 
     @property
     def layers(self) -> dict[str, Table]:
