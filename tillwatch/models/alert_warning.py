@@ -93,7 +93,7 @@ def _with_product_context(rows: DataFrame, rules: Rules) -> DataFrame:
     One shuffle serves all the windows. A product has at most one row per window and country.
     """
     series = Window.partitionBy(*DEMAND_GROUP).orderBy("window_start")
-    all_countries = Window.partitionBy("stock_code", "window_start")
+    all_countries = Window.partitionBy("stock_code", "day", "window_start")
     next_alert = F.lead(F.when(F.col("is_alert"), F.col("window_start"))).over(series)
     # Units beyond the alert threshold make no difference, so one huge order must not either.
     units = F.least("units_sold", F.col("n_orders") * rules.min_units)

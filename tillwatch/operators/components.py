@@ -24,33 +24,28 @@ def connected_components(links: DataFrame) -> DataFrame:
         edges = materialize(edges)
         nodes = materialize(_neighbourhoods(edges))
         # Done once every node is either a root or tied to nothing but its root.
-        if nodes.where("n_smaller > 0 and n_smaller + n_larger > 1").isEmpty():
+        if nodes.where("smallest is not null and degree > 1").isEmpty():
             return edges.toDF("node", "root")
-        edges = _small_star(_large_star(edges, nodes), nodes)
+        hubs = hot_keys(nodes, ["node"], "degree")
+        edges = _small_star(_large_star(edges, nodes, hubs), hubs)
 
 
 def _neighbourhoods(edges: DataFrame) -> DataFrame:
-    """Each node's numbers of smaller and larger neighbours, and the smallest of the former."""
+    """Each node's ``degree``, and its ``smallest`` neighbour if that is smaller than itself."""
     ends = edges.select(F.stack(F.lit(2), "high", "low", "low", F.lit(None)).alias("node", "below"))
-    return ends.groupBy("node").agg(
-        F.count("below").alias("n_smaller"),
-        F.count_if(F.col("below").isNull()).alias("n_larger"),
-        F.min("below").alias("smallest"),
-    )
+    return ends.groupBy("node").agg(F.count("*").alias("degree"), F.min("below").alias("smallest"))
 
 
-def _large_star(edges: DataFrame, nodes: DataFrame) -> DataFrame:
+def _large_star(edges: DataFrame, nodes: DataFrame, hubs: DataFrame | None) -> DataFrame:
     """Hand each node's larger neighbours over to its smallest neighbour."""
-    targets = nodes.where("n_smaller > 0").select(F.col("node").alias("low"), "smallest")
-    hubs = hot_keys(nodes, ["node"], "n_larger")
+    targets = nodes.select(F.col("node").alias("low"), "smallest")
     moved = salted_join(edges, targets, ["low"], hubs, spread_by="high", how="left")
     return moved.select("high", F.coalesce("smallest", "low").alias("low"))
 
 
-def _small_star(edges: DataFrame, nodes: DataFrame) -> DataFrame:
+def _small_star(edges: DataFrame, hubs: DataFrame | None) -> DataFrame:
     """Hand each node's other smaller neighbours over to its smallest neighbour."""
     targets = edges.groupBy("high").agg(F.min("low").alias("smallest"))
-    hubs = hot_keys(nodes, ["node"], "n_smaller")
-    moved = salted_join(edges.distinct(), targets, ["high"], hubs, spread_by="low")
+    moved = salted_join(edges, targets, ["high"], hubs, spread_by="low")
     high = F.when(F.col("low") == F.col("smallest"), F.col("high")).otherwise(F.col("low"))
     return moved.select(high.alias("high"), F.col("smallest").alias("low")).distinct()
