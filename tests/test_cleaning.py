@@ -46,6 +46,18 @@ def test_the_first_valid_arrival_is_kept_whatever_comes_later(silver_of):
     assert rows(kept) == [(5, "GUEST", True, None)]
 
 
+def test_without_arrival_ids_the_earlier_load_wins_and_then_the_smaller_line(bronze_of):
+    first_load, second_load = {"ingested_at": at("11:00")}, {"ingested_at": at("12:00")}
+    lines = [
+        line("1", "A", "09:00:00", 1, **second_load),
+        line("1", "A", "10:00:00", 3, **first_load),
+        line("1", "A", "10:00:00", 2, **first_load),
+    ]
+    bronze = bronze_of(lines).drop("arrival_id")
+    for received in (bronze, cleaning.with_arrival_id(bronze)):
+        assert rows(cleaning.clean_orders(received).select("quantity")) == [(2,)]
+
+
 def test_amounts_round_half_up_as_printed(silver_of):
     prices = {1.005: 1.01, 2.675: 2.68, 0.125: 0.13, 0.004: 0.0, 0.005: 0.01, 1.0049: 1.0}
     silver = silver_of([line(str(price), "A", price=price) for price in prices])

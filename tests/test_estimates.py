@@ -8,7 +8,8 @@ import pytest
 
 from tests import brute_force
 from tests.results import rows, select
-from tillwatch.operators import windows
+from tests.shop import line
+from tillwatch.operators import rollups, windows
 from tillwatch.plans import audits, bronze, inputs, kpis
 
 
@@ -63,6 +64,11 @@ def test_hourly_sketches_combine_into_days_and_a_total(spark, data_dir):
     assert_counts_are_close([pair for row in exact for pair in zip(found[row[:3]], row[3:])])
 
 
+def test_an_empty_invoice_number_is_an_order(silver_of):
+    sketches = rollups.hourly_sketches(silver_of([line("", "A")]))
+    assert rows(rollups.distinct_rollup(sketches).select("n_orders")) == [(1,)] * 3
+
+
 def test_lag_percentiles(spark, data_dir):
     hours = select(
         data_dir,

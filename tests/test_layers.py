@@ -143,6 +143,21 @@ def test_silver_forgets_a_key_exactly_on_time(spark, inbox, warehouse, newest, r
     assert warehouse.silver.read().where("invoice_no = '1'").count() == 1 + returns
 
 
+def test_silver_treats_its_bounds_as_reached(spark, inbox, warehouse):
+    stage = SilverStage(stream_json(spark, inbox.path), warehouse.silver)
+    deliveries = [
+        [line("forgotten", "A", "10:00:00"), line("remembered", "A", "10:00:00.001")],
+        [line("newest", "A", at("10:00", 10))],
+        [line("late", "A", at("10:00", 9)), line("in time", "A", at("10:00:00.001", 9))],
+        [line(invoice, "A", at("09:00", 10)) for invoice in ("forgotten", "remembered")],
+    ]
+    for lines in deliveries:
+        land(inbox, lines)
+        run_available(stage)
+    counts = dict(rows(warehouse.silver.read().groupBy("invoice_no").count()))
+    assert counts == {"forgotten": 2, "remembered": 1, "newest": 1, "in time": 1}
+
+
 def test_a_zero_date_does_not_block_silver(spark, inbox, warehouse):
     stage = SilverStage(stream_json(spark, inbox.path), warehouse.silver)
     for invoice, time in [("1", datetime.min), ("2", at("10:00"))]:

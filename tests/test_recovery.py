@@ -83,6 +83,13 @@ def test_a_merge_survives_a_crash_between_its_writes(clean, warehouse, awkward_d
     assert_matches(stage.kpis.read(), awkward_dir, "kpi_late_merge")
 
 
+def test_a_merge_writes_only_the_rows_that_it_touches(clean, warehouse):
+    stage = CorrectedKpiStage(clean.stream, warehouse)
+    clean.feed(stage)
+    (times_touched,) = stage.kpis.read().selectExpr("sum(n_revisions + 1)").first()
+    assert stage.table.head().table_rows == times_touched
+
+
 def test_a_table_without_its_progress_is_refused(clean, warehouse):
     stage = reorder_stage(clean.stream, warehouse.reorder)
     next(iter(clean))

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tests.results import bag, rows, run_sql
 from tests.test_baskets import assert_groups_are_right, random_invoices
 from tillwatch.operators import skew
-from tillwatch.plans import silver, sql, stock
+from tillwatch.plans import audits, history, silver, sql, stock
 from tillwatch.session import settings
 
 AS_ON_A_CLUSTER = {
@@ -56,8 +56,16 @@ def test_thinning_leaves_each_task_the_latest_copy(lopsided):
     assert bag(thinned.where("key > 0")) == bag(lopsided.where("key > 0"))
 
 
-@pytest.mark.parametrize("query", [silver.rejected_lines_quarantine, stock.stock_band_crossings])
-def test_queries_give_the_same_rows_when_salted(spark, data_dir, query):
+@pytest.mark.parametrize(
+    "query",
+    [
+        audits.watermark_delay_sweep,
+        history.replay_batches_by_time,
+        silver.rejected_lines_quarantine,
+        stock.stock_band_crossings,
+    ],
+)
+def test_queries_give_the_same_rows_when_split_up(spark, data_dir, query):
     _, expected = run_sql(data_dir, sql.statement(query.__name__))
     assert bag(query(spark, data_dir)) == Counter(expected)
 
