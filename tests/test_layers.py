@@ -10,6 +10,7 @@ from tests.results import bag, rows
 from tests.shop import at, line
 from tillwatch.operators.reconciliation import reconcile
 from tillwatch.plans import runs, silver
+from tillwatch.rules import Rules
 from tillwatch.sources.json_feed import stream_json
 from tillwatch.streaming.continuous import ContinuousRun
 from tillwatch.streaming.layers import run_feed
@@ -60,11 +61,15 @@ def daily_deliveries(data_dir):
     return sorted(brute_force.grouped(events, lambda row: row["ingested_at"].date()).items())
 
 
-def test_three_passes_worked_by_hand(spark, inbox, warehouse):
+@pytest.mark.parametrize("rules", [Rules(), Rules(keep_first_arrival=False, exact_counts=True)])
+def test_three_passes_worked_by_hand(spark, inbox, warehouse, rules):
+    def run_pass():
+        return run_feed(spark, inbox.path, warehouse.folder.path, warehouse.database, rules)
+
     growth = []
     for lines in THREE_FILES:
         land(inbox, lines)
-        growth.append(sizes(run_feed(spark, inbox.path, warehouse.folder.path, warehouse.database)))
+        growth.append(sizes(run_pass()))
     assert growth == [[12, 5, 0, 0], [17, 9, 4, 6], [19, 10, 4, 6]]
 
     assert set(rows(warehouse.kpi.read().drop("window_end"))) == {
@@ -84,10 +89,9 @@ def test_three_passes_worked_by_hand(spark, inbox, warehouse):
     assert rows(reconcile(warehouse.silver.read(), warehouse.kpi.read())) == [
         (77.26, 62.26, 10.00, 5.00, 80.59, 12.94, 6.47)
     ]
-    assert warehouse.silver.head().notes["late_rows"] == "1"
 
     heads = [table.head() for table in warehouse.layers.values()]
-    run_feed(spark, inbox.path, warehouse.folder.path, warehouse.database)
+    run_pass()
     assert [table.head() for table in warehouse.layers.values()] == heads
 
 
@@ -156,6 +160,7 @@ def test_silver_treats_its_bounds_as_reached(spark, inbox, warehouse):
         run_available(stage)
     counts = dict(rows(warehouse.silver.read().groupBy("invoice_no").count()))
     assert counts == {"forgotten": 2, "remembered": 1, "newest": 1, "in time": 1}
+    assert warehouse.silver.commit(3).notes["late_rows"] == "1"
 
 
 def test_a_zero_date_does_not_block_silver(spark, inbox, warehouse):

@@ -157,9 +157,9 @@ def as_silver(lines: DataFrame) -> DataFrame:
     return project_silver(impute_customer(with_guest_flag(with_line_amount(lines))))
 
 
-def clean_orders(bronze: DataFrame) -> DataFrame:
+def clean_orders(bronze: DataFrame, delay: timedelta = Rules.silver_delay) -> DataFrame:
     """The silver rows of received lines: one per invoice and product. Batch or stream."""
-    return as_silver(dedup_lines(valid_lines(bronze)))
+    return as_silver(dedup_lines(valid_lines(bronze), delay=delay))
 
 
 def latest_sale_time(bronze: DataFrame, probe_rows: int = 32) -> datetime | None:

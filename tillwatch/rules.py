@@ -21,12 +21,14 @@ StockBands = tuple[tuple[str, int], ...]
 class Rules:
     """Windows, delays and thresholds. Operators use these values as their defaults.
 
-    A stream's saved state depends on its window size and on ``exact_counts``, so a change to
-    either needs a new warehouse.
+    A stream's saved state depends on its window size, on ``keep_first_arrival`` and on
+    ``exact_counts``, so a change to any of those needs a new warehouse.
 
     Attributes:
         extra_fields: Further feed keys for bronze to keep, each with its Spark type.
         silver_delay: How far behind the newest sale a line may be and still enter silver.
+        keep_first_arrival: Among repeats in one batch, keep the first. If off, any one is kept,
+            and keys live in Spark's state store instead of being read from silver for each batch.
         gold_delay: How long after its end, in event time, a gold window stays open.
         kpi_window: Length of a sales KPI window.
         reorder_window: Length of a demand window.
@@ -39,6 +41,7 @@ class Rules:
 
     extra_fields: tuple[tuple[str, str], ...] = ()
     silver_delay: timedelta = timedelta(hours=24)
+    keep_first_arrival: bool = True
     gold_delay: timedelta = timedelta(seconds=30)
     kpi_window: timedelta = timedelta(minutes=1)
     reorder_window: timedelta = timedelta(minutes=2)

@@ -6,6 +6,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tillwatch.functions import clock
 from tillwatch.functions.events import FEED_FIELDS
+from tillwatch.operators.cleaning import clean_orders
 from tillwatch.operators.windows import kpi_window, reorder_window, watermark
 from tillwatch.rules import DEFAULT_RULES, Rules
 from tillwatch.sources.json_feed import stream_json
@@ -26,6 +27,13 @@ def bronze_stage(events: DataFrame, table: Table) -> Stage:
     return Stage(events, table, evolve=True, notes={"load_date": load_date})
 
 
+def silver_stage(bronze: DataFrame, table: Table, rules: Rules = DEFAULT_RULES) -> Stage:
+    """Append each valid line that is neither late nor a repeat of a remembered one."""
+    if rules.keep_first_arrival:
+        return SilverStage(bronze, table, rules.silver_delay)
+    return Stage(clean_orders(bronze, rules.silver_delay), table)
+
+
 def kpi_stage(silver: DataFrame, table: Table, rules: Rules = DEFAULT_RULES) -> Stage:
     """Append each KPI window once, as it closes. Lines for a closed window are dropped."""
     on_time = watermark(silver, rules.gold_delay)
@@ -51,7 +59,7 @@ def layer_stages(events: DataFrame, warehouse: Warehouse) -> dict[str, Stage]:
     """The stage of each layer, for a stream of events with lineage."""
     rules = warehouse.rules
     bronze = bronze_stage(events, warehouse.bronze)
-    silver = SilverStage(warehouse.bronze.read_stream(), warehouse.silver, rules.silver_delay)
+    silver = silver_stage(warehouse.bronze.read_stream(), warehouse.silver, rules)
     kpi = kpi_stage(warehouse.silver.read_stream(), warehouse.kpi, rules)
     reorder = reorder_stage(warehouse.silver.read_stream(), warehouse.reorder, rules)
     return {"bronze": bronze, "silver": silver, "kpi": kpi, "reorder": reorder}
