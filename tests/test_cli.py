@@ -7,6 +7,7 @@ from tests.results import bag
 from tillwatch.cli import main
 from tillwatch.plans import history
 from tillwatch.reports import REPORTS
+from tillwatch.session import settings
 from tillwatch.sources.warehouse import Warehouse
 
 
@@ -74,6 +75,14 @@ def test_a_rebuild_and_a_watch_give_the_streamed_tables(spark, tillwatch, feed,
         assert bag(Warehouse(spark, str(tmp_path / name)).reorder.read()) == expected
 
 
+def test_a_copy_of_the_csv_file_gives_the_same_feed(spark, tillwatch, csv_file, feed, tmp_path):
+    copy = tmp_path / "elsewhere.csv"
+    copy.write_bytes(csv_file.read_bytes())
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": "5000"}):
+        tillwatch("export", copy, tmp_path, "--batch-size", 5, "--start", "2025-06-01T08:00")
+    assert bag(spark.read.json(str(tmp_path / "export-1"))) == bag(spark.read.json(str(feed)))
+
+
 def test_a_csv_file_backfills_like_its_lines(spark, tillwatch, csv_file, sample_dir, tmp_path):
     tillwatch("validate", csv_file)
     tillwatch("backfill", csv_file, tmp_path)

@@ -51,7 +51,9 @@ def _validate(spark: SparkSession, args: argparse.Namespace) -> None:
 def _export(spark: SparkSession, args: argparse.Namespace) -> None:
     """Turn a CSV export into a shuffled JSON Lines feed for replay."""
     export = FeedExport(Folder(spark, args.output))
-    lines = scan_csv_lines(spark, args.csv)
+    # Plain line numbers give the same shuffle wherever the files lie and however they are split.
+    numbered = ordering.number_rows(scan_csv_lines(spark, args.csv), ["line_id"], "line_no")
+    lines = numbered.selectExpr("line_no as line_id", "csv_bytes")
     jobs.export_replay(lines, export, args.seed, args.batch_size, args.max_batches, args.start)
     log.info("the feed is in %s", export.current().path)
 
