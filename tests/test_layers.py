@@ -4,6 +4,7 @@ from collections import Counter
 from datetime import datetime, timedelta
 
 import pytest
+from pyspark.errors import StreamingQueryException
 
 from tests import brute_force, shop
 from tests.results import bag, rows
@@ -17,6 +18,7 @@ from tillwatch.streaming.layers import run_feed
 from tillwatch.streaming.silver import SilverStage
 from tillwatch.streaming.stage import run_available
 
+QUICK = timedelta(milliseconds=200)
 GUEST = {"customer_id": None, "country": "France"}
 THREE_FILES = [
     [
@@ -192,7 +194,7 @@ def test_silver_consults_only_recent_loads(spark, inbox, warehouse):
 
 def test_timed_triggers_build_the_same_tables_and_report_every_batch(spark, inbox, warehouse):
     events = stream_json(spark, inbox.path)
-    with ContinuousRun(events, warehouse, interval=timedelta(milliseconds=200)) as run:
+    with ContinuousRun(events, warehouse, QUICK) as run:
         for lines in THREE_FILES[:2]:
             land(inbox, lines)
             run.await_arrival()
@@ -211,6 +213,29 @@ def test_timed_triggers_build_the_same_tables_and_report_every_batch(spark, inbo
     assert rows(last)[-1] == (1, at("10:02:00"))
 
 
+def test_a_timed_run_without_files_reports_no_batches(spark, inbox, warehouse):
+    with ContinuousRun(stream_json(spark, inbox.path), warehouse, QUICK) as run:
+        run.await_arrival()
+    assert run.progress.read().isEmpty()
+
+
+def test_a_failing_layer_stops_a_timed_run_and_the_next_resumes(spark, inbox, warehouse):
+    def fail(batch, batch_id):
+        raise OSError("the store is down")
+
+    events = stream_json(spark, inbox.path)
+    with pytest.raises(StreamingQueryException, match="the store is down"):
+        with ContinuousRun(events, warehouse, QUICK) as run:
+            run.stages["silver"].load = fail
+            land(inbox, THREE_FILES[0])
+            run.await_arrival()
+    assert not spark.streams.active
+
+    with ContinuousRun(events, warehouse, QUICK):
+        land(inbox, THREE_FILES[1])
+    assert sizes(warehouse) == [17, 9, 4, 6]
+
+
 def test_a_continuous_run_takes_in_the_whole_feed(spark, sample_dir):
     progress = runs.continuous_run_progress(spark, sample_dir).collect()
     feed = shop.read_table(sample_dir, "feed_lines")
