@@ -5,6 +5,7 @@ import logging
 import math
 import time
 from collections.abc import Callable, Sequence
+from contextlib import nullcontext
 from datetime import UTC, datetime, timedelta
 from pathlib import Path
 
@@ -36,8 +37,9 @@ def main(argv: Sequence[str] | None = None) -> None:
     logging.basicConfig(format="%(asctime)s %(message)s")
     logging.getLogger("tillwatch").setLevel(logging.INFO)
     builder = SparkSession.builder.appName("tillwatch").config("spark.sql.session.timeZone", "UTC")
+    is_borrowed = SparkSession.getActiveSession() is not None
     spark = builder.config(map=PARQUET_TIMES).getOrCreate()
-    with temporary_scratch():
+    with nullcontext() if is_borrowed else spark, temporary_scratch():
         result = args.command(spark, args)
         if result is not None:
             result.show(args.rows, truncate=False)
