@@ -7,7 +7,7 @@ from tests.results import bag, rows
 from tests.shop import at, line
 from tillwatch import jobs
 from tillwatch.functions import money
-from tillwatch.operators import cleaning
+from tillwatch.operators import cleaning, quality
 from tillwatch.sources import raw
 from tillwatch.streaming.stage import Stage, run_available
 
@@ -114,3 +114,10 @@ def test_silver_and_quarantine_share_out_bronze_even_when_rerun(spark, awkward_d
         rejected = jobs.quarantine_rejects(bronze, warehouse)
     assert silver.count() + rejected.count() == bronze.count()
     assert bag(rejected.select(bronze.columns)) <= bag(bronze)
+
+
+def test_the_quarantine_check_notices_a_lost_row(spark, awkward_dir, warehouse, monkeypatch):
+    rejected_lines = quality.rejected_lines
+    monkeypatch.setattr(quality, "rejected_lines", lambda *given: rejected_lines(*given).offset(1))
+    with pytest.raises(jobs.CheckFailed):
+        jobs.quarantine_rejects(raw.order_events(spark, awkward_dir), warehouse)

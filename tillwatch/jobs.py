@@ -8,12 +8,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillwatch.operators import dashboard, inventory, ordering, quality, rollups, sales, windows
-from tillwatch.operators.cleaning import clean_orders, valid_lines, with_arrival_id
+from tillwatch.operators.cleaning import clean_orders, is_valid, with_arrival_id, with_event_time
 from tillwatch.operators.profiles import duplicate_keys
-from tillwatch.schemas import EVENT_FIELDS, LINE_KEY
+from tillwatch.schemas import EVENT_FIELDS
 from tillwatch.session import in_parallel
 from tillwatch.sources.csv_history import split_records, type_records
 from tillwatch.sources.json_feed import FeedExport
+from tillwatch.sources.scratch import materialize
 from tillwatch.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
@@ -85,10 +86,12 @@ def refresh_dashboard(warehouse: Warehouse) -> DataFrame:
 
 def quarantine_rejects(bronze: DataFrame, warehouse: Warehouse) -> DataFrame:
     """Write the rows that silver drops to ``quarantine``, and check that all rows add up."""
-    rejected = warehouse.publish("quarantine", quality.rejected_lines(with_arrival_id(bronze)))
+    bronze = with_arrival_id(bronze)
+    repeated = materialize(quality.repeated_keys(bronze))
+    rejected = warehouse.publish("quarantine", quality.rejected_lines(bronze, repeated))
     n_rejected = warehouse.table("quarantine").head().table_rows
-    n_kept = valid_lines(bronze).select(*LINE_KEY).distinct().count()
-    n_received = bronze.count()
+    n_received, n_valid = with_event_time(bronze).agg(F.count("*"), F.count_if(is_valid())).first()
+    n_kept = n_valid - (repeated.agg(F.sum(F.col("n_rows") - 1)).first()[0] or 0)
     log.info("of %d rows, silver keeps %d and rejects %d", n_received, n_kept, n_rejected)
     if n_kept + n_rejected != n_received:
         raise CheckFailed(f"{n_kept} kept and {n_rejected} rejected rows are not {n_received}")

@@ -16,7 +16,6 @@ from tillwatch.operators import cleaning
 from tillwatch.operators.skew import hot_keys, salted_join
 from tillwatch.operators.windows import DEMAND_GROUP
 from tillwatch.schemas import LINE_KEY
-from tillwatch.sources.scratch import materialize
 
 # The funnel's columns, each with the last quality rule that its rows have passed.
 FUNNEL_STEPS = {
@@ -52,10 +51,18 @@ def feed_file_audit(lines: DataFrame) -> DataFrame:
     )
 
 
-def rejected_lines(bronze: DataFrame) -> DataFrame:
+def repeated_keys(bronze: DataFrame) -> DataFrame:
+    """The keys with several valid lines, each with its ``n_rows`` and the line that is kept."""
+    keys = cleaning.valid_lines(bronze).groupBy(*LINE_KEY)
+    counted = keys.agg(F.min("arrival_id").alias("kept_arrival_id"), F.count("*").alias("n_rows"))
+    return counted.where(F.col("n_rows") > 1)
+
+
+def rejected_lines(bronze: DataFrame, repeated: DataFrame) -> DataFrame:
     """Every bronze row that silver drops, whole, with the first rule it fails as ``reason``.
 
-    A repeat has the reason ``duplicate`` and names the line kept in its place.
+    A repeat has the reason ``duplicate`` and names the line kept in its place. ``repeated`` is
+    the stored result of ``repeated_keys``.
     """
     failures = [
         F.when(~F.expr(test).eqNullSafe(True), reason)
@@ -67,11 +74,6 @@ def rejected_lines(bronze: DataFrame) -> DataFrame:
         .where(F.col("reason").isNotNull())
     )
     valid = cleaning.valid_lines(bronze)
-    repeated = materialize(
-        valid.groupBy(*LINE_KEY)
-        .agg(F.min("arrival_id").alias("kept_arrival_id"), F.count("*").alias("n_rows"))
-        .where(F.col("n_rows") > 1)
-    )
     floods = hot_keys(repeated, LINE_KEY, "n_rows")
     repeats = (
         salted_join(valid, repeated.drop("n_rows"), LINE_KEY, floods, spread_by="arrival_id")
