@@ -1,6 +1,7 @@
 """Crashes, lost progress and unfit streams."""
 
 import shutil
+from datetime import timedelta
 
 import pytest
 
@@ -9,9 +10,10 @@ from tillwatch.plans import inputs, sql
 from tillwatch.rules import Rules
 from tillwatch.schemas import SchemaMismatch
 from tillwatch.sources import raw
+from tillwatch.sources.warehouse import RulesChanged
 from tillwatch.streaming.deliveries import Deliveries
 from tillwatch.streaming.drill import run_until_crash
-from tillwatch.streaming.layers import bronze_stage, kpi_stage, reorder_stage
+from tillwatch.streaming.layers import bronze_stage, kpi_stage, reorder_stage, run_feed
 from tillwatch.streaming.silver import SilverStage
 from tillwatch.streaming.stage import ProgressMismatch, run_available
 from tillwatch.streaming.upserts import CorrectedKpiStage, StockStatusStage
@@ -121,3 +123,13 @@ def test_silver_and_gold_refuse_a_stream_that_does_not_fit(received, clean, ware
     kpi_stage(clean.stream, warehouse.kpi)
     with pytest.raises(SchemaMismatch, match="'stock_code'"):
         reorder_stage(clean.stream, warehouse.kpi)
+
+
+def test_thresholds_may_change_between_runs_but_windows_may_not(spark, inbox, warehouse):
+    def run_under(rules):
+        run_feed(spark, inbox.path, warehouse.folder.path, warehouse.database, rules)
+
+    run_under(Rules())
+    run_under(Rules(min_units=24))
+    with pytest.raises(RulesChanged, match="kpi_window"):
+        run_under(Rules(kpi_window=timedelta(minutes=5)))

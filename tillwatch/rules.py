@@ -21,9 +21,6 @@ StockBands = tuple[tuple[str, int], ...]
 class Rules:
     """Windows, delays and thresholds. Operators use these values as their defaults.
 
-    A stream's saved state depends on its window size, on ``keep_first_arrival`` and on
-    ``exact_counts``, so a change to any of those needs a new warehouse.
-
     Attributes:
         extra_fields: Further feed keys for bronze to keep, each with its Spark type.
         silver_delay: How far behind the newest sale a line may be and still enter silver.
@@ -65,3 +62,6 @@ class Rules:
 
 
 DEFAULT_RULES = Rules()
+
+# The rules that the streams' saved state depends on. To change one, start a new warehouse.
+STATE_RULES = ("keep_first_arrival", "silver_delay", "kpi_window", "reorder_window", "exact_counts")

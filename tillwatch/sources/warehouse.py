@@ -1,8 +1,10 @@
 """A root folder of tables, and the catalog database under which SQL users find them."""
 
+import json
+
 from pyspark.sql import DataFrame, SparkSession
 
-from tillwatch.rules import DEFAULT_RULES, Rules
+from tillwatch.rules import DEFAULT_RULES, STATE_RULES, Rules
 from tillwatch.sources.files import Folder
 from tillwatch.sources.scratch import scratch_folder
 from tillwatch.sources.table import Table
@@ -10,6 +12,10 @@ from tillwatch.sources.table import Table
 DEFAULT_DATABASE = "tillwatch"
 
 
+class RulesChanged(RuntimeError):
+    """A warehouse's streams were to be resumed under rules that their state does not fit."""
+
+
 class Warehouse:
     """The four layer tables, any further table by name, and the rules that they are built by."""
 
@@ -49,6 +55,17 @@ class Warehouse:
         """The table of this name. It comes into being with its first write."""
         return Table(self.folder / name, f"{self.database}.{name}")
 
+    def pin_state_rules(self) -> None:
+        """Record the rules that stream state depends on, or check them against that record."""
+        current = {name: str(getattr(self.rules, name)) for name in STATE_RULES}
+        if not (self.folder / "_rules").exists():
+            with self.folder.publishing("_rules") as draft:
+                draft.write_text("state.json", json.dumps(current))
+        pinned = json.loads((self.folder / "_rules").read_text("state.json"))
+        for name, value in pinned.items():
+            if current[name] != value:
+                raise RulesChanged(f"the streams began with {name} {value}, not {current[name]}")
+
     def register(self, table: Table) -> DataFrame:
         """Make a table's current rows readable by name, and return them as read that way."""
         self.spark.sql(

@@ -57,6 +57,7 @@ def feed_events(
 
 def layer_stages(events: DataFrame, warehouse: Warehouse) -> dict[str, Stage]:
     """The stage of each layer, for a stream of events with lineage."""
+    warehouse.pin_state_rules()
     rules = warehouse.rules
     bronze = bronze_stage(events, warehouse.bronze)
     silver = silver_stage(warehouse.bronze.read_stream(), warehouse.silver, rules)

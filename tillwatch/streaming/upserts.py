@@ -26,6 +26,7 @@ def corrected_kpis(warehouse: Warehouse) -> KeyedTable:
 
 def run_upserts(warehouse: Warehouse, stock: DataFrame | None = None) -> None:
     """Bring both keyed tables up to date with silver, and make them readable by name."""
+    warehouse.pin_state_rules()
     silver = warehouse.silver.read_stream()
     run_available(StockStatusStage(silver, stock, warehouse), CorrectedKpiStage(silver, warehouse))
     for table in (live_stock(warehouse), corrected_kpis(warehouse)):
