@@ -66,10 +66,14 @@ class Folder:
 
     def write_text(self, name: str, text: str) -> None:
         """Write a small, new UTF-8 file into the folder."""
+        self.write_bytes(name, text.encode())
+
+    def write_bytes(self, name: str, content: bytes) -> None:
+        """Write a small, new file into the folder."""
         system, path = (self / name)._resolve()
         stream = system.create(path, False)
         try:
-            stream.write(text.encode())
+            stream.write(content)
         finally:
             stream.close()
 

@@ -15,10 +15,14 @@ CHECKPOINT_DIR = "spark.checkpoint.dir"
 _to_discard: ContextVar[list[NewFolder]] = ContextVar("to_discard")
 
 
+def application_folder(spark: SparkSession) -> Folder:
+    """This application's own folder under the session's ``spark.checkpoint.dir``."""
+    return Folder(spark, _shared_root(spark)) / spark.sparkContext.applicationId
+
+
 def scratch_folder(spark: SparkSession, label: str) -> NewFolder:
-    """A new folder under the session's ``spark.checkpoint.dir``, grouped by application."""
-    application = Folder(spark, _shared_root(spark)) / spark.sparkContext.applicationId
-    folder = NewFolder(application, label)
+    """A new folder for intermediate results, which ``temporary_scratch`` may remove again."""
+    folder = NewFolder(application_folder(spark), label)
     _to_discard.get([]).append(folder)
     return folder
 
