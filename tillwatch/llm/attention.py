@@ -9,13 +9,15 @@ Maximum Entropy Training", 2001), so the probabilities of all subwords add up to
 import math
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import cache
 
 import numpy as np
+from numpy.lib.stride_tricks import sliding_window_view
 
 from tillwatch.llm.text import bounds_of
 
 # Logits are kept within this bound, so that their exponentials need no shift.
-_LOGIT_LIMIT = np.float32(40)
+_LOGIT_LIMIT = np.float32(30)
 
 
 @dataclass(frozen=True)
@@ -26,34 +28,40 @@ class Architecture:
         window: Tokens that are read together.
         overlap: Tokens at the start of a window that were scored by the one before.
         width: The length of an embedding.
-        symbols: Embeddings. The rarest subwords share the last eighth of them.
+        symbols: Embeddings. The rarer subwords share the last eighth of them.
         classes: Outputs of the network.
-        batch_tokens: Tokens per batch, in training and in scoring.
+        batch_windows: Windows per batch, in training and in scoring.
     """
 
     window: int = 16
     overlap: int = 4
     width: int = 16
-    symbols: int = 2048
-    classes: int = 64
-    batch_tokens: int = 4096
+    symbols: int = 1024
+    classes: int = 48
+    batch_windows: int = 160
 
     def shapes(self) -> list[tuple[int, int]]:
-        """The embeddings, query and value maps, position bias, output map and class bias."""
-        square = (self.width, self.width)
-        outputs = [(self.classes, self.width), (self.classes, 1)]
-        return [(self.symbols, self.width), square, square, (self.window, self.window), *outputs]
+        """Of the embeddings, the query and value maps, the position bias and the output map."""
+        square, outputs = (self.width, self.width), (self.width, self.classes)
+        return [(self.symbols, self.width), square, square, (self.window, self.window), outputs]
 
 
 @dataclass
 class AttentionModel:
-    """A model's weights, and for each subword its symbol, its class and its log share of that."""
+    """A model's weights, and what it knows from counts.
+
+    Attributes:
+        symbol_of: Each subword's embedding.
+        class_of: Each subword's class.
+        log_unigram: Each subword's log probability without context.
+        prior: Each class's probability without context. The network gives odds against it.
+    """
 
     architecture: Architecture
-    end_id: int
     symbol_of: np.ndarray
     class_of: np.ndarray
-    log_share: np.ndarray
+    log_unigram: np.ndarray
+    prior: np.ndarray
     weights: np.ndarray
 
     @classmethod
@@ -72,18 +80,21 @@ class AttentionModel:
         spans = np.cumsum(mass[order].clip(max=0.75 / architecture.classes))
         class_of = np.empty(len(counts), np.int64)
         class_of[order] = np.ceil(spans / spans[-1] * architecture.classes) - 1
-        class_mass = np.bincount(class_of, mass, architecture.classes)
+        prior = np.bincount(class_of, mass, architecture.classes).astype(np.float32)
 
         size = sum(map(math.prod, architecture.shapes()))
         weights = np.random.default_rng(seed).normal(0, 0.1, size).astype(np.float32)
-        log_share = np.log(mass / class_mass[class_of])
-        model = cls(architecture, len(counts) - 1, symbol_of, class_of, log_share, weights)
-        *_, position_bias, _, class_bias = model.split(weights)
+        model = cls(architecture, symbol_of, class_of, np.log(mass), prior, weights)
+        *_, position_bias, _ = model.split(weights)
         places = np.arange(architecture.window)
         position_bias[:] = -0.5 * np.abs(places[:, None] - places - 1)
-        class_bias[:, 0] = np.log(class_mass.clip(min=1e-12))
         return model
 
+    @property
+    def end_id(self) -> int:
+        """The id that ends a text."""
+        return len(self.class_of) - 1
+
     def split(self, flat: np.ndarray) -> list[np.ndarray]:
         """Views of a vector of weights or gradients, in the architecture's shapes."""
         shapes = self.architecture.shapes()
@@ -93,106 +104,113 @@ class AttentionModel:
     def train(self, ids: np.ndarray, learning_rate: float, seed: int) -> np.ndarray:
         """The weights after one pass of Adam over texts that lie end to end, each with its end."""
         window = self.architecture.window
-        stream = np.concatenate([[self.end_id], ids], dtype=ids.dtype, casting="unsafe")
-        stream = np.resize(stream, -(-len(ids) // window) * window + 1)
-        inputs, targets = stream[:-1].reshape(-1, window), stream[1:].reshape(-1, window)
-        order = np.random.default_rng(seed).permutation(len(inputs))
-        batches = np.array_split(order, -(-inputs.size // self.architecture.batch_tokens))
+        stream = np.resize(np.insert(ids, 0, self.end_id), -(-len(ids) // window) * window + 1)
+        symbols = self.symbol_of.astype(np.int32)[stream[:-1]].reshape(-1, window)
+        classes = self.class_of.astype(np.int32)[stream[1:]].reshape(-1, window)
+        order = np.random.default_rng(seed).permutation(len(symbols))
+        batches = np.array_split(order, -(-len(order) // self.architecture.batch_windows))
 
         weights = self.weights.copy()
         layers = self.split(weights)
         mean, variance = np.zeros_like(weights), np.zeros_like(weights)
         for step, batch in enumerate(batches, 1):
-            gradient = self.gradient(layers, inputs[batch], targets[batch])
-            # The small terms keep the moments of unused embeddings out of slow denormal numbers.
+            gradient = self.gradient(layers, symbols.take(batch, 0), classes.take(batch, 0))
+            # This keeps the moments of unused embeddings out of slow denormal numbers.
             gradient += 1e-12
             mean += 0.2 * (gradient - mean)
             variance += 0.02 * (gradient * gradient - variance)
-            warmed = min(1, step / 4) * (1 - 0.9 * step / len(batches))
+            schedule = min(1, step / 4) * (1 - 0.9 * step / len(batches))
             unbiased = math.sqrt(1 - 0.98**step) / (1 - 0.8**step)
-            weights -= learning_rate * warmed * unbiased * mean / (np.sqrt(variance) + 1e-2)
+            weights -= learning_rate * schedule * unbiased * mean / (np.sqrt(variance) + 1e-2)
         return weights
 
     def score(self, ids: np.ndarray, bounds: np.ndarray) -> np.ndarray:
         """The log10 probability of each text, from ids that lie end to end, each with its end.
 
-        A text is read in overlapping windows. The first scores all its tokens and each later one
-        only those after the overlap, so every token is scored once and with context.
+        A text is read in overlapping windows, each of which scores the tokens after its overlap.
+        So every token is scored once and with context. The first window's overlap is all ends.
         """
         window, overlap = self.architecture.window, self.architecture.overlap
-        stride = window - overlap
-        n_windows = np.maximum(1, -(-(np.diff(bounds) - overlap) // stride))
-        text = np.repeat(np.arange(len(n_windows)), n_windows)
-        number = np.arange(len(text)) - bounds_of(n_windows)[text]
-        starts = bounds[text] + number * stride
-        # Each text follows an end. What a window sees beyond its text comes later, and is masked.
-        stream = np.concatenate([[self.end_id], ids, np.zeros(window, np.int64)])
-        windows = np.lib.stride_tricks.sliding_window_view(stream, window + 1)
-        first, last = np.where(number > 0, overlap, 0), bounds[text + 1] - starts
-
-        layers, places = self.split(self.weights), np.arange(window)
-        sums = np.empty(len(starts))
-        step = self.architecture.batch_tokens // window
+        stride, lengths = window - overlap, np.diff(bounds)
+        n_windows = -(-lengths // stride)
+        text = np.repeat(np.arange(len(lengths)), n_windows)
+        firsts = bounds_of(n_windows)[:-1]
+        done = (np.arange(len(text)) - firsts[text]) * stride
+        starts = bounds[text] + text * (overlap + 1) + done
+        # What a window holds beyond the end of its text comes later, so the mask hides it.
+        padded = np.insert(np.pad(ids, (0, window)), bounds[:-1].repeat(overlap + 1), self.end_id)
+        symbols = sliding_window_view(self.symbol_of[padded], window)
+        classes = sliding_window_view(self.class_of[padded[overlap + 1 :]], stride)
+
+        layers, step = self.split(self.weights), self.architecture.batch_windows
+        gains = np.empty((len(starts), stride), np.float32)
         for batch in (slice(start, start + step) for start in range(0, len(starts), step)):
-            tokens = windows[starts[batch]]
-            odds = _forward(layers, self.symbol_of.take(tokens[:, :-1]))[-1]
-            chosen = odds.ravel().take(self._target_cells(tokens[:, 1:]))
-            log_class = np.log(chosen / odds.sum(axis=0)).reshape(-1, window)
-            is_scored = (places >= first[batch, None]) & (places < last[batch, None])
-            sums[batch] = np.einsum("ij,ij->i", log_class, is_scored.astype(np.float32))
-        within_classes = np.add.reduceat(self.log_share.take(ids), bounds[:-1])
-        return (np.bincount(text, sums) + within_classes) / math.log(10)
-
-    def gradient(self, layers: list, inputs: np.ndarray, targets: np.ndarray) -> np.ndarray:
+            odds = _forward(layers, symbols[starts[batch]], overlap)[-1]
+            chosen = odds.take(_cells(classes[starts[batch]], len(self.prior)))
+            gains[batch] = (chosen / (_rows(odds) @ self.prior)).reshape(-1, stride)
+        gains[np.arange(stride) >= (lengths[text] - done)[:, None]] = 1
+        from_context = np.add.reduceat(np.log(gains).ravel(), firsts * stride, dtype=float)
+        return (from_context + np.add.reduceat(self.log_unigram[ids], bounds[:-1])) / math.log(10)
+
+    def gradient(self, layers: list, symbols: np.ndarray, classes: np.ndarray) -> np.ndarray:
         """The gradient of the summed loss of a batch of windows, as one vector."""
-        embeddings, to_query, to_value, _, to_class, _ = layers
-        symbols = self.symbol_of.take(inputs)
-        x, queries, attention, context, hidden, d_logits = _forward(layers, symbols)
-
-        d_logits *= 1 / d_logits.sum(axis=0)
-        d_logits.ravel()[self._target_cells(targets)] -= 1
-        d_hidden = d_logits.T @ to_class
-        d_context = (d_hidden @ to_value.T).reshape(x.shape)
-        d_scores = d_context @ _transposed(x)
+        embeddings, to_query, to_value, _, to_class = layers
+        x, keys, queries, attention, context, hidden, odds = _forward(layers, symbols)
+
+        # The logits' gradient is odds * prior / total. Both factors go into smaller matrices.
+        total = _rows(odds) @ self.prior
+        odds.ravel()[_cells(classes, len(self.prior))] -= total / self.prior.take(classes).ravel()
+        scale = np.repeat(1 / total, x.shape[-1]).reshape(x.shape)
+        d_hidden = odds @ _transposed(to_class * self.prior)
+        d_hidden *= scale
+        hidden *= scale
+
+        d_context = d_hidden @ _transposed(to_value)
+        d_scores = d_context @ keys
         d_scores *= attention
         d_scores -= attention * _row_sums(d_scores)
-        d_queries = _rows(d_scores @ x)
-        d_x = d_queries @ to_query.T
+        d_queries = d_scores @ x
+        d_x = d_queries @ _transposed(to_query)
         d_x += d_hidden
-        d_x += _rows(attention.swapaxes(1, 2) @ d_context)
-        d_x += _rows(d_scores.swapaxes(1, 2) @ queries)
+        d_x += attention.mT @ d_context
+        d_x += d_scores.mT @ queries
 
-        d_embeddings = [np.bincount(symbols.ravel(), column, len(embeddings)) for column in d_x.T]
+        d_embeddings = np.zeros(embeddings.size, x.dtype)
+        cells = np.arange(embeddings.size).reshape(embeddings.shape).take(symbols, axis=0)
+        np.add.at(d_embeddings, cells.ravel(), d_x.ravel())
         parts = (
-            np.transpose(d_embeddings),
-            _rows(x).T @ d_queries,
-            _rows(context).T @ d_hidden,
+            d_embeddings,
+            _rows(x).T @ _rows(d_queries),
+            _rows(context).T @ _rows(d_hidden),
             d_scores.sum(axis=0),
-            d_logits @ hidden,
-            d_logits @ np.ones(len(hidden), hidden.dtype),
+            _rows(hidden).T @ _rows(odds) * self.prior,
         )
-        return np.concatenate([part.ravel() for part in parts], dtype=hidden.dtype)
-
-    def _target_cells(self, targets: np.ndarray) -> np.ndarray:
-        """Where each token's class stands in a matrix of classes by tokens."""
-        return self.class_of.take(targets).ravel() * targets.size + np.arange(targets.size)
+        return np.concatenate([part.ravel() for part in parts])
 
 
-def _forward(layers: list[np.ndarray], symbols: np.ndarray) -> tuple[np.ndarray, ...]:
-    """The activations for a batch of windows. The last are the odds of each class at each token."""
-    embeddings, to_query, to_value, position_bias, to_class, class_bias = layers
+def _forward(layers: list, symbols: np.ndarray, first: int = 0) -> tuple[np.ndarray, ...]:
+    """The activations from place ``first`` of each window on. The last are the classes' odds."""
+    embeddings, to_query, to_value, position_bias, to_class = layers
     x = embeddings.take(symbols, axis=0)
     # With one head, the key map is part of the query map.
-    queries = (_rows(x) @ to_query).reshape(x.shape)
-    attention = _exp(queries @ _transposed(x))
-    attention *= np.tril(np.exp(position_bias))
+    keys, queries = _transposed(x), x[:, first:] @ to_query
+    attention = _exp(queries @ keys)
+    attention *= (np.exp(position_bias) * _causal_mask(len(position_bias)))[first:]
     attention /= _row_sums(attention)
     context = attention @ x
-    hidden = _rows(context) @ to_value
-    hidden += _rows(x)
-    logits = to_class @ hidden.T
-    logits += class_bias
-    return x, queries, attention, context, hidden, _exp(logits)
+    hidden = context @ to_value
+    hidden += x[:, first:]
+    return x, keys, queries, attention, context, hidden, _exp(hidden @ to_class)
+
+
+@cache
+def _causal_mask(window: int) -> np.ndarray:
+    return np.tri(window, dtype=np.float32)
+
+
+def _cells(classes: np.ndarray, n_classes: int) -> np.ndarray:
+    """Where each token's class stands in a matrix of tokens by classes."""
+    return classes.ravel() + np.arange(0, classes.size * n_classes, n_classes)
 
 
 def _exp(logits: np.ndarray) -> np.ndarray:
@@ -203,8 +221,8 @@ def _rows(batch: np.ndarray) -> np.ndarray:
     return batch.reshape(-1, batch.shape[-1])
 
 
-def _transposed(batch: np.ndarray) -> np.ndarray:
-    return np.ascontiguousarray(batch.swapaxes(1, 2))
+def _transposed(matrices: np.ndarray) -> np.ndarray:
+    return np.ascontiguousarray(matrices.mT)
 
 
 def _row_sums(batch: np.ndarray) -> np.ndarray:

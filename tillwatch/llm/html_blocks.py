@@ -7,13 +7,14 @@ from html.parser import HTMLParser
 
 _HEADINGS = {f"h{level}": level for level in range(1, 7)}
 
-# Elements that hold one block, those that group such elements, and all that break the text.
+# Elements that break the text: single blocks, groups of blocks, and parts of the page.
 _PARAGRAPHS = frozenset("p pre li dd dt td th caption figcaption".split()) | set(_HEADINGS)
 _GROUPS = frozenset("blockquote dl figure ol table tbody tfoot thead tr ul".split())
-_BREAKS = _PARAGRAPHS | _GROUPS | {
-    *"address article aside center details dialog div fieldset footer form header hr".split(),
-    *"legend main menu nav section summary".split(),
-}
+_CONTAINERS = frozenset(
+    "address article aside center details dialog div fieldset footer form header hr legend main"
+    " menu nav section summary".split()
+)
+_BREAKS = _PARAGRAPHS | _GROUPS | _CONTAINERS
 
 # Elements without an end tag, and those whose content is no text of the page.
 _VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
@@ -167,6 +168,24 @@ def _spread_marks(elements: list[Element]) -> None:
         element.in_header = is_header or element.parent.in_header
 
 
+def _apply_attribute(element: Element, name: str, value: str) -> None:
+    if name == "href":
+        element.in_link = True
+    elif name == "hidden" or (name == "style" and _HIDING_STYLE.search(value)):
+        element.is_unseen = True
+    elif (name, value) == ("role", "main"):
+        element.holds_main = True
+    elif (name, value) == ("itemprop", "articleBody"):
+        element.in_article = True
+    # The id of a heading is made from its words, and says nothing about its role.
+    elif name in ("class", "role") or (name == "id" and element.owner.tag not in _HEADINGS):
+        words = {word.lower() for word in _HINT_WORD.findall(value)}
+        element.in_header |= "header" in words and element.tag in _CONTAINERS
+        if not words.isdisjoint(_FURNITURE_WORDS):
+            element.is_furniture = True
+            element.is_unseen |= element.tag in ("ins", "small", "span")
+
+
 class _Reader(HTMLParser):
     """Cuts text into blocks and keeps track of the elements that are open."""
 
@@ -198,7 +217,7 @@ class _Reader(HTMLParser):
             if not self._top.is_unseen:
                 self.end_block()
         if tag not in _VOID and tag not in ("html", "head", "body"):
-            self._push(tag, {name: value or "" for name, value in attrs})
+            self._push(tag, attrs)
 
     def handle_endtag(self, tag):
         if self._open[tag]:
@@ -218,33 +237,23 @@ class _Reader(HTMLParser):
             self._top.owner.n_chars += len(text) - self._link_chars
         self._parts, self._link_chars, self._after_line_break = [], 0, False
 
-    def _push(self, tag: str, attributes: dict[str, str]) -> None:
+    def _push(self, tag: str, attributes: list[tuple[str, str | None]]) -> None:
         if self._top.depth == _MAX_DEPTH:
             self._pop()
         parent = self._top
-        hints = " ".join(attributes.get(name, "") for name in ("class", "id", "role"))
-        words = {word.lower() for word in _HINT_WORD.findall(hints)}
-        is_marked = not words.isdisjoint(_FURNITURE_WORDS)
-        is_hidden = "hidden" in attributes or _HIDING_STYLE.search(attributes.get("style", ""))
-        is_main = tag == "main" or attributes.get("role") == "main"
-        is_article = tag == "article" or attributes.get("itemprop") == "articleBody"
-        is_inset = is_marked and tag in ("a", "ins", "small", "span")
-        element = Element(
-            tag,
-            parent,
-            parent.depth + 1,
-            is_unseen=parent.is_unseen or tag in _UNSEEN or bool(is_hidden) or is_inset,
-            in_link=parent.in_link or (tag == "a" and "href" in attributes),
-            in_article=parent.in_article or is_article,
-            in_main=parent.in_main or is_main,
-            in_header=tag == "header" or ("header" in words and tag not in _PARAGRAPHS | _GROUPS),
-            is_furniture=is_marked or tag in _FURNITURE_TAGS or tag == "form",
-            holds_title=tag == "h1",
-            holds_main=is_main,
-        )
+        element = Element(tag, parent, parent.depth + 1)
         element.owner = element if tag in _BREAKS else parent.owner
-        is_container = tag in _BREAKS and tag not in _PARAGRAPHS and tag not in _GROUPS
-        element.container = element if is_container else parent.container
+        element.container = element if tag in _CONTAINERS else parent.container
+        element.is_unseen = parent.is_unseen or tag in _UNSEEN
+        element.in_link = parent.in_link
+        element.in_header = tag == "header"
+        element.in_article = parent.in_article or tag == "article"
+        element.is_furniture = tag in _FURNITURE_TAGS or tag == "form"
+        element.holds_title = tag == "h1"
+        element.holds_main = tag == "main"
+        for name, value in attributes:
+            _apply_attribute(element, name, value or "")
+        element.in_main = parent.in_main or element.holds_main
         self.elements.append(element)
         self._open[tag] += 1
         self._top = element

@@ -59,7 +59,7 @@ class QualityRules:
 
     min_words: int = 20
     max_repeat_percent: int = 30
-    max_char_distance: float = 0.2
+    max_char_distance: float = 0.14
     max_word_distance: float = 0.28
     guard_chars: int = 80
     guard_words: int = 50
@@ -218,7 +218,7 @@ def _judged(
         nearest = char_distance = word_distance = [None] * len(batch)
         if references:
             nearest, char_distance, word_distance = _distances(batch["text"], chars, references)
-            char_limit = _limit(rules.max_char_distance, len(CHARACTER_CLASSES), n_words)
+            char_limit = _limit(rules.max_char_distance, len(CHARACTER_CLASSES), n_chars / 4)
             word_limit = _limit(rules.max_word_distance, rules.common_words + 1, n_words)
             has_reference = np.isin(batch["lang"].to_pylist(), [each.lang for each in references])
             words_count = has_reference & (n_words >= rules.guard_words)
@@ -232,9 +232,12 @@ def _judged(
     return map_slices(rows, judge, VERDICTS, keep=[rows.columns[0], *keep])
 
 
-def _limit(distance: float, n_bins: int, n_words: np.ndarray) -> np.ndarray:
-    """A limit widened by twice the divergence that chance gives a histogram of so few words."""
-    by_chance = (n_bins - 1) / (8 * np.log(2) * np.maximum(n_words, 1))
+def _limit(distance: float, n_bins: int, n_draws: np.ndarray) -> np.ndarray:
+    """A limit widened by twice the divergence that chance gives a histogram of so few draws.
+
+    Characters of one class come in runs, so about four of them make one draw.
+    """
+    by_chance = (n_bins - 1) / (8 * np.log(2) * np.maximum(n_draws, 1))
     return np.sqrt(distance**2 + 2 * by_chance)
 
 

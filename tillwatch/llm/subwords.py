@@ -6,7 +6,10 @@ there into chunks, and only chunks that a worker has not met before go to the to
 
 import json
 import os
-from collections.abc import Callable, Sequence
+import re
+from array import array
+from codecs import charmap_decode
+from collections.abc import Callable
 from functools import lru_cache
 from itertools import islice
 from pathlib import Path
@@ -17,7 +20,7 @@ from pyspark import Broadcast
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
-from tillwatch.llm.text import bounds_of, pack, unpack
+from tillwatch.llm.text import pack, unpack
 
 DEFAULT_VOCABULARY = "byte_bpe_50k.json"
 
@@ -31,6 +34,13 @@ _ALPHANUMERIC = np.array([bytes([byte]).isalnum() for byte in range(256)])
 # The last byte but one of every white-space character outside ASCII.
 _MAY_BE_BLANK = np.isin(np.arange(256), [0x80, 0x81, 0x9A, 0xA0, 0xC2])
 
+# Latin, Greek or Cyrillic letters, perhaps after a space.
+_PLAIN_WORD = re.compile(" ?[A-Za-zÀ-ÖØ-öø-ɏΑ-ΡΣ-ώЀ-џ]+").fullmatch
+
+# Byte-level vocabularies spell printable bytes as themselves, and the others from U+0100 on.
+_UNPRINTABLE = [*range(33), *range(127, 161), 173]
+_ALPHABET = "".join(chr(256 + _UNPRINTABLE.index(b) if b in _UNPRINTABLE else b) for b in range(256))
+
 
 def share_vocabulary(spark: SparkSession, path: str | None = None) -> Broadcast:
     """Send a vocabulary file to the executors, for ``encoder_for``.
@@ -52,14 +62,8 @@ class Encoder:
         self.tokenizer = Tokenizer.from_buffer(definition)
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
-        self.special = {
-            token_id: token.content
-            for token_id, token in self.tokenizer.get_added_tokens_decoder().items()
-        }
-        self._token_bytes = np.array([len(spelling) for spelling in self.spellings()])
-        for token_id, content in self.special.items():
-            self._token_bytes[token_id] = len(content.encode())
-        self._memory = ChunkMemory(self._encode_chunks)
+        self._merge = self.tokenizer.model.tokenize
+        self._memory = ChunkMemory(self._encode_chunk)
 
     def spellings(self) -> list[str]:
         """Every token by id, in the vocabulary's own alphabet of one character per byte."""
@@ -69,12 +73,17 @@ class Encoder:
         """The ids of all texts laid end to end, and the bounds of each text in them."""
         return self._memory.apply(texts, np.uint32)
 
-    def _encode_chunks(self, chunks: list[str]) -> Sequence[bytes]:
-        encoding = self.tokenizer.encode(chunks, is_pretokenized=True, add_special_tokens=False)
-        ids = np.array(encoding.ids, np.uint32)
-        _, chunk_bytes = unpack(pa.array(chunks, pa.large_string()))
-        bounds = np.searchsorted(bounds_of(self._token_bytes[ids]), chunk_bytes)
-        return pack(ids, bounds).to_numpy(zero_copy_only=False)
+    def _encode_chunk(self, chunk: str) -> bytes:
+        if piece := as_single_piece(chunk):
+            ids = [token.id for token in self._merge(piece)]
+        else:
+            ids = self.tokenizer.encode(chunk, add_special_tokens=False).ids
+        return array("I", ids).tobytes()
+
+
+def as_single_piece(chunk: str) -> str | None:
+    """A plain word, which the tokenizer does not split, in the vocabulary's alphabet."""
+    return charmap_decode(chunk.encode(), None, _ALPHABET)[0] if _PLAIN_WORD(chunk) else None
 
 
 @lru_cache(maxsize=1)
@@ -86,7 +95,7 @@ def encoder_for(definition: bytes) -> Encoder:
 class ChunkMemory:
     """Applies a function to the chunks of texts, and remembers a bounded number of its results."""
 
-    def __init__(self, function: Callable[[list[str]], Sequence[bytes]]):
+    def __init__(self, function: Callable[[str], bytes]):
         self._function = function
         self._known: dict[str, bytes] = {}
 
@@ -105,12 +114,11 @@ class ChunkMemory:
         if len(self._known) + len(missing) > REMEMBERED_CHUNKS:
             # Frequent chunks are met first, so the older half is the more useful one.
             self._known = dict(islice(self._known.items(), REMEMBERED_CHUNKS // 2))
-        for start in range(0, len(missing), 512):
-            places = missing[start : start + 512]
-            for place, result in zip(places, self._function([chunks[n] for n in places])):
-                results[place] = result
-                if len(chunks[place]) <= REMEMBERED_LENGTH:
-                    self._known[chunks[place]] = result
+        for place in missing:
+            chunk = chunks[place]
+            results[place] = result = self._function(chunk)
+            if len(chunk) <= REMEMBERED_LENGTH:
+                self._known[chunk] = result
         return results
 
 

@@ -24,7 +24,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillwatch.llm.runtime import map_slices
-from tillwatch.llm.subwords import ChunkMemory, encoder_for, share_vocabulary
+from tillwatch.llm.subwords import ChunkMemory, as_single_piece, encoder_for, share_vocabulary
 from tillwatch.llm.text import whole_text
 
 # The endings that the tokenizer keeps together, but splits in two if the last letter is missing.
@@ -74,33 +74,35 @@ class _PrefixCounter:
         encoder = encoder_for(definition)
         self._model = encoder.tokenizer.model
         self._split = encoder.tokenizer.pre_tokenizer.pre_tokenize_str
-        self._special = re.compile("|".join(map(re.escape, encoder.special.values())) or "(?!)")
+        added = [token.content for token in encoder.tokenizer.get_added_tokens_decoder().values()]
+        self._special = re.compile("|".join(map(re.escape, added)) or "(?!)")
         self._tokens = ahocorasick.Automaton()
         for spelling in encoder.spellings():
             self._tokens.add_word(spelling, spelling)
         self._tokens.make_automaton()
         self._fits = lru_cache(maxsize=1 << 17)(self._stay_apart)
-        self.steps = ChunkMemory(lambda chunks: [self._steps(chunk) for chunk in chunks])
+        self.steps = ChunkMemory(self._steps)
 
     def _steps(self, chunk: str) -> bytes:
+        piece = as_single_piece(chunk)
+        counts = _at_characters(self._by_byte(piece, 0), chunk) if piece else self._counts(chunk)
+        return array("i", map(sub, counts[1:], counts)).tobytes()
+
+    def _counts(self, chunk: str) -> list[int]:
+        """The count after 0, 1, 2 ... characters of any text."""
         counts = [0]
         for special in self._special.finditer(chunk):
             # Until its last character, a special string is ordinary text.
             counts += self._by_character(chunk[len(counts) - 1 : special.end() - 1], counts[-1])
             counts.append(counts[special.start()] + 1)
-        counts += self._by_character(chunk[len(counts) - 1 :], counts[-1])
-        return array("i", map(sub, counts[1:], counts)).tobytes()
+        return counts + self._by_character(chunk[len(counts) - 1 :], counts[-1])
 
     def _by_character(self, text: str, done: int) -> list[int]:
         """The count after each character of ordinary text that follows ``done`` tokens."""
         counts, last_start, done_before_last = [], 0, done
         for piece, (start, end) in self._split(text):
             by_byte = self._by_byte(piece, done)
-            if len(piece) == end - start:
-                counts += by_byte[1:]
-            else:
-                widths = (len(character.encode()) for character in text[start:end])
-                counts += [by_byte[place] for place in accumulate(widths)]
+            counts += _at_characters(by_byte, text[start:end])[1:]
             if piece in _CONTRACTIONS:
                 counts[start + 1] = done + 2
             # A run of white space gives up its last character only if something follows it.
@@ -127,6 +129,12 @@ class _PrefixCounter:
         return found == ([left, right] if left else [right])
 
 
+def _at_characters(by_byte: list[int], text: str) -> list[int]:
+    if text.isascii():
+        return by_byte
+    return [by_byte[end] for end in accumulate(map(len, map(str.encode, text)), initial=0)]
+
+
 @lru_cache(maxsize=1)
 def _counter_for(definition: bytes) -> _PrefixCounter:
     return _PrefixCounter(definition)
