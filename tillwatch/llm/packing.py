@@ -118,7 +118,7 @@ def plan_steps(
 
         # A tier runs whole steps, as far as there are tokens to fill them. The shortest takes all.
         n_steps = min(-(-len(windows) // step_size), n_tokens // (size * step_size))
-        n_windows = n_steps * step_size if next_size else -(-n_tokens // size)
+        n_windows = n_steps * step_size if next_size else n_tokens // size
         windows.sort(key=_tokens, reverse=True)
         waiting = sorted([*waiting, *(piece for window in windows[n_windows:] for piece in window)])
         windows = windows[:n_windows] + [[] for _ in range(n_windows - len(windows))]
@@ -126,6 +126,8 @@ def plan_steps(
         for take in (_take_whole, _take_cut):
             for window in windows:
                 window += take(waiting, size - _tokens(window))
+        if waiting and not next_size:
+            windows.append(waiting)
         windows.sort(key=attention_cost, reverse=True)
         for start in range(0, len(windows), step_size):
             yield size, windows[start : start + step_size]
