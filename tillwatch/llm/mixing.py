@@ -184,9 +184,9 @@ def rake(
             rates = math.prod(other[at] for other, at in zip(factors, levels)).clip(max=max_rate)
             given = np.bincount(level, tokens * rates, len(totals))
             error = max(error, float(np.abs(given - totals).max() / budget))
-            # The factors of a level that cannot give enough would otherwise grow without end.
-            factor[:] = (factor * totals / given.clip(min=1e-12)).clip(1e-12, 1e12) * (totals > 0)
-        if error < 1e-7:
+            factor *= np.divide(totals, given, out=np.sign(totals), where=given > 0)
+        # Under targets that cannot be met, some factors grow without end.
+        if error < 1e-7 or max(factor.max() for factor in factors) > 1e50:
             break
     return factors, error
 
