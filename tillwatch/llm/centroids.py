@@ -4,9 +4,6 @@ import math
 
 import numpy as np
 
-# Added to squared distances between points of length 1, so that their ratios stay finite.
-_NEAR_ZERO = 1e-6
-
 
 def balanced_centroids(sample: np.ndarray, n_lists: int) -> np.ndarray:
     """The means of ``n_lists`` clusters of equal size, from cutting the sample in two repeatedly."""
@@ -22,10 +19,12 @@ def balanced_centroids(sample: np.ndarray, n_lists: int) -> np.ndarray:
 
 
 class CentroidGraph:
-    """Centroids that are linked to their nearest ones, and in a ring so that all can be reached."""
+    """Centroids of unit vectors, linked to their nearest ones and in a ring that reaches all."""
 
     def __init__(self, centroids: np.ndarray, degree: int = 16):
         self.centroids = centroids
+        # The mean squared distance of a unit vector from the centroid of its list.
+        self.spread = max(1 - (centroids**2).sum(axis=1).mean(), 1e-6)
         count = len(centroids)
         ring = (np.arange(count)[:, None] + [-1, 1]) % count
         self.links = np.hstack([self._nearest(centroids, degree + 1)[0], ring])
@@ -50,6 +49,7 @@ class CentroidGraph:
     def search(self, query: np.ndarray, beam: int, ratio: float) -> tuple[np.ndarray, np.ndarray]:
         """The lists met on a walk, nearest first, and each one's distance ratio to the nearest.
 
+        A list's distance is the mean squared one of its members, so no ratio has a tiny divisor.
         The walk goes on from the ``beam`` nearest centroids so far, and from all within ``ratio``.
         """
         seen, distances = np.empty(0, np.int64), np.empty(0)
@@ -60,7 +60,7 @@ class CentroidGraph:
             distances = np.concatenate([distances, ((self.centroids[new] - query) ** 2).sum(axis=1)])
             order = np.lexsort((seen, distances))
             seen, distances = seen[order], distances[order]
-            ratios = (distances + _NEAR_ZERO) / (distances[0] + _NEAR_ZERO)
+            ratios = (distances + self.spread) / (distances[0] + self.spread)
             frontier = np.setdiff1d(seen[: max(beam, ratios.searchsorted(ratio, "right"))], expanded)
             expanded = np.concatenate([expanded, frontier])
             new = np.setdiff1d(self.links[frontier], seen)
