@@ -89,7 +89,7 @@ def near_links(prints: DataFrame, max_distance: int, bucket_size: int = BUCKET_S
     if not 0 <= max_distance < 64 or bucket_size < 2**max_distance:
         raise ValueError("max_distance must be from 0 to 63, and bucket_size 2 to its power or more")
     segments = _segments(max_distance // 2 + 1)
-    entries = prints.select("fingerprint", F.inline(_wildcards(segments)))
+    entries = store(_matched_variants(prints, segments))
     links = []
     while True:
         entries = entries.withColumn("variant", F.col("fingerprint").bitwiseAND(F.col("mask")))
@@ -187,20 +187,43 @@ def _bits(positions) -> str:
     return f"{value - (value >> 63 << 64)}L"
 
 
-def _wildcards(segments: list[range]) -> Column:
-    """Each bit as a ``wildcard``, with the ``mask`` of the other bits of its segment."""
-    variants = (
-        f"struct({_bits([bit])} AS wildcard, {_bits(set(segment) - {bit})} AS mask)"
-        for segment in segments
-        for bit in segment
+def _set_bits(value: Column) -> Column:
+    """Each set bit of a number by itself, from the lowest."""
+    every_bit = F.expr(f"array({', '.join(_bits([bit]) for bit in range(64))})")
+    return F.filter(every_bit, lambda bit: value.bitwiseAND(bit) != 0)
+
+
+def _matched_variants(prints: DataFrame, segments: list[range]) -> DataFrame:
+    """Each fingerprint with every ``wildcard`` under which it meets another, and the ``mask`` left.
+
+    Variants are made of the distinct values of a segment. Only two values can share one, so this
+    largest shuffle has no skew. Fingerprints with the same value meet under its lowest bit.
+    """
+    segment, wildcard, value = F.col("segment"), F.col("wildcard"), F.col("value")
+    key = ["segment", "value"]
+    every_segment = F.explode(F.expr(f"array({', '.join(map(_bits, segments))})"))
+    parts = prints.withColumn("segment", every_segment)
+    parts = parts.withColumn("value", F.col("fingerprint").bitwiseAND(segment))
+    values = store(parts.groupBy(*key).count())
+
+    variant = value.bitwiseOR(wildcard).alias("variant")
+    both_values = F.explode(F.array("variant", F.col("variant").bitwiseXOR(wildcard)))
+    one_bit_apart = (
+        values.withColumn("wildcard", F.explode(_set_bits(segment)))
+        .groupBy("segment", "wildcard", variant)
+        .count()
+        .where("count = 2")
+        .select("segment", both_values.alias("value"), "wildcard")
     )
-    return F.expr(f"array({', '.join(variants)})")
+    equal = values.where("count > 1").select(*key, _set_bits(segment)[0])
+    matched = one_bit_apart.union(equal).distinct()
+    entries = salted_join(parts, matched, key, hot_keys(values, key, "count"), "fingerprint")
+    return entries.select("fingerprint", "wildcard", segment.bitwiseXOR(wildcard).alias("mask"))
 
 
 def _finer_masks(varying: Column, n_parts: int) -> Column:
     """Masks of a bucket's common bits and one part of the others. Near pairs agree on some part."""
-    every_bit = F.expr(f"array({', '.join(_bits([bit]) for bit in range(64))})")
-    bits = F.filter(every_bit, lambda bit: varying.bitwiseAND(bit) != 0)
+    bits = _set_bits(varying)
 
     def mask(part: Column) -> Column:
         own = F.filter(bits, lambda _, place: place % n_parts == part)
