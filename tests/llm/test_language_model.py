@@ -107,7 +107,7 @@ def test_the_model_learns_from_training_rows_alone(docs_of, sample_rows):
     def scores(docs, **options):
         held_out = F.col("doc_id") < 0
         scored = language_model.score_documents(docs, held_out, shard_tokens=80_000, **options)
-        return {row.doc_id: row.score for row in scored.where("doc_id between -99 and -1").collect()}
+        return dict(scored.where("doc_id between -99 and -1").select("doc_id", "score").collect())
 
     docs = docs_of(training + probes)
     trained, untrained = scores(docs), scores(docs, learning_rate=0)

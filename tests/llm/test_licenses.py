@@ -27,8 +27,8 @@ def base_figures(text):
 
 
 def test_base_names_match_a_plain_search(spark, folder_of, sample_rows):
-    fragments = "MIT mit license License, licenseé apache general public lesser - _ \n é 2".split(" ")
-    rows = odd_rows() + sample_rows + numbered(random_texts(fragments, 400, 30, " "))
+    parts = "MIT mit license License, licenseé apache general public lesser - _ \n é 2".split(" ")
+    rows = odd_rows() + sample_rows + numbered(random_texts(parts, 400, 30, " "))
     rows += numbered(["ends in mit", "license starts", "word " * 50_000 + "MIT_license"])
     result = queries.license_scan(spark, folder_of(rows)).collect()
     expected = Counter((doc_id, *base_figures(text)) for doc_id, text, *_ in rows)
@@ -39,7 +39,7 @@ def test_base_names_match_a_plain_search(spark, folder_of, sample_rows):
 
 
 def test_every_template_finds_its_own_wording(docs_of):
-    texts = [f"{prose(n, 20)} {wording} {prose(-n, 20)}" for n, wording in enumerate(WORDINGS.values())]
+    texts = [f"{prose(0, 20)} {wording} {prose(1, 20)}" for wording in WORDINGS.values()]
     for row in licenses.scan_licenses(docs_of(numbered(texts))).collect():
         found = {(match.template, match.start, match.score) for match in row.matches}
         assert (TEMPLATES[row.doc_id].name, 20, 1.0) in found

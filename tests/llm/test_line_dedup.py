@@ -12,6 +12,8 @@ from tillwatch.operators import skew
 
 
 def within_one_edit(a, b):
+    if abs(len(a) - len(b)) > 1:
+        return False
     n = len(commonprefix([a, b]))
     return a[n + 1 :] == b[n + 1 :] or a[n:] == b[n + 1 :] or a[n + 1 :] == b[n:]
 
@@ -22,7 +24,7 @@ def cut_by_hand(texts, max_edits=1):
         kept = []
         for raw in text.split("\n"):
             line = raw.strip(" \t\r")
-            alike = (e for e in earlier if abs(len(e) - len(line)) < 2 and min(len(e), len(line)) >= 20)
+            alike = (other for other in earlier if 20 <= len(other) and 20 <= len(line))
             is_near = max_edits and any(within_one_edit(line, other) for other in alike)
             if len(line) < 10 or not (line in earlier or is_near):
                 kept.append(raw)
@@ -34,12 +36,13 @@ def cut_by_hand(texts, max_edits=1):
 def edited_texts():
     """Lines of many lengths with up to two random edits, in few letters so that runs are common."""
     draw = random.Random(0)
-    stems = ["".join(draw.choices("ab é😀", k=size)) for size in (3, 10, 19, 20, 21, 33, 64, 65, 700)]
+    stems = ["".join(draw.choices("ab é😀", k=n)) for n in (3, 10, 19, 20, 21, 33, 64, 65, 700)]
     lines = []
     for _ in range(900):
         line = draw.choice(stems)
         for _ in range(draw.choice([0, 1, 2, 2, 2])):
-            at = draw.choice([0, len(line), len(line) - 1, len(line) // 2, draw.randrange(len(line))])
+            size = len(line)
+            at = draw.choice([0, size, size - 1, size // 2, draw.randrange(size)])
             line = line[:at] + draw.choice(["", "a", "é", "Z"]) + line[at + draw.randint(0, 1) :]
         lines.append(line + draw.choice(["", "", "\r"]))
     return ["\n".join(lines[start : start + 6]) for start in range(0, len(lines), 6)]
@@ -79,7 +82,8 @@ def test_odd_rows_and_other_columns_pass_through(docs_of):
     result = line_dedup.dedup_lines(docs.withColumnRenamed("rank", "n_lines"))
     assert result.columns == [*docs.drop("rank").columns, "n_lines", "removed_lines"]
     expected = [row[:2] for row in rows] + [(None, ""), (-1, f"{shared}\n"), (-1, f"{shared}\n")]
-    assert Counter(row[:2] for row in result.where("lines = 'clash'").collect()) == Counter(expected)
+    found = result.where("lines = 'clash'").select("doc_id", "text")
+    assert Counter(found.collect()) == Counter(expected)
 
 
 def test_larger_bounds_are_refused(docs_of):

@@ -12,7 +12,7 @@ from tests.llm.corpus import ODD_TEXTS, numbered, odd_rows, prose
 from tillwatch.llm import packing, queries
 
 
-def test_pieces_cover_every_document_and_fill_their_sequences(spark, folder_of, sample_rows, encode):
+def test_pieces_cover_documents_and_fill_sequences(spark, folder_of, sample_rows, encode):
     rows = numbered(ODD_TEXTS) + sample_rows
     ids = {doc_id: np.array([*encode(text), 1], "<u4") for doc_id, text, *_ in rows}
     pieces = queries.packed_sequences(spark, folder_of(rows)).collect()
@@ -62,7 +62,8 @@ def test_only_the_last_step_can_be_short(lengths, step_size):
     assert all(len(step) == step_size for _, step in steps[:-1])
     assert all(window for _, window in windows)
     assert min(gaps, default=0) >= 0 and sum(gap > 0 for gap in gaps) <= 1
-    tokens = [(p.row, p.start + n) for _, window in windows for p in window for n in range(p.length)]
+    pieces = [piece for _, window in windows for piece in window]
+    tokens = [(piece.row, piece.start + n) for piece in pieces for n in range(piece.length)]
     assert sorted(tokens) == [(row, n) for row, length in enumerate(lengths) for n in range(length)]
 
 

@@ -6,7 +6,7 @@ import numpy as np
 import pytest
 
 import corpus_pipeline
-from tests.llm.corpus import numbered, odd_rows, prose
+from tests.llm.corpus import odd_rows, prose
 from tillwatch.llm.runtime import store
 
 
@@ -23,8 +23,9 @@ def test_each_stage_removes_what_it_should_and_packs_the_rest(spark, docs_of, en
         "second notice": f"{prose(91)}\n{notice[:-1]}!",
     }
     ids = {name: 80 + n for n, name in enumerate(planted)}
-    rows = numbered([*clean, *planted.values()])
-    docs = docs_of([(n, text, lang, "web" if n % 5 else "books", size) for n, text, lang, _, size in rows])
+    texts = enumerate([*clean, *planted.values()])
+    rows = [(n, text, "en", "web" if n % 5 else "books", len(text)) for n, text in texts]
+    docs = docs_of(rows)
 
     seen = []
     for _, stage in corpus_pipeline.STAGES[:-1]:
@@ -47,8 +48,8 @@ def test_each_stage_removes_what_it_should_and_packs_the_rest(spark, docs_of, en
 
 @pytest.mark.parametrize("name", dict(corpus_pipeline.STAGES))
 def test_each_stage_takes_odd_rows(spark, docs_of, name):
-    rows = odd_rows()
-    found = [row.doc_id for row in dict(corpus_pipeline.STAGES)[name](spark, docs_of(rows), "").collect()]
+    rows, stage = odd_rows(), dict(corpus_pipeline.STAGES)[name]
+    found = [row.doc_id for row in stage(spark, docs_of(rows), "").collect()]
     everything = [row[0] for row in rows]
     expected = {
         "quality_rules": [100, 100, 101, 101, None],

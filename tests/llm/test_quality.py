@@ -19,8 +19,8 @@ def base_figures(text):
     uses = Counter(windows)
     repeated = {n + k for n, window in enumerate(windows) if uses[window] > 1 for k in range(8)}
     n_symbols = len(re.findall(r"[#*$%&|<>]", text or ""))
-    counts = len(words), sum(map(len, words)), n_symbols, len(lines) - len(set(lines)), len(repeated)
-    return *counts, len(words) < 20 or 100 * len(repeated) > 30 * len(words)
+    counts = len(words), sum(map(len, words)), n_symbols, len(lines) - len(set(lines))
+    return *counts, len(repeated), len(words) < 20 or 100 * len(repeated) > 30 * len(words)
 
 
 def test_counts_match_a_plain_count(spark, folder_of, sample_rows):

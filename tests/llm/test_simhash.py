@@ -47,7 +47,7 @@ def test_groups_match_all_pairs(spark, folder_of, sample_rows, monkeypatch):
     groups = groups_of(value for _, value in prints)
 
     def smallest(value):
-        return min((n for n, other in prints if other in groups[value] and n is not None), default=None)
+        return min({n for n, other in prints if other in groups[value]} - {None}, default=None)
 
     result = queries.simhash_groups(spark, folder_of(rows)).collect()
     assert Counter(map(tuple, result)) == Counter((n, f"{v:016x}", smallest(v)) for n, v in prints)
@@ -63,7 +63,8 @@ def test_no_link_is_lost_in_crowded_buckets(spark, max_distance, bucket_size):
     prints = sorted(value - (value >> 63 << 64) for value in unsigned)
     table = store(spark.createDataFrame(zip(prints), "fingerprint long"))
     links = list(map(tuple, simhash.near_links(table, max_distance, bucket_size).collect()))
-    near = {(a, b) for a, b in combinations(prints, 2) if ((a ^ b) % 2**64).bit_count() <= max_distance}
+    pairs = combinations(prints, 2)
+    near = {(a, b) for a, b in pairs if ((a ^ b) % 2**64).bit_count() <= max_distance}
     assert set(links) == near
     assert bucket_size < len(prints) or len(links) == len(near)
 
@@ -71,7 +72,7 @@ def test_no_link_is_lost_in_crowded_buckets(spark, max_distance, bucket_size):
 def test_exactly_one_row_of_each_group_stays(docs_of):
     a, b, c = prose(1, 900), prose(2), prose(3)
     rows = numbered([b, a.upper(), a, a + " more", None, "", b])
-    rows += [(7, c, None, None, None)] * 2 + [(None, b, "en", "web", 0), (0, prose(4), "en", "web", 0)]
+    rows += [(7, c), (7, c), (None, b), (0, prose(4))]
     docs = docs_of(rows)
     kept = simhash.drop_near_duplicates(docs)
     assert kept.columns == docs.columns

@@ -6,7 +6,7 @@ import numpy as np
 
 
 def balanced_centroids(sample: np.ndarray, n_lists: int) -> np.ndarray:
-    """The means of ``n_lists`` clusters of equal size, from cutting the sample in two repeatedly."""
+    """The means of ``n_lists`` clusters of equal size, from halving the sample repeatedly."""
     if n_lists == 1:
         return sample.mean(axis=0, keepdims=True)
     n_left = n_lists // 2
@@ -15,7 +15,8 @@ def balanced_centroids(sample: np.ndarray, n_lists: int) -> np.ndarray:
     for _ in range(8):
         left, right = np.split(sample[np.argsort(sample @ direction, kind="stable")], [cut])
         direction = right.mean(axis=0) - left.mean(axis=0)
-    return np.vstack([balanced_centroids(left, n_left), balanced_centroids(right, n_lists - n_left)])
+    halves = balanced_centroids(left, n_left), balanced_centroids(right, n_lists - n_left)
+    return np.vstack(halves)
 
 
 class CentroidGraph:
@@ -34,7 +35,7 @@ class CentroidGraph:
         """Each point's nearest list, and further ones if it lies on a boundary; padded with -1.
 
         A further list's squared distance is at most ``closure`` times the nearest one's. It is
-        skipped if it lies nearer to a chosen list than to the point, as both would be read together.
+        skipped if it lies so near to a chosen list that both would be read together.
         """
         lists, distances = self._nearest(points, 2 * replicas)
         chosen = distances <= closure * distances[:, :1]
@@ -57,11 +58,12 @@ class CentroidGraph:
         new = self.entries
         while len(new):
             seen = np.concatenate([seen, new])
-            distances = np.concatenate([distances, ((self.centroids[new] - query) ** 2).sum(axis=1)])
+            distances = np.append(distances, ((self.centroids[new] - query) ** 2).sum(axis=1))
             order = np.lexsort((seen, distances))
             seen, distances = seen[order], distances[order]
             ratios = (distances + self.spread) / (distances[0] + self.spread)
-            frontier = np.setdiff1d(seen[: max(beam, ratios.searchsorted(ratio, "right"))], expanded)
+            n_near = max(beam, ratios.searchsorted(ratio, "right"))
+            frontier = np.setdiff1d(seen[:n_near], expanded)
             expanded = np.concatenate([expanded, frontier])
             new = np.setdiff1d(self.links[frontier], seen)
         return seen, ratios

@@ -138,7 +138,8 @@ def _with_company(stretches: DataFrame) -> DataFrame:
     )
     shared = store(contexts.where("is_shared").drop("is_shared"))
     hot = hot_keys(shared, ["context"], "n_rows")
-    return salted_join(_spread(stretches), shared, ["context"], hot, "spread", "semi").drop("spread")
+    found = salted_join(_spread(stretches), shared, ["context"], hot, "spread", "semi")
+    return found.drop("spread")
 
 
 def _first_with_text(halves: DataFrame, texts: DataFrame) -> DataFrame:
@@ -166,7 +167,7 @@ def _blocks(stretches: DataFrame) -> DataFrame:
 
 
 def _variants(stretches: DataFrame) -> DataFrame:
-    """A key for the line without each character of a stretch, and for the whole line at each gap."""
+    """Keys for the line without each character of a stretch, and for all of it at each gap."""
     deleted = F.explode(F.sequence(F.col("extra"), F.lit(1)))
     position = F.explode(F.sequence(F.lit(0), F.length("stretch") - F.col("deleted")))
     rows = stretches.withColumn("deleted", deleted).withColumn("position", position)

@@ -105,8 +105,9 @@ def flattened_targets(
     targets = {}
     for name, most_values in dimensions.items():
         sizes = rows.groupBy(F.col(name).cast("string").alias("value")).agg(_tokens())
-        named = sizes.where("value is not null and n_tokens > 0").orderBy(F.desc("n_tokens"), "value")
-        targets[name] = {value: size**exponent for value, size in named.take(most_values)}
+        named = sizes.where("value is not null and n_tokens > 0")
+        largest = named.orderBy(F.desc("n_tokens"), "value").take(most_values)
+        targets[name] = {value: size**exponent for value, size in largest}
     return targets
 
 
@@ -127,7 +128,7 @@ def calibrate(
         for name, wanted in targets.items()
     }
     if math.prod(len(named) + 1 for named in weights.values()) > MAX_CELLS:
-        raise ValueError(f"the targets span more than {MAX_CELLS} cells; leave small values unnamed")
+        raise ValueError(f"the targets span more than {MAX_CELLS} cells; name fewer values")
     if not targets or any(w < 0 for wanted in targets.values() for w in wanted.values()):
         raise ValueError("targets must be given, and no weight may be negative")
     keys = [_level(name, list(named)).alias(name) for name, named in weights.items()]

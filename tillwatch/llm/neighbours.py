@@ -242,7 +242,8 @@ def _best_hits(queries, candidates, dimension: int, k: int) -> pa.RecordBatch:
         rough = left[start : start + step] @ right.T
         least = np.partition(rough, cut, axis=1)[:, cut] - margins[start : start + step]
         row, column = np.nonzero(~(rough < least[:, None]))
-        parts = np.array_split(np.array([row + start, column]), len(row) * dimension // 2**20 + 1, 1)
+        pairs = np.array([row + start, column])
+        parts = np.array_split(pairs, len(row) * dimension // 2**20 + 1, axis=1)
         scores = np.concatenate([(left[a] * right[b]).sum(axis=1) for a, b in parts])
         hits.append(_top(query_ids[row + start], vec_ids[column], scores, k))
     return pa.concat_batches(hits)
@@ -285,5 +286,5 @@ def _ranked(hits: DataFrame, k: int) -> DataFrame:
         yield from unfinished
 
     best = hits.repartition("query_id").sortWithinPartitions("query_id").mapInArrow(merge, _HITS)
-    found = best.select("query_id", F.posexplode(F.arrays_zip("vec_ids", "scores")).alias("n", "hit"))
-    return found.selectExpr("query_id", "n + 1 AS rank", "hit.vec_ids vec_id", "hit.scores score")
+    found = best.select("query_id", F.posexplode(F.arrays_zip("vec_ids", "scores")))
+    return found.selectExpr("query_id", "pos + 1 rank", "col.vec_ids vec_id", "col.scores score")

@@ -51,7 +51,7 @@ def license_scan(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per document, its chance in a mix that evens out sources, languages and topics, and its fate."""
+    """Per document, its chance and fate in a mix that evens out sources, languages and topics."""
     mixed = mixing.mix_documents(documents(spark, data_dir))
     fate = F.col("rate").alias("probability"), (F.col("copies") > 0).alias("sampled")
     return mixed.select("doc_id", "source", "lang", "topic", "n_tokens", *fate)
@@ -65,7 +65,7 @@ def nearest_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per document, its probability under attention and under word counts; a seventh is held out."""
+    """Per document, its probability by attention and by word counts; a seventh is held out."""
     docs = documents(spark, data_dir)
     held_out = F.crc32(F.col("doc_id").cast("string")) % 7 == 2
     row = F.struct("doc_id", "content", "held_out").alias("row")
@@ -122,8 +122,8 @@ def documents(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def with_checksums(pieces: DataFrame) -> DataFrame:
     """Packed pieces with the CRC-32 of their ids, and the ids themselves last."""
-    place = ["doc_tokens", "sequence_id", "offset", "tier", "step_id"]
-    return pieces.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), *place, "ids")
+    rest = ["doc_tokens", "sequence_id", "offset", "tier", "step_id", "ids"]
+    return pieces.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), *rest)
 
 
 def _table(spark: SparkSession, data_dir: str, name: str, key: str) -> DataFrame:

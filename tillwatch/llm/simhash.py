@@ -78,7 +78,8 @@ def drop_near_duplicates(
     groups = firsts.join(followers, "fingerprint", "left")
     kept = groups.groupBy(F.coalesce("root", "fingerprint")).agg(F.min("smallest").alias("doc"))
     rows = docs.select(identity.alias("doc"), F.struct("*").alias("row"))
-    return rows.join(store(kept.select("doc")), "doc", "semi").dropDuplicates(["doc"]).select("row.*")
+    survivors = rows.join(store(kept.select("doc")), "doc", "semi")
+    return survivors.dropDuplicates(["doc"]).select("row.*")
 
 
 def near_links(prints: DataFrame, max_distance: int, bucket_size: int = BUCKET_SIZE) -> DataFrame:
@@ -87,7 +88,7 @@ def near_links(prints: DataFrame, max_distance: int, bucket_size: int = BUCKET_S
     A pair is listed once, unless it was found in a bucket that had to be split.
     """
     if not 0 <= max_distance < 64 or bucket_size < 2**max_distance:
-        raise ValueError("max_distance must be from 0 to 63, and bucket_size 2 to its power or more")
+        raise ValueError("need 0 <= max_distance < 64, and bucket_size >= 2 ** max_distance")
     segments = _segments(max_distance // 2 + 1)
     entries = store(_matched_variants(prints, segments))
     links = []

@@ -39,7 +39,9 @@ _PLAIN_WORD = re.compile(" ?[A-Za-zÀ-ÖØ-öø-ɏΑ-ΡΣ-ώЀ-џ]+").fullmatch
 
 # Byte-level vocabularies spell printable bytes as themselves, and the others from U+0100 on.
 _UNPRINTABLE = [*range(33), *range(127, 161), 173]
-_ALPHABET = "".join(chr(256 + _UNPRINTABLE.index(b) if b in _UNPRINTABLE else b) for b in range(256))
+_ALPHABET = "".join(
+    chr(256 + _UNPRINTABLE.index(byte) if byte in _UNPRINTABLE else byte) for byte in range(256)
+)
 
 
 def share_vocabulary(spark: SparkSession, path: str | None = None) -> Broadcast:

@@ -61,7 +61,7 @@ def tokens_in_prefix(n_chars: Column | int) -> Column:
 
 
 def chars_within_budget(budget: Column | int) -> Column:
-    """The characters in the longest prefix of at most ``budget`` tokens; null if that is below 0."""
+    """The characters in the longest prefix of at most ``budget`` tokens; null if none fits."""
     fits = F.transform("prefix_tokens", lambda n_tokens: n_tokens <= budget)
     from_end = F.nullif(F.array_position(F.reverse(fits), True), F.lit(0))
     return F.size("prefix_tokens") - from_end

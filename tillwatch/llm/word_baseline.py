@@ -22,7 +22,9 @@ SHARED_WORD_BYTES = 32
 _ROW = ["doc_id", "content", "held_out"]
 
 
-def unigram_scores(docs: DataFrame, held_out: Column, shared_words: int = SHARED_WORDS) -> DataFrame:
+def unigram_scores(
+    docs: DataFrame, held_out: Column, shared_words: int = SHARED_WORDS
+) -> DataFrame:
     """Per distinct row: ``doc_id``, ``content``, ``held_out``, three counts and ``base_score``.
 
     Tokens are the words, with A to Z lower-cased, and one end. A token seen c times among the
@@ -52,11 +54,12 @@ def unigram_scores(docs: DataFrame, held_out: Column, shared_words: int = SHARED
     totals = partial.drop("other_words").union(found).groupBy(*_ROW)
     n_tokens = F.sum("n_words") + 1
     log_total = float(np.log10(n_training + n_distinct + 1))
+    log_counts = F.sum("log_counts") + float(np.log10(n_ends + 1))
     return totals.agg(
         n_tokens.alias("n_tokens"),
         (F.sum("n_known") + min(n_ends, 1)).alias("n_known"),
         F.lit(n_training).cast("long").alias("train_tokens"),
-        (F.sum("log_counts") + float(np.log10(n_ends + 1)) - n_tokens * log_total).alias("base_score"),
+        (log_counts - n_tokens * log_total).alias("base_score"),
     )
 
 
