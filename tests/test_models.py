@@ -3,6 +3,7 @@
 import logging
 import math
 import statistics
+from datetime import timedelta
 
 import pytest
 from pyspark.sql import functions as F
@@ -69,6 +70,24 @@ def test_steady_sales_are_forecast_to_go_on(silver_of):
     assert rows(forecast_next_day(silver_of(lines))) == [("A", pytest.approx(20, rel=0.01))]
 
 
+def test_sales_of_any_age_move_a_forecast(silver_of):
+    def sale(code, age, quantity):
+        return line(str(age), code, at("12:00") - timedelta(days=age), quantity)
+
+    lines = [sale(code, age, 20) for code in "AB" for age in range(35, 60)]
+    silver = silver_of([*lines, sale("B", 60, 20), *(sale("C", age, 5) for age in range(65))])
+    for forecast in (backtest_forecast(silver), forecast_next_day(silver)):
+        units = dict(rows(forecast.select("stock_code", "forecast_units")))
+        assert 0 < units["A"] < units["B"]
+
+
+def test_an_unfinished_day_does_not_lower_the_plan(silver_of):
+    lines = [line(str(day), "A", at("12:00", day), 100) for day in range(1, 9)]
+    lines += [line("early", code, at("00:01", 9)) for code in ("A", "new")]
+    units = dict(rows(forecast_next_day(silver_of(lines))))
+    assert units["A"] == 100 and units["new"] > 0
+
+
 def test_the_reorder_plan_tops_stock_up_to_a_week_of_demand(spark, data_dir):
     forecast = dict(rows(forecast_next_day(inputs.silver(spark, data_dir))))
     status = select(data_dir, "SELECT stock_code, alert_level, estimated_stock_left FROM status")

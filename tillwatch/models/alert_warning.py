@@ -87,23 +87,35 @@ def _usual(value: ColumnOrName, *keys: str) -> Column:
     return past.over(Window.partitionBy(*keys)) - past.over(Window.partitionBy(*keys, "day"))
 
 
+def _usual_by_day(rows: DataFrame, key: str, **values: ColumnOrName) -> DataFrame:
+    """``_usual`` from daily totals, so that no task needs all rows of a product or country."""
+    sums = [F.sum(only_if("is_past", value)).alias(name) for name, value in values.items()]
+    others = {name: F.sum(name).over(Window.partitionBy(key)) - F.col(name) for name in values}
+    return rows.groupBy(key, "day").agg(*sums).withColumns(others)
+
+
 def _with_product_context(rows: DataFrame, rules: Rules) -> DataFrame:
     """Add each row's outcome, and how its product is selling and usually sells.
 
-    One shuffle serves all the windows. A product has at most one row per window and country.
+    One shuffle by product and day serves all the windows. A day's first rows also go to the day
+    before, as the outcomes of its last ones.
     """
-    series = Window.partitionBy(*DEMAND_GROUP).orderBy("window_start")
-    all_countries = Window.partitionBy("stock_code", "day", "window_start")
-    next_alert = F.lead(F.when(F.col("is_alert"), F.col("window_start"))).over(series)
+    product_day = ("stock_code", "day")
     # Units beyond the alert threshold make no difference, so one huge order must not either.
     units = F.least("units_sold", F.col("n_orders") * rules.min_units)
-    return rows.repartition("stock_code").withColumns(
-        {
-            "alerts_next": next_alert.eqNullSafe(F.col("window_end")),
-            "product_orders": F.sum("n_orders").over(all_countries),
-            "usual_product": _usual("n_orders", "stock_code"),
-            "usual_units": _usual(units, "stock_code"),
-        }
+    usual = _usual_by_day(rows, "stock_code", usual_product="n_orders", usual_units=units)
+    day_before = clock.window_start(clock.shift("window_start", -rules.reorder_window), clock.DAY)
+    days = F.posexplode(F.array_distinct(F.array("day", day_before))).alias("copy", "day")
+    series = Window.partitionBy(*product_day, "country").orderBy("window_start")
+    all_countries = Window.partitionBy(*product_day, "window_start")
+    next_alert = F.lead(F.when(F.col("is_alert"), F.col("window_start"))).over(series)
+    return (
+        rows.select(*rows.drop("day").columns, days)
+        .repartition(*product_day)
+        .withColumn("alerts_next", next_alert.eqNullSafe(F.col("window_end")))
+        .withColumn("product_orders", F.sum("n_orders").over(all_countries))
+        .where(F.col("copy") == 0)
+        .join(usual, list(product_day))
     )
 
 
@@ -125,21 +137,27 @@ def _shop_context(rows: DataFrame, size: timedelta) -> DataFrame:
     entries = F.stack(F.lit(2), "window_start", "count", nothing, before, nothing, "count")
     past_orders = F.sum(only_if("is_past", "orders"))
     all_past = rows.where("is_past").agg(or_zero(F.sum("n_orders"))).scalar()
-    return (
+    slots = (
         traffic.select("country", "is_past", entries.alias("window_start", "orders", "next_orders"))
         .withColumn("day", clock.window_start("window_start", clock.DAY))
         .withColumn("time_of_day", F.unix_micros("window_start") - F.unix_micros("day"))
-        .select(
+        .withColumn("market", F.struct("country"))
+    )
+    return (
+        slots.select(
             "window_start",
+            "day",
             "country",
+            "market",
             "orders",
             F.sum("orders").over(Window.partitionBy("time_of_day", "day")).alias("shop_orders"),
             _usual("orders", "time_of_day").alias("usual_time"),
             _usual("next_orders", "time_of_day").alias("usual_next_time"),
-            _usual("orders", "country").alias("usual_country"),
             (all_past - past_orders.over(Window.partitionBy("day"))).alias("usual_shop"),
         )
         .where(F.col("orders") > 0)
+        .join(_usual_by_day(slots, "market", usual_country="orders"), ["market", "day"])
+        .drop("market", "day")
     )
 
 

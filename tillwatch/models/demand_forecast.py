@@ -1,40 +1,44 @@
 """Forecasting each product's units for the next day, to size reorders.
 
 Most products sell a few times a day, in orders of very uneven size, so orders per day and units
-per order are estimated apart and multiplied, as in Croston's method. Four parameters shared by
-all products are learned by least absolute error on the days just before the forecast day:
+per order are estimated apart and multiplied, as in Croston's method. Every earlier day counts.
+Four parameters shared by all products are learned by least absolute error over all earlier days:
 
-``momentum``  the weight of yesterday's orders against the longer average
+``decay``     a day weighs its age to the power of minus this
 ``discount``  orders taken off the rate, since the median of a count lies below its mean
 ``cap``       how far above a product's geometric mean order size its plain mean is believed
 ``scale``     a final factor
 
-All sums are over integers, so a rerun learns the same parameters and gives the same forecasts.
+Sums are over integers or in a fixed order, so a rerun gives the same forecasts.
 """
 
+import json
 import logging
+from collections.abc import Iterable, Mapping
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillwatch.functions import clock
-from tillwatch.functions.columns import only_if, or_zero
+from tillwatch.functions.columns import or_zero
+from tillwatch.session import shuffle_partitions
 from tillwatch.sources.scratch import materialize
 
 log = logging.getLogger(__name__)
 
-HISTORY_DAYS = 28
-TRAINING_DAYS = 2
-
-# The values tried for each parameter. The first ones apply when there is nothing to learn from.
+# The values tried for each parameter. Earlier ones win ties, and apply without anything to learn.
 SEARCH_SPACE = {
-    "momentum": [0.0, 0.25, 0.5],
+    "decay": [0.0, 0.5, 1.0, 2.0],
     "discount": [0.0, 0.2, 0.4, 0.6],
     "cap": [2.0, 1.0, 1.25, 1.5, 3.0],
     "scale": [1.0, 0.8, 0.9, 1.1, 1.2],
 }
 
+# However large the discount, this share of a product's rate is left.
+_LEAST_RATE_SHARE = 0.05
+
 _FIXED_POINT = 10_000
+_CASES = "array<struct<target: int, decay: double, days: double>>"
 
 
 def backtest_forecast(silver: DataFrame) -> DataFrame:
@@ -42,7 +46,15 @@ def backtest_forecast(silver: DataFrame) -> DataFrame:
 
     Logs the summed absolute error of the forecast, and of just repeating the previous day.
     """
-    result = materialize(_forecast(silver, days_ahead=0))
+    histories, volumes = _histories(silver)
+    test_day = max(volumes, default=0)
+    parameters = _fit(histories, volumes, before=test_day)
+    result = materialize(
+        _features(histories, volumes, [test_day], [parameters["decay"]])
+        .withColumns({name: F.lit(value) for name, value in parameters.items()})
+        .withColumn("forecast_units", F.round(_likely_units(), 6))
+        .select("stock_code", "previous_units", "actual_units", "forecast_units")
+    )
     misses = [F.col(name) - F.col("actual_units") for name in ("forecast_units", "previous_units")]
     errors = result.agg(*[F.sum(F.abs(miss)) for miss in misses]).first()
     log.info("summed absolute error: forecast %s, previous-day baseline %s", *errors)
@@ -50,75 +62,93 @@ def backtest_forecast(silver: DataFrame) -> DataFrame:
 
 
 def forecast_next_day(silver: DataFrame) -> DataFrame:
-    """Each sold product's expected units on the day after the latest sales day."""
-    return _forecast(silver, days_ahead=1).select("stock_code", "forecast_units")
-
+    """Each sold product's mean units per day from now on, under the learned decay.
 
-def _forecast(silver: DataFrame, days_ahead: int) -> DataFrame:
-    daily = materialize(
-        silver.groupBy("stock_code", F.unix_date(clock.utc_date("event_time")).alias("day")).agg(
-            F.count("*").alias("orders"),
-            F.sum("quantity").alias("units"),
-            F.sum((F.log("quantity") * _FIXED_POINT).cast("long")).alias("log_units"),
-        )
-    )
-    recent_days = daily.groupBy("day").agg(F.sum("orders")).orderBy(F.desc("day"))
-    volumes = dict(recent_days.take(HISTORY_DAYS + TRAINING_DAYS + 1))
-    target = max(volumes, default=0) + days_ahead
-    parameters = _fit(_features(daily, volumes, range(target - TRAINING_DAYS, target)))
-    log.info("forecast parameters: %s", parameters)
-    return (
-        _features(daily, volumes, range(target, target + 1))
-        .withColumns({name: F.lit(value) for name, value in parameters.items()})
-        .withColumn("forecast_units", F.round(_expected_units(), 3))
-        .select("stock_code", "previous_units", "actual_units", "forecast_units")
+    A plan adds up several days, so it needs the mean and not the likeliest figure. The latest sales
+    day may be unfinished, so it can raise a product's rate but never lower it.
+    """
+    histories, volumes = _histories(silver)
+    today = max(volumes, default=0)
+    decay = _fit(histories, volumes, before=today)["decay"]
+    rates = _features(histories, volumes, [today, today + 1], [decay]).groupBy("stock_code")
+    return rates.agg(F.round(F.max("units_per_day"), 6).alias("forecast_units"))
+
+
+def _histories(silver: DataFrame) -> tuple[DataFrame, dict[int, int]]:
+    """Each product's ``history``, with an entry per day with sales, and each day's orders."""
+    day = F.unix_date(clock.utc_date("event_time")).alias("day")
+    daily = silver.groupBy("stock_code", day).agg(
+        F.count("*").alias("orders"),
+        F.sum("quantity").alias("units"),
+        F.sum((F.log("quantity") * _FIXED_POINT).cast("long")).alias("log_units"),
     )
-
-
-def _features(daily: DataFrame, volumes: dict[int, int], targets: range) -> DataFrame:
-    """For each target day, the products sold before it, with their history and actual units."""
-    days = [
-        F.struct(F.lit(day).alias("target"), F.lit(_trading_days(volumes, day)).alias("days"))
-        for day in targets
-    ]
-    age = F.col("target") - F.col("day")
-    history = [
-        F.sum(only_if(age.between(1, HISTORY_DAYS), name)).alias(name)
-        for name in ("orders", "units", "log_units")
+    history = F.sort_array(F.collect_list(F.struct(*daily.columns[1:]))).alias("history")
+    # The fit multiplies these rows, so they stay spread out however small they are.
+    spread = daily.repartition(shuffle_partitions(silver.sparkSession), "stock_code")
+    histories = materialize(spread.groupBy("stock_code").agg(history))
+    volumes = histories.select(F.inline("history")).groupBy("day").agg(F.sum("orders"))
+    return histories, dict(sorted(volumes.collect()))
+
+
+def _features(
+    histories: DataFrame, volumes: Mapping[int, int], targets: Iterable[int], decays: list[float]
+) -> DataFrame:
+    """For each target day and decay, the products sold before it, with their rates and outcome."""
+    cases = [
+        {"target": target, "decay": decay, "days": _trading_days(volumes, target, decay)}
+        for target in targets
+        for decay in decays
     ]
-    return (
-        daily.select("*", F.inline(F.array(*days)))
-        .groupBy("stock_code", "target", "days")
-        .agg(
-            *history,
-            F.sum(only_if(age == 1, "orders")).alias("previous_orders"),
-            F.sum(only_if(age == 1, "units")).alias("previous_units"),
-            F.sum(only_if(age == 0, "units")).alias("actual_units"),
-            F.bool_or(age > 0).alias("sold_before"),
-        )
-        .where("sold_before")
+    every_case = F.from_json(F.lit(json.dumps(cases)), _CASES)
+    past = F.filter("history", lambda sold: sold["day"] < F.col("target"))
+
+    def total(name: str, decay: Column) -> Column:
+        def add(so_far: Column, sold: Column) -> Column:
+            return so_far + sold[name] * F.pow(F.col("target") - sold["day"], -decay)
+
+        return F.aggregate("past", F.lit(0.0), add)
+
+    def units_at(age: int) -> Column:
+        by_day = F.map_from_arrays("history.day", "history.units")
+        return or_zero(F.try_element_at(by_day, F.col("target") - age))
+
+    rows = histories.select("*", F.inline(every_case)).where("history[0].day < target")
+    return rows.withColumn("past", past).select(
+        "stock_code",
+        "decay",
+        (total("orders", F.col("decay")) / F.col("days")).alias("orders_per_day"),
+        (total("units", F.col("decay")) / F.col("days")).alias("units_per_day"),
+        *(total(name, F.lit(0)).alias(name) for name in ("orders", "units", "log_units")),
+        units_at(1).alias("previous_units"),
+        units_at(0).alias("actual_units"),
     )
 
 
-def _trading_days(volumes: dict[int, int], target: int) -> float:
-    """How many full days the history is worth. A day with only stray sales hardly counts."""
-    history = [volume for day, volume in volumes.items() if 1 <= target - day <= HISTORY_DAYS]
-    return sum(history) ** 2 / sum(volume**2 for volume in history) if history else 1.0
+def _trading_days(volumes: Mapping[int, int], target: int, decay: float) -> float:
+    """How many full days the weighted history is worth. A day of stray sales hardly counts."""
+    past = [((target - day) ** -decay, volume) for day, volume in volumes.items() if day < target]
+    total, squares = (sum(weight * volume**power for weight, volume in past) for power in (1, 2))
+    return total**2 / squares if past else 1.0
 
 
-def _expected_units() -> Column:
-    orders, momentum = F.col("orders"), F.col("momentum")
-    rate = (1 - momentum) * orders / F.col("days") + momentum * F.col("previous_orders")
-    typical_size = F.exp(F.try_divide("log_units", orders * _FIXED_POINT))
-    size = F.least(F.try_divide("units", orders), F.col("cap") * typical_size)
-    return F.col("scale") * F.greatest(rate - F.col("discount"), F.lit(0)) * or_zero(size)
+def _likely_units() -> Column:
+    mean_rate = F.col("orders_per_day")
+    rate = F.greatest(mean_rate - F.col("discount"), mean_rate * _LEAST_RATE_SHARE)
+    typical_size = F.exp(F.col("log_units") / (F.col("orders") * _FIXED_POINT))
+    size = F.least(F.col("units") / F.col("orders"), F.col("cap") * typical_size)
+    return F.col("scale") * rate * size
 
 
-def _fit(training: DataFrame) -> dict[str, float]:
+def _fit(histories: DataFrame, volumes: Mapping[int, int], before: int) -> dict[str, float]:
     """The point of the search space with the least absolute error, found in one pass."""
-    for name, values in SEARCH_SPACE.items():
-        training = training.withColumn(name, F.explode(F.lit(values)))
-    error = F.rint(F.abs(_expected_units() - F.col("actual_units")) * 100)
-    ranked = training.groupBy(*SEARCH_SPACE).agg(F.sum(error).alias("error"))
-    best = ranked.orderBy("error", *SEARCH_SPACE).first()
-    return {name: best[name] if best else values[0] for name, values in SEARCH_SPACE.items()}
+    targets = [day for day in volumes if day < before]
+    training = _features(histories, volumes, targets, SEARCH_SPACE["decay"])
+    for name in ("discount", "cap", "scale"):
+        training = training.withColumn(name, F.explode(F.lit(SEARCH_SPACE[name])))
+    error = F.rint(F.abs(_likely_units() - F.col("actual_units")) * 100)
+    points = training.groupBy(*SEARCH_SPACE).agg(F.sum(error).alias("error"))
+    ties = [F.array_position(F.lit(values), F.col(name)) for name, values in SEARCH_SPACE.items()]
+    best = points.orderBy("error", *ties).first()
+    parameters = {name: best[name] if best else values[0] for name, values in SEARCH_SPACE.items()}
+    log.info("forecast parameters: %s", parameters)
+    return parameters
