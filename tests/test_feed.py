@@ -70,3 +70,21 @@ def test_a_backlog_can_be_split_into_loads(spark, inbox, warehouse):
     events = json_feed.stream_json(spark, inbox.path, max_files_per_batch=2)
     run_available(bronze_stage(events, warehouse.bronze))
     assert rows(warehouse.bronze.history().select("rows_written")) == [(None,), (2,), (2,), (1,)]
+
+
+def test_rare_spellings_of_times_numbers_and_line_ends(spark):
+    # These lines are deliberately odd or broken, and made up for the test.
+    times = {
+        "20250308T100030Z": shop.at("10:00:30"),
+        "20250308T1530+0530": shop.at("10:00:00"),
+        "20250308": shop.at("00:00:00"),
+        "2025-03-08T10:00:30,25": shop.at("10:00:30.250"),
+        "2025-03-08T09-01": shop.at("10:00:00"),
+        "2025-03-08T10:": None,
+    }
+    cases = {f'{{"InvoiceNo":"1","InvoiceDate":"{t}"}}': ("1", times[t], None) for t in times}
+    cases['{"InvoiceNo":"1","UnitPrice":1e999}'] = ("1", None, None)
+    for tail in (',"x":1', ',"complete":true}', ',{"x":1}', "] "):
+        cases['{"InvoiceNo":"1"}' + tail] = (None, None, None)
+    events = json_feed.parse_lines(spark.createDataFrame(zip(cases), "line string"), "line")
+    assert rows(events.select("InvoiceNo", "InvoiceDate", "UnitPrice")) == list(cases.values())

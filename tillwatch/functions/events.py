@@ -6,7 +6,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from tillwatch.functions.columns import ColumnOrName, column
-from tillwatch.functions.parsing import iso_timestamp
+from tillwatch.functions.parsing import finite, iso_timestamp
 
 # The top-level keys of a feed event, with their types.
 FEED_FIELDS = {
@@ -26,23 +26,21 @@ _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 def parse_event(line: ColumnOrName, fields: Mapping[str, str] = FEED_FIELDS) -> Column:
     """A struct for ``event_values``; null unless the line is exactly one complete JSON object.
 
-    Spark ignores whatever follows an object. So the line is parsed inside an envelope, whose
-    last key is only reached if the line ends where its object does.
+    Spark ignores whatever follows an object. So the line must be sound both as the value of a key
+    and as the only element of an array. No text after a closing brace passes both tests.
     """
     types = {name: "string" if kind == "timestamp" else kind for name, kind in fields.items()}
-    event = ", ".join(f"`{name}` {kind}" for name, kind in types.items())
+    keys = ", ".join(f"`{name}` {kind}" for name, kind in types.items())
     wrapped = F.concat(F.lit('{"event":'), line, F.lit(',"complete":true}'))
-    envelope = F.from_json(wrapped, f"event struct<{event}>, complete boolean", _STRICT_JSON)
-    return F.get(F.filter(F.array(envelope), lambda parsed: parsed["complete"]), 0)["event"]
+    envelope = F.from_json(wrapped, f"event struct<{keys}>, complete boolean", _STRICT_JSON)
+    event = F.get(F.filter(F.array(envelope), lambda parsed: parsed["complete"]), 0)["event"]
+    return F.when(F.json_array_length(F.concat(F.lit("["), line, F.lit("]"))) == 1, event)
 
 
 def event_values(event: ColumnOrName, fields: Mapping[str, str] = FEED_FIELDS) -> dict[str, Column]:
     """The typed fields of a parsed event; null where a key is missing or its value is unfit."""
-    event = column(event)
-    return {
-        name: iso_timestamp(event[name]) if kind == "timestamp" else event[name]
-        for name, kind in fields.items()
-    }
+    readers = {"timestamp": iso_timestamp, "double": finite, "float": finite}
+    return {name: readers.get(kind, column)(column(event)[name]) for name, kind in fields.items()}
 
 
 def values_as_text(line: ColumnOrName) -> Column:

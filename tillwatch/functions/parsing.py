@@ -10,10 +10,13 @@ from tillwatch.functions.columns import ColumnOrName, column
 
 _BLANK = r"(?U)\A\s*\z"
 _DECIMAL = r"\A\s*[+-]?(\d+(\.\d*)?|\.\d+)([eE][+-]?\d+)?\s*\z"
-_ISO_DATE = r"\d{4}-\d\d-\d\d"
-_ISO_MINUTE = rf"{_ISO_DATE}[T ]\d\d:\d\d"
-_ISO_SECOND = rf"{_ISO_MINUTE}:\d\d(\.\d+)?"
-_ISO_ZONE = r"(Z|[+-]\d\d(:?\d\d)?)"
+_ISO_USUAL = r"\A\d{4}-\d\d-\d\d[T ]\d\d:\d\d:\d\d(\.\d+)?\z"
+
+# Year, month, day, hour, minute, second, fraction and zone, with or without separators.
+_ISO_PARTS = (
+    r"\A(\d{4})-?(\d\d)-?(\d\d)"
+    r"(?:[T ](\d\d)(?::?(\d\d)(?::?(\d\d)(?:[.,](\d+))?)?)?(Z|[+-]\d\d(?::?\d\d)?)?)?\z"
+)
 
 
 def is_blank(text: ColumnOrName) -> Column:
@@ -28,8 +31,12 @@ def whole_number(text: ColumnOrName) -> Column:
 
 def decimal_number(text: ColumnOrName) -> Column:
     """A finite number written in digits, with a point if it has a fraction."""
-    value = column(text).try_cast("double")
-    return F.when(column(text).rlike(_DECIMAL) & (F.abs(value) < float("inf")), value)
+    return F.when(column(text).rlike(_DECIMAL), finite(column(text).try_cast("double")))
+
+
+def finite(number: Column) -> Column:
+    """A number, unless it was too large for its type and became infinite."""
+    return F.when(F.abs(number) < float("inf"), number)
 
 
 def utc_timestamp(text: ColumnOrName, pattern: str) -> Column:
@@ -38,16 +45,10 @@ def utc_timestamp(text: ColumnOrName, pattern: str) -> Column:
 
 
 def iso_timestamp(text: ColumnOrName) -> Column:
-    """An ISO 8601 date or time, in UTC unless it names a zone."""
+    """An ISO 8601 calendar date or time, basic or extended, in UTC unless it names a zone."""
     text = column(text)
-    spelled_out = (
-        F.when(text.rlike(rf"\A{_ISO_SECOND}\z"), F.concat(text, F.lit("Z")))
-        .when(text.rlike(rf"\A{_ISO_SECOND}{_ISO_ZONE}\z"), text)
-        .when(text.rlike(rf"\A{_ISO_MINUTE}\z"), F.concat(text, F.lit(":00Z")))
-        .when(
-            text.rlike(rf"\A{_ISO_MINUTE}{_ISO_ZONE}\z"),
-            F.regexp_replace(text, _ISO_MINUTE, "$0:00"),
-        )
-        .when(text.rlike(rf"\A{_ISO_DATE}\z"), F.concat(text, F.lit("T00:00:00Z")))
-    )
-    return spelled_out.try_cast("timestamp")
+    in_full = F.regexp_replace(text, _ISO_PARTS, "$1-$2-$3T$4:$5:$6.$7\\0$8")
+    in_full = F.regexp_replace(in_full, r"(?<=[T:])(?=[:.])", "00")
+    in_full = F.regexp_replace(in_full, r"\.\d+\z", "$0Z")
+    usual = F.when(text.rlike(_ISO_USUAL), F.concat(text, F.lit("Z")))
+    return usual.when(text.rlike(_ISO_PARTS), in_full).try_cast("timestamp")

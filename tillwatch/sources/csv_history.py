@@ -86,12 +86,19 @@ def scan_csv_typed(spark: SparkSession, path: str, date_pattern: str = DATE_PATT
 
 
 def validate_csv(spark: SparkSession, path: str, preview_rows: int = 5) -> DataFrame:
-    """Check the export's header, log its size, columns and first rows, and return its records."""
-    columns = spark.read.csv(path, header=True, encoding=ENCODING, **_DIALECT).columns
-    if columns and columns != list(EVENT_FIELDS):
-        raise SchemaMismatch(f"{path} has the columns {columns} instead of {list(EVENT_FIELDS)}")
+    """Check every file's header, log the size, columns and first rows, and return the records."""
+    lines = scan_csv_lines(spark, path).where(F.length("csv_bytes") > 0)
+    files = lines.groupBy("line_id.file_path").agg(
+        F.min_by("csv_bytes", "line_id").alias("header"),
+        F.count_if(F.col("csv_bytes") != HEADER.encode(ENCODING)).alias("n_records"),
+    )
+    fault = F.struct("file_path", F.decode("header", ENCODING).alias("header"))
+    unfit = F.min(F.when(F.col("header") != HEADER.encode(ENCODING), fault))
+    n_records, first_unfit = files.agg(F.sum("n_records"), unfit).first()
+    if first_unfit:
+        raise SchemaMismatch("{} starts with {!r} instead of {!r}".format(*first_unfit, HEADER))
+    log.info("%s holds %d records with the columns %s", path, n_records or 0, list(EVENT_FIELDS))
     records = scan_csv_raw(spark, path)
-    log.info("%s holds %d records with the columns %s", path, records.count(), columns)
     for record in records.take(preview_rows):
         log.info("preview: %s", record.asDict())
     return records
