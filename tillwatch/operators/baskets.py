@@ -44,7 +44,8 @@ def co_purchase_groups(
     """Every sold product with the size and smallest code of the group that its links chain into."""
     lines = materialize(sold.select(*LINE_KEY).distinct())
     lines = materialize(with_group_figures(lines, ["invoice_no"], "size", spread_by="stock_code"))
-    products = materialize(_profile(lines, min_shared, min_share))
+    profiles = _profile(lines, min_shared, min_share)
+    products = materialize(profiles.withColumn("id", F.monotonically_increasing_id()))
 
     hub_links = _hub_links(lines, products)
     if hub_links is None:
@@ -131,7 +132,7 @@ def _prefix_links(lines: DataFrame, products: DataFrame, cores: bool) -> DataFra
     members = _join_by_product(lines, products.where("invoices >= need"), best_sellers)
     searched = members.where("size <= size_limit")
     searched = _with_cores(searched) if cores else searched.withColumn("in_core", F.lit(False))
-    candidates = materialize(_candidates(searched))
+    candidates = materialize(_candidates(searched, products))
     aside = members.where("size > size_limit").select(*LINE_KEY)
     lookups = _join_by_product(aside, candidates.where("missing > 0"), best_sellers)
     return candidates.where("missing <= 0").select(*_LINK).union(_confirmed(lookups, lines))
@@ -158,38 +159,38 @@ def _with_cores(members: DataFrame) -> DataFrame:
     return marked.withColumn("in_core", F.col("group_code").eqNullSafe(F.col("core")))
 
 
-def _candidates(members: DataFrame) -> DataFrame:
+def _candidates(members: DataFrame, products: DataFrame) -> DataFrame:
     """Pairs that may be linked, with the number of shared invoices still ``missing``.
 
     ``stock_code`` is the product with the lower size limit. Every shared invoice up to that limit
-    has been counted, so the missing ones can only be among those that it set aside.
+    has been counted, so the missing ones can only be among those that it set aside. Pairs far
+    outnumber lines, so they are counted as plain integers, and only survivors get their codes back.
     """
     most_tiles = F.lit(shuffle_partitions(members.sparkSession))
     tiles = F.least(F.ceil(F.col("size") / LARGE_INVOICE), most_tiles)
-    product = F.struct("size_limit", "stock_code", "aside", "need", "invoices", "group_code")
+    figures = ("invoice_no", "id", "size_limit", "aside", "need", "invoices", "group_code")
     # Each line lies in one tile of its invoice, where the lines outside the core visit it.
-    hosts = members.select(
-        "invoice_no",
-        (F.pmod(F.xxhash64("stock_code"), tiles) + 1).alias("tile"),
-        "in_core",
-        product.alias("host"),
-    )
-    visitors = members.where("not in_core").select(
-        "invoice_no", F.explode(F.sequence(F.lit(1), tiles)).alias("tile"), product.alias("visitor")
-    )
+    own_tile = (F.pmod(F.xxhash64("id"), tiles) + 1).alias("tile")
+    hosts = members.select(*figures, own_tile, "in_core").alias("host")
+    every_tile = F.explode(F.sequence(F.lit(1), tiles)).alias("tile")
+    visitors = members.where("not in_core").select(*figures, every_tile).alias("visitor")
+    host_first = """(
+        host.size_limit < visitor.size_limit
+        or host.size_limit = visitor.size_limit and host.id < visitor.id
+    )"""
+    own_aside = f"if({host_first}, host.aside, visitor.aside)"
     meetings = (
         hosts.join(visitors, ["invoice_no", "tile"])
-        .where("in_core or host < visitor")
-        .where("(host.group_code = visitor.group_code) is not true")
+        .where(f"in_core or {host_first}")
         .where("host.invoices >= visitor.need and visitor.invoices >= host.need")
-        .selectExpr("least(host, visitor) as own", "greatest(host, visitor) as other")
-    )
-    target = F.greatest("own.need", "other.need").alias("target")
-    partner = F.col("other.stock_code").alias("partner")
-    return (
-        meetings.groupBy("own.stock_code", partner, "own.aside", target)
-        .count()
-        .withColumn("missing", F.col("target") - F.col("count"))
-        .where("missing <= aside")
-        .select(*_LINK, "missing")
+        .where("(host.group_code = visitor.group_code) is not true")
+        .selectExpr(
+            f"if({host_first}, host.id, visitor.id) as id",
+            f"if({host_first}, visitor.id, host.id) as partner_id",
+            f"greatest(host.need, visitor.need) - {own_aside} as bar",
+        )
     )
+    survivors = meetings.groupBy("id", "partner_id", "bar").count().where("count >= bar")
+    partners = products.selectExpr("id as partner_id", "stock_code as partner")
+    named = survivors.join(products, "id").join(partners, "partner_id")
+    return named.selectExpr(*_LINK, "bar + aside - count as missing")
