@@ -1,27 +1,29 @@
 """The eight datasets behind the sales dashboard: four cards, three charts and one table."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tillwatch.functions import money
 from tillwatch.operators import alerts, sales
+from tillwatch.operators.windows import KPI_GROUP
+from tillwatch.sources.scratch import materialize
 
 CARDS = ("card_revenue", "card_orders", "card_avg_ticket", "card_alerts")
 
 
 def card_revenue(kpi: DataFrame) -> DataFrame:
     """Total revenue."""
-    return sales.kpi_summary(kpi).select("revenue_total")
+    return kpi.agg(money.total("revenue").alias("revenue_total"))
 
 
 def card_orders(kpi: DataFrame) -> DataFrame:
     """Total orders."""
-    return sales.kpi_summary(kpi).select("orders_total")
+    return kpi.agg(F.sum("n_orders").alias("orders_total"))
 
 
 def card_avg_ticket(kpi: DataFrame) -> DataFrame:
     """Total revenue over total orders, which is not the mean of the rows' own tickets."""
-    ticket = money.average("revenue_total", "orders_total")
-    return sales.kpi_summary(kpi).select(ticket.alias("avg_ticket"))
+    return kpi.agg(money.average(money.total("revenue"), F.sum("n_orders")).alias("avg_ticket"))
 
 
 def card_alerts(reorder: DataFrame) -> DataFrame:
@@ -35,14 +37,16 @@ def revenue_series(kpi: DataFrame) -> DataFrame:
 
 
 def datasets(kpi: DataFrame, reorder: DataFrame) -> dict[str, DataFrame]:
-    """All eight datasets by name."""
+    """All eight datasets by name. Five of them share one aggregation of the KPI table."""
+    sums = money.total("revenue").alias("revenue"), F.sum("n_orders").alias("n_orders")
+    groups = materialize(kpi.groupBy(*KPI_GROUP).agg(*sums))
     return {
-        "card_revenue": card_revenue(kpi),
-        "card_orders": card_orders(kpi),
-        "card_avg_ticket": card_avg_ticket(kpi),
+        "card_revenue": card_revenue(groups),
+        "card_orders": card_orders(groups),
+        "card_avg_ticket": card_avg_ticket(groups),
         "card_alerts": card_alerts(reorder),
         "revenue_per_minute": revenue_series(kpi),
-        "revenue_by_country": sales.revenue_by_country(kpi),
-        "guest_split": sales.guest_split(kpi),
+        "revenue_by_country": sales.revenue_by_country(groups),
+        "guest_split": sales.guest_split(groups),
         "top_alerts": alerts.top_alerts(reorder),
     }
