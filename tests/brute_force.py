@@ -124,6 +124,7 @@ class Layers:
     def __init__(self):
         self.tables = {"bronze": [], "silver": [], "kpi": [], "reorder": []}
         self.remembered = {}
+        self.n_late = 0
         self.open = {layer: defaultdict(list) for layer in GOLD_WINDOWS}
         self.silver_mark = self.gold_mark = datetime.min
 
@@ -132,6 +133,7 @@ class Layers:
         self.tables["bronze"] += [[line] for line in lines]
         valid = [line for line in lines if is_valid(line)]
         on_time = [line for line in valid if line["invoice_date"] > self.silver_mark]
+        self.n_late += len(valid) - len(on_time)
         fresh = [line for line in first_per_key(on_time) if key_of(line) not in self.remembered]
         self.tables["silver"] += [[line] for line in fresh]
         day = timedelta(hours=24)
@@ -140,9 +142,10 @@ class Layers:
         self.remembered = {
             key: until for key, until in self.remembered.items() if until > self.silver_mark
         }
-        self._aggregate(fresh)
+        self.aggregate(fresh)
 
-    def _aggregate(self, lines: list[dict]) -> None:
+    def aggregate(self, lines: list[dict]) -> None:
+        """Run one pass of gold alone."""
         reached = [line["invoice_date"] - timedelta(seconds=30) for line in lines]
         before, self.gold_mark = self.gold_mark, max([self.gold_mark, *reached])
         for layer, size in GOLD_WINDOWS.items():
@@ -156,14 +159,24 @@ class Layers:
             self.tables[layer] += [windows.pop(key) for key in closed]
 
 
+def daily_deliveries(data_dir: str) -> list[tuple]:
+    """Each ingest date with its received lines, in their order of arrival."""
+    events = sorted(read_table(data_dir, "order_events"), key=lambda row: row["arrival_id"])
+    return sorted(grouped(events, lambda row: row["ingested_at"].date()).items())
+
+
+def in_feed_order(events: list[tuple]) -> list[dict]:
+    """Feed events as lines, sorted so that the repeat which silver keeps comes first."""
+    order = ("invoice_date", "quantity", "unit_price", "customer_id", "country", "description")
+    lines = map(named, events)
+    return sorted(lines, key=lambda line: [(line[name] is not None, line[name]) for name in order])
+
+
 def layer_totals(*deliveries: list[tuple]) -> Counter:
     """Rows, units and revenue per layer and country, after one pass for each list of events."""
-    order = ("invoice_date", "quantity", "unit_price", "customer_id", "country", "description")
     layers = Layers()
     for events in deliveries:
-        lines = [named(event) for event in events]
-        lines.sort(key=lambda line: [(line[name] is not None, line[name]) for name in order])
-        layers.deliver(lines)
+        layers.deliver(in_feed_order(events))
     totals = Counter()
     for layer, table in layers.tables.items():
         for country, found in grouped(table, lambda row: row[0]["country"]).items():

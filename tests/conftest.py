@@ -30,16 +30,23 @@ def spark(tmp_path_factory):
     session.stop()
 
 
+def supplied_dir(name):
+    """A folder of supplied tables."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.exit("set TEST_DATA_DIR to the folder that holds sf0.001 and sf0.01")
+    return os.path.join(os.environ["TEST_DATA_DIR"], name)
+
+
 @pytest.fixture(scope="session")
 def sample_dir():
     """The smallest supplied data folder."""
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
+    return supplied_dir("sf0.001")
 
 
 @pytest.fixture(scope="session")
 def medium_dir():
     """A supplied data folder that is large enough to measure estimates and models."""
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+    return supplied_dir("sf0.01")
 
 
 @pytest.fixture(scope="session")

@@ -75,6 +75,20 @@ def test_a_rebuild_and_a_watch_give_the_streamed_tables(spark, tillwatch, feed,
         assert bag(Warehouse(spark, str(tmp_path / name)).reorder.read()) == expected
 
 
+def test_upserts_start_from_the_rows_of_a_rebuild(spark, tillwatch, root, sample_dir, tmp_path):
+    tillwatch("--database", "cli_rebuilt", "rebuild", root, tmp_path)
+    stock = f"{sample_dir}/stock_levels.parquet"
+    tillwatch("--database", "cli_rebuilt", "upsert", tmp_path, "--stock", stock)
+    expected = bag(Warehouse(spark, str(root)).table("stock_status").read())
+    assert expected and bag(spark.table("cli_rebuilt.live_stock_current")) == expected
+
+
+def test_a_run_can_take_one_layer(spark, tillwatch, feed, tmp_path):
+    tillwatch("--database", "cli_layer", "run", feed, tmp_path, "--layer", "bronze")
+    tables = Warehouse(spark, str(tmp_path)).layers
+    assert [layer for layer, table in tables.items() if table.head()] == ["bronze"]
+
+
 def test_a_copy_of_the_csv_file_gives_the_same_feed(spark, tillwatch, csv_file, feed, tmp_path):
     copy = tmp_path / "elsewhere.csv"
     copy.write_bytes(csv_file.read_bytes())

@@ -54,6 +54,15 @@ def test_validation_refuses_another_header(spark, tmp_path):
         csv_history.validate_csv(spark, str(tmp_path))
 
 
+def test_validation_checks_the_header_of_every_file(spark, tmp_path):
+    # The file with swapped columns is made up for the test.
+    swapped = "InvoiceNo,StockCode,Description,UnitPrice,InvoiceDate,Quantity,CustomerID,Country"
+    (tmp_path / "1.csv").write_text(csv_history.HEADER + "\n1,A,MUG,2,,1.5,,UK" * 9)
+    (tmp_path / "2.csv").write_text(f"{swapped}\n2,A,MUG,1.5,,2,,UK")
+    with pytest.raises(SchemaMismatch, match="2.csv"):
+        csv_history.validate_csv(spark, str(tmp_path))
+
+
 def test_an_unbalanced_quote_leaves_other_lines_alone(spark, tmp_path):
     # The broken lines are made up for the test.
     data_dir = shop.write_tables(tmp_path, history=['1,A,"OPEN,2', '2,B,SO"SO,3', "3,C,FINE,4"])
@@ -95,8 +104,9 @@ def test_export_writes_one_json_lines_file_per_batch(spark, awkward_dir, tmp_pat
     export = FeedExport(Folder(spark, str(tmp_path)))
     jobs.export_replay(raw.history_lines(spark, awkward_dir), export)
 
-    files = sorted(Path(export.current().path).glob("*/*.json"))
-    assert [path.parent.name for path in files] == ["batch_no=1", "batch_no=2"]
+    files = sorted(Path(export.current().path).glob("*.json"))
+    n_records = len(brute_force.csv_records(awkward_dir))
+    assert [path.read_bytes().count(b"\n") for path in files] == [50, n_records - 50]
     events = [json.loads(text) for text in files[0].read_bytes().splitlines()]
     assert all(list(event) == list(EVENT_FIELDS) for event in events)
     assert {type(event["CustomerID"]) for event in events} == {int, type(None)}

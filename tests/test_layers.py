@@ -5,15 +5,21 @@ from datetime import datetime, timedelta
 
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import functions as F
 
 from tests import brute_force, shop
+from tests.brute_force import daily_deliveries
 from tests.results import bag, rows
 from tests.shop import at, line
 from tillwatch.operators.reconciliation import reconcile
 from tillwatch.plans import runs, silver
 from tillwatch.rules import Rules
+from tillwatch.schemas import LINE_KEY
+from tillwatch.session import default_setting
+from tillwatch.sources import key_runs, raw
 from tillwatch.sources.json_feed import stream_json
 from tillwatch.streaming.continuous import ContinuousRun
+from tillwatch.streaming.deliveries import Deliveries
 from tillwatch.streaming.layers import run_feed
 from tillwatch.streaming.silver import SilverStage
 from tillwatch.streaming.stage import run_available
@@ -58,11 +64,6 @@ def sizes(warehouse):
     return [warehouse.spark.table(table.name).count() for table in warehouse.layers.values()]
 
 
-def daily_deliveries(data_dir):
-    events = sorted(shop.read_table(data_dir, "order_events"), key=lambda row: row["arrival_id"])
-    return sorted(brute_force.grouped(events, lambda row: row["ingested_at"].date()).items())
-
-
 @pytest.mark.parametrize("rules", [Rules(), Rules(keep_first_arrival=False, exact_counts=True)])
 def test_three_passes_worked_by_hand(spark, inbox, warehouse, rules):
     def run_pass():
@@ -165,12 +166,14 @@ def test_silver_treats_its_bounds_as_reached(spark, inbox, warehouse):
     assert warehouse.silver.commit(3).notes["late_rows"] == "1"
 
 
-def test_a_zero_date_does_not_block_silver(spark, inbox, warehouse):
+def test_a_zero_date_is_reported_and_does_not_block_silver(spark, inbox, warehouse, caplog):
     stage = SilverStage(stream_json(spark, inbox.path), warehouse.silver)
     for invoice, time in [("1", datetime.min), ("2", at("10:00"))]:
         land(inbox, [line(invoice, "A", time)])
         run_available(stage)
     assert warehouse.silver.read().count() == 2
+    assert [warehouse.silver.commit(n).notes["rows_before_1970"] for n in (1, 2)] == ["1", "0"]
+    assert "1 sales are dated before 1970" in caplog.text
 
 
 def test_a_small_batch_finds_its_repeats_among_many_remembered_keys(spark, inbox, warehouse):
@@ -182,14 +185,48 @@ def test_a_small_batch_finds_its_repeats_among_many_remembered_keys(spark, inbox
     assert bag(invoices) == Counter((str(invoice),) for invoice in range(201))
 
 
-def test_silver_consults_only_recent_loads(spark, inbox, warehouse):
+def test_silver_reports_the_keys_that_it_remembers_even_after_compaction(spark, inbox, warehouse):
     stage = SilverStage(stream_json(spark, inbox.path), warehouse.silver)
     state_rows = []
     for day in range(1, 7):
         land(inbox, [line(str(day), "A", at("12:00", day))])
         run_available(stage)
         state_rows.append(int(warehouse.silver.head().notes["state_rows"]))
-    assert state_rows == [1, 2, 3, 3, 3, 3]
+        if day == 4:
+            warehouse.silver.compact()
+    assert state_rows == [1, 2, 2, 2, 2, 2]
+
+
+def test_silver_is_the_same_when_its_keys_come_from_sorted_runs(
+    spark, awkward_dir, warehouse, monkeypatch
+):
+    for name, value in {"FAN_IN": 2, "RUN_ROWS": 1, "SMALL_BATCH_RATIO": 0}.items():
+        monkeypatch.setattr(key_runs, name, value)
+    deliveries = Deliveries(raw.order_events(spark, awkward_dir), F.expr("arrival_id div 560"))
+    deliveries.feed(SilverStage(deliveries.stream, warehouse.silver))
+
+    events = sorted(shop.read_table(awkward_dir, "order_events"), key=lambda row: row["arrival_id"])
+    layers = brute_force.Layers()
+    for lines in brute_force.grouped(events, lambda row: row["arrival_id"] // 560).values():
+        layers.deliver(lines)
+    kept = [(*brute_force.key_of(row), row["invoice_date"]) for (row,) in layers.tables["silver"]]
+    assert bag(warehouse.silver.read().select(*LINE_KEY, "event_time")) == Counter(kept)
+    assert warehouse.silver.head().notes["state_rows"] == str(len(layers.remembered))
+    assert warehouse.silver.folder.count("*/_keys/run-4-7") == 1
+
+
+def test_a_long_idle_stretch_loses_no_report(spark, inbox, warehouse):
+    land(inbox, THREE_FILES[0])
+    with (
+        default_setting(spark, "spark.sql.streaming.numRecentProgressUpdates", "2"),
+        ContinuousRun(stream_json(spark, inbox.path), warehouse, QUICK) as run,
+    ):
+        for _ in range(3):
+            run.await_arrival()
+        for query in spark.streams.active:
+            assert not any(report.numInputRows for report in query.recentProgress)
+    batches = run.progress.read().collect()
+    assert len(batches) == 6 and all(row.duration_ms for row in batches)
 
 
 def test_timed_triggers_build_the_same_tables_and_report_every_batch(spark, inbox, warehouse):
@@ -199,6 +236,7 @@ def test_timed_triggers_build_the_same_tables_and_report_every_batch(spark, inbo
             land(inbox, lines)
             run.await_arrival()
             run.record_progress()
+        assert sizes(warehouse) == [17, 9, 4, 6]
 
     assert not spark.streams.active
     assert sizes(warehouse) == [17, 9, 4, 6]

@@ -9,11 +9,17 @@ from tests.results import bag, run_sql
 from tillwatch.plans import inputs, sql
 from tillwatch.rules import Rules
 from tillwatch.schemas import SchemaMismatch
-from tillwatch.sources import raw
+from tillwatch.sources import layout, raw
 from tillwatch.sources.warehouse import RulesChanged
 from tillwatch.streaming.deliveries import Deliveries
 from tillwatch.streaming.drill import run_until_crash
-from tillwatch.streaming.layers import bronze_stage, kpi_stage, reorder_stage, run_feed
+from tillwatch.streaming.layers import (
+    bronze_stage,
+    kpi_stage,
+    reorder_stage,
+    run_feed,
+    silver_stage,
+)
 from tillwatch.streaming.silver import SilverStage
 from tillwatch.streaming.stage import ProgressMismatch, run_available
 from tillwatch.streaming.upserts import CorrectedKpiStage, StockStatusStage
@@ -104,15 +110,15 @@ def test_a_table_without_its_progress_is_refused(clean, warehouse):
 def test_progress_without_its_table_is_refused(received, warehouse):
     next(iter(received))
     run_available(bronze_stage(received.stream, warehouse.bronze))
-    shutil.rmtree((warehouse.bronze.folder / "generation-0").path)
+    shutil.rmtree((warehouse.bronze.folder / layout.generation_of(0)).path)
     with pytest.raises(ProgressMismatch, match="lacks batches"):
         bronze_stage(received.stream, warehouse.bronze).start()
 
 
-def test_a_stream_does_not_add_to_a_table_built_in_batch(spark, received, warehouse, awkward_dir):
+def test_the_state_store_does_not_take_over_built_silver(spark, received, warehouse, awkward_dir):
     warehouse.silver.replace(inputs.silver(spark, awkward_dir))
-    with pytest.raises(ProgressMismatch, match="progress is missing"):
-        SilverStage(received.stream, warehouse.silver).start()
+    with pytest.raises(ProgressMismatch, match="built in batch"):
+        silver_stage(received.stream, warehouse.silver, Rules(keep_first_arrival=False))
 
 
 def test_silver_and_gold_refuse_a_stream_that_does_not_fit(received, clean, warehouse):

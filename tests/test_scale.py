@@ -3,9 +3,10 @@
 from types import SimpleNamespace
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from tillwatch.plans import audits, bronze, demand, kpis, sales, silver, stock
-from tillwatch.session import settings, streaming_settings
+from tillwatch.session import default_setting, settings, streaming_settings
 from tillwatch.sources.scratch import materialize, scratch_folder, temporary_scratch
 
 BATCH_QUERIES = (
@@ -31,24 +32,50 @@ def plan_of(capsys):
     return explain
 
 
-def cluster_session(conf):
+@pytest.fixture
+def all_plans(spark, plan_of, monkeypatch):
+    """Gives a query's final plan, after those of all that it stores or collects on the way."""
+    frames = []
+
+    def spy(owner, name, frame_of):
+        original = getattr(owner, name)
+
+        def record(self, *arguments):
+            frames.append(frame_of(self))
+            return original(self, *arguments)
+
+        monkeypatch.setattr(owner, name, record)
+
+    spy(DataFrameWriter, "parquet", lambda writer: writer._df)
+    spy(type(spark.range(0)), "collect", lambda frame: frame)
+
+    def explain(query, data_dir, mode="simple"):
+        result = query(spark, data_dir)
+        return [plan_of(frame, mode) for frame in [*frames, result]]
+
+    return explain
+
+
+def cluster_session(conf, master="yarn"):
     """A stand-in for a session on a cluster."""
-    context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
+    context = SimpleNamespace(master=master, getCheckpointDir=lambda: None)
     return SimpleNamespace(conf=conf, sparkContext=context)
 
 
 @pytest.mark.parametrize("query", BATCH_QUERIES)
-def test_no_cross_joins_and_no_python_workers(spark, sample_dir, plan_of, query):
-    plan = plan_of(query(spark, sample_dir))
+def test_no_cross_joins_and_no_python_workers(sample_dir, all_plans, query):
+    plan = "".join(all_plans(query, sample_dir))
     assert not [name for name in ("Cartesian", "NestedLoop", "Python", "Pandas") if name in plan]
 
 
-def test_a_report_scans_once_with_its_filters_and_columns_pushed_down(spark, sample_dir, plan_of):
-    lines = plan_of(sales.total_units(spark, sample_dir), "formatted").splitlines()
-    (filters,) = [line for line in lines if line.startswith("PushedFilters")]
-    (columns,) = [line for line in lines if line.startswith("ReadSchema")]
-    assert "GreaterThan(quantity,0)" in filters and "IsNotNull(invoice_date)" in filters
-    assert "description" not in columns and "source_file" not in columns
+def test_a_report_and_its_two_probes_push_filters_and_columns_down(sample_dir, all_plans):
+    plans = all_plans(sales.total_units, sample_dir, "formatted")
+    assert len(plans) == 3
+    for plan in plans:
+        (filters,) = {line for line in plan.splitlines() if line.startswith("PushedFilters")}
+        (columns,) = {line for line in plan.splitlines() if line.startswith("ReadSchema")}
+        assert "GreaterThan(quantity,0)" in filters and "IsNotNull(invoice_date)" in filters
+        assert "description" not in columns and "source_file" not in columns
 
 
 @pytest.mark.parametrize(
@@ -74,9 +101,10 @@ def test_a_block_removes_its_own_scratch_folders_and_no_others(spark):
     assert kept.count() == 10
 
 
-def test_a_cluster_never_falls_back_on_a_local_folder():
+@pytest.mark.parametrize("master", ["yarn", "local-cluster[2,1,1024]"])
+def test_a_cluster_never_falls_back_on_a_local_folder(master):
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
-        scratch_folder(cluster_session({}), "rows")
+        scratch_folder(cluster_session({}, master), "rows")
 
 
 def test_a_cluster_keeps_state_off_the_heap_unless_told_otherwise():
@@ -90,3 +118,12 @@ def test_stream_settings_do_not_outlast_the_start(spark):
     with settings(spark, streaming_settings(spark)):
         assert spark.conf.getAll != before
     assert spark.conf.getAll == before
+
+
+def test_a_default_setting_lasts_while_it_is_used_and_yields_to_the_session(spark):
+    key, own_key = "spark.sql.parquet.outputTimestampType", "spark.sql.shuffle.partitions"
+    with default_setting(spark, key, "TIMESTAMP_MICROS"), default_setting(spark, own_key, "1"):
+        with default_setting(spark, key, "TIMESTAMP_MICROS"):
+            assert spark.conf.get(own_key) == "8"
+        assert spark.conf.get(key) == "TIMESTAMP_MICROS"
+    assert (spark.conf.get(key, None), spark.conf.get(own_key)) == (None, "8")

@@ -102,7 +102,7 @@ def test_a_streamed_table_cannot_be_replaced(spark, table):
 
 
 def test_compaction_leaves_few_files_and_the_same_rows(spark, table):
-    table.append(numbers(spark, 0, 100), split_by=F.col("id") % 20)
+    table.append(numbers(spark, 0, 100).coalesce(1).repartition(20))
     assert table.file_count() >= 20
     for _ in range(2):
         table.compact()
@@ -111,7 +111,7 @@ def test_compaction_leaves_few_files_and_the_same_rows(spark, table):
 
 
 def test_compaction_is_abandoned_if_rows_are_missing(spark, table):
-    before = table.append(numbers(spark, 0, 100), split_by=F.col("id") % 2)
+    before = table.append(numbers(spark, 0, 100).repartition(2))
     next(Path(table.folder.path).rglob("*.parquet")).unlink()
     with pytest.raises(RuntimeError, match="instead of 100"):
         table.compact()

@@ -3,7 +3,6 @@
 import argparse
 import logging
 import math
-import time
 from collections.abc import Callable, Sequence
 from contextlib import nullcontext
 from datetime import UTC, datetime, timedelta
@@ -16,14 +15,13 @@ from tillwatch.operators import ordering
 from tillwatch.plans.catalog import QUERIES
 from tillwatch.reports import REPORTS
 from tillwatch.rules import DEFAULT_RULES, Rules
-from tillwatch.session import PARQUET_TIMES
 from tillwatch.sources.csv_history import scan_csv_lines, validate_csv
 from tillwatch.sources.files import Folder
 from tillwatch.sources.json_feed import FeedExport
 from tillwatch.sources.scratch import temporary_scratch
 from tillwatch.sources.warehouse import DEFAULT_DATABASE, Warehouse
-from tillwatch.streaming.continuous import TRIGGER_INTERVAL, ContinuousRun
-from tillwatch.streaming.layers import feed_events, run_feed
+from tillwatch.streaming.continuous import TRIGGER_INTERVAL, keep_running
+from tillwatch.streaming.layers import LAYERS, feed_events, run_feed
 from tillwatch.streaming.upserts import run_upserts
 
 log = logging.getLogger(__name__)
@@ -38,7 +36,7 @@ def main(argv: Sequence[str] | None = None) -> None:
     logging.getLogger("tillwatch").setLevel(logging.INFO)
     builder = SparkSession.builder.appName("tillwatch").config("spark.sql.session.timeZone", "UTC")
     is_borrowed = SparkSession.getActiveSession() is not None
-    spark = builder.config(map=PARQUET_TIMES).getOrCreate()
+    spark = builder.getOrCreate()
     with nullcontext() if is_borrowed else spark, temporary_scratch():
         result = args.command(spark, args)
         if result is not None:
@@ -67,18 +65,14 @@ def _backfill(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
 
 def _run(spark: SparkSession, args: argparse.Namespace) -> None:
     """Carry new feed files through bronze, silver and gold, then stop."""
-    run_feed(spark, args.input, args.root, args.database, args.rules, args.max_files)
+    layers = args.layer or LAYERS
+    run_feed(spark, args.input, args.root, args.database, args.rules, args.max_files, layers)
 
 
 def _watch(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Keep all layers running on a timer."""
     warehouse, interval = _warehouse(spark, args), timedelta(seconds=args.interval)
-    deadline = time.monotonic() + args.seconds
-    with ContinuousRun(feed_events(args.input, warehouse), warehouse, interval) as run:
-        while time.monotonic() < deadline:
-            run.await_arrival()
-            run.record_progress()
-    return run.progress.read()
+    return keep_running(feed_events(args.input, warehouse), warehouse, interval, args.seconds)
 
 
 def _upsert(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -87,18 +81,13 @@ def _upsert(spark: SparkSession, args: argparse.Namespace) -> None:
 
 
 def _quarantine(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
-    """Store the bronze rows that the cleaning rules reject, and count them by reason."""
-    warehouse = _warehouse(spark, args)
-    return jobs.quarantine_rejects(warehouse.bronze.read(), warehouse).groupBy("reason").count()
+    """Check that silver and the quarantine add up to bronze, and count dropped rows by reason."""
+    return jobs.audit_quarantine(_warehouse(spark, args))
 
 
 def _rebuild(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Build silver and gold in batch from another warehouse's bronze table."""
-    warehouse = _warehouse(spark, args)
-    silver = jobs.rebuild_silver(Warehouse(spark, args.source).bronze.read(), warehouse)
-    jobs.rebuild_gold(silver, warehouse)
-    for table in (warehouse.kpi, warehouse.reorder):
-        warehouse.register(table)
+    """Build all layers in batch from another warehouse's bronze; the streams can then go on."""
+    jobs.rebuild_warehouse(Warehouse(spark, args.source).bronze.read(), _warehouse(spark, args))
 
 
 def _publish(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
@@ -188,6 +177,7 @@ def _parser() -> argparse.ArgumentParser:
     add("backfill", _backfill, "csv", "root")
     run = add("run", _run, "input", "root")
     run.add_argument("--max-files", type=int, help="most files in one bronze load")
+    run.add_argument("--layer", action="append", choices=LAYERS, help="run only this; repeatable")
     watch = add("watch", _watch, "input", "root")
     watch.add_argument("--interval", type=float, default=TRIGGER_INTERVAL.total_seconds())
     watch.add_argument("--seconds", type=float, default=math.inf, help="stop after about this long")

@@ -1,21 +1,35 @@
 """Batch jobs that write warehouse tables. Each can be rerun: it replaces what it wrote before."""
 
 import logging
+from collections.abc import Callable
 from datetime import datetime, timedelta
 from functools import partial, reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillwatch.functions import clock
 from tillwatch.operators import dashboard, inventory, ordering, quality, rollups, sales, windows
-from tillwatch.operators.cleaning import clean_orders, is_valid, with_arrival_id, with_event_time
+from tillwatch.operators.cleaning import (
+    as_silver,
+    clean_orders,
+    dedup_lines,
+    is_valid,
+    valid_lines,
+    with_arrival_id,
+    with_event_time,
+)
 from tillwatch.operators.profiles import duplicate_keys
 from tillwatch.schemas import EVENT_FIELDS
 from tillwatch.session import in_parallel
+from tillwatch.sources.bookmark import Bookmark
 from tillwatch.sources.csv_history import split_records, type_records
 from tillwatch.sources.json_feed import FeedExport
 from tillwatch.sources.scratch import materialize
+from tillwatch.sources.table import Table
 from tillwatch.sources.warehouse import Warehouse
+from tillwatch.streaming.layers import OPEN_FROM
+from tillwatch.streaming.silver import handover_notes
 
 log = logging.getLogger(__name__)
 
@@ -32,29 +46,65 @@ def check_unique_lines(silver: DataFrame) -> None:
         raise CheckFailed(f"{repeated} invoice and product pairs occur more than once in silver")
 
 
+def check_rows_add_up(n_received: int, n_kept: int, n_rejected: int) -> None:
+    """Log what became of the received rows, and fail unless each was either kept or rejected."""
+    log.info("of %d rows, silver keeps %d and rejects %d", n_received, n_kept, n_rejected)
+    if n_kept + n_rejected != n_received:
+        raise CheckFailed(f"{n_kept} kept and {n_rejected} rejected rows are not {n_received}")
+
+
+def rebuild_warehouse(backlog: DataFrame, warehouse: Warehouse) -> None:
+    """Build all layers in batch from received rows, such that the streams can carry on from there.
+
+    It leaves the watermark, remembered keys and open windows that streaming the rows at once would.
+    """
+    stored = warehouse.bronze.replace(backlog)
+    bronze = warehouse.bronze.read()
+    kept = materialize(dedup_lines(valid_lines(bronze)))
+    notes = handover_notes(bronze, warehouse.rules.silver_delay)
+    dropped = quality.dropped_rows(bronze, kept, is_late=F.lit(False))
+    in_parallel(
+        warehouse.spark,
+        [
+            partial(warehouse.silver.replace, as_silver(kept), notes),
+            partial(warehouse.quarantine.replace, dropped),
+        ],
+    )
+    Bookmark(warehouse.bronze, warehouse.silver).advance(to=stored)
+    rebuild_gold(warehouse.silver.read(), warehouse)
+    warehouse.register_layers()
+
+
 def rebuild_silver(bronze: DataFrame, warehouse: Warehouse) -> DataFrame:
     """Write silver anew from all of bronze, and return it as read back by name.
 
     Unlike the stream, a rebuild drops no line as late and removes repeats however far apart.
     """
-    return warehouse.publish("silver", _in_time_order(clean_orders(bronze)))
-
-
-def _in_time_order(silver: DataFrame) -> DataFrame:
-    """Sort each file by event time, without a shuffle, so that a date filter skips most of it."""
-    return silver.sortWithinPartitions("event_time")
+    return warehouse.publish("silver", clean_orders(bronze))
 
 
 def rebuild_gold(silver: DataFrame, warehouse: Warehouse) -> None:
-    """Write both gold tables anew from stored silver lines: closed windows, exact counts."""
+    """Write both gold tables anew from stored silver lines: closed windows, exact counts.
+
+    Each table notes where its open windows begin, so that a stream can go on from there.
+    """
     rules, latest = warehouse.rules, windows.latest_event_time(silver)
+    reached = clock.shift(clock.literal(latest), -rules.gold_delay)
+
+    def write(table: Table, rows: DataFrame, size: timedelta) -> Callable:
+        closed = windows.closed_windows(rows, latest, rules.gold_delay)
+        notes = {OPEN_FROM: F.unix_micros(clock.window_start(reached, size))}
+        return partial(table.replace, closed, notes)
+
     kpi = windows.kpi_window(silver, rules.kpi_window, exact=True)
     demand = windows.reorder_window(silver, rules.reorder_window, rules.min_units, rules.min_orders)
-    writes = [
-        partial(table.replace, windows.closed_windows(rows, latest, rules.gold_delay))
-        for table, rows in ((warehouse.kpi, kpi), (warehouse.reorder, demand))
-    ]
-    in_parallel(warehouse.spark, writes)
+    in_parallel(
+        warehouse.spark,
+        [
+            write(warehouse.kpi, kpi, rules.kpi_window),
+            write(warehouse.reorder, demand, rules.reorder_window),
+        ],
+    )
 
 
 def publish_kpi_minute(kpi: DataFrame, warehouse: Warehouse) -> DataFrame:
@@ -85,31 +135,43 @@ def refresh_dashboard(warehouse: Warehouse) -> DataFrame:
 
 
 def quarantine_rejects(bronze: DataFrame, warehouse: Warehouse) -> DataFrame:
-    """Write the rows that silver drops to ``quarantine``, and check that all rows add up."""
+    """Write the rows that a rebuild of silver drops to ``rebuild_rejects``, and check their number.
+
+    Each repeat names the line that is kept in its place. The streams drop other rows than a rebuild
+    does, and keep their own ``quarantine``.
+    """
     bronze = with_arrival_id(bronze)
     repeated = materialize(quality.repeated_keys(bronze))
-    rejected = warehouse.publish("quarantine", quality.rejected_lines(bronze, repeated))
-    n_rejected = warehouse.table("quarantine").head().table_rows
+    rejected = warehouse.publish("rebuild_rejects", quality.rejected_lines(bronze, repeated))
     n_received, n_valid = with_event_time(bronze).agg(F.count("*"), F.count_if(is_valid())).first()
     n_kept = n_valid - (repeated.agg(F.sum(F.col("n_rows") - 1)).first()[0] or 0)
-    log.info("of %d rows, silver keeps %d and rejects %d", n_received, n_kept, n_rejected)
-    if n_kept + n_rejected != n_received:
-        raise CheckFailed(f"{n_kept} kept and {n_rejected} rejected rows are not {n_received}")
+    check_rows_add_up(n_received, n_kept, rejected.count())
     return rejected
 
 
-def backfill_history(lines: DataFrame, warehouse: Warehouse) -> DataFrame:
-    """Clean CSV lines into ``history_silver``, and write and return ``history_daily_kpis``.
+def audit_quarantine(warehouse: Warehouse) -> DataFrame:
+    """Check that stored silver and quarantine add up to stored bronze, and count the reasons."""
+    tables = warehouse.bronze, warehouse.silver, warehouse.quarantine
+    check_rows_add_up(*(table.read().count() for table in tables))
+    return warehouse.quarantine.read().groupBy("reason").count().orderBy(F.desc("count"), "reason")
 
-    Sales keep their own dates, which the streams would drop as late. Among repeats the line that
-    comes first in the export is kept.
-    """
-    bronze = (
+
+def clean_history(lines: DataFrame) -> DataFrame:
+    """The silver rows of CSV lines. Among repeats the first in the export is kept."""
+    return clean_orders(
         type_records(split_records(lines))
         .withColumnsRenamed({"line_id": "arrival_id", "file_name": "source_file"})
         .withColumn("ingested_at", F.current_timestamp())
     )
-    silver = warehouse.publish("history_silver", _in_time_order(clean_orders(bronze)))
+
+
+def backfill_history(lines: DataFrame, warehouse: Warehouse) -> DataFrame:
+    """Clean CSV lines into ``history_silver``, and write and return ``history_daily_kpis``.
+
+    Sales keep their own dates, which the streams would drop as late.
+    """
+    in_time_order = clean_history(lines).sortWithinPartitions("event_time")
+    silver = warehouse.publish("history_silver", in_time_order)
     return warehouse.publish("history_daily_kpis", rollups.daily_kpis(silver))
 
 
@@ -127,4 +189,5 @@ def export_replay(
     shuffled = ordering.seeded_shuffle(records, "line_id", seed)
     batched = ordering.assign_batches(shuffled, "shuffle_rank", batch_size, max_batches)
     events = ordering.rebase_event_time(batched, "InvoiceDate", start, step)
-    return export.replace(events.select("batch_no", *EVENT_FIELDS))
+    exported = export.replace(events.select("batch_no", *EVENT_FIELDS), batch_size)
+    return exported.select(ordering.batch_at("InvoiceDate", start, step).alias("batch_no"), "*")

@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import TimestampType
 
-from tillwatch.functions.clock import instant
+from tillwatch.functions.clock import instant, literal
 from tillwatch.functions.money import line_amount
 from tillwatch.functions.parsing import iso_timestamp
 from tillwatch.operators.ordering import number_rows
@@ -19,6 +19,7 @@ from tillwatch.operators.skew import thin_repeats
 from tillwatch.operators.windows import latest_event_time, watermark
 from tillwatch.rules import CANCELLATION_PREFIX, GUEST_ID, Rules
 from tillwatch.schemas import EVENT_FIELDS, LINE_KEY
+from tillwatch.sources.scratch import materialize
 
 # The tests that a valid line passes, in order, each under the name of its failure.
 QUALITY_RULES = {
@@ -119,6 +120,17 @@ def dedup_lines(
     return lines.withColumn("_place", place).where(F.col("_place") == 1).drop("_place")
 
 
+def sales_and_cancellations(bronze: DataFrame) -> DataFrame:
+    """The clean lines, and the cancelled ones by their absolute quantity and otherwise alike."""
+    quantity = F.col("quantity").cast("long")
+    return (
+        with_event_time(bronze)
+        .withColumn("quantity", F.when(is_cancellation(), F.abs(quantity)).otherwise(quantity))
+        .where(is_valid(waived=["cancellation"]))
+        .transform(dedup_lines)
+    )
+
+
 def with_arrival_id(bronze: DataFrame) -> DataFrame:
     """Number feed lines in ``FEED_ORDER``, for the audits that refer to single lines."""
     if "arrival_id" in bronze.columns:
@@ -163,11 +175,11 @@ def clean_orders(bronze: DataFrame, delay: timedelta = Rules.silver_delay) -> Da
 
 
 def latest_sale_time(bronze: DataFrame, probe_rows: int = 32) -> datetime | None:
-    """The latest event time in ``clean_orders(bronze)``, usually without deduplicating it all.
+    """The latest event time in ``clean_orders(bronze)``, without deduplicating it all.
 
     The newest valid line may be a repeat that silver drops, so the keys of the newest
     ``probe_rows`` valid lines are deduplicated on their own. If a survivor is as new as the
-    oldest probed line, no other line can beat it. Otherwise the whole table decides.
+    oldest probed line, no other line can beat it. Otherwise the keys of all newer lines decide.
     """
     valid = valid_lines(bronze)
     newest = valid.orderBy(F.desc("event_time")).limit(probe_rows)
@@ -177,4 +189,7 @@ def latest_sale_time(bronze: DataFrame, probe_rows: int = 32) -> datetime | None
         return None
     probed = valid.where(F.col("invoice_no").isin(invoices) & F.col("stock_code").isin(codes))
     latest = latest_event_time(dedup_lines(probed))
-    return latest if latest >= instant(oldest) else latest_event_time(dedup_lines(valid))
+    if latest >= instant(oldest):
+        return latest
+    rivals = valid.where(F.col("event_time") >= literal(latest)).select(*LINE_KEY).distinct()
+    return latest_event_time(dedup_lines(valid.join(materialize(rivals), list(LINE_KEY), "semi")))

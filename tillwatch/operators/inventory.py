@@ -1,6 +1,7 @@
 """Stock left per product, from its sales and a sheet of opening stock."""
 
 from datetime import timedelta
+from functools import partial, reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -35,14 +36,34 @@ def _reaches(units: ColumnOrName, percent: Column | int) -> Column:
 
 
 def product_sales(silver: DataFrame) -> DataFrame:
-    """Each product's sales to date. Batch, or a stream in update mode.
+    """Each product's sales to date.
 
-    Silver has one line per invoice and product, so a product's lines are its orders.
+    Streamed silver can hold an invoice's line twice. Its units then count again, but not its order.
     """
-    return silver.groupBy("stock_code").agg(
+    return _per_product(silver, F.count_distinct("invoice_no"))
+
+
+def added_sales(sales: DataFrame, silver: DataFrame, new_orders: DataFrame) -> DataFrame:
+    """The ``product_sales`` of the products in some more lines, from the figures before them.
+
+    ``new_orders`` has a row for each invoice and product of those lines that was not counted yet.
+    """
+    as_lines = {
+        "units_sold_total": "quantity",
+        "gross_revenue": "total_amount",
+        "last_event_time": "event_time",
+    }
+    earlier = sales.join(silver.select("stock_code").distinct(), "stock_code", "semi")
+    parts = earlier.withColumnsRenamed(as_lines), new_orders.withColumn("orders_count", F.lit(1))
+    rows = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), parts, silver)
+    return _per_product(rows, F.sum("orders_count"))
+
+
+def _per_product(lines: DataFrame, n_orders: Column) -> DataFrame:
+    return lines.groupBy("stock_code").agg(
         F.max("description").alias("description"),
         F.sum("quantity").alias("units_sold_total"),
-        F.count("*").alias("orders_count"),
+        n_orders.alias("orders_count"),
         money.total("total_amount").alias("gross_revenue"),
         F.max("event_time").alias("last_event_time"),
     )
@@ -143,17 +164,20 @@ def alerts_with_stock_left(
 ) -> DataFrame:
     """Each reorder alert with the stock left at its window's end, and how long that would last.
 
-    The running total is taken over reorder rows, of which even the best seller has only one per
-    window and country, however many lines it sold.
+    The running total is taken per product and day, where even the best seller has only one row per
+    window and country. Its earlier days are carried in from daily totals.
     """
-    up_to_window = (
-        Window.partitionBy("stock_code")
-        .orderBy("window_start")
-        .rangeBetween(Window.unboundedPreceding, Window.currentRow)
-    )
-    running = reorder.withColumn("sold_so_far", F.sum("units_sold").over(up_to_window))
+    rows = materialize(reorder.drop("window_end", "n_orders", "revenue"))
+    rows = rows.withColumn("day", clock.window_start("window_start", clock.DAY))
+    days = rows.groupBy("stock_code", "day").agg(F.sum("units_sold").alias("units"))
+    up_to_day = F.sum("units").over(Window.partitionBy("stock_code").orderBy("day"))
+    carries = days.select("stock_code", "day", (up_to_day - F.col("units")).alias("carried"))
+    in_day = Window.partitionBy("stock_code", "day").orderBy("window_start")
     return (
-        with_opening_stock(running.where("is_alert"), stock, default_stock)
+        rows.withColumn("in_day", F.sum("units_sold").over(in_day))
+        .where("is_alert")
+        .join(with_opening_stock(carries, stock, default_stock), ["stock_code", "day"])
+        .withColumn("sold_so_far", F.col("carried") + F.col("in_day"))
         .withColumn("stock_left", _stock_left("sold_so_far"))
         .select("window_start", *DEMAND_GROUP, "units_sold", "sold_so_far", "stock_left")
         .withColumn("windows_of_cover", F.expr("stock_left div units_sold"))

@@ -3,7 +3,7 @@
 from collections.abc import Sequence
 from datetime import UTC, datetime, timedelta
 
-from pyspark.sql import DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from tillwatch.functions import clock
@@ -79,3 +79,9 @@ def rebase_event_time(
     elapsed = (F.col("batch_no") - 1) * clock.micros(step)
     time = F.timestamp_micros(F.unix_micros(clock.literal(start)) + elapsed)
     return batched.withColumn(name, time)
+
+
+def batch_at(time: str, start: datetime = REPLAY_START, step: timedelta = BATCH_STEP) -> Column:
+    """The ``batch_no`` to which ``rebase_event_time`` gave this time."""
+    elapsed = F.unix_micros(time) - F.unix_micros(clock.literal(start))
+    return F.call_function("div", elapsed, F.lit(clock.micros(step))) + 1

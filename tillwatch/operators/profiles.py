@@ -1,13 +1,13 @@
 """Control totals and spot checks for the layer tables."""
 
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Mapping, Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillwatch.functions import money
-from tillwatch.functions.columns import column, or_zero
+from tillwatch.functions import clock, money
+from tillwatch.functions.columns import column
 from tillwatch.schemas import EVENT_FIELDS, LINE_KEY
 
 # The columns that hold each layer's units and money. Bronze is unpriced, so it has neither.
@@ -59,12 +59,12 @@ def duplicate_keys(rows: DataFrame, keys: Sequence[str] = LINE_KEY) -> DataFrame
     return rows.groupBy(*keys).agg(F.count("*").alias("n_rows")).where(F.col("n_rows") > 1)
 
 
-def layer_totals(layers: Mapping[str, DataFrame]) -> DataFrame:
-    """Rows, units and revenue of each layer's table, per country."""
-    rows = [_measures(layer, table, "country") for layer, table in layers.items()]
+def layer_totals(layers: Mapping[str, DataFrame], keys: Sequence[str] = ("country",)) -> DataFrame:
+    """Rows, units and revenue of each layer's table, per country or per other columns."""
+    rows = [_measures(layer, table, *keys) for layer, table in layers.items()]
     return (
         reduce(DataFrame.union, rows)
-        .groupBy("layer", "country")
+        .groupBy("layer", *keys)
         .agg(
             F.count("*").alias("n_rows"),
             F.sum("units").alias("units_sold"),
@@ -73,25 +73,13 @@ def layer_totals(layers: Mapping[str, DataFrame]) -> DataFrame:
     )
 
 
-def layer_growth(additions: Iterable[tuple[str | None, str, DataFrame]]) -> DataFrame:
-    """Each table's rows and revenue after every pass, from ``(date, layer, rows added)``."""
-    passes = [
-        _measures(layer, rows).agg(
-            F.lit(day).cast("date").alias("pass_date"),
-            F.lit(layer).alias("layer"),
-            F.count("*").alias("n_rows"),
-            or_zero(money.total("amount")).alias("revenue"),
-        )
-        for day, layer, rows in additions
-    ]
-    so_far = Window.partitionBy("layer").orderBy("pass_date")
-    revenue = F.sum(money.cents("revenue")).over(so_far) / 100
-    return reduce(DataFrame.union, passes).withColumns(
-        {
-            "n_rows": F.sum("n_rows").over(so_far),
-            "revenue": F.when(F.col("layer").isin(*LAYER_MEASURES), revenue),
-        }
-    )
+def hourly_layer_totals(layers: Mapping[str, DataFrame]) -> DataFrame:
+    """``layer_totals`` of silver and gold per UTC hour and country."""
+    hourly = {}
+    for layer, table in layers.items():
+        time = "event_time" if layer == "silver" else "window_start"
+        hourly[layer] = table.withColumn("hour_start", clock.window_start(time, clock.HOUR))
+    return layer_totals(hourly, ["hour_start", "country"])
 
 
 def _measures(layer: str, table: DataFrame, *keys: str) -> DataFrame:

@@ -5,8 +5,9 @@ from functools import reduce
 from itertools import accumulate
 from operator import and_, or_
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tillwatch.functions import clock, money
 from tillwatch.functions.columns import only_if
@@ -15,7 +16,7 @@ from tillwatch.functions.parsing import is_blank
 from tillwatch.operators import cleaning
 from tillwatch.operators.skew import hot_keys, salted_join
 from tillwatch.operators.windows import DEMAND_GROUP
-from tillwatch.schemas import LINE_KEY
+from tillwatch.schemas import EVENT_FIELDS, LINE_KEY
 
 # The funnel's columns, each with the last quality rule that its rows have passed.
 FUNNEL_STEPS = {
@@ -64,15 +65,8 @@ def rejected_lines(bronze: DataFrame, repeated: DataFrame) -> DataFrame:
     A repeat has the reason ``duplicate`` and names the line kept in its place. ``repeated`` is
     the stored result of ``repeated_keys``.
     """
-    failures = [
-        F.when(~F.expr(test).eqNullSafe(True), reason)
-        for reason, test in cleaning.QUALITY_RULES.items()
-    ]
-    invalid = (
-        cleaning.with_event_time(bronze)
-        .withColumn("reason", F.coalesce(*failures))
-        .where(F.col("reason").isNotNull())
-    )
+    judged = cleaning.with_event_time(bronze).withColumn("reason", _failed_rule())
+    invalid = judged.where(F.col("reason").isNotNull())
     valid = cleaning.valid_lines(bronze)
     floods = hot_keys(repeated, LINE_KEY, "n_rows")
     repeats = (
@@ -83,6 +77,26 @@ def rejected_lines(bronze: DataFrame, repeated: DataFrame) -> DataFrame:
     return invalid.unionByName(repeats, allowMissingColumns=True).drop("event_time")
 
 
+def dropped_rows(bronze: DataFrame, kept: DataFrame, is_late: Column) -> DataFrame:
+    """The bronze rows that are not among the ``kept`` valid lines, whole, each with its ``reason``.
+
+    That is the first quality rule that it fails, else ``late``, else ``duplicate``.
+    """
+    rows = cleaning.with_event_time(bronze)
+    reason = F.coalesce(_failed_rule(), F.when(is_late, "late"), F.lit("duplicate"))
+    return rows.exceptAll(kept.select(rows.columns)).withColumn("reason", reason).drop("event_time")
+
+
+def quarantine_schema(bronze: DataFrame) -> StructType:
+    """The columns of ``dropped_rows``."""
+    return bronze.withColumnsRenamed(EVENT_FIELDS).withColumn("reason", F.lit("")).schema
+
+
+def _failed_rule() -> Column:
+    tests = cleaning.QUALITY_RULES.items()
+    return F.coalesce(*(F.when(~F.expr(test).eqNullSafe(True), reason) for reason, test in tests))
+
+
 def quality_funnel(bronze: DataFrame) -> DataFrame:
     """Per ingest date and country, how many rows are left after each rule in turn."""
     group = [clock.utc_date("ingested_at").alias("ingest_date"), "country"]
@@ -140,14 +154,7 @@ def net_revenue(bronze: DataFrame) -> DataFrame:
     A cancellation counts by its absolute quantity, and is otherwise cleaned like a sale.
     """
     cancelled = cleaning.is_cancellation()
-    quantity = F.col("quantity").cast("long")
-    lines = (
-        cleaning.with_event_time(bronze)
-        .withColumn("quantity", F.when(cancelled, F.abs(quantity)).otherwise(quantity))
-        .where(cleaning.is_valid(waived=["cancellation"]))
-        .transform(cleaning.dedup_lines)
-        .transform(cleaning.with_line_amount)
-    )
+    lines = cleaning.with_line_amount(cleaning.sales_and_cancellations(bronze))
     products = lines.groupBy("stock_code").agg(
         F.sum(only_if(~cancelled, "quantity")).alias("units_sold"),
         money.total(only_if(~cancelled, "total_amount")).alias("gross_revenue"),

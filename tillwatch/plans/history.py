@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillwatch import jobs
-from tillwatch.operators import ordering
+from tillwatch.operators import customers, ordering
 from tillwatch.sources import csv_history, raw
 from tillwatch.sources.json_feed import FeedExport
 from tillwatch.sources.scratch import scratch_folder
@@ -50,3 +50,14 @@ def replay_batches_by_time(spark: SparkSession, data_dir: str) -> DataFrame:
     ranked = ordering.number_rows(events, [F.asc_nulls_last("invoice_date"), "arrival_id"], "rank")
     batched = ordering.assign_batches(ranked.drop("invoice_date"), "rank")
     return ordering.rebase_event_time(batched, "replay_time")
+
+
+def customer_rfm_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the table that grades each customer by recency, frequency and spend, and return it."""
+    scores = customers.rfm_scores(jobs.clean_history(raw.history_lines(spark, data_dir)))
+    return Warehouse.scratch(spark, "customers").publish("customer_rfm", scores)
+
+
+def customer_cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each month's new customers, how many buy in each later month and what they spend."""
+    return customers.cohort_retention(jobs.clean_history(raw.history_lines(spark, data_dir)))

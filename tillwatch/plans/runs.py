@@ -1,19 +1,31 @@
 """End-to-end runs through all layers."""
 
+from datetime import date, timedelta
+from itertools import count
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tillwatch import jobs
-from tillwatch.operators.profiles import layer_growth, layer_totals
+from tillwatch.functions import clock
+from tillwatch.operators.profiles import hourly_layer_totals, layer_totals
+from tillwatch.operators.windows import line_totals
 from tillwatch.plans import inputs
+from tillwatch.saved_sql import OVERVIEW_COLUMNS, refresh_saved_reports
 from tillwatch.sources import json_feed, raw
 from tillwatch.sources.files import Folder
 from tillwatch.sources.json_feed import FeedExport
 from tillwatch.sources.scratch import scratch_folder
+from tillwatch.sources.table import Table
 from tillwatch.sources.warehouse import Warehouse
 from tillwatch.streaming.continuous import ContinuousRun
 from tillwatch.streaming.deliveries import Deliveries
-from tillwatch.streaming.layers import layer_stages, run_feed, run_layers
-from tillwatch.streaming.stage import check_caught_up
+from tillwatch.streaming.growth import GrowthLog
+from tillwatch.streaming.layers import LAYERS, feed_events, run_feed, run_layers
+from tillwatch.streaming.stage import Stage, following, run_available, unchanged
+
+# Stored deliveries follow each other at once, so their streams need not wait long.
+_REPLAY_TRIGGER = timedelta(milliseconds=500)
 
 
 def feed_to_gold_run(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -40,16 +52,101 @@ def layers_restart_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """Restart all layers for each ingest date, and show every table's size after every pass."""
     deliveries = Deliveries.daily(raw.order_events(spark, data_dir), "ingested_at")
     warehouse = Warehouse.scratch(spark, "restarts")
-    stages = layer_stages(deliveries.stream, warehouse)
-    # An undated, empty first entry gives the result its columns even if nothing is delivered.
-    additions = [(None, "bronze", warehouse.bronze.read())]
+    growth = GrowthLog(warehouse, "pass_date string")
     for pass_date in deliveries:
-        before = {layer: table.head().version for layer, table in warehouse.layers.items()}
-        run_layers(stages)
-        for layer, table in warehouse.layers.items():
-            additions.append((pass_date, layer, table.read(since=before[layer] + 1)))
-    check_caught_up(*stages.values())
-    return layer_growth(additions).where("pass_date is not null")
+        run_layers(deliveries.stream, warehouse)
+        growth.note(pass_date)
+    with unchanged(*warehouse.layers.values()):
+        run_layers(deliveries.stream, warehouse)
+    return growth.read().withColumn("pass_date", F.col("pass_date").cast("date"))
+
+
+def single_layer_run(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run each layer by itself, reorder only once, and show all tables after every run."""
+    lines, inbox = raw.feed_lines(spark, data_dir), scratch_folder(spark, "inbox")
+    day = clock.utc_date("landed_at").cast("string")
+    warehouse = Warehouse.scratch(spark, "single")
+    growth, numbers = GrowthLog(warehouse, "run_no long, ran string"), count(1)
+
+    def run(layer: str) -> None:
+        with unchanged(*(table for name, table in warehouse.layers.items() if name != layer)):
+            run_layers(events, warehouse, [layer])
+        growth.note(next(numbers), layer)
+
+    inbox.create()
+    events = feed_events(inbox.path, warehouse)
+    for (landed_on,) in sorted(lines.select(day).distinct().collect()):
+        json_feed.land_lines(lines.where(day == landed_on), inbox)
+        for layer in ("bronze", "silver", "kpi"):
+            run(layer)
+    run("reorder")
+    existing = {layer: table for layer, table in warehouse.layers.items() if table.head()}
+    with unchanged(*existing.values()):
+        run_layers(events, warehouse, existing)
+    return growth.read()
+
+
+def rebuild_go_live_run(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Build all layers from the first two ingest dates, stream the rest, and total them by hour."""
+    events, day = raw.order_events(spark, data_dir), clock.utc_date("ingested_at")
+    first_days = events.select(F.unix_date(day).alias("day")).distinct().orderBy("day").take(2)
+    is_backlog = F.unix_date(day).isin([row.day for row in first_days])
+    warehouse = Warehouse.scratch(spark, "go_live")
+    jobs.rebuild_warehouse(events.where(is_backlog), warehouse)
+    deliveries = Deliveries(events.where(~is_backlog), day)
+    for _ in deliveries:
+        run_layers(deliveries.stream, warehouse)
+    with unchanged(*warehouse.layers.values()):
+        run_layers(deliveries.stream, warehouse)
+    return hourly_layer_totals({layer: warehouse.layers[layer].read() for layer in LAYERS[1:]})
+
+
+def live_sql_reports(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Keep all layers running, and answer the saved SQL reports by name after every ingest date."""
+    deliveries = Deliveries.daily(raw.order_events(spark, data_dir), "ingested_at")
+    warehouse, stock = Warehouse.scratch(spark, "live"), raw.stock_levels(spark, data_dir)
+    overviews = []
+    with ContinuousRun(deliveries.stream, warehouse, _REPLAY_TRIGGER) as run:
+        for pass_date in deliveries:
+            run.await_arrival()
+            seen = refresh_saved_reports(warehouse, stock).first()
+            jobs.check_rows_add_up(seen.bronze_rows, seen.silver_rows, seen.quarantined_rows)
+            overviews.append((date.fromisoformat(pass_date), *seen))
+    return spark.createDataFrame(overviews, f"pass_date date, {OVERVIEW_COLUMNS}")
+
+
+def new_reader_catchup_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load silver day by day, compact it, add a second reader, and total what each one received."""
+    loads = Deliveries.daily(inputs.silver(spark, data_dir), "bronze_ingested_at")
+    warehouse = Warehouse.scratch(spark, "readers")
+    silver = warehouse.silver
+    readers = {name: warehouse.table(f"{name}_reader") for name in ("existing", "new")}
+
+    def received(lines: DataFrame, reader: str, pass_date: str | None) -> DataFrame:
+        labels = F.lit(reader).alias("reader"), F.lit(pass_date).cast("date").alias("pass_date")
+        return lines.select(*labels, "stock_code", "quantity", "total_amount")
+
+    def read_on(reader: str, pass_date: str) -> None:
+        def stage(lines: DataFrame, table: Table) -> Stage:
+            return Stage(received(lines, reader, pass_date), table)
+
+        run_available(following(silver, readers[reader], stage))
+
+    for reader, table in readers.items():
+        table.prepare(received(loads.stream, reader, None).schema)
+    compact_after = min(3, len(loads))
+    for load_no, pass_date in enumerate(loads, start=1):
+        write = silver.replace if load_no == 1 else silver.append
+        write(loads.delivered(pass_date))
+        read_on("existing", pass_date)
+        if load_no == compact_after:
+            silver.compact()
+            silver.discard_replaced()
+        if load_no >= compact_after:
+            read_on("new", pass_date)
+    key = ["reader", "pass_date", "stock_code"]
+    stored = readers["existing"].read().union(readers["new"].read())
+    return stored.groupBy(*key).agg(*line_totals()).select(*key, "n_lines", "units_sold", "revenue")
 
 
 def dashboard_refresh(spark: SparkSession, data_dir: str) -> DataFrame:

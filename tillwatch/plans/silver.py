@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillwatch import jobs
 from tillwatch.functions import clock
-from tillwatch.operators import cleaning, profiles, quality
+from tillwatch.operators import cleaning, orders, profiles, quality
 from tillwatch.plans import inputs
 from tillwatch.schemas import LINE_KEY
 from tillwatch.sources import raw
@@ -74,6 +74,11 @@ def net_revenue_by_product(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.net_revenue(raw.order_events(spark, data_dir))
 
 
+def cancellation_matching(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each cancellation with the one sale it most likely undoes, and the units it takes back."""
+    return orders.match_cancellations(raw.order_events(spark, data_dir))
+
+
 def spelling_variants(spark: SparkSession, data_dir: str) -> DataFrame:
     """The product codes and countries that are a more common one, spelled another way."""
     return quality.spelling_variants(inputs.silver(spark, data_dir))

@@ -136,6 +136,13 @@ history AS (
            fields[8] AS Country
     FROM history_fields
 ),
+history_silver AS (
+    SELECT *, (100 * round((Quantity * UnitPrice)::VARCHAR::DECIMAL(38, 20), 2))::BIGINT AS cents
+    FROM history
+    WHERE InvoiceNo NOT LIKE 'C%' AND Quantity > 0 AND UnitPrice > 0
+        AND replace(StockCode, ' ', '') <> '' AND InvoiceDate IS NOT NULL
+    QUALIFY line_id = min(line_id) OVER (PARTITION BY InvoiceNo, StockCode)
+),
 feed_objects AS (
     -- DuckDB would accept a comma before the closing brace.
     SELECT file_name,

@@ -1,13 +1,7 @@
 SELECT InvoiceDate::DATE AS sale_date, Country AS country, CustomerID IS NULL AS is_guest,
        count(DISTINCT InvoiceNo) AS n_orders,
        count(*) AS n_lines,
-       sum((100 * round((Quantity * UnitPrice)::VARCHAR::DECIMAL(38, 20), 2))::BIGINT) / 100
-           AS revenue,
+       sum(cents) / 100 AS revenue,
        sum(Quantity)::BIGINT AS units_sold
-FROM (
-    SELECT * FROM history
-    WHERE InvoiceNo NOT LIKE 'C%' AND Quantity > 0 AND UnitPrice > 0
-        AND replace(StockCode, ' ', '') <> '' AND InvoiceDate IS NOT NULL
-    QUALIFY line_id = min(line_id) OVER (PARTITION BY InvoiceNo, StockCode)
-)
+FROM history_silver
 GROUP BY ALL

@@ -6,6 +6,7 @@ from tillwatch import jobs
 from tillwatch.models.demand_forecast import forecast_next_day
 from tillwatch.operators import inventory
 from tillwatch.plans import inputs
+from tillwatch.schemas import LINE_KEY
 from tillwatch.sources import raw
 from tillwatch.sources.scratch import materialize
 from tillwatch.sources.warehouse import Warehouse
@@ -13,7 +14,7 @@ from tillwatch.streaming.deliveries import Deliveries
 from tillwatch.streaming.upserts import StockStatusStage
 
 # The silver columns that a product's sales are computed from.
-_SALES_COLUMNS = ("stock_code", "description", "quantity", "total_amount", "event_time")
+_SALES_COLUMNS = (*LINE_KEY, "description", "quantity", "total_amount", "event_time")
 
 
 def stock_status(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -23,12 +23,15 @@ class Rules:
 
     Attributes:
         extra_fields: Further feed keys for bronze to keep, each with its Spark type.
+        max_file_age: A feed file that is this much older than the newest is skipped, and its name
+            is forgotten. By default none is, so that a late upload still loads.
         silver_delay: How far behind the newest sale a line may be and still enter silver.
         keep_first_arrival: Among repeats in one batch, keep the first. If off, any one is kept,
-            and keys live in Spark's state store instead of being read from silver for each batch.
+            keys live in Spark's state store, and there is no quarantine.
         gold_delay: How long after its end, in event time, a gold window stays open.
         kpi_window: Length of a sales KPI window.
         reorder_window: Length of a demand window.
+        order_gap: The longest pause between two lines of one order.
         exact_counts: Count a KPI window's orders and customers exactly instead of by sketch.
         min_units: Units that a demand window needs to raise a reorder alert.
         min_orders: Orders that a demand window needs to raise a reorder alert.
@@ -37,11 +40,13 @@ class Rules:
     """
 
     extra_fields: tuple[tuple[str, str], ...] = ()
+    max_file_age: timedelta = timedelta(days=36500)
     silver_delay: timedelta = timedelta(hours=24)
     keep_first_arrival: bool = True
     gold_delay: timedelta = timedelta(seconds=30)
     kpi_window: timedelta = timedelta(minutes=1)
     reorder_window: timedelta = timedelta(minutes=2)
+    order_gap: timedelta = timedelta(minutes=5)
     exact_counts: bool = False
     min_units: int = 12
     min_orders: int = 2

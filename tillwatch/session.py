@@ -1,5 +1,6 @@
 """Helpers around the caller's Spark session."""
 
+from collections import Counter
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
@@ -12,18 +13,19 @@ from pyspark.sql import SparkSession
 T = TypeVar("T")
 
 # Spark's default Parquet type for times has no statistics, so a filter could not skip old files.
-PARQUET_TIMES = {"spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS"}
+PARQUET_TIMES = ("spark.sql.parquet.outputTimestampType", "TIMESTAMP_MICROS")
 
 _STREAM_NEEDS = {
     # Closed windows are written by a batch without input.
     "spark.sql.streaming.noDataMicroBatches.enabled": "true",
     # A timed run learns from the reports of idle triggers that it has caught up.
-    "spark.sql.streaming.noDataProgressEventInterval": "1s",
-    **PARQUET_TIMES,
+    "spark.sql.streaming.noDataProgressEventInterval": "100ms",
+    # The lines of one huge order are merged in every task before they meet in one.
+    "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true",
 }
 
 # State is kept off the heap, and only its changes are uploaded with each batch.
-_CLUSTER_STREAM_DEFAULTS = {
+CLUSTER_STREAM_DEFAULTS = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
@@ -41,11 +43,12 @@ _LOCAL_STREAM_DEFAULTS = {
 _LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
 
 _settings_lock = RLock()
+_default_users: Counter[tuple[SparkSession, str]] = Counter()
 
 
 def is_local(spark: SparkSession) -> bool:
-    """Whether all of Spark runs on this machine."""
-    return spark.sparkContext.master.startswith("local")
+    """Whether all of Spark runs in this one process."""
+    return spark.sparkContext.master.partition("[")[0] == "local"
 
 
 def shuffle_partitions(spark: SparkSession) -> int:
@@ -70,6 +73,28 @@ def settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
                     spark.conf.set(key, value)
 
 
+@contextmanager
+def default_setting(spark: SparkSession, key: str, value: str) -> Iterator[None]:
+    """Apply a setting that the session does not have, while any such ``with`` block lasts.
+
+    Unlike ``settings``, it lets other threads work meanwhile.
+    """
+    with _settings_lock:
+        is_ours = (spark, key) in _default_users or spark.conf.get(key, None) is None
+        if is_ours:
+            _default_users[spark, key] += 1
+            spark.conf.set(key, value)
+    try:
+        yield
+    finally:
+        with _settings_lock:
+            if is_ours:
+                _default_users[spark, key] -= 1
+                if not _default_users[spark, key]:
+                    del _default_users[spark, key]
+                    spark.conf.unset(key)
+
+
 def batch_file_listings(spark: SparkSession) -> None:
     """Have Spark list many small files with a few tasks per core, instead of one task per file.
 
@@ -81,7 +106,7 @@ def batch_file_listings(spark: SparkSession) -> None:
 
 def streaming_settings(spark: SparkSession) -> dict[str, str]:
     """The settings that a stream is started under: those it needs, and defaults for its host."""
-    defaults = _LOCAL_STREAM_DEFAULTS if is_local(spark) else _CLUSTER_STREAM_DEFAULTS
+    defaults = _LOCAL_STREAM_DEFAULTS if is_local(spark) else CLUSTER_STREAM_DEFAULTS
     values = {key: spark.conf.get(key, value) for key, value in defaults.items()} | _STREAM_NEEDS
     if is_local(spark):
         # Each state partition costs a file per batch, and more than one per core gains nothing.

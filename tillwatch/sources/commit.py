@@ -19,7 +19,10 @@ class Commit:
 
     Attributes:
         columns: The table's schema, in Spark's JSON form.
-        generation: The version at which the table was last written whole.
+        generation: The version at which the table was last replaced or compacted.
+        replaced_at: The version at which it was last replaced.
+        dated_by: The time column by whose UTC date the files are partitioned, if any.
+        carried: The dates that the last compaction left alone, each with its older generation.
         batch_id: The last micro-batch loaded so far; ``None`` if no stream has fed the table.
         notes: Facts recorded by the writer. Each stands until a later load states it anew.
     """
@@ -28,6 +31,9 @@ class Commit:
     columns: dict
     version: int = 0
     generation: int = 0
+    replaced_at: int = 0
+    dated_by: str | None = None
+    carried: dict[str, int] = field(default_factory=dict)
     rows_written: int | None = None
     table_rows: int = 0
     batch_id: int | None = None
@@ -35,9 +41,9 @@ class Commit:
     committed_at: str | None = None
 
     @classmethod
-    def first(cls, schema: StructType) -> "Commit":
+    def first(cls, schema: StructType, dated_by: str | None) -> "Commit":
         """The version that creates a table."""
-        return cls("CREATE TABLE", schema.toNullable().jsonValue())
+        return cls("CREATE TABLE", schema.toNullable().jsonValue(), dated_by=dated_by)
 
     @property
     def schema(self) -> StructType:
@@ -58,9 +64,17 @@ class Commit:
             rows_written=None,
         )
 
-    def next_generation(self, operation: str, schema: StructType | None = None) -> "Commit":
-        """A following version that writes the table whole."""
-        return replace(self.next(operation, schema), generation=self.version + 1, table_rows=0)
+    def replacement(self, schema: StructType) -> "Commit":
+        """A following version that starts over with other rows."""
+        planned = self.next("REPLACE TABLE", schema)
+        start = {"generation": planned.version, "replaced_at": planned.version}
+        return replace(planned, **start, carried={}, table_rows=0, notes={})
+
+    def compaction(self, n_read: int, n_written: int, carried: dict[str, int]) -> "Commit":
+        """A following version that rewrites all but the carried dates."""
+        planned = self.next("OPTIMIZE")
+        sizes = {"rows_written": n_written, "table_rows": self.table_rows - n_read}
+        return replace(planned, generation=planned.version, carried=carried, **sizes)
 
     def after_writing(self, n_rows: int, notes: dict[str, str | None]) -> "Commit":
         """This version with its rows counted in. If a number was planned, it must be that one."""

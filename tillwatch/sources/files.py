@@ -3,7 +3,7 @@
 Publishing relies on an atomic folder rename, as Spark's own streaming checkpoints do.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Container, Iterator
 from contextlib import contextmanager
 from uuid import uuid4
 
@@ -42,6 +42,21 @@ class Folder:
         """The sorted names of the entries that match a glob pattern."""
         return sorted(entry.getPath().getName() for entry in self._glob(pattern))
 
+    def last_name(self, pattern: str) -> str | None:
+        """The last of ``names``, without fetching the others."""
+        entries = self._glob(pattern)
+        return entries[-1].getPath().getName() if entries else None
+
+    def last_in_series(self, name_of: Callable[[int], str], first: int) -> int:
+        """The last number in a gapless series of entries after ``first``, without a listing."""
+        last, step = first, 1
+        while step:
+            if (self / name_of(last + step)).exists():
+                last, step = last + step, 2 * step
+            else:
+                step //= 2
+        return last
+
     def numbers(self, prefix: str) -> list[int]:
         """The numbers of the entries named ``<prefix><number>``, in rising order."""
         return sorted(int(name.removeprefix(prefix)) for name in self.names(f"{prefix}[0-9]*"))
@@ -88,7 +103,7 @@ class Folder:
             raise OSError(f"could not move {self.path} to {target.path}")
 
     @contextmanager
-    def publishing(self, name: str) -> Iterator["Folder"]:
+    def publishing(self, name: str) -> Iterator["NewFolder"]:
         """Yield a hidden folder to fill, which appears complete under ``name`` afterwards.
 
         If the block fails, the hidden folder is removed and nothing appears.
@@ -100,6 +115,7 @@ class Folder:
         except Exception:
             draft.discard()
             raise
+        draft.path = (self / name).path
 
     def _glob(self, pattern: str):
         system, path = (self / pattern)._resolve()
@@ -121,3 +137,10 @@ class NewFolder(Folder):
         """Remove the folder with all that was written into it."""
         system, path = self._resolve()
         system.delete(path, True)
+
+    def discard_all_but(self, kept: Container[str]) -> None:
+        """Remove what was written into the folder, except for the entries of these names."""
+        for name in self.names():
+            if name not in kept:
+                system, path = (self / name)._resolve()
+                system.delete(path, True)

@@ -1,6 +1,7 @@
 """The live order feed: folders of JSON Lines files, one event to a line."""
 
 from collections.abc import Mapping
+from datetime import timedelta
 from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -9,12 +10,10 @@ from pyspark.sql import functions as F
 from tillwatch.functions.columns import ColumnOrName
 from tillwatch.functions.events import FEED_FIELDS, event_values, parse_event
 from tillwatch.functions.parsing import is_blank
+from tillwatch.rules import Rules
 from tillwatch.session import batch_file_listings, shuffle_partitions
 from tillwatch.sources.files import Folder
 
-# Spark skips files that are over a week older than the newest one. A late upload must still load.
-_ANY_FILE_AGE = "36500d"
-
 _NAMED_FILE = r"/file=_([^/]*)/[^/]+\z"
 
 
@@ -70,20 +69,27 @@ def stream_json(
     path: str,
     fields: Mapping[str, str] = FEED_FIELDS,
     max_files_per_batch: int | None = None,
+    max_file_age: timedelta = Rules.max_file_age,
 ) -> DataFrame:
     """The events of every file that appears at or below ``path``, each read once, with lineage."""
     batch_file_listings(spark)
-    reader = spark.readStream.options(recursiveFileLookup=True, maxFileAge=_ANY_FILE_AGE)
+    age = f"{max_file_age // timedelta(seconds=1)}s"
+    reader = spark.readStream.options(recursiveFileLookup=True, maxFileAge=age)
     if max_files_per_batch:
         reader = reader.option("maxFilesPerTrigger", max_files_per_batch)
     return parse_lines(with_lineage(reader.text(path, lineSep="\n")), "value", fields)
 
 
-def write_jsonl_batches(events: DataFrame, path: str) -> None:
-    """Write one UTF-8 JSON Lines file per ``batch_no``, with ISO times and explicit nulls."""
-    by_batch = events.repartition(shuffle_partitions(events.sparkSession), "batch_no")
-    writer = by_batch.write.options(ignoreNullFields=False, timeZone="UTC", maxRecordsPerFile=0)
-    writer.partitionBy("batch_no").json(path)
+def write_jsonl_batches(events: DataFrame, path: str, batch_size: int) -> None:
+    """Write one UTF-8 JSON Lines file per ``batch_no``, with ISO times and explicit nulls.
+
+    All batches but the last must have ``batch_size`` rows. Each task writes a sorted range of whole
+    batches and starts a new file after that many rows, so the files sort in the order of batches.
+    """
+    ranges = events.repartitionByRange(shuffle_partitions(events.sparkSession), "batch_no")
+    in_order = ranges.sortWithinPartitions("batch_no").drop("batch_no")
+    writer = in_order.write.options(ignoreNullFields=False, timeZone="UTC")
+    writer.option("maxRecordsPerFile", batch_size).json(path)
 
 
 class FeedExport:
@@ -100,13 +106,13 @@ class FeedExport:
         """The folder of the newest complete export."""
         return self.folder / f"export-{self._newest()}"
 
-    def replace(self, events: DataFrame) -> DataFrame:
-        """Make these batched events the current export, and return them as read back from it."""
+    def replace(self, events: DataFrame, batch_size: int) -> DataFrame:
+        """Make these batched events the current export, and read them back without ``batch_no``."""
         with self.folder.publishing(f"export-{self._newest() + 1}") as draft:
-            write_jsonl_batches(events, draft.path)
+            write_jsonl_batches(events, draft.path, batch_size)
         spark = self.folder.spark
         batch_file_listings(spark)
-        return spark.read.schema(events.schema).json(self.current().path).select(events.columns)
+        return spark.read.schema(events.drop("batch_no").schema).json(self.current().path)
 
     def _newest(self) -> int:
         return max(self.folder.numbers("export-"), default=0)

@@ -52,11 +52,12 @@ def materialize(rows: DataFrame) -> DataFrame:
 
 
 def _shared_root(spark: SparkSession) -> str:
+    """The configured folder. A session in one process may do with Spark's local space instead."""
     context = spark.sparkContext
     root = spark.conf.get(CHECKPOINT_DIR, None) or context.getCheckpointDir()
     if root:
         return root
     if not is_local(spark):
         raise RuntimeError(f"set {CHECKPOINT_DIR} to a folder that every executor can reach")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="tillwatch-"))
-    return context.getCheckpointDir()
+    local_dirs = spark.conf.get("spark.local.dir", None) or tempfile.gettempdir()
+    return f"{local_dirs.partition(',')[0]}/tillwatch-{context.sparkUser()}"

@@ -1,32 +1,28 @@
 """Parquet tables that are written one folder at a time, with an audit record in each folder.
 
-::
-
-    <table>/generation-0/base/      the table as it was created
-    <table>/generation-0/load-1/    rows appended as version 1
-    <table>/generation-2/base/      the whole table, rewritten as version 2
-    <table>/generation-2/load-3/
-
-The table is simply the Parquet files of its newest generation. A folder is filled out of sight
-and then renamed into place, so its rows and its record appear together or not at all. Nothing is
-overwritten: a reader keeps the state it started with. A table has one writer at a time.
+The table is the Parquet files of its newest generation, and of the dates that compaction had no
+reason to rewrite. A folder is filled out of sight and then renamed into place, so its rows and its
+record appear together or not at all. Nothing is overwritten: a reader keeps the state it started
+with. A table has one writer at a time.
 """
 
 import json
 import logging
 import math
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Collection, Mapping, Sequence
 from dataclasses import asdict, replace
-from datetime import UTC, datetime
+from datetime import UTC, date, datetime
 
 from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tillwatch.schemas import enforce_schema, evolve_schema
-from tillwatch.session import batch_file_listings
+from tillwatch.session import PARQUET_TIMES, batch_file_listings, default_setting
+from tillwatch.sources import layout
 from tillwatch.sources.commit import HISTORY_SCHEMA, STREAMING_UPDATE, Commit
-from tillwatch.sources.files import Folder
+from tillwatch.sources.files import Folder, NewFolder
+from tillwatch.sources.layout import DAY, GENERATION, LOAD
 
 log = logging.getLogger(__name__)
 
@@ -34,72 +30,121 @@ log = logging.getLogger(__name__)
 MIN_FILE_BYTES = 8 << 20
 MAX_FILE_BYTES = 128 << 20
 
-_RECORD = "commit.json"
-_DATA_FILES = {"recursiveFileLookup": "true", "pathGlobFilter": "*.parquet"}
+# Spark's scans skip names that start with an underscore.
+_RECORD_FOLDER = "_record"
+_RECORD = f"{_RECORD_FOLDER}/commit.json"
+_DISCARDED = "_DISCARDED"
+_PARQUET = {"pathGlobFilter": "*.parquet"}
+_ALL_PARQUET = {"recursiveFileLookup": "true", **_PARQUET}
+
+Notes = Mapping[str, Column]
+
+
+class RowsExpired(RuntimeError):
+    """A reader was to go on from a version whose later rows can no longer be told apart."""
 
 
 class Table:
-    """A stored table, with the name that ``register`` gives it in Spark's catalog."""
+    """A stored table, with the name that ``register`` gives it in Spark's catalog.
 
-    def __init__(self, folder: Folder, name: str):
+    A new table with ``dated_by`` is partitioned by the UTC date of that time column.
+    """
+
+    def __init__(self, folder: Folder, name: str, dated_by: str | None = None):
         self.spark = folder.spark
         self.folder = folder
         self.name = name
+        self.checkpoint = folder / "_checkpoint"
+        self._dated_by = dated_by
+        self._registered: Commit | None = None
+        self._own_folders: dict[int, NewFolder] = {}
         batch_file_listings(self.spark)
 
     def head(self) -> Commit | None:
         """The record of the newest version; ``None`` if the table does not exist."""
-        generations = self.folder.numbers("generation-")
-        if not generations:
+        newest = self.folder.last_name(f"{GENERATION}=*")
+        if newest is None:
             return None
-        newest = generations[-1]
-        return self._record(newest, newest + self._generation(newest).count("load-*"))
+        generation = int(newest.partition("=")[2])
+        version = self.folder.last_in_series(lambda n: layout.place_of(generation, n), generation)
+        return self._record(generation, version)
 
     def commit(self, version: int) -> Commit:
         """The record of one version."""
-        generation = max(n for n in self.folder.numbers("generation-") if n <= version)
+        generation = max(n for n in self.folder.numbers(f"{GENERATION}=") if n <= version)
         return self._record(generation, version)
 
     def history(self) -> DataFrame:
         """One row per version, oldest first."""
-        reader = self.spark.read.options(recursiveFileLookup=True, pathGlobFilter=_RECORD)
-        return reader.schema(HISTORY_SCHEMA).json(self.folder.path).orderBy("version")
+        records = self.folder / f"{GENERATION}=*/{LOAD}=*/{_RECORD}"
+        return self.spark.read.schema(HISTORY_SCHEMA).json(records.path).orderBy("version")
 
     def file_count(self) -> int:
         """The number of data files that a reader has to open."""
         return len(self.read().inputFiles())
 
-    def read(self, since: int = 0) -> DataFrame:
+    def read(self, days: Collection[date | str] | None = None) -> DataFrame:
         """The rows as they are now. Later writes do not change the returned DataFrame.
 
-        ``since`` skips the loads before that version, as far as they are still stored apart.
+        With ``days``, only the partitions of these UTC dates are read.
         """
         head = self._existing()
-        if since > head.version:
-            return self.read(since=head.version).limit(0)
-        # Each folder is named, since Spark takes two scans of one path for the same rows.
-        versions = range(max(since, head.generation), head.version + 1)
-        paths = [(self.folder / _place(head.generation, version)).path for version in versions]
-        return self.spark.read.schema(head.schema).options(**_DATA_FILES).parquet(*paths)
+        return self.read_versions(range(head.generation, head.version + 1), days, head)
+
+    def read_versions(
+        self,
+        versions: Sequence[int],
+        days: Collection[date | str] | None = None,
+        head: Commit | None = None,
+    ) -> DataFrame:
+        """The rows of some versions of the newest generation, whose first holds all before it."""
+        head = head or self._existing()
+        rows = self._scan(head, versions)
+        if days is not None:
+            if head.dated_by is None:
+                raise ValueError(f"{self.name} is not partitioned by date")
+            rows = rows.where(F.col(DAY).isin(sorted(map(str, days))))
+        return rows.drop(GENERATION, LOAD, DAY)
+
+    def read_by_version(self) -> DataFrame:
+        """The rows, each with the ``version`` that added it; 0 if it was replaced or compacted."""
+        head = self._existing()
+        rows = self._scan(head, range(head.generation, head.version + 1))
+        return rows.drop(GENERATION, DAY).withColumnRenamed(LOAD, "version")
+
+    def read_stream(self, start: Commit | None = None, with_rows: bool = True) -> DataFrame:
+        """A stream of the rows that the table held at ``start``, and of all later appends.
+
+        By default it starts from the newest version. Compaction delivers nothing. To resume in a
+        later process, use a ``Bookmark``.
 
-    def read_stream(self) -> DataFrame:
-        """The appended rows as a stream. Rewrites are not appends, so they are not seen."""
-        reader = self.spark.readStream.schema(self._existing().schema).options(**_DATA_FILES)
-        return reader.parquet((self._generation("*") / "load-*").path)
+        Args:
+            with_rows: If false, the rows up to ``start`` are left out, and are not even listed.
+        """
+        head = self._existing()
+        start = start or head
+        self._check_followable(start, head, with_rows)
+        places = [layout.loads_after(start.generation, start.version)]
+        if with_rows:
+            base = layout.place_of(start.generation, start.generation)
+            appends = layout.loads_after(start.generation, start.generation)
+            places = [base, *layout.base_days(start.carried), appends]
+        reader = self.spark.readStream.schema(head.schema).options(**_ALL_PARQUET)
+        return reader.parquet((self.folder / layout.any_of(places)).path)
 
     def register(self) -> DataFrame:
-        """Point the table's name in the catalog at its current rows, and read them by name."""
+        """Point the table's name in the catalog at its current rows, and read them by name.
+
+        From then on, the name follows every write that is made through this object.
+        """
         head = self._existing()
-        location = self._generation(head.generation).uri()
         catalog = self.spark.catalog
         if not catalog.tableExists(self.name):
-            return catalog.createTable(self.name, location, "parquet", head.schema, **_DATA_FILES)
-        listed = self.spark.table(self.name).schema
-        added = evolve_schema(head.schema, listed)[len(listed) :]
-        if added:
-            self.spark.sql(f"ALTER TABLE {self.name} ADD COLUMNS ({added.toDDL()})")
-        self.spark.sql(f"ALTER TABLE {self.name} SET LOCATION {{path}}", path=location)
-        catalog.refreshTable(self.name)
+            location = self._location(head)
+            catalog.createTable(self.name, location, "parquet", head.schema, **_ALL_PARQUET)
+        else:
+            self._update_catalog(head)
+        self._registered = head
         return self.spark.table(self.name)
 
     def prepare(self, schema: StructType, evolve: bool = False) -> Commit:
@@ -110,7 +155,7 @@ class Table:
         """
         head = self.head()
         if head is None:
-            return self._publish(Commit.first(schema))
+            return self._publish(Commit.first(schema, self._dated_by))
         if not evolve:
             enforce_schema(schema, head.schema)
             return head
@@ -118,99 +163,174 @@ class Table:
         return head if evolved == head.schema else self._publish(head.next("ADD COLUMNS", evolved))
 
     def append(
-        self,
-        rows: DataFrame,
-        batch_id: int | None = None,
-        notes: Mapping[str, Column] | None = None,
-        split_by: Column | None = None,
+        self, rows: DataFrame, batch_id: int | None = None, notes: Notes | None = None
     ) -> Commit:
         """Add rows that fit the table's schema as a new version.
 
         Args:
             batch_id: The micro-batch that the rows are. One that the table holds is skipped.
             notes: Literals or aggregates over the rows, taken during the write, for its record.
-            split_by: An expression of which no file is to hold two values.
         """
         head = self.prepare(rows.schema)
         if batch_id is None:
-            return self._publish(head.next("WRITE"), rows, notes, split_by)
+            return self._publish(head.next("WRITE"), rows, notes)
         if head.holds_batch(batch_id):
             return head
-        planned = replace(head.next(STREAMING_UPDATE), batch_id=batch_id)
-        return self._publish(planned, rows, notes, split_by)
+        return self._publish(replace(head.next(STREAMING_UPDATE), batch_id=batch_id), rows, notes)
 
-    def replace(self, rows: DataFrame) -> Commit:
+    def replace(self, rows: DataFrame, notes: Notes | None = None) -> Commit:
         """Make these rows the whole table. They may add columns, but not drop or retype any."""
         head = self.head()
         if head is None:
-            return self._publish(Commit.first(rows.schema), rows)
+            return self._publish(Commit.first(rows.schema, self._dated_by), rows, notes)
         if head.batch_id is not None:
             raise RuntimeError(f"{self.name} is fed by a stream; rebuild it in a new warehouse")
-        schema = evolve_schema(rows.schema, head.schema)
-        return self._publish(head.next_generation("REPLACE TABLE", schema), rows)
+        return self._publish(head.replacement(evolve_schema(rows.schema, head.schema)), rows, notes)
 
     def compact(self, keep: Callable[[DataFrame], DataFrame] | None = None) -> Commit:
-        """Rewrite the table, or the rows that ``keep`` picks from it, as a few large files.
+        """Rewrite the dates that have new or needlessly small files as a few large files each.
 
-        The rewrite is discarded unless it holds as many rows as it should.
+        A table without dates is rewritten whole. The rewrite is discarded unless it holds as many
+        rows as it should.
+
+        Args:
+            keep: Picks the rows to keep from those that are rewritten.
         """
         head, files_before = self._existing(), self.file_count()
-        rows = keep(self.read()) if keep else self.read()
-        n_rows = rows.count() if keep else head.table_rows
-        size = self._generation(head.generation).size()
+        days, carried, size = self._fragmented(head)
+        rows, n_read = self.read(days), head.table_rows
+        if carried:
+            n_appended = head.table_rows - self.commit(head.generation).table_rows
+            n_read = n_appended + self.read_versions([head.generation], days).count()
+        rows = keep(rows) if keep else rows
+        planned = head.compaction(n_read, rows.count() if keep else n_read, carried)
         per_core = size / self.spark.sparkContext.defaultParallelism
-        n_files = math.ceil(size / min(max(per_core, MIN_FILE_BYTES), MAX_FILE_BYTES))
-        planned = replace(head.next_generation("OPTIMIZE"), rows_written=n_rows)
-        commit = self._publish(planned, rows.coalesce(n_files))
+        n_files = max(1, math.ceil(size / min(max(per_core, MIN_FILE_BYTES), MAX_FILE_BYTES)))
+        if head.dated_by:
+            merged = rows.repartitionByRange(n_files, head.dated_by, F.hash(*rows.columns))
+        else:
+            merged = rows.coalesce(n_files)
+        commit = self._publish(planned, merged)
         log.info("compacted %s from %d files to %d", self.name, files_before, self.file_count())
         return commit
 
+    def discard_replaced(self) -> None:
+        """Remove the data files that this object wrote and that the table no longer consists of.
+
+        The history stays. Call it only when every stream has read the appends that were compacted.
+        """
+        head = self._existing()
+        for version, folder in self._own_folders.items():
+            if version < head.generation:
+                in_use = [f"{DAY}={day}" for day, held in head.carried.items() if held == version]
+                (folder / _DISCARDED).create()
+                folder.discard_all_but([_RECORD_FOLDER, _DISCARDED, *in_use])
+
+    def _scan(self, head: Commit, versions: Sequence[int]) -> DataFrame:
+        # Each folder is named, since Spark takes two scans of one path for the same rows.
+        places = [layout.place_of(head.generation, version) for version in versions]
+        if head.generation in versions:
+            places += layout.base_days(head.carried)
+        reader = self.spark.read.options(basePath=self.folder.path, **_PARQUET)
+        paths = [(self.folder / place).path for place in places]
+        return reader.schema(head.schema.add(LOAD, "long").add(DAY, "string")).parquet(*paths)
+
+    def _fragmented(self, head: Commit) -> tuple[set[str] | None, dict[str, int], int]:
+        """The dates to compact, the generations of all other dates, and the bytes to rewrite."""
+        generation = self.folder / layout.generation_of(head.generation)
+        if head.dated_by is None:
+            return None, {}, generation.size()
+        base = self.folder / layout.place_of(head.generation, head.generation)
+        settled = {name.partition("=")[2]: head.generation for name in base.names(f"{DAY}=*")}
+        days, carried, size = set(), {}, generation.size() - base.size()
+        if loads := range(head.generation + 1, head.version + 1):
+            touched = self.read_versions(loads).select(layout.day_of(head.dated_by)).distinct()
+            days = {day for (day,) in touched.collect()}
+        for day, held_in in (head.carried | settled).items():
+            folder = self.folder / layout.base_days({day: held_in})[0]
+            has_small_files = day in settled and (
+                folder.count("*.parquet") > 1 + 2 * folder.size() // MIN_FILE_BYTES
+            )
+            if day in days or has_small_files:
+                days.add(day)
+                size += folder.size()
+            else:
+                carried[day] = held_in
+        return days, carried, size
+
+    def _check_followable(self, start: Commit, head: Commit, with_rows: bool) -> None:
+        """Refuse a stream that would miss rows. Only a reader that lags a compaction is at risk."""
+        if head.replaced_at > start.version:
+            raise RowsExpired(f"{self.name} was replaced after version {start.version}")
+        generation = start.generation
+        for version in range(generation if with_rows else start.version + 1, head.generation):
+            if version > generation and (self.folder / layout.generation_of(version)).exists():
+                generation = version
+                continue
+            folder = self.folder / layout.place_of(generation, version)
+            if not folder.exists() or (
+                (folder / _DISCARDED).exists() and self._record(generation, version).rows_written
+            ):
+                raise RowsExpired(f"version {version} of {self.name} was removed unread")
+
     def _publish(
-        self,
-        commit: Commit,
-        rows: DataFrame | None = None,
-        notes: Mapping[str, Column] | None = None,
-        split_by: Column | None = None,
+        self, commit: Commit, rows: DataFrame | None = None, notes: Notes | None = None
     ) -> Commit:
         """Write a planned version's rows, complete its record, and make both visible at once."""
-        with self.folder.publishing(_place(commit.generation, commit.version)) as draft:
+        with self.folder.publishing(layout.place_of(commit.generation, commit.version)) as draft:
             if rows is not None:
                 ordered = rows.select(commit.schema.names)
-                commit = commit.after_writing(*_write(ordered, draft, notes or {}, split_by))
+                commit = commit.after_writing(*_write(ordered, draft, notes or {}, commit.dated_by))
             commit = replace(commit, committed_at=datetime.now(UTC).isoformat())
             draft.write_text(_RECORD, json.dumps(asdict(commit)))
             head = self.head()
             if head is not None and head.version >= commit.version:
                 raise RuntimeError(f"{self.name} was changed by another writer")
+        self._own_folders[commit.version] = draft
+        if self._registered:
+            shown, self._registered = self._registered, commit
+            if (shown.generation, shown.columns) == (commit.generation, commit.columns):
+                self.spark.catalog.refreshTable(self.name)
+            else:
+                self._update_catalog(commit)
         return commit
 
+    def _update_catalog(self, head: Commit) -> None:
+        self.spark.sql(f"ALTER TABLE {self.name} SET LOCATION {{path}}", path=self._location(head))
+        listed = self.spark.table(self.name).schema
+        added = evolve_schema(head.schema, listed)[len(listed) :]
+        if added:
+            self.spark.sql(f"ALTER TABLE {self.name} ADD COLUMNS ({added.toDDL()})")
+        self.spark.catalog.refreshTable(self.name)
+
+    def _location(self, head: Commit) -> str:
+        places = [layout.generation_of(head.generation), *layout.base_days(head.carried)]
+        return f"{self.folder.uri()}/{layout.any_of(places)}"
+
     def _existing(self) -> Commit:
         head = self.head()
         if head is None:
             raise FileNotFoundError(f"there is no table at {self.folder.path}")
         return head
 
-    def _generation(self, generation: int | str) -> Folder:
-        return self.folder / f"generation-{generation}"
-
     def _record(self, generation: int, version: int) -> Commit:
-        return Commit(**json.loads((self.folder / _place(generation, version)).read_text(_RECORD)))
-
+        folder = self.folder / layout.place_of(generation, version)
+        return Commit(**json.loads(folder.read_text(_RECORD)))
 
-def _place(generation: int, version: int) -> str:
-    return f"generation-{generation}/" + ("base" if version == generation else f"load-{version}")
 
+def _write(rows: DataFrame, folder: Folder, notes: Notes, dated_by: str | None) -> tuple[int, dict]:
+    """Write rows, and return their number and the notes as measured on the way out.
 
-def _write(
-    rows: DataFrame, folder: Folder, notes: Mapping[str, Column], split_by: Column | None
-) -> tuple[int, dict]:
-    """Write rows, and return their number and the notes as measured on the way out."""
+    Dated rows are sorted by time within each file, so that a time filter skips most of that too.
+    """
     seen = Observation()
     measures = [note.cast("string").alias(name) for name, note in notes.items()]
     rows = rows.observe(seen, F.count("*").alias("_rows"), *measures)
-    if split_by is None:
-        rows.write.parquet(folder.path)
-    else:
-        rows.withColumn("_split", split_by).write.partitionBy("_split").parquet(folder.path)
+    with default_setting(rows.sparkSession, *PARQUET_TIMES):
+        if dated_by is None:
+            rows.write.parquet(folder.path)
+        else:
+            dated = rows.withColumn(DAY, layout.day_of(dated_by))
+            dated.sortWithinPartitions(DAY, dated_by).write.partitionBy(DAY).parquet(folder.path)
     noted = dict(seen.get)
     return noted.pop("_rows"), noted

@@ -30,10 +30,12 @@ class Warehouse:
         self.folder = Folder(spark, root)
         self.database = database
         self.rules = rules
-        self.bronze = self.table("bronze")
-        self.silver = self.table("silver")
-        self.kpi = self.table("kpi_window")
-        self.reorder = self.table("reorder_window")
+        self._tables: dict[str, Table] = {}
+        self.bronze = self.table("bronze", dated_by="ingested_at")
+        self.quarantine = self.table("quarantine", dated_by="ingested_at")
+        self.silver = self.table("silver", dated_by="event_time")
+        self.kpi = self.table("kpi_window", dated_by="window_start")
+        self.reorder = self.table("reorder_window", dated_by="window_start")
 
     @classmethod
     def scratch(cls, spark: SparkSession, label: str, rules: Rules = DEFAULT_RULES) -> "Warehouse":
@@ -51,9 +53,11 @@ class Warehouse:
             "reorder": self.reorder,
         }
 
-    def table(self, name: str) -> Table:
+    def table(self, name: str, dated_by: str | None = None) -> Table:
         """The table of this name. It comes into being with its first write."""
-        return Table(self.folder / name, f"{self.database}.{name}")
+        if name not in self._tables:
+            self._tables[name] = Table(self.folder / name, f"{self.database}.{name}", dated_by)
+        return self._tables[name]
 
     def pin_state_rules(self) -> None:
         """Record the rules that stream state depends on, or check them against that record."""
@@ -75,9 +79,10 @@ class Warehouse:
         return table.register()
 
     def register_layers(self) -> None:
-        """Make the four layer tables readable by name."""
-        for table in self.layers.values():
-            self.register(table)
+        """Make the layer tables and the quarantine readable by name, as far as they exist."""
+        for table in (*self.layers.values(), self.quarantine):
+            if table.head():
+                self.register(table)
 
     def publish(self, name: str, rows: DataFrame) -> DataFrame:
         """Replace a table by these rows, and return it as read back by name."""

@@ -1,7 +1,9 @@
 """Keeping all layers running on a timer."""
 
+import math
 import time
 from collections.abc import Callable, Iterable
+from contextlib import ExitStack
 from datetime import UTC, datetime, timedelta
 
 from pyspark.sql import DataFrame
@@ -9,11 +11,15 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.streaming.listener import StreamingQueryProgress
 
 from tillwatch.sources.warehouse import Warehouse
-from tillwatch.streaming.layers import GOLD, TIERS, layer_stages, run_layers
+from tillwatch.streaming.layers import GOLD, TIERS, layer_stage, run_layers
 from tillwatch.streaming.progress import ProgressLog
+from tillwatch.streaming.stage import Stage
 
 TRIGGER_INTERVAL = timedelta(seconds=10)
 
+# A running stream lists every load since its start, so it is restarted after this many triggers.
+TRIGGERS_PER_START = 200
+
 _POLL_SECONDS = 0.1
 
 _Condition = Callable[[StreamingQueryProgress], bool]
@@ -22,56 +28,61 @@ _Condition = Callable[[StreamingQueryProgress], bool]
 class ContinuousRun:
     """The four layers, each on its own timed trigger, for the length of a ``with`` block.
 
-    Leaving the block normally stops the timers and carries what is still under way through to
-    gold. Leaving it by an error just stops them; the next run resumes from there.
+    The tables' names show every commit at once. Leaving the block normally stops the timers and
+    carries what is still under way through to gold. Leaving it by an error just stops them; the
+    next run resumes from there.
     """
 
     def __init__(
         self, events: DataFrame, warehouse: Warehouse, interval: timedelta = TRIGGER_INTERVAL
     ):
+        self.events = events
         self.warehouse = warehouse
         self.interval = interval
-        self.stages = layer_stages(events, warehouse)
+        self.stages: dict[str, Stage] = {}
         self.progress = ProgressLog(warehouse)
         self._running: dict[str, StreamingQuery] = {}
 
     def __enter__(self) -> "ContinuousRun":
-        # A query fires once as it starts, so starting tier by tier clears any backlog at once.
-        try:
+        self.warehouse.pin_state_rules()
+        with ExitStack() as starting:
+            starting.enter_context(self.progress.listening())
+            starting.callback(lambda: self._stop(*self._running))
+            # A query fires once as it starts, so starting tier by tier clears any backlog at once.
             for tier in TIERS:
                 for layer in tier:
+                    self.stages[layer] = layer_stage(layer, self.events, self.warehouse)
                     self._running[layer] = self.stages[layer].start(self.interval)
                 self._await(tier, lambda report: True)
             self.warehouse.register_layers()
-        except BaseException:
-            self._stop(*self._running)
-            raise
+            self._shutdown = starting.pop_all()
         return self
 
     def __exit__(self, error_type, error, traceback) -> None:
-        queries = self._stop("bronze", "silver")
-        try:
+        with self._shutdown:
             if error is None:
-                # Windows are written by the batch after the one that closes them. Spark would not
-                # run that batch after a restart unless there were new input.
+                queries = self._stop("bronze", "silver")
+                # Spark would not write the windows that are due after a restart without new input.
                 self._await(GOLD, lambda report: report.numInputRows == 0)
-        finally:
-            queries += self._stop(*GOLD)
-        if error is None:
-            queries += run_layers(self.stages)
-            self.progress.record(queries)
-            self.warehouse.register_layers()
+                queries += self._stop(*GOLD)
+                self.progress.record([*queries, *run_layers(self.events, self.warehouse)])
 
     def await_arrival(self, layer: str = "kpi") -> None:
-        """Wait until the timers have carried the files landed so far into a layer's tier."""
+        """Wait until the timers have carried the files landed so far into a layer's tier.
+
+        For gold, that includes writing the windows that those files closed.
+        """
         for tier in TIERS:
             self._await(tier, _began_after(datetime.now(UTC)))
             if layer in tier:
-                return
+                break
+        if layer in GOLD:
+            # Windows are written by the batch after the one that closes them.
+            self._await(GOLD, _began_after(datetime.now(UTC)))
 
     def record_progress(self) -> None:
-        """Add the batches since the last call to ``progress``. Call it now and then."""
-        self.progress.record(self._running.values())
+        """Store the reports of the batches so far, which otherwise wait until the run ends."""
+        self.progress.record()
 
     def _await(self, layers: Iterable[str], holds: _Condition) -> None:
         """Wait until each layer's last trigger meets a condition; raise if any stream has died."""
@@ -89,5 +100,23 @@ class ContinuousRun:
         return queries
 
 
+def keep_running(
+    events: DataFrame,
+    warehouse: Warehouse,
+    interval: timedelta = TRIGGER_INTERVAL,
+    seconds: float = math.inf,
+) -> DataFrame:
+    """Run all layers on a timer for about this long, and return the log of their batches."""
+    deadline = time.monotonic() + seconds
+    while True:
+        with ContinuousRun(events, warehouse, interval) as run:
+            restart = time.monotonic() + TRIGGERS_PER_START * interval.total_seconds()
+            while time.monotonic() < min(restart, deadline):
+                run.await_arrival()
+                run.record_progress()
+        if time.monotonic() >= deadline:
+            return run.progress.read()
+
+
 def _began_after(moment: datetime) -> _Condition:
     return lambda report: datetime.fromisoformat(report.timestamp) >= moment

@@ -36,16 +36,21 @@ class Deliveries:
         """One delivery for each UTC date of a time column."""
         return cls(rows, clock.utc_date(time))
 
+    def __len__(self) -> int:
+        """The deliveries that are yet to be released."""
+        return self._waiting.count("delivery=*")
+
     def __iter__(self) -> Iterator[str]:
         """Release the next delivery, whole, and yield its label."""
         for name in self._waiting.names("delivery=*"):
             (self._waiting / name).move_to(self._arrived / name)
             yield name.partition("=")[2]
 
-    def delivered(self) -> DataFrame:
-        """All rows released so far, as a batch."""
-        reader = self._arrived.spark.read.schema(self._schema).option("recursiveFileLookup", True)
-        return reader.parquet(self._arrived.path)
+    def delivered(self, label: str | None = None) -> DataFrame:
+        """The rows of one released delivery, or of all so far, as a batch."""
+        folder = self._arrived if label is None else self._arrived / f"delivery={label}"
+        reader = folder.spark.read.schema(self._schema).option("recursiveFileLookup", True)
+        return reader.parquet(folder.path)
 
     def feed(self, stage: Stage) -> None:
         """Run a stage once per delivery, stopping and restarting it in between."""

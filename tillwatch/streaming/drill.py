@@ -16,7 +16,6 @@ class _CrashingStage(Stage):
 
     def __init__(self, stage: Stage):
         self.stage = stage
-        self.output_mode = stage.output_mode
         self.crashed = False
         super().__init__(stage.rows, stage.table)
 

@@ -1,5 +1,8 @@
 """The four layers as streams: bronze feeds silver, and silver feeds two independent gold tables."""
 
+from collections.abc import Collection
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -7,19 +10,24 @@ from pyspark.sql.streaming import StreamingQuery
 from tillwatch.functions import clock
 from tillwatch.functions.events import FEED_FIELDS
 from tillwatch.operators.cleaning import clean_orders
+from tillwatch.operators.orders import assemble_orders
 from tillwatch.operators.windows import kpi_window, reorder_window, watermark
 from tillwatch.rules import DEFAULT_RULES, Rules
 from tillwatch.sources.json_feed import stream_json
 from tillwatch.sources.table import Table
 from tillwatch.sources.warehouse import DEFAULT_DATABASE, Warehouse
 from tillwatch.streaming.silver import SilverStage
-from tillwatch.streaming.stage import Stage, run_available
+from tillwatch.streaming.stage import ProgressMismatch, Stage, following, run_available
 
 GOLD = ("kpi", "reorder")
+LAYERS = ("bronze", "silver", *GOLD)
 
 # The layers in the order in which they run. Those of one tier do not depend on each other.
 TIERS = (("bronze",), ("silver",), GOLD)
 
+# The note in which a gold table that was built in batch says where its open windows begin.
+OPEN_FROM = "open_from_micros"
+
 
 def bronze_stage(events: DataFrame, table: Table) -> Stage:
     """Append events unfiltered. Bronze alone takes new columns."""
@@ -27,50 +35,76 @@ def bronze_stage(events: DataFrame, table: Table) -> Stage:
     return Stage(events, table, evolve=True, notes={"load_date": load_date})
 
 
-def silver_stage(bronze: DataFrame, table: Table, rules: Rules = DEFAULT_RULES) -> Stage:
-    """Append each valid line that is neither late nor a repeat of a remembered one."""
+def silver_stage(
+    bronze: DataFrame, table: Table, rules: Rules = DEFAULT_RULES, quarantine: Table | None = None
+) -> Stage:
+    """Append each valid line that is neither late nor a repeat of a remembered one.
+
+    Without ``keep_first_arrival``, Spark's own operator does the work. It keeps no quarantine, and
+    cannot take over the keys of a table that was built in batch.
+    """
     if rules.keep_first_arrival:
-        return SilverStage(bronze, table, rules.silver_delay)
+        return SilverStage(bronze, table, rules.silver_delay, quarantine)
+    if (head := table.head()) and head.table_rows and head.batch_id is None:
+        raise ProgressMismatch(f"{table.name} was built in batch; go on with keep_first_arrival")
     return Stage(clean_orders(bronze, rules.silver_delay), table)
 
 
 def kpi_stage(silver: DataFrame, table: Table, rules: Rules = DEFAULT_RULES) -> Stage:
     """Append each KPI window once, as it closes. Lines for a closed window are dropped."""
-    on_time = watermark(silver, rules.gold_delay)
+    on_time = _for_open_windows(silver, table, rules)
     return Stage(kpi_window(on_time, rules.kpi_window, rules.exact_counts), table)
 
 
 def reorder_stage(silver: DataFrame, table: Table, rules: Rules = DEFAULT_RULES) -> Stage:
     """Append each demand window once, as it closes. Lines for a closed window are dropped."""
-    on_time = watermark(silver, rules.gold_delay)
+    on_time = _for_open_windows(silver, table, rules)
     demand = reorder_window(on_time, rules.reorder_window, rules.min_units, rules.min_orders)
     return Stage(demand, table)
 
 
+def orders_stage(silver: DataFrame, table: Table, rules: Rules = DEFAULT_RULES) -> Stage:
+    """Append each order once, when its invoice has fallen quiet, and release its state."""
+    return Stage(assemble_orders(watermark(silver, rules.gold_delay), rules.order_gap), table)
+
+
 def feed_events(
     input_dir: str, warehouse: Warehouse, max_files_per_batch: int | None = None
 ) -> DataFrame:
     """The feed in ``input_dir`` as a stream, with the fields that a warehouse keeps."""
-    fields = FEED_FIELDS | dict(warehouse.rules.extra_fields)
-    return stream_json(warehouse.spark, input_dir, fields, max_files_per_batch)
+    rules = warehouse.rules
+    fields = FEED_FIELDS | dict(rules.extra_fields)
+    return stream_json(warehouse.spark, input_dir, fields, max_files_per_batch, rules.max_file_age)
 
 
-def layer_stages(events: DataFrame, warehouse: Warehouse) -> dict[str, Stage]:
-    """The stage of each layer, for a stream of events with lineage."""
-    warehouse.pin_state_rules()
-    rules = warehouse.rules
-    bronze = bronze_stage(events, warehouse.bronze)
-    silver = silver_stage(warehouse.bronze.read_stream(), warehouse.silver, rules)
-    kpi = kpi_stage(warehouse.silver.read_stream(), warehouse.kpi, rules)
-    reorder = reorder_stage(warehouse.silver.read_stream(), warehouse.reorder, rules)
-    return {"bronze": bronze, "silver": silver, "kpi": kpi, "reorder": reorder}
+def layer_stage(layer: str, events: DataFrame | None, warehouse: Warehouse) -> Stage:
+    """A layer's stage, on the rows that it has yet to read. Only bronze needs the ``events``."""
+    rules, table = warehouse.rules, warehouse.layers[layer]
+    if layer == "bronze":
+        return bronze_stage(events, table)
+    if layer == "silver":
+        make = partial(silver_stage, rules=rules, quarantine=warehouse.quarantine)
+        return following(warehouse.bronze, table, make)
+    make = partial(kpi_stage if layer == "kpi" else reorder_stage, rules=rules)
+    return following(warehouse.silver, table, make)
 
 
-def run_layers(stages: dict[str, Stage]) -> list[StreamingQuery]:
-    """Carry everything that has arrived through all layers, then stop."""
+def run_layers(
+    events: DataFrame | None, warehouse: Warehouse, layers: Collection[str] = LAYERS
+) -> list[StreamingQuery]:
+    """Let these layers, and no others, work off all that has reached them, then stop.
+
+    A layer whose source table does not exist yet has nothing to do.
+    """
+    if unknown := set(layers) - set(LAYERS):
+        raise ValueError(f"there is no layer {unknown.pop()!r}; choose from {LAYERS}")
+    warehouse.pin_state_rules()
     finished = []
     for tier in TIERS:
-        finished += run_available(*[stages[layer] for layer in tier])
+        stages = [layer_stage(layer, events, warehouse) for layer in tier if layer in layers]
+        finished += run_available(*stages)
+        if warehouse.layers[tier[0]].head() is None:
+            break
     return finished
 
 
@@ -81,14 +115,23 @@ def run_feed(
     database: str = DEFAULT_DATABASE,
     rules: Rules = DEFAULT_RULES,
     max_files_per_batch: int | None = None,
+    layers: Collection[str] = LAYERS,
 ) -> Warehouse:
     """One incremental pass from the JSON Lines files in ``input_dir`` to the tables in ``root``.
 
     Call it again whenever files have arrived; without new ones it changes nothing. Afterwards the
-    four tables can be read by name in ``database``.
+    tables can be read by name in ``database``. With ``layers``, each can run on its own schedule.
     """
     warehouse = Warehouse(spark, root, database, rules)
-    events = feed_events(input_dir, warehouse, max_files_per_batch)
-    run_layers(layer_stages(events, warehouse))
+    events = feed_events(input_dir, warehouse, max_files_per_batch) if "bronze" in layers else None
+    run_layers(events, warehouse, layers)
     warehouse.register_layers()
     return warehouse
+
+
+def _for_open_windows(silver: DataFrame, table: Table, rules: Rules) -> DataFrame:
+    """The lines under gold's watermark, without those of windows that a batch build has written."""
+    head = table.head()
+    if head and (open_from := head.notes.get(OPEN_FROM)):
+        silver = silver.where(F.col("event_time") >= F.timestamp_micros(F.lit(int(open_from))))
+    return watermark(silver, rules.gold_delay)

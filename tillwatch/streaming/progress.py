@@ -1,11 +1,16 @@
 """A durable log of what each micro-batch of each layer did."""
 
-from collections.abc import Iterable
+import math
+from collections.abc import Iterable, Iterator
+from contextlib import contextmanager
 from functools import reduce
+from itertools import chain
+from queue import SimpleQueue
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming import StreamingQuery, StreamingQueryListener
+from pyspark.sql.streaming.listener import StreamingQueryProgress
 
 from tillwatch.sources.commit import STREAMING_UPDATE
 from tillwatch.sources.warehouse import Warehouse
@@ -16,36 +21,64 @@ _REPORT_FIELDS = """
 """
 
 
-class ProgressLog:
-    """Keeps Spark's progress reports in the table ``stream_progress``; Spark keeps only 100."""
+class ProgressLog(StreamingQueryListener):
+    """Keeps the report of every batch in the table ``stream_progress``.
+
+    Spark itself keeps only a query's last 100 reports, idle triggers included, so the log listens
+    for them as they come.
+    """
 
     def __init__(self, warehouse: Warehouse):
         self.warehouse = warehouse
         self.table = warehouse.table("stream_progress")
         self.table.prepare(_parse_reports(warehouse.spark, []).schema)
-        self._last_batch: dict[str, int] = {}
+        self._last_batch = {table.name: -1 for table in warehouse.layers.values()}
+        self._heard: SimpleQueue[StreamingQueryProgress] = SimpleQueue()
+
+    @contextmanager
+    def listening(self) -> Iterator[None]:
+        """Gather the reports of the layers' streams for the length of a ``with`` block."""
+        self.warehouse.spark.streams.addListener(self)
+        try:
+            yield
+        finally:
+            self.warehouse.spark.streams.removeListener(self)
+
+    def onQueryStarted(self, event) -> None:
+        """Starts are not logged."""
 
-    def record(self, queries: Iterable[StreamingQuery]) -> None:
-        """Store the reports of the batches that these queries have run since the last call."""
+    def onQueryProgress(self, event) -> None:
+        """Hold a batch's report until the next ``record``."""
+        self._heard.put(event.progress)
+
+    def onQueryTerminated(self, event) -> None:
+        """Stops are not logged."""
+
+    def record(self, finished: Iterable[StreamingQuery] = ()) -> None:
+        """Store the reports heard so far, and any of finished queries not heard yet."""
+        heard = [self._heard.get() for _ in range(self._heard.qsize())]
         reports = []
-        for query in queries:
-            for report in query.recentProgress:
-                ran_a_batch = "addBatch" in report.durationMs
-                if ran_a_batch and report.batchId > self._last_batch.get(report.name, -1):
-                    self._last_batch[report.name] = report.batchId
-                    reports.append(report.json)
+        for report in chain(heard, *(query.recentProgress for query in finished)):
+            is_new = report.batchId > self._last_batch.get(report.name, math.inf)
+            if is_new and "addBatch" in report.durationMs:
+                self._last_batch[report.name] = report.batchId
+                reports.append(report.json)
         if reports:
             self.table.append(_parse_reports(self.warehouse.spark, reports))
 
     def read(self) -> DataFrame:
-        """Each recorded batch's rows in and out, duration, state size and watermark."""
+        """Each batch's rows in and out, duration, state size and watermark.
+
+        Every batch in a layer's history has a row. One that no log heard has no start or duration.
+        """
         loads = [
             table.history()
             .where(F.col("operation") == STREAMING_UPDATE)
             .withColumns({"name": F.lit(table.name), "layer": F.lit(layer)})
             for layer, table in self.warehouse.layers.items()
         ]
-        batches = self.table.read().join(reduce(DataFrame.union, loads), ["name", "batch_id"])
+        reports = self.table.read()
+        batches = reduce(DataFrame.union, loads).join(reports, ["name", "batch_id"], "left")
         # Silver keeps its state in its own table, and reports on it in that table's history.
         notes = F.col("notes")
         own_watermark = F.timestamp_micros(notes["watermark_micros"].cast("long"))

@@ -1,27 +1,24 @@
 """The stream from bronze into silver."""
 
+import logging
 from bisect import bisect_left
+from contextlib import ExitStack
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tillwatch.functions import clock
-from tillwatch.functions.columns import or_zero
-from tillwatch.operators import cleaning
+from tillwatch.operators import cleaning, quality
 from tillwatch.rules import Rules
 from tillwatch.schemas import LINE_KEY
 from tillwatch.sources.commit import Commit
-from tillwatch.sources.table import Table
+from tillwatch.sources.key_runs import KeyRuns
+from tillwatch.sources.table import Notes, Table
 from tillwatch.streaming.stage import Stage
 
-# A batch is matched against the remembered keys by broadcast, which spares them a shuffle, if its
-# own keys take at most this many bytes and are outnumbered by at least this factor.
-BROADCAST_BYTES = 16 << 20
-BROADCAST_RATIO = 10
-
-_ROW_OVERHEAD_BYTES = 40
+log = logging.getLogger(__name__)
 
 
 class SilverStage(Stage):
@@ -29,75 +26,117 @@ class SilverStage(Stage):
 
     The watermark is the latest valid event time of earlier batches minus ``delay``. Lines at or
     behind it are dropped as late. A key is remembered until the watermark is ``delay`` past the
-    line that was kept for it, and is accepted again after that.
+    line that was kept for it, and is accepted again after that. With a ``quarantine`` table, every
+    dropped row is appended there with its reason.
 
     These are the rules of Spark's ``dropDuplicatesWithinWatermark``. But that operator keeps an
     arbitrary line when a batch holds several, so revenue would vary from run to run. Here each
-    batch keeps its first arrivals and is anti-joined with the recent end of silver itself. The
-    watermark is saved with the rows, in the load's record, along with the number of late lines.
+    batch keeps its first arrivals and looks their keys up in the recent end of silver itself. The
+    watermark is saved with the rows, in the load's record, so a batch job can leave one too.
     """
 
-    def __init__(self, bronze: DataFrame, table: Table, delay: timedelta = Rules.silver_delay):
+    def __init__(
+        self,
+        bronze: DataFrame,
+        table: Table,
+        delay: timedelta = Rules.silver_delay,
+        quarantine: Table | None = None,
+    ):
+        self.quarantine = quarantine
         self._delay = clock.micros(delay)
-        super().__init__(bronze.drop("source_file_size", "source_file_modtime"), table)
+        if quarantine is None:
+            bronze = bronze.drop("source_file_size", "source_file_modtime")
+        else:
+            quarantine.prepare(quality.quarantine_schema(bronze), evolve=True)
+        super().__init__(bronze, table)
 
     def stored_schema(self) -> StructType:
         return cleaning.as_silver(cleaning.valid_lines(self.rows)).schema
 
     def load(self, batch: DataFrame, batch_id: int) -> None:
         head = self.table.head()
-        watermark = _saved_watermark(head)
-        arrived = self._measure(batch, watermark)
-        lines = cleaning.valid_lines(batch)
-        if watermark is None:
-            fresh, n_known = cleaning.dedup_lines(lines), 0
-        else:
-            known, n_known = self._remembered_keys(head, watermark - self._delay)
-            if arrived.key_bytes <= BROADCAST_BYTES and arrived.rows * BROADCAST_RATIO <= n_known:
-                known = known.join(F.broadcast(lines.select(*LINE_KEY)), list(LINE_KEY), "semi")
-            on_time = cleaning.dedup_lines(_after(lines, watermark))
-            fresh = on_time.join(known, list(LINE_KEY), "anti")
-        notes = {
-            "watermark_micros": F.lit(arrived.next_watermark),
-            "rows_in": F.lit(arrived.rows),
-            "late_rows": F.lit(arrived.late),
-            "state_rows": F.lit(n_known) + F.count("*"),
-        }
-        self.table.append(cleaning.as_silver(fresh), batch_id, notes)
-
-    def _measure(self, batch: DataFrame, watermark: int | None) -> Row:
-        """A batch's ``rows``, ``key_bytes`` and ``late`` lines, and the ``next_watermark``."""
-        valid_time = F.when(cleaning.is_valid(), F.unix_micros("event_time"))
-        key_bytes = F.octet_length(F.concat(*LINE_KEY)) + _ROW_OVERHEAD_BYTES
-        figures = cleaning.with_event_time(batch).agg(
-            F.count("*").alias("rows"),
-            or_zero(F.sum(key_bytes)).alias("key_bytes"),
-            F.count_if(valid_time <= F.lit(watermark)).alias("late"),
-            F.greatest(F.lit(watermark), F.max(valid_time) - self._delay).alias("next_watermark"),
-        )
-        return figures.first()
-
-    def _remembered_keys(self, head: Commit, horizon: int) -> tuple[DataFrame, int]:
-        """The keys kept after ``horizon``, and the rows in the loads that can hold such keys.
-
-        Older loads are not even listed, so the cost of a batch does not grow with the table.
-        """
+        watermark = _noted(head, "watermark_micros")
+        arrived = _measure(batch, watermark, self._delay)
+        lines = cleaning.valid_lines(batch).where(_is_after(watermark))
+        fresh, n_remembered = cleaning.dedup_lines(lines), 0
+        if head.table_rows:
+            known, n_remembered = self._remembered(head, lines, arrived)
+            fresh = fresh.join(known, list(LINE_KEY), "anti")
+        with ExitStack() as cleanup:
+            # The quarantine comes first, so that a crash between the two writes repeats the batch.
+            if self.quarantine is not None:
+                cleanup.callback(fresh.persist().unpersist)
+                dropped = quality.dropped_rows(batch, fresh, is_late=~_is_after(watermark))
+                self.quarantine.append(dropped, batch_id)
+            notes = _state_notes(arrived, n_remembered, self._delay)
+            commit = self.table.append(cleaning.as_silver(fresh), batch_id, notes)
+        if n_ancient := _noted(commit, "rows_before_1970"):
+            log.warning("%d sales are dated before 1970; the gold streams drop them", n_ancient)
+
+    def _remembered(self, head: Commit, lines: DataFrame, arrived: Row) -> tuple[DataFrame, int]:
+        """The remembered keys that the lines may repeat, and how many keys outlast this batch."""
+        horizon = _less(_noted(head, "watermark_micros"), self._delay)
+        next_horizon = _less(arrived.next_watermark, self._delay)
+        n_keys = int(head.notes.get("state_rows", head.table_rows))
+        runs = KeyRuns(self.table, head, [*LINE_KEY, "event_time"])
+        versions = range(self._first_version_after(horizon, head), head.version + 1)
+        known = runs.matching(lines, arrived.rows, versions, n_keys).where(_is_after(horizon))
+        if next_horizon != horizon:
+            is_forgotten = _is_after(horizon) & ~_is_after(next_horizon)
+            n_keys -= runs.read(versions).where(is_forgotten).count()
+        return known.select(*LINE_KEY), n_keys
+
+    def _first_version_after(self, horizon: int | None, head: Commit) -> int:
+        """The oldest load that can hold a line after ``horizon``. Older ones are not listed."""
 
         def reaches_past_horizon(version: int) -> bool:
-            watermark = _saved_watermark(self.table.commit(version))
-            return watermark is not None and watermark + self._delay > horizon
+            commit = self.table.commit(version)
+            watermark = _noted(commit, "watermark_micros")
+            return commit.table_rows > 0 if watermark is None else watermark + self._delay > horizon
+
+        if horizon is None:
+            return head.generation
+        return bisect_left(range(head.version), True, head.generation, key=reaches_past_horizon)
+
+
+def handover_notes(bronze: DataFrame, delay: timedelta) -> Notes:
+    """What a batch build of silver records so that a ``SilverStage`` can go on from it."""
+    return _state_notes(_measure(bronze, None, clock.micros(delay)), 0, clock.micros(delay))
 
-        first = bisect_left(range(head.version), True, head.generation, key=reaches_past_horizon)
-        older_rows = self.table.commit(first - 1).table_rows if first > head.generation else 0
-        recent = _after(self.table.read(since=first), horizon)
-        return recent.select(*LINE_KEY), head.table_rows - older_rows
 
+def _measure(batch: DataFrame, watermark: int | None, delay: int) -> Row:
+    """A batch's ``rows``, its ``late`` lines, and the ``next_watermark``."""
+    valid_time = F.when(cleaning.is_valid(), F.unix_micros("event_time"))
+    figures = cleaning.with_event_time(batch).agg(
+        F.count("*").alias("rows"),
+        F.count_if(valid_time <= F.lit(watermark)).alias("late"),
+        F.greatest(F.lit(watermark), F.max(valid_time) - delay).alias("next_watermark"),
+    )
+    return figures.first()
 
-def _saved_watermark(commit: Commit) -> int | None:
-    """The watermark after a version, in microseconds since 1970; ``None`` before any valid line."""
-    saved = commit.notes.get("watermark_micros")
+
+def _state_notes(arrived: Row, n_remembered: int, delay: int) -> Notes:
+    is_remembered = _is_after(_less(arrived.next_watermark, delay))
+    return {
+        "watermark_micros": F.lit(arrived.next_watermark),
+        "rows_in": F.lit(arrived.rows),
+        "late_rows": F.lit(arrived.late),
+        "rows_before_1970": F.count_if(F.unix_micros("event_time") < 0),
+        "state_rows": F.lit(n_remembered) + F.count_if(is_remembered),
+    }
+
+
+def _noted(commit: Commit, name: str) -> int | None:
+    saved = commit.notes.get(name)
     return None if saved is None else int(saved)
 
 
-def _after(lines: DataFrame, epoch_micros: int) -> DataFrame:
-    return lines.where(F.col("event_time") > F.timestamp_micros(F.lit(epoch_micros)))
+def _less(epoch_micros: int | None, span: int) -> int | None:
+    return None if epoch_micros is None else epoch_micros - span
+
+
+def _is_after(epoch_micros: int | None) -> Column:
+    """Whether a line is later than a bound, in microseconds since 1970. Without one, all are."""
+    if epoch_micros is None:
+        return F.lit(True)
+    return F.col("event_time") > F.timestamp_micros(F.lit(epoch_micros))

@@ -1,17 +1,18 @@
 """A stream that loads one table exactly once, and can be stopped and restarted at any time."""
 
 import logging
-from collections.abc import Mapping
-from contextlib import ExitStack
+from collections.abc import Callable, Iterator
+from contextlib import ExitStack, contextmanager
 from datetime import timedelta
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from tillwatch.functions.clock import duration
 from tillwatch.session import settings, streaming_settings
-from tillwatch.sources.table import Table
+from tillwatch.sources.bookmark import Bookmark
+from tillwatch.sources.table import Notes, Table
 
 log = logging.getLogger(__name__)
 
@@ -26,21 +27,17 @@ class Stage:
     The table is created, or its schema checked, as the stage is made. With ``evolve`` it takes
     new columns instead of refusing them. The checkpoint lives in the table's folder, and the
     table records each batch's id, so a batch that Spark repeats after a crash is not loaded twice.
+    Rows that a batch job wrote to the table before stay.
     """
 
-    output_mode = "append"
-
     def __init__(
-        self,
-        rows: DataFrame,
-        table: Table,
-        evolve: bool = False,
-        notes: Mapping[str, Column] | None = None,
+        self, rows: DataFrame, table: Table, evolve: bool = False, notes: Notes | None = None
     ):
         self.rows = rows
         self.table = table
         self.notes = notes
-        self.checkpoint = table.folder / "_checkpoint"
+        self.checkpoint = table.checkpoint
+        self.bookmark: Bookmark | None = None
         table.prepare(self.stored_schema(), evolve)
 
     def stored_schema(self) -> StructType:
@@ -57,7 +54,6 @@ class Stage:
         trigger = {"processingTime": duration(interval)} if interval else {"availableNow": True}
         writer = (
             self.rows.writeStream.queryName(self.table.name)
-            .outputMode(self.output_mode)
             .foreachBatch(self._load_once)
             .trigger(**trigger)
         )
@@ -76,7 +72,7 @@ class Stage:
         """Refuse a start that would skip or repeat rows because batch ids no longer line up."""
         head = self.table.head()
         if head.batch_id is None:
-            lost = head.table_rows > 0
+            lost = False
             ahead = (self.checkpoint / "commits").count("[0-9]*") > 0
         else:
             lost = not (self.checkpoint / f"offsets/{head.batch_id}").exists()
@@ -87,6 +83,14 @@ class Stage:
             raise ProgressMismatch(f"{self.table.name} lacks batches that its stream has finished")
 
 
+def following(source: Table, table: Table, make: Callable[[DataFrame, Table], Stage]) -> Stage:
+    """A stage that loads ``table`` from the rows of ``source`` that it has not read yet."""
+    bookmark = Bookmark(source, table)
+    stage = make(bookmark.stream(), table)
+    stage.bookmark = bookmark
+    return stage
+
+
 def run_available(*stages: Stage) -> list[StreamingQuery]:
     """Let independent stages process what has arrived, side by side, and log the tables' sizes."""
     with ExitStack() as running:
@@ -97,14 +101,23 @@ def run_available(*stages: Stage) -> list[StreamingQuery]:
         for query in queries:
             query.awaitTermination()
     for stage in stages:
+        if stage.bookmark:
+            stage.bookmark.advance()
         log.info("%s holds %d rows", stage.table.name, stage.table.head().table_rows)
     return queries
 
 
+@contextmanager
+def unchanged(*tables: Table) -> Iterator[None]:
+    """Fail if a ``with`` block, such as a pass without new input, changes any of these tables."""
+    before = [table.head() for table in tables]
+    yield
+    for table, head in zip(tables, before):
+        if table.head() != head:
+            raise ProgressMismatch(f"{table.name} changed without new input")
+
+
 def check_caught_up(*stages: Stage) -> None:
     """Restart stages that have had no new input, and fail if that changes any table."""
-    before = [stage.table.head() for stage in stages]
-    run_available(*stages)
-    for stage, head in zip(stages, before):
-        if stage.table.head() != head:
-            raise ProgressMismatch(f"{stage.table.name} changed on a restart without new input")
+    with unchanged(*(stage.table for stage in stages)):
+        run_available(*stages)

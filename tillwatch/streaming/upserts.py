@@ -1,18 +1,27 @@
 """Streams that keep a keyed table current, so that late lines revise it instead of being lost."""
 
+from functools import reduce
+from operator import or_
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tillwatch.functions import clock
-from tillwatch.operators.inventory import product_sales, rate_stock
+from tillwatch.operators.inventory import added_sales, product_sales, rate_stock
 from tillwatch.operators.windows import KPI_GROUP, line_totals, summed_totals
+from tillwatch.schemas import LINE_KEY
+from tillwatch.sources import layout
+from tillwatch.sources.key_runs import MAX_RANGES, KeyRuns
 from tillwatch.sources.keyed_table import KeyedTable
 from tillwatch.sources.warehouse import Warehouse
-from tillwatch.streaming.stage import Stage, run_available
+from tillwatch.streaming.stage import Stage, following, run_available
 
 KPI_KEY = ("window_start", *KPI_GROUP)
 
+# The KPI ledger's recent dates are compacted this often, so that a merge lists few folders.
+LEDGER_LOADS_PER_COMPACTION = 128
+
 
 def live_stock(warehouse: Warehouse) -> KeyedTable:
     """The table that ``StockStatusStage`` keeps."""
@@ -27,32 +36,45 @@ def corrected_kpis(warehouse: Warehouse) -> KeyedTable:
 def run_upserts(warehouse: Warehouse, stock: DataFrame | None = None) -> None:
     """Bring both keyed tables up to date with silver, and make them readable by name."""
     warehouse.pin_state_rules()
-    silver = warehouse.silver.read_stream()
-    run_available(StockStatusStage(silver, stock, warehouse), CorrectedKpiStage(silver, warehouse))
-    for table in (live_stock(warehouse), corrected_kpis(warehouse)):
-        table.register(warehouse)
+    stages = {
+        live_stock(warehouse): lambda silver, _: StockStatusStage(silver, stock, warehouse),
+        corrected_kpis(warehouse): lambda silver, _: CorrectedKpiStage(silver, warehouse),
+    }
+    source = warehouse.silver
+    run_available(*(following(source, keyed.revisions, make) for keyed, make in stages.items()))
+    for keyed in stages:
+        keyed.register(warehouse)
 
 
 class StockStatusStage(Stage):
-    """Upserts the status of each product that a batch of silver lines sold into ``status``.
+    """Adds each batch of silver lines to the totals of the products that it sold, in ``status``.
 
-    The running totals are the stream's state: one row per product. A product is rated against
-    the stock sheet whenever it sells.
+    A product is rated against the stock sheet whenever it sells. Silver can take an invoice's line
+    again once it has forgotten it, so the lines counted as orders are kept in ``counted``.
+    Both tables record the batch id, so a crash between the two writes does no harm.
     """
 
-    output_mode = "update"
-
     def __init__(self, silver: DataFrame, stock: DataFrame | None, warehouse: Warehouse):
         self.status = live_stock(warehouse)
+        self.counted = warehouse.table("stock_ledger")
         self.stock = stock
         self.rules = warehouse.rules
-        super().__init__(product_sales(silver), self.status.revisions)
+        self.counted.prepare(silver.select(*LINE_KEY).schema)
+        super().__init__(silver, self.status.revisions)
 
     def stored_schema(self) -> StructType:
-        return self.status.stored_schema(self._rated(self.rows).schema)
+        return self.status.stored_schema(self._rated(product_sales(self.rows)).schema)
 
     def load(self, batch: DataFrame, batch_id: int) -> None:
-        self.status.upsert(self._rated(batch), batch_id)
+        head, orders = self.counted.head(), batch.select(*LINE_KEY).distinct()
+        if head.table_rows:
+            runs = KeyRuns(self.counted, head, LINE_KEY)
+            versions = range(head.generation, head.version + 1)
+            known = runs.matching(orders, batch.count(), versions, head.table_rows)
+            orders = orders.join(known, list(LINE_KEY), "anti")
+        new_orders = self.counted.read_versions([self.counted.append(orders, batch_id).version])
+        sales = added_sales(self.status.read(), batch, new_orders)
+        self.status.upsert(self._rated(sales), batch_id)
 
     def _rated(self, sales: DataFrame) -> DataFrame:
         return rate_stock(sales, self.stock, self.rules.default_stock, self.rules.stock_bands)
@@ -68,7 +90,7 @@ class CorrectedKpiStage(Stage):
 
     def __init__(self, silver: DataFrame, warehouse: Warehouse):
         self.kpis = corrected_kpis(warehouse)
-        self.ledger = warehouse.table("kpi_ledger")
+        self.ledger = warehouse.table("kpi_ledger", dated_by="window_start")
         lines = silver.select(
             clock.window_start("event_time", warehouse.rules.kpi_window).alias("window_start"),
             clock.utc_date("bronze_ingested_at").alias("pass_date"),
@@ -83,17 +105,25 @@ class CorrectedKpiStage(Stage):
         return self.kpis.stored_schema(_restate(_ledger_entries(self.rows, 0), 0).schema)
 
     def load(self, batch: DataFrame, batch_id: int) -> None:
-        earliest = {"earliest_window": F.unix_micros(F.min("window_start"))}
-        entered = self.ledger.append(_ledger_entries(batch, batch_id), batch_id, earliest)
-        since = F.timestamp_micros(F.lit(entered.notes["earliest_window"]).cast("long"))
-        # One row per clock window, whatever the volume.
-        windows = self.ledger.read(since=entered.version).select("window_start").distinct()
-        entries = (
-            self.ledger.read()
-            .where(F.col("window_start") >= since)
-            .join(F.broadcast(windows), "window_start", "semi")
-        )
-        self.kpis.upsert(_restate(entries, batch_id), batch_id)
+        head = self.ledger.head()
+        if head and not head.holds_batch(batch_id):
+            if head.version - head.generation >= LEDGER_LOADS_PER_COMPACTION:
+                self.ledger.compact()
+        entered = self.ledger.append(_ledger_entries(batch, batch_id), batch_id)
+        self.kpis.upsert(_restate(self.entries_beside(entered.version), batch_id), batch_id)
+
+    def entries_beside(self, version: int) -> DataFrame:
+        """All entries of the windows that one version touches, read from their dates only."""
+        start = F.col("window_start")
+        windows = self.ledger.read_versions([version]).select(start).distinct()
+        ends = (F.unix_micros(edge(start)) for edge in (F.min, F.max))
+        spans = windows.groupBy(layout.day_of("window_start")).agg(*ends).collect()
+        entries = self.ledger.read(days=[day for day, *_ in spans])
+        if len(spans) <= MAX_RANGES:
+            times = [[F.timestamp_micros(F.lit(end)) for end in span[1:]] for span in spans]
+            tests = (start.between(first, last) for first, last in times)
+            entries = entries.where(reduce(or_, tests, F.lit(False)))
+        return entries.join(windows, "window_start", "semi")
 
 
 def _ledger_entries(lines: DataFrame, batch_id: int) -> DataFrame:
