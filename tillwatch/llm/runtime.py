@@ -15,14 +15,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from tillwatch.session import settings
+from tillwatch.session import default_setting
 from tillwatch.sources.files import NewFolder
 from tillwatch.sources.scratch import application_folder, materialize
 
 # Texts are worked on in slices of about this size, which bounds a task's memory.
 SLICE_BYTES = 1 << 20
 
-_DROP_SHUFFLE_FILES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+_DROP_SHUFFLE_FILES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 _supplied: WeakSet[SparkContext] = WeakSet()
 
@@ -44,7 +44,7 @@ def ship_package(spark: SparkSession) -> None:
 
 def store(rows: DataFrame) -> DataFrame:
     """Write rows to shared scratch space, and free the shuffle files that led to them."""
-    with settings(rows.sparkSession, _DROP_SHUFFLE_FILES):
+    with default_setting(rows.sparkSession, _DROP_SHUFFLE_FILES, "true"):
         return materialize(rows)
 
 
