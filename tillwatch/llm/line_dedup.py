@@ -127,7 +127,27 @@ def _near_repeats(lines: DataFrame, texts: DataFrame) -> DataFrame:
     pairs = _later_than_first(variants, ["variant"]).select(*_PLACE, "first").distinct()
     earlier = suspects.select(F.struct(*_PLACE).alias("first"), F.col("line").alias("earlier"))
     pairs = pairs.join(suspects, _PLACE).join(earlier, "first")
-    return pairs.where(F.levenshtein("line", "earlier", 1) >= 0).select(*_PLACE)
+    return pairs.where(_within_one_edit("line", "earlier")).select(*_PLACE)
+
+
+def _within_one_edit(one: str, other: str) -> Column:
+    """Spark's edit distance takes quadratic time, so equal halves are first taken off both texts."""
+
+    def halve(texts: Column, _: Column) -> Column:
+        size = F.shiftright(F.least(F.length(texts[0]), F.length(texts[1])), 1)
+        tails = F.transform(texts, lambda text: F.substr(text, size + 1))
+        heads = F.transform(texts, lambda text: F.left(text, F.length(text) - size))
+        return (
+            F.when(F.startswith(texts[0], F.left(texts[1], size)), tails)
+            .when(F.endswith(texts[0], F.right(texts[1], size)), heads)
+            .otherwise(texts)
+        )
+
+    def is_near(texts: Column) -> Column:
+        return F.levenshtein(texts[0], texts[1], 1) >= 0
+
+    halvings = F.array_repeat(F.lit(0), F.log2(F.length(one) / 32).cast("int"))
+    return F.aggregate(halvings, F.array(one, other), halve, is_near)
 
 
 def _with_company(stretches: DataFrame) -> DataFrame:
