@@ -32,6 +32,14 @@ CASES = {
         f"<div><div>{KEYWORDS}</div><ul>{MENU}</ul></div><div>© The site</div>",
         ["Title", A, "Yes.", B, "The end."],
     ),
+    "prose outside the titled part": (
+        f"<div class=c1><h1>Title</h1><p>{A}<div>Advertisement</div><p>{B}</div><div><p>{C}</div>",
+        ["Title", A, B],
+    ),
+    "an article in parts of one kind": (
+        f"<div class=c1><h1>Title</h1><p>{A}<p>{B}</div><div class=c1><p>{C}</div>",
+        ["Title", A, B, C],
+    ),
     "short blocks follow their neighbours": (
         f"<ul>{MENU}</ul><div>between menus</div><ul>{MENU}</ul>"
         f"<div>{A}</div><div>between prose</div><div>{B}</div><ul>{MENU}</ul><div>last</div>",

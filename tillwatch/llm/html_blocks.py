@@ -64,6 +64,7 @@ class Element:
     depth: int = 0
     owner: "Element | None" = None
     container: "Element | None" = None
+    classes: str = ""
     is_unseen: bool = False
     in_link: bool = False
     in_article: bool = False
@@ -125,30 +126,53 @@ def page_blocks(html: str) -> list[Block]:
     reader.close()
     reader.end_block()
     _spread_marks(reader.elements)
+    _mark_furniture(reader.blocks)
+    _mark_article([block for block in reader.blocks if not block.is_furniture], reader.elements)
+    return reader.blocks
+
 
-    comments_in = None
-    for block in reader.blocks:
+def _mark_furniture(blocks: list[Block]) -> None:
+    """Mark what lies in furniture, under a comments heading, or in a header beside the title."""
+    comments = None
+    for block in blocks:
         element = block.element
-        if comments_in and block.shared_depth(comments_in) < comments_in.container.depth:
-            comments_in = None
+        if comments and block.shared_depth(comments) < comments.container.depth:
+            comments = None
         if block.heading_level > 1 and _COMMENTS_HEADING.fullmatch(block.text):
-            comments_in = comments_in or block
+            comments = comments or block
         is_title = block.heading_level and (element.in_article or element.in_main)
         in_masthead = element.in_header and not is_title
-        block.is_furniture = element.is_furniture or in_masthead or comments_in is not None
+        block.is_furniture = element.is_furniture or in_masthead or comments is not None
 
-    # An article element that is dwarfed by the text around it is only a teaser.
-    content = [block for block in reader.blocks if not block.is_furniture]
-    n_chars = sum(len(block.text) - block.link_chars for block in content)
+
+def _mark_article(content: list[Block], elements: list[Element]) -> None:
+    """Where the markup sets an article apart, mark all other blocks as furniture."""
+    n_chars = _unlinked_chars(content)
     for mark in ("in_article", "in_main"):
         marked = [block for block in content if getattr(block.element, mark)]
-        has_title = any(block.heading_level == 1 for block in marked)
-        if has_title or 5 * sum(len(block.text) - block.link_chars for block in marked) > n_chars:
+        # An untitled article element that is dwarfed by the text around it is only a teaser.
+        if 5 * _unlinked_chars(marked) > n_chars or any(b.heading_level == 1 for b in marked):
             for block in content:
                 block.in_article = getattr(block.element, mark)
                 block.is_furniture = not block.in_article
-            break
-    return reader.blocks
+            return
+
+    # Failing that, an element with the page's one title and most of its text bounds the article,
+    # unless a sibling of the same kind may go on with it.
+    titles = [block for block in content if block.heading_level == 1]
+    if len(titles) == 1:
+        kinds = Counter((element.parent, element.tag, element.classes) for element in elements)
+        part = titles[0].container
+        while part.parent and (
+            2 * part.n_chars <= n_chars or kinds[part.parent, part.tag, part.classes] > 1
+        ):
+            part = part.parent
+        for block in content:
+            block.is_furniture = block.shared_depth(titles[0]) < part.depth
+
+
+def _unlinked_chars(blocks: list[Block]) -> int:
+    return sum(len(block.text) - block.link_chars for block in blocks)
 
 
 def _spread_marks(elements: list[Element]) -> None:
@@ -179,6 +203,7 @@ def _apply_attribute(element: Element, name: str, value: str) -> None:
         element.in_article = True
     # The id of a heading is made from its words, and says nothing about its role.
     elif name in ("class", "role") or (name == "id" and element.owner.tag not in _HEADINGS):
+        element.classes += value if name == "class" else ""
         words = {word.lower() for word in _HINT_WORD.findall(value)}
         element.in_header |= "header" in words and element.tag in _CONTAINERS
         if not words.isdisjoint(_FURNITURE_WORDS):

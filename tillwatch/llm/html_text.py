@@ -43,6 +43,7 @@ STOP_WORDS = frozenset(
 )
 
 _NOTICE = re.compile(r"©|all rights reserved|\b(?:uses?|accept) (?:all )?cookies\b", re.IGNORECASE)
+_ADVERT_LABELS = ("advertisement", "sponsored", "publicité", "anzeige", "publicidad")
 
 
 class Label(Enum):
@@ -89,7 +90,7 @@ def classify(block: Block, stop_words: frozenset[str]) -> Label:
     if not block.in_article and length < 2 * LONG_CHARS and _NOTICE.search(block.text):
         return Label.BAD
     if length < SHORT_CHARS:
-        return Label.UNCLEAR
+        return Label.BAD if block.text.lower() in _ADVERT_LABELS else Label.UNCLEAR
     words = block.text.lower().replace(",", " ").replace(".", " ").split()
     stop_density = sum(map(stop_words.__contains__, words)) / max(len(words), 1)
     if stop_density >= MANY_STOP_WORDS and (length >= LONG_CHARS or block.in_article):
