@@ -131,7 +131,7 @@ def _near_repeats(lines: DataFrame, texts: DataFrame) -> DataFrame:
 
 
 def _within_one_edit(one: str, other: str) -> Column:
-    """Spark's edit distance takes quadratic time, so equal halves are first taken off both texts."""
+    """Spark's edit distance takes quadratic time, so equal halves are first taken off."""
 
     def halve(texts: Column, _: Column) -> Column:
         size = F.shiftright(F.least(F.length(texts[0]), F.length(texts[1])), 1)
