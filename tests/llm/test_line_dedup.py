@@ -68,6 +68,13 @@ def test_one_edit_is_found_at_every_place_and_in_long_lines(docs_of):
     assert [row.removed_lines for row in result] == [[1]] * len(texts)
 
 
+def test_a_text_of_very_many_lines_under_a_later_filter(docs_of):
+    lines = [f"entry {n:06} is number {n:06}" for n in range(30_000)]
+    text = "\n".join([*lines, *lines, *(f"{line}!" for line in lines[::10])])
+    result = line_dedup.dedup_lines(docs_of(numbered([text]))).where("text != ''")
+    assert [row.text for row in result.collect()] == ["\n".join(lines)]
+
+
 def test_exact_repeats_alone(docs_of):
     texts = edited_texts()
     result = line_dedup.dedup_lines(docs_of(numbered(texts)), max_edits=0).orderBy("doc_id")

@@ -211,13 +211,18 @@ def _spread(rows: DataFrame) -> DataFrame:
 
 def _cut(docs: DataFrame, removed: DataFrame) -> DataFrame:
     """Take the ``removed`` line numbers of each document out of its text."""
+
+    def shortened(lines: Column) -> Column:
+        kept = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), "removed")
+        return F.array_join(F.transform(kept, lambda n: F.get(lines, n)), "\n")
+
+    lines = F.split("row.text", "\n")
+    # As a lambda's argument, the text is split once, and not again for each line that is kept.
+    text = F.when(F.isnotnull("removed"), F.transform(F.array(lines), shortened)[0])
     rows = docs.drop(*_ADDED).select(*_identity(), F.struct("*").alias("row"))
-    rows = rows.join(removed, _DOC, "left").withColumn("lines", F.split("row.text", "\n"))
-    kept = F.array_except(F.sequence(F.lit(0), F.size("lines") - 1), "removed")
-    shortened = F.array_join(F.transform(kept, lambda n: F.get("lines", n)), "\n")
-    text = F.when(F.isnull("removed"), F.col("row.text")).otherwise(shortened)
-    return rows.select(
-        F.col("row").withField("text", text).alias("row"),
-        F.coalesce(F.array_size("lines"), F.lit(0)).cast("long").alias("n_lines"),
+    cut = rows.join(removed, _DOC, "left").select(
+        F.col("row").withField("text", text.otherwise(F.col("row.text"))).alias("row"),
+        F.coalesce(F.array_size(lines), F.lit(0)).cast("long").alias("n_lines"),
         F.sort_array(F.coalesce("removed", F.array())).alias("removed_lines"),
-    ).select("row.*", *_ADDED)
+    )
+    return cut.select("row.*", *_ADDED)
