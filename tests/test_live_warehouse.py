@@ -48,6 +48,12 @@ def test_a_built_warehouse_goes_live_as_if_it_had_streamed(spark, data_dir):
     assert bag(runs.rebuild_go_live_run(spark, data_dir)) == expected
 
 
+def test_a_warehouse_goes_live_even_if_all_was_backlog(spark, tmp_path):
+    data_dir = shop.write_tables(tmp_path, [line("1", "A"), line("2", "A", "10:01:30")])
+    found = rows(runs.rebuild_go_live_run(spark, data_dir).select("layer", "n_rows"))
+    assert sorted(found) == [("kpi", 1), ("silver", 2)]
+
+
 def test_each_layer_works_off_its_own_backlog(spark, data_dir):
     layers, expected = Layers(), []
     shown = dict.fromkeys(layers.tables, (0, 0.0))

@@ -94,7 +94,8 @@ def rebuild_go_live_run(spark: SparkSession, data_dir: str) -> DataFrame:
     warehouse = Warehouse.scratch(spark, "go_live")
     jobs.rebuild_warehouse(events.where(is_backlog), warehouse)
     deliveries = Deliveries(events.where(~is_backlog), day)
-    for _ in deliveries:
+    # The streams take over even if nothing more arrives.
+    for _ in deliveries or [None]:
         run_layers(deliveries.stream, warehouse)
     with unchanged(*warehouse.layers.values()):
         run_layers(deliveries.stream, warehouse)
