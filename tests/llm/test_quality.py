@@ -40,11 +40,13 @@ def test_each_kind_of_junk_fails_its_own_test(docs_of):
         (" ".join(words).upper(), "en", "characters"),
         (" | ".join(words), "en", "characters"),
         (" ".join(word for word in words if len(word) > 5), "en", "common_words"),
+        (" ".join(str(n**3) for n in range(40)), "en", "characters"),
         (" ".join(words[:10] * 9), "en", "repetitive"),
         (" ".join(words[:19]), "en", "too_short"),
         (" ".join(word for word in words[:70] if len(word) > 5), "en", None),
         (prose(1, 400, "de"), "en", None),
         (prose(2, 400), None, None),
+        (prose(3, 50) + " order 1234567890123456" * 3, "en", None),
         (" ".join(word for word in words if len(word) > 5), "rare", None),
     ]
     clean = [(-n, prose(n, 30 + 5 * n, lang), lang) for n in range(1, 60) for lang in ("en", "de")]
@@ -54,7 +56,7 @@ def test_each_kind_of_junk_fails_its_own_test(docs_of):
 
     kept = quality.drop_low_quality(docs)
     assert kept.schema == docs.schema
-    assert Counter(kept.collect()) == Counter(docs.where("doc_id not between 0 and 4").collect())
+    assert Counter(kept.collect()) == Counter(docs.where("doc_id not between 0 and 5").collect())
 
 
 def test_verdicts_agree_with_labels_that_the_filter_never_sees(spark, medium_dir):

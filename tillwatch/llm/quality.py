@@ -209,7 +209,7 @@ def _judged(
         contents = batch["text"].cast(pa.large_binary()).to_pylist()
         n_words, n_dup_lines, n_repeats = np.array([_repetition(text) for text in contents]).T
         chars = _char_counts(batch["text"])
-        n_chars = chars.sum(axis=1)
+        n_chars = pc.utf8_length(batch["text"]).to_numpy()
         faults = {
             "too_short": n_words < rules.min_words,
             "repetitive": 100 * n_repeats > rules.max_repeat_percent * n_words,
@@ -270,9 +270,14 @@ def _plain_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray, np.ndarray]:
 
 
 def _char_counts(texts: pa.Array) -> np.ndarray:
-    classes = _classes_by_code_point()
-    points = (np.frombuffer(text.encode("utf-32-le"), "<u4") for text in texts.to_pylist())
-    return np.array([np.bincount(classes.take(each), minlength=_OTHER + 1) for each in points])
+    """Each text's characters by class. A number counts once, so a few long ones leave prose be."""
+    class_of, counts = _classes_by_code_point(), []
+    for text in texts.to_pylist():
+        classes = class_of.take(np.frombuffer(text.encode("utf-32-le"), "<u4"))
+        counts.append(np.bincount(classes, minlength=len(CHARACTER_CLASSES)))
+        if counts[-1][_DIGIT]:
+            counts[-1][_DIGIT] -= ((classes[1:] == _DIGIT) & (classes[:-1] == _DIGIT)).sum()
+    return np.array(counts)
 
 
 @cache
