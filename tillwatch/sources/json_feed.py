@@ -14,6 +14,13 @@ from tillwatch.rules import Rules
 from tillwatch.session import batch_file_listings, shuffle_partitions
 from tillwatch.sources.files import Folder
 
+# Tasks move their own files into the hidden draft, and a local disk gets no checksum file for each.
+_MANY_SMALL_FILES = {
+    "mapreduce.fileoutputcommitter.algorithm.version": 2,
+    "fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
+    "fs.file.impl.disable.cache": True,
+}
+
 _NAMED_FILE = r"/file=_([^/]*)/[^/]+\z"
 
 
@@ -88,7 +95,7 @@ def write_jsonl_batches(events: DataFrame, path: str, batch_size: int) -> None:
     """
     ranges = events.repartitionByRange(shuffle_partitions(events.sparkSession), "batch_no")
     in_order = ranges.sortWithinPartitions("batch_no").drop("batch_no")
-    writer = in_order.write.options(ignoreNullFields=False, timeZone="UTC")
+    writer = in_order.write.options(ignoreNullFields=False, timeZone="UTC", **_MANY_SMALL_FILES)
     writer.option("maxRecordsPerFile", batch_size).json(path)
 
 
