@@ -71,6 +71,10 @@ CASES = {
         f"<ul>{MENU}</ul><div><p>{'漢字' * 50}</p><p>字</p></div>",
         ["漢字" * 50, "字"],
     ),
+    "a linked title and an endless reference": (
+        f"<article><h1><a href=x>Title</a></h1><p>&#{'9' * 5000};</article>",
+        ["Title", "\ufffd"],
+    ),
     "no article": (f"<nav><ul>{MENU}</ul></nav><p>Not found</p><footer>{A}</footer>", []),
     "broken and deep": ("</p></div><![x[ y ]]>" + "<div><b>" * 5000 + f"{A}</i>", [A]),
 }

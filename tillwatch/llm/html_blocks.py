@@ -46,6 +46,7 @@ _FURNITURE_WORDS = frozenset(
 )
 _HINT_WORD = re.compile(r"[A-Z]?[a-z]+\d*|[A-Z]+\d*|\d\w*")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
+_ENDLESS_REFERENCE = re.compile(r"&#[0-9]{99,};?")
 _COMMENTS_HEADING = re.compile(
     r"(\d+ |reader )?(comments?|commentaires?|kommentare?|comentarios?|leave a reply)[\W\d]*",
     re.IGNORECASE,
@@ -121,8 +122,8 @@ class Block:
 def page_blocks(html: str) -> list[Block]:
     """The blocks of a page that hold visible text, in order."""
     reader = _Reader()
-    # Browsers read marked sections as comments; Python's parser can refuse them.
-    reader.feed(html.replace("<![", "<!-["))
+    # Python's parser can refuse marked sections and endless numbers. Browsers read them like this.
+    reader.feed(_ENDLESS_REFERENCE.sub("&#xFFFD;", html.replace("<![", "<!-[")))
     reader.close()
     reader.end_block()
     _spread_marks(reader.elements)

@@ -84,7 +84,8 @@ def main_text(html: str, stop_words: frozenset[str] = STOP_WORDS) -> str:
 def classify(block: Block, stop_words: frozenset[str]) -> Label:
     """The first pass: a block's label from its own figures."""
     length = len(block.text)
-    link_density = block.link_chars / length
+    is_title = block.in_article and block.heading_level == 1
+    link_density = 0 if is_title else block.link_chars / length
     if block.is_furniture or link_density > (MAX_ARTICLE_LINKS if block.in_article else MAX_LINKS):
         return Label.BAD
     if not block.in_article and length < 2 * LONG_CHARS and _NOTICE.search(block.text):
