@@ -75,6 +75,11 @@ CASES = {
         f"<article><h1><a href=x>Title</a></h1><p>&#{'9' * 5000};</article>",
         ["Title", "\ufffd"],
     ),
+    "quoted brackets and capitals": (
+        "<ARTICLE><P TITLE='a>b' data-x=it's>1 < 2<svg/> <3<DIV CLASS=AD>no</DIV></ARTICLE>",
+        ["1 < 2 <3"],
+    ),
+    "tags that never end": (f"<p>{A}" + "<a b='" * 50_000, [A]),
     "no article": (f"<nav><ul>{MENU}</ul></nav><p>Not found</p><footer>{A}</footer>", []),
     "broken and deep": ("</p></div><![x[ y ]]>" + "<div><b>" * 5000 + f"{A}</i>", [A]),
 }

@@ -3,7 +3,21 @@
 import re
 from collections import Counter
 from dataclasses import dataclass
-from html.parser import HTMLParser
+from html import unescape
+
+# Every construct may run to the end of the page, so even broken markup is read in linear time.
+_MARKUP = re.compile(
+    r"""
+      <!-- (?: -?> | .*? (?: --!?> | \Z ) )
+    | < (script|style|textarea|title) (?=[\s>]) .*? (?: </\1 (?=[\s/>]) [^>]*+ >? | \Z )
+    | < (?P<closes>/?) (?P<tag>[a-z][^\s/>]*+)
+        (?P<attributes> (?: [^>=]++ | =\s*+"[^"]*+" | =\s*+'[^']*+' | = )*+ ) >?
+    | <[!?/] [^>]*+ >?
+    """,
+    re.ASCII | re.DOTALL | re.IGNORECASE | re.VERBOSE,
+)
+_ATTRIBUTE = re.compile(r"""([^\s=/]+)(?:\s*=\s*("[^"]*"|'[^']*'|\S*))?""")
+_ENDLESS_REFERENCE = re.compile(r"&#[0-9]{99,};?")
 
 _HEADINGS = {f"h{level}": level for level in range(1, 7)}
 
@@ -18,10 +32,7 @@ _BREAKS = _PARAGRAPHS | _GROUPS | _CONTAINERS
 
 # Elements without an end tag, and those whose content is no text of the page.
 _VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
-_UNSEEN = frozenset(
-    "audio button canvas iframe noscript object script select style svg template textarea title"
-    " video".split()
-)
+_UNSEEN = frozenset("audio button canvas iframe noscript object select svg template video".split())
 
 # The open elements that a start tag ends by itself.
 _ENDS = {
@@ -46,7 +57,6 @@ _FURNITURE_WORDS = frozenset(
 )
 _HINT_WORD = re.compile(r"[A-Z]?[a-z]+\d*|[A-Z]+\d*|\d\w*")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
-_ENDLESS_REFERENCE = re.compile(r"&#[0-9]{99,};?")
 _COMMENTS_HEADING = re.compile(
     r"(\d+ |reader )?(comments?|commentaires?|kommentare?|comentarios?|leave a reply)[\W\d]*",
     re.IGNORECASE,
@@ -122,10 +132,7 @@ class Block:
 def page_blocks(html: str) -> list[Block]:
     """The blocks of a page that hold visible text, in order."""
     reader = _Reader()
-    # Python's parser can refuse marked sections and endless numbers. Browsers read them like this.
-    reader.feed(_ENDLESS_REFERENCE.sub("&#xFFFD;", html.replace("<![", "<!-[")))
-    reader.close()
-    reader.end_block()
+    reader.read(html)
     _spread_marks(reader.elements)
     _mark_furniture(reader.blocks)
     _mark_article([block for block in reader.blocks if not block.is_furniture], reader.elements)
@@ -212,11 +219,10 @@ def _apply_attribute(element: Element, name: str, value: str) -> None:
             element.is_unseen |= element.tag in ("ins", "small", "span")
 
 
-class _Reader(HTMLParser):
+class _Reader:
     """Cuts text into blocks and keeps track of the elements that are open."""
 
     def __init__(self):
-        super().__init__()
         root = Element("body")
         root.owner = root.container = root
         self.elements = [root]
@@ -227,43 +233,58 @@ class _Reader(HTMLParser):
         self._link_chars = 0
         self._after_line_break = False
 
-    def handle_starttag(self, tag, attrs):
+    def read(self, html: str) -> None:
+        """Take in a whole page."""
+        done = 0
+        for markup in _MARKUP.finditer(html):
+            self._text(html[done : markup.start()])
+            done = markup.end()
+            if markup["closes"]:
+                self._end_tag(markup["tag"].lower())
+            elif markup["tag"]:
+                self._start_tag(markup["tag"].lower(), markup["attributes"])
+        self._text(html[done:])
+        self._end_block()
+
+    def _start_tag(self, tag: str, attributes: str) -> None:
         if tag == "br":
             if self._after_line_break:
-                self.end_block()
+                self._end_block()
             self._parts.append(" ")
             self._after_line_break = True
         elif tag == "a":
-            self.handle_endtag("a")
+            self._end_tag("a")
         elif tag in _BREAKS:
             if self._top.owner.tag == "p" and self._top.owner.is_unseen == self._top.is_unseen:
-                self.handle_endtag("p")
+                self._end_tag("p")
             while self._top.owner.tag in _ENDS.get(tag, ()):
-                self.handle_endtag(self._top.owner.tag)
+                self._end_tag(self._top.owner.tag)
             if not self._top.is_unseen:
-                self.end_block()
-        if tag not in _VOID and tag not in ("html", "head", "body"):
-            self._push(tag, attrs)
+                self._end_block()
+        is_empty = tag in _VOID or (tag in _UNSEEN and attributes.endswith("/"))
+        if not is_empty and tag not in ("html", "head", "body"):
+            self._push(tag, attributes)
 
-    def handle_endtag(self, tag):
+    def _end_tag(self, tag: str) -> None:
         if self._open[tag]:
             while self._pop() != tag:
                 pass
 
-    def handle_data(self, data):
-        if not self._top.is_unseen:
-            self._parts.append(data)
-            self._after_line_break &= data.isspace()
+    def _text(self, source: str) -> None:
+        if source and not self._top.is_unseen:
+            text = unescape(_ENDLESS_REFERENCE.sub("&#xFFFD;", source))
+            self._parts.append(text)
+            self._after_line_break &= text.isspace()
             if self._top.in_link:
-                self._link_chars += len(" ".join(data.split()))
+                self._link_chars += len(" ".join(text.split()))
 
-    def end_block(self) -> None:
+    def _end_block(self) -> None:
         if self._parts and (text := " ".join("".join(self._parts).split())):
             self.blocks.append(Block(text, self._top.owner, self._link_chars))
             self._top.owner.n_chars += len(text) - self._link_chars
         self._parts, self._link_chars, self._after_line_break = [], 0, False
 
-    def _push(self, tag: str, attributes: list[tuple[str, str | None]]) -> None:
+    def _push(self, tag: str, attributes: str) -> None:
         if self._top.depth == _MAX_DEPTH:
             self._pop()
         parent = self._top
@@ -277,8 +298,8 @@ class _Reader(HTMLParser):
         element.is_furniture = tag in _FURNITURE_TAGS or tag == "form"
         element.holds_title = tag == "h1"
         element.holds_main = tag == "main"
-        for name, value in attributes:
-            _apply_attribute(element, name, value or "")
+        for name, value in _ATTRIBUTE.findall(attributes):
+            _apply_attribute(element, name.lower(), value.strip("\"'"))
         element.in_main = parent.in_main or element.holds_main
         self.elements.append(element)
         self._open[tag] += 1
@@ -287,7 +308,7 @@ class _Reader(HTMLParser):
     def _pop(self) -> str:
         element = self._top
         if element.tag in _BREAKS and not element.is_unseen:
-            self.end_block()
+            self._end_block()
         self._open[element.tag] -= 1
         self._top = element.parent
         return element.tag
