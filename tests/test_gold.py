@@ -21,7 +21,7 @@ def test_a_window_closes_exactly_at_the_delay(silver_of, warehouse, newest, n_cl
     silver = silver_of([line("1", "A", "10:00:59.999"), line("2", "A", newest)])
     batch = windows.closed_windows(windows.kpi_window(silver), at(newest).replace(tzinfo=UTC))
     warehouse.silver.append(silver)
-    run_available(kpi_stage(warehouse.silver.read_stream(), warehouse.kpi))
+    run_available(kpi_stage(warehouse.silver.read_stream(warehouse.kpi), warehouse.kpi))
     assert batch.count() == warehouse.kpi.read().count() == n_closed
 
 

@@ -10,11 +10,10 @@ import pytest
 
 from tests.results import bag, rows
 from tillwatch.sources import layout
-from tillwatch.sources.bookmark import Bookmark
 from tillwatch.sources.table import RowsExpired
 from tillwatch.sources.warehouse import Warehouse
 from tillwatch.streaming.drill import run_until_crash
-from tillwatch.streaming.stage import Stage, following, run_available
+from tillwatch.streaming.stage import Stage, run_available
 
 
 @pytest.fixture
@@ -35,6 +34,10 @@ def on_days(spark):
     return make
 
 
+def copying(source, reader):
+    return Stage(source.read_stream(reader), reader)
+
+
 def ids(frame):
     return sorted(row.id for row in frame.collect())
 
@@ -81,10 +84,10 @@ def test_only_files_of_the_same_run_are_discarded(spark, warehouse, sales, on_da
 
 def test_old_and_new_readers_each_get_every_row_once(warehouse, sales, on_days):
     def read_on(*names):
-        run_available(*(following(sales, warehouse.table(name), Stage) for name in names))
+        run_available(*(copying(sales, warehouse.table(name)) for name in names))
 
     sales.replace(on_days(6, 7))
-    assert run_until_crash(following(sales, warehouse.table("crashed"), Stage))
+    assert run_until_crash(copying(sales, warehouse.table("crashed")))
     sales.append(on_days(7, 8))
     read_on("steady")
     sales.append(on_days(8))
@@ -102,9 +105,9 @@ def test_old_and_new_readers_each_get_every_row_once(warehouse, sales, on_days):
 def test_a_reader_lists_only_what_came_after_its_last_pass(warehouse, sales, on_days):
     reader = warehouse.table("reader")
     sales.append(on_days(7))
-    run_available(following(sales, reader, Stage))
+    run_available(copying(sales, reader))
     sales.append(on_days(8))
-    without_progress = Stage(Bookmark(sales, reader).stream(), warehouse.table("listed"))
+    without_progress = Stage(sales.read_stream(reader), warehouse.table("listed"))
     run_available(without_progress)
     assert ids(without_progress.table.read()) == [1]
 
@@ -122,7 +125,7 @@ def test_the_pattern_for_later_loads_matches_exactly_those(inbox, version):
 def test_a_reader_that_would_miss_rows_is_refused(warehouse, sales, on_days, loss):
     reader = warehouse.table("reader")
     sales.append(on_days(7))
-    run_available(following(sales, reader, Stage))
+    run_available(copying(sales, reader))
     if loss == "replaced":
         sales.replace(on_days(8))
     else:
@@ -130,7 +133,7 @@ def test_a_reader_that_would_miss_rows_is_refused(warehouse, sales, on_days, los
         sales.compact()
         sales.discard_replaced()
     with pytest.raises(RowsExpired, match=loss):
-        following(sales, reader, Stage)
+        copying(sales, reader)
 
 
 def test_a_name_follows_every_write(spark, warehouse, sales, on_days):

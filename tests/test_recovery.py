@@ -1,5 +1,6 @@
 """Crashes, lost progress and unfit streams."""
 
+import re
 import shutil
 from datetime import timedelta
 
@@ -91,12 +92,16 @@ def test_a_merge_survives_a_crash_between_its_writes(clean, warehouse, awkward_d
     assert_matches(stage.kpis.read(), awkward_dir, "kpi_late_merge")
 
 
-def test_a_merge_writes_only_the_rows_that_it_touches(clean, warehouse):
+def test_a_merge_writes_and_reads_only_what_it_touches(clean, warehouse, capsys):
     stage = CorrectedKpiStage(clean.stream, warehouse)
     clean.feed(stage)
     (times_touched,) = stage.kpis.read().selectExpr("sum(n_revisions + 1)").first()
     assert stage.table.head().table_rows == times_touched
 
+    stage.entries_beside(stage.ledger.head().version).explain("formatted")
+    (dates,) = re.findall(r"PartitionFilters: (.+2025.+)", capsys.readouterr().out)
+    assert re.findall(r"2025-03-(\d\d)", dates) == ["09", "10", "11"]
+
 
 def test_a_table_without_its_progress_is_refused(clean, warehouse):
     stage = reorder_stage(clean.stream, warehouse.reorder)

@@ -22,7 +22,6 @@ from tillwatch.operators.cleaning import (
 from tillwatch.operators.profiles import duplicate_keys
 from tillwatch.schemas import EVENT_FIELDS
 from tillwatch.session import in_parallel
-from tillwatch.sources.bookmark import Bookmark
 from tillwatch.sources.csv_history import split_records, type_records
 from tillwatch.sources.json_feed import FeedExport
 from tillwatch.sources.scratch import materialize
@@ -70,7 +69,7 @@ def rebuild_warehouse(backlog: DataFrame, warehouse: Warehouse) -> None:
             partial(warehouse.quarantine.replace, dropped),
         ],
     )
-    Bookmark(warehouse.bronze, warehouse.silver).advance(to=stored)
+    warehouse.silver.bookmark.advance(to=stored)
     rebuild_gold(warehouse.silver.read(), warehouse)
     warehouse.register_layers()
 

@@ -19,7 +19,8 @@ from tillwatch.streaming.stage import Stage, check_caught_up, run_available
 def gold_reorder_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream silver into the reorder table in one pass, and return its closed windows."""
     warehouse = Warehouse.scratch(spark, "reorder")
-    stage = reorder_stage(inputs.silver_stream(data_dir, warehouse), warehouse.reorder)
+    silver = inputs.silver_stream(data_dir, warehouse, warehouse.reorder)
+    stage = reorder_stage(silver, warehouse.reorder)
     run_available(stage)
     check_caught_up(stage)
     return warehouse.reorder.read()
@@ -28,8 +29,8 @@ def gold_reorder_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 def reorder_sliding_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the alerts of two-minute windows that start at every minute."""
     warehouse = Warehouse.scratch(spark, "sliding")
-    silver = windows.watermark(inputs.silver_stream(data_dir, warehouse), Rules.gold_delay)
     table = warehouse.table("sliding_alerts")
+    silver = windows.watermark(inputs.silver_stream(data_dir, warehouse, table), Rules.gold_delay)
     run_available(Stage(windows.sliding_alerts(silver), table))
     return table.read()
 

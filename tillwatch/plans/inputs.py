@@ -10,6 +10,7 @@ from tillwatch.functions import clock
 from tillwatch.operators import cleaning, inventory, windows
 from tillwatch.sources import raw
 from tillwatch.sources.scratch import materialize
+from tillwatch.sources.table import Table
 from tillwatch.sources.warehouse import Warehouse
 from tillwatch.streaming.deliveries import Deliveries
 
@@ -30,10 +31,10 @@ def silver(spark: SparkSession, data_dir: str) -> DataFrame:
     return cleaning.clean_orders(raw.order_events(spark, data_dir))
 
 
-def silver_stream(data_dir: str, warehouse: Warehouse) -> DataFrame:
-    """Store the clean lines as a warehouse's silver table, and read that as a stream."""
+def silver_stream(data_dir: str, warehouse: Warehouse, reader: Table) -> DataFrame:
+    """Store the clean lines as a warehouse's silver table, and stream that to a reader."""
     warehouse.silver.append(silver(warehouse.spark, data_dir))
-    return warehouse.silver.read_stream()
+    return warehouse.silver.read_stream(reader)
 
 
 def silver_deliveries(spark: SparkSession, data_dir: str) -> Deliveries:

@@ -16,7 +16,7 @@ from tillwatch.streaming.upserts import CorrectedKpiStage
 def gold_kpi_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream silver into the KPI table in one pass: closed minutes, with estimated counts."""
     warehouse = Warehouse.scratch(spark, "kpi")
-    stage = kpi_stage(inputs.silver_stream(data_dir, warehouse), warehouse.kpi)
+    stage = kpi_stage(inputs.silver_stream(data_dir, warehouse, warehouse.kpi), warehouse.kpi)
     run_available(stage)
     check_caught_up(stage)
     return warehouse.kpi.read()

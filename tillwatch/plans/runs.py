@@ -16,13 +16,12 @@ from tillwatch.sources import json_feed, raw
 from tillwatch.sources.files import Folder
 from tillwatch.sources.json_feed import FeedExport
 from tillwatch.sources.scratch import scratch_folder
-from tillwatch.sources.table import Table
 from tillwatch.sources.warehouse import Warehouse
 from tillwatch.streaming.continuous import ContinuousRun
 from tillwatch.streaming.deliveries import Deliveries
 from tillwatch.streaming.growth import GrowthLog
 from tillwatch.streaming.layers import LAYERS, feed_events, run_feed, run_layers
-from tillwatch.streaming.stage import Stage, following, run_available, unchanged
+from tillwatch.streaming.stage import Stage, run_available, unchanged
 
 # Stored deliveries follow each other at once, so their streams need not wait long.
 _REPLAY_TRIGGER = timedelta(milliseconds=500)
@@ -128,10 +127,8 @@ def new_reader_catchup_stream(spark: SparkSession, data_dir: str) -> DataFrame:
         return lines.select(*labels, "stock_code", "quantity", "total_amount")
 
     def read_on(reader: str, pass_date: str) -> None:
-        def stage(lines: DataFrame, table: Table) -> Stage:
-            return Stage(received(lines, reader, pass_date), table)
-
-        run_available(following(silver, readers[reader], stage))
+        lines = silver.read_stream(readers[reader])
+        run_available(Stage(received(lines, reader, pass_date), readers[reader]))
 
     for reader, table in readers.items():
         table.prepare(received(loads.stream, reader, None).schema)

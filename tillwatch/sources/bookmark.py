@@ -1,43 +1,41 @@
 """Reading one table as a stream into another, across processes, compactions and rebuilds."""
 
 import json
+from collections.abc import Callable
 from dataclasses import asdict
 
-from pyspark.sql import DataFrame
-
 from tillwatch.sources.commit import Commit
-from tillwatch.sources.table import Table
+from tillwatch.sources.files import Folder
 
 _MARK = "mark.json"
 
 
 class Bookmark:
-    """How far the stream that loads ``reader`` has read ``source``.
+    """How far the stream that loads a table has read its source table.
 
     Spark's checkpoint knows the files that a stream has read, but not that a compaction's files
     hold the same rows again. So a new reader's starting point is saved beside the checkpoint. The
     mark moves on after each finished pass, and the next pass lists only what came after it.
     """
 
-    def __init__(self, source: Table, reader: Table):
-        self.source = source
-        self._marks = reader.folder / "_bookmarks"
-        self._planned_batches = reader.checkpoint / "sources"
-        self._opened_at: Commit | None = None
+    def __init__(self, marks: Folder, checkpoint: Folder):
+        self._marks = marks
+        self._planned_batches = checkpoint / "sources"
+        self.source_head: Callable[[], Commit | None] = lambda: None
 
-    def stream(self) -> DataFrame:
-        """The source's rows that the reader still lacks, and all later ones."""
-        self._opened_at = self.source.head()
+    def open(self, source_head: Callable[[], Commit]) -> tuple[Commit, bool]:
+        """The version of the source to start from, and whether its own rows have been read."""
+        self.source_head = source_head
         start, is_read = self._mark()
         if not is_read and not self._planned_batches.count("*/[0-9]*"):
-            rows = self.source.read_stream(self._opened_at)
-            self._save(self._opened_at, is_read=False)
-            return rows
-        return self.source.read_stream(start, with_rows=not is_read)
-
-    def advance(self, to: Commit | None = None) -> None:
-        """Note that the reader has all rows up to a version; by default, as of ``stream``."""
-        self._save(to or self._opened_at, is_read=True)
+            self._save(start := source_head(), is_read=False)
+        if start is None:
+            raise RuntimeError(f"{self._marks.path} is missing, but its stream has made progress")
+        return start, is_read
+
+    def advance(self, to: Commit) -> None:
+        """Note that the reader has all rows up to a version of the source."""
+        self._save(to, is_read=True)
 
     def _mark(self) -> tuple[Commit | None, bool]:
         number = self._marks.last_in_series(str, 0)

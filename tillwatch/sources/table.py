@@ -20,6 +20,7 @@ from pyspark.sql.types import StructType
 from tillwatch.schemas import enforce_schema, evolve_schema
 from tillwatch.session import PARQUET_TIMES, batch_file_listings, default_setting
 from tillwatch.sources import layout
+from tillwatch.sources.bookmark import Bookmark
 from tillwatch.sources.commit import HISTORY_SCHEMA, STREAMING_UPDATE, Commit
 from tillwatch.sources.files import Folder, NewFolder
 from tillwatch.sources.layout import DAY, GENERATION, LOAD
@@ -55,6 +56,7 @@ class Table:
         self.folder = folder
         self.name = name
         self.checkpoint = folder / "_checkpoint"
+        self.bookmark = Bookmark(folder / "_bookmarks", self.checkpoint)
         self._dated_by = dated_by
         self._registered: Commit | None = None
         self._own_folders: dict[int, NewFolder] = {}
@@ -112,25 +114,21 @@ class Table:
         rows = self._scan(head, range(head.generation, head.version + 1))
         return rows.drop(GENERATION, DAY).withColumnRenamed(LOAD, "version")
 
-    def read_stream(self, start: Commit | None = None, with_rows: bool = True) -> DataFrame:
-        """A stream of the rows that the table held at ``start``, and of all later appends.
+    def read_stream(self, reader: "Table") -> DataFrame:
+        """The rows that a stream into ``reader`` has yet to read, and all later appends.
 
-        By default it starts from the newest version. Compaction delivers nothing. To resume in a
-        later process, use a ``Bookmark``.
-
-        Args:
-            with_rows: If false, the rows up to ``start`` are left out, and are not even listed.
+        A new reader starts from the rows that are there now. Compaction delivers nothing.
         """
+        start, is_read = reader.bookmark.open(self._existing)
         head = self._existing()
-        start = start or head
-        self._check_followable(start, head, with_rows)
+        self._check_followable(start, head, is_read)
         places = [layout.loads_after(start.generation, start.version)]
-        if with_rows:
+        if not is_read:
             base = layout.place_of(start.generation, start.generation)
             appends = layout.loads_after(start.generation, start.generation)
             places = [base, *layout.base_days(start.carried), appends]
-        reader = self.spark.readStream.schema(head.schema).options(**_ALL_PARQUET)
-        return reader.parquet((self.folder / layout.any_of(places)).path)
+        files = self.spark.readStream.schema(head.schema).options(**_ALL_PARQUET)
+        return files.parquet((self.folder / layout.any_of(places)).path)
 
     def register(self) -> DataFrame:
         """Point the table's name in the catalog at its current rows, and read them by name.
@@ -258,12 +256,12 @@ class Table:
                 carried[day] = held_in
         return days, carried, size
 
-    def _check_followable(self, start: Commit, head: Commit, with_rows: bool) -> None:
+    def _check_followable(self, start: Commit, head: Commit, is_read: bool) -> None:
         """Refuse a stream that would miss rows. Only a reader that lags a compaction is at risk."""
         if head.replaced_at > start.version:
             raise RowsExpired(f"{self.name} was replaced after version {start.version}")
         generation = start.generation
-        for version in range(generation if with_rows else start.version + 1, head.generation):
+        for version in range(start.version + 1 if is_read else generation, head.generation):
             if version > generation and (self.folder / layout.generation_of(version)).exists():
                 generation = version
                 continue

@@ -1,7 +1,6 @@
 """The four layers as streams: bronze feeds silver, and silver feeds two independent gold tables."""
 
 from collections.abc import Collection
-from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,7 +16,7 @@ from tillwatch.sources.json_feed import stream_json
 from tillwatch.sources.table import Table
 from tillwatch.sources.warehouse import DEFAULT_DATABASE, Warehouse
 from tillwatch.streaming.silver import SilverStage
-from tillwatch.streaming.stage import ProgressMismatch, Stage, following, run_available
+from tillwatch.streaming.stage import ProgressMismatch, Stage, run_available
 
 GOLD = ("kpi", "reorder")
 LAYERS = ("bronze", "silver", *GOLD)
@@ -83,10 +82,9 @@ def layer_stage(layer: str, events: DataFrame | None, warehouse: Warehouse) -> S
     if layer == "bronze":
         return bronze_stage(events, table)
     if layer == "silver":
-        make = partial(silver_stage, rules=rules, quarantine=warehouse.quarantine)
-        return following(warehouse.bronze, table, make)
-    make = partial(kpi_stage if layer == "kpi" else reorder_stage, rules=rules)
-    return following(warehouse.silver, table, make)
+        return silver_stage(warehouse.bronze.read_stream(table), table, rules, warehouse.quarantine)
+    gold_stage = kpi_stage if layer == "kpi" else reorder_stage
+    return gold_stage(warehouse.silver.read_stream(table), table, rules)
 
 
 def run_layers(

@@ -1,7 +1,7 @@
 """A stream that loads one table exactly once, and can be stopped and restarted at any time."""
 
 import logging
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 from contextlib import ExitStack, contextmanager
 from datetime import timedelta
 
@@ -11,7 +11,6 @@ from pyspark.sql.types import StructType
 
 from tillwatch.functions.clock import duration
 from tillwatch.session import settings, streaming_settings
-from tillwatch.sources.bookmark import Bookmark
 from tillwatch.sources.table import Notes, Table
 
 log = logging.getLogger(__name__)
@@ -37,7 +36,6 @@ class Stage:
         self.table = table
         self.notes = notes
         self.checkpoint = table.checkpoint
-        self.bookmark: Bookmark | None = None
         table.prepare(self.stored_schema(), evolve)
 
     def stored_schema(self) -> StructType:
@@ -70,39 +68,27 @@ class Stage:
 
     def _check_progress(self) -> None:
         """Refuse a start that would skip or repeat rows because batch ids no longer line up."""
-        head = self.table.head()
-        if head.batch_id is None:
-            lost = False
-            ahead = (self.checkpoint / "commits").count("[0-9]*") > 0
-        else:
-            lost = not (self.checkpoint / f"offsets/{head.batch_id}").exists()
-            ahead = (self.checkpoint / f"commits/{head.batch_id + 1}").exists()
-        if lost:
+        loaded = self.table.head().batch_id
+        if loaded is not None and not (self.checkpoint / f"offsets/{loaded}").exists():
             raise ProgressMismatch(f"{self.table.name} is loaded, but its progress is missing")
-        if ahead:
+        if (self.checkpoint / "commits").count("[0-9]*" if loaded is None else str(loaded + 1)):
             raise ProgressMismatch(f"{self.table.name} lacks batches that its stream has finished")
 
 
-def following(source: Table, table: Table, make: Callable[[DataFrame, Table], Stage]) -> Stage:
-    """A stage that loads ``table`` from the rows of ``source`` that it has not read yet."""
-    bookmark = Bookmark(source, table)
-    stage = make(bookmark.stream(), table)
-    stage.bookmark = bookmark
-    return stage
-
-
 def run_available(*stages: Stage) -> list[StreamingQuery]:
     """Let independent stages process what has arrived, side by side, and log the tables' sizes."""
+    arrived = [stage.table.bookmark.source_head() for stage in stages]
     with ExitStack() as running:
         queries = []
         for stage in stages:
             queries.append(stage.start())
             running.callback(queries[-1].stop)
-        for query in queries:
+        for stage, query, version in zip(stages, queries, arrived):
             query.awaitTermination()
+            # A query that is stopped from outside ends without an error too.
+            if version and query.lastProgress and not query.status["isDataAvailable"]:
+                stage.table.bookmark.advance(version)
     for stage in stages:
-        if stage.bookmark:
-            stage.bookmark.advance()
         log.info("%s holds %d rows", stage.table.name, stage.table.head().table_rows)
     return queries
 

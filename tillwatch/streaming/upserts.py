@@ -15,7 +15,7 @@ from tillwatch.sources import layout
 from tillwatch.sources.key_runs import MAX_RANGES, KeyRuns
 from tillwatch.sources.keyed_table import KeyedTable
 from tillwatch.sources.warehouse import Warehouse
-from tillwatch.streaming.stage import Stage, following, run_available
+from tillwatch.streaming.stage import Stage, run_available
 
 KPI_KEY = ("window_start", *KPI_GROUP)
 
@@ -36,14 +36,11 @@ def corrected_kpis(warehouse: Warehouse) -> KeyedTable:
 def run_upserts(warehouse: Warehouse, stock: DataFrame | None = None) -> None:
     """Bring both keyed tables up to date with silver, and make them readable by name."""
     warehouse.pin_state_rules()
-    stages = {
-        live_stock(warehouse): lambda silver, _: StockStatusStage(silver, stock, warehouse),
-        corrected_kpis(warehouse): lambda silver, _: CorrectedKpiStage(silver, warehouse),
-    }
-    source = warehouse.silver
-    run_available(*(following(source, keyed.revisions, make) for keyed, make in stages.items()))
-    for keyed in stages:
-        keyed.register(warehouse)
+    tables = live_stock(warehouse), corrected_kpis(warehouse)
+    sales, lines = (warehouse.silver.read_stream(table.revisions) for table in tables)
+    run_available(StockStatusStage(sales, stock, warehouse), CorrectedKpiStage(lines, warehouse))
+    for table in tables:
+        table.register(warehouse)
 
 
 class StockStatusStage(Stage):
