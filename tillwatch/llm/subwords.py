@@ -11,22 +11,24 @@ from array import array
 from codecs import charmap_decode
 from collections.abc import Callable
 from functools import lru_cache
-from itertools import islice
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+from numpy.lib.stride_tricks import sliding_window_view
 from pyspark import Broadcast
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
-from tillwatch.llm.text import pack, unpack
+from tillwatch.llm.text import bounds_of, pack, unpack
 
 DEFAULT_VOCABULARY = "byte_bpe_50k.json"
 
-# A worker remembers this many chunks, of up to this many characters each.
-REMEMBERED_CHUNKS = 340_000
-REMEMBERED_LENGTH = 32
+# A worker remembers up to 2 ** 20 chunks and their results, in 64 MB.
+SLOT_BITS = 20
+_SLOT_BYTES = 32
+_FILLED = np.tri(_SLOT_BYTES + 1, _SLOT_BYTES, -1, bool)
+_HASH_FACTORS = np.random.default_rng(0).integers(2**64, size=_SLOT_BYTES // 4, dtype=np.uint64)
 
 _BLANK = np.isin(np.arange(256), list(b" \t\n\r"))
 _STOP = np.isin(np.arange(256), list(b".,;:!?"))
@@ -95,33 +97,54 @@ def encoder_for(definition: bytes) -> Encoder:
 
 
 class ChunkMemory:
-    """Applies a function to the chunks of texts, and remembers a bounded number of its results."""
+    """Applies a function to the chunks of texts, and remembers results in a table of fixed size.
+
+    A chunk's hash picks its slot, and a new chunk takes the slot over.
+    """
 
     def __init__(self, function: Callable[[str], bytes]):
         self._function = function
-        self._known: dict[str, bytes] = {}
+        self._chunks, self._results = np.zeros((2, 1 << SLOT_BITS, _SLOT_BYTES), np.uint8)
 
     def apply(self, texts: pa.Array, dtype: type) -> tuple[np.ndarray, np.ndarray]:
         """The results of all chunks laid end to end as numbers, and the bounds of each text."""
         content, text_bounds = unpack(texts)
         cuts = _safe_cuts(content, text_bounds)
         chunks = pack(content, cuts).view(pa.large_string()).dictionary_encode()
-        results = self._look_up(chunks.dictionary.to_numpy(zero_copy_only=False).tolist())
-        values, bounds = unpack(pa.array(results, pa.large_binary()).take(chunks.indices), dtype)
+        values, bounds = unpack(self._look_up(chunks.dictionary).take(chunks.indices), dtype)
         return values, bounds[np.searchsorted(cuts, text_bounds)]
 
-    def _look_up(self, chunks: list[str]) -> list[bytes]:
-        results = list(map(self._known.get, chunks))
-        missing = [place for place, result in enumerate(results) if result is None]
-        if len(self._known) + len(missing) > REMEMBERED_CHUNKS:
-            # Frequent chunks are met first, so the older half is the more useful one.
-            self._known = dict(islice(self._known.items(), REMEMBERED_CHUNKS // 2))
-        for place in missing:
-            chunk = chunks[place]
-            results[place] = result = self._function(chunk)
-            if len(chunk) <= REMEMBERED_LENGTH:
-                self._known[chunk] = result
-        return results
+    def _look_up(self, chunks: pa.Array) -> pa.Array:
+        keys = _as_slots(chunks)
+        slots = (keys.view(np.uint32) @ _HASH_FACTORS >> (64 - SLOT_BITS)).astype(np.int64)
+        is_known = (self._chunks.take(slots, 0).view(np.uint64) == keys.view(np.uint64)).all(axis=1)
+        known = _from_slots(self._results.take(slots[is_known], 0))
+
+        missing = np.flatnonzero(~is_known)
+        texts = chunks.take(missing).to_numpy(zero_copy_only=False)
+        found = pa.array(list(map(self._function, texts)), known.type)
+        results = _as_slots(found)
+        fitting = np.flatnonzero(np.maximum(keys[missing, -1], results[:, -1]) < _SLOT_BYTES)
+        taken, first = np.unique(slots[missing[fitting]], return_index=True)
+        self._chunks[taken] = keys[missing[fitting[first]]]
+        self._results[taken] = results[fitting[first]]
+
+        places = np.where(is_known, is_known.cumsum(), len(known) + (~is_known).cumsum()) - 1
+        return pa.concat_arrays([known, found]).take(places)
+
+
+def _as_slots(values: pa.Array) -> np.ndarray:
+    """Each value's bytes, zeros, and last its length. That of a value too long is the slot's."""
+    content, bounds = unpack(values)
+    lengths = np.diff(bounds).clip(max=_SLOT_BYTES)
+    slots = sliding_window_view(np.pad(content, (0, _SLOT_BYTES)), _SLOT_BYTES)[bounds[:-1]]
+    slots *= _FILLED.take(lengths, 0)
+    slots[:, -1] = lengths
+    return slots
+
+
+def _from_slots(slots: np.ndarray) -> pa.Array:
+    return pack(slots[_FILLED.take(slots[:, -1], 0)], bounds_of(slots[:, -1]))
 
 
 def _safe_cuts(content: np.ndarray, text_bounds: np.ndarray) -> np.ndarray:

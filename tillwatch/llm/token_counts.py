@@ -44,7 +44,7 @@ def prefix_token_counts(docs: DataFrame, vocabulary: str | None = None) -> DataF
     shared = share_vocabulary(docs.sparkSession, vocabulary)
 
     def count(batch):
-        steps, bounds = _counter_for(shared.value).steps.apply(batch["text"], np.int32)
+        steps, bounds = _counter_for(shared.value).steps.apply(batch["text"], np.int16)
         running = np.concatenate([[0], np.cumsum(steps, dtype=np.int32)], dtype=np.int32)
         counts = running[1:] - np.repeat(running[bounds[:-1]], np.diff(bounds))
         offsets = bounds + np.arange(len(bounds))
@@ -86,7 +86,7 @@ class _PrefixCounter:
     def _steps(self, chunk: str) -> bytes:
         piece = as_single_piece(chunk)
         counts = _at_characters(self._by_byte(piece, 0), chunk) if piece else self._counts(chunk)
-        return array("i", map(sub, counts[1:], counts)).tobytes()
+        return array("h", map(sub, counts[1:], counts)).tobytes()
 
     def _counts(self, chunk: str) -> list[int]:
         """The count after 0, 1, 2 ... characters of any text."""
