@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillwatch.llm.centroids import CentroidGraph, balanced_centroids
-from tillwatch.llm.runtime import ship_package, store
+from tillwatch.llm.runtime import prepare_workers, store
 
 # Centroids are fitted on at most this many components, with at least this many rows per list.
 SAMPLE_COMPONENTS = 1 << 22
@@ -85,7 +85,7 @@ def build_index(vectors: DataFrame, replicas: int = 4, closure: float = 1.05) ->
     Args:
         closure: A vector is on a boundary if another list's squared distance is within this factor.
     """
-    ship_package(vectors.sparkSession)
+    prepare_workers(vectors.sparkSession)
     longest = F.max(F.aggregate("embedding", F.lit(0.0), F.hypot))
     lengths = _usable(vectors).groupBy(F.size("embedding").alias("dimension"))
     found = lengths.agg(F.count("*").alias("n"), longest).orderBy(F.desc("n"), "dimension").first()

@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillwatch.llm.runtime import SLICE_BYTES, arrow_schema, ship_package, slices
+from tillwatch.llm.runtime import SLICE_BYTES, arrow_schema, prepare_workers, slices
 from tillwatch.llm.subwords import Encoder, encoder_for, share_vocabulary
 from tillwatch.llm.text import whole_text
 
@@ -69,7 +69,7 @@ def pack_documents(
     """
     if not tiers or min(*tiers, step_size) < 1:
         raise ValueError("tiers and step_size must be positive")
-    ship_package(docs.sparkSession)
+    prepare_workers(docs.sparkSession)
     shared = share_vocabulary(docs.sparkSession, vocabulary)
     schema = arrow_schema(PIECES)
 

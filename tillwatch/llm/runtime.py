@@ -24,11 +24,19 @@ SLICE_BYTES = 1 << 20
 
 _DROP_SHUFFLE_FILES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
+# A batch is held several times over on its way to Python, outside the executor's heap.
+_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
+
 _supplied: WeakSet[SparkContext] = WeakSet()
 
 
-def ship_package(spark: SparkSession) -> None:
-    """Make this library importable on all present and future executors of a session."""
+def prepare_workers(spark: SparkSession) -> None:
+    """Make this library importable on all present and future executors, and bound their batches.
+
+    Results are computed later, so the bound stays on the session, unless that has its own.
+    """
+    if spark.conf.get(_BATCH_BYTES, None) is None:
+        spark.conf.set(_BATCH_BYTES, 8 * SLICE_BYTES)
     package = Path(__file__).parents[1]
     if spark.sparkContext in _supplied or not package.is_dir():
         return
@@ -68,7 +76,7 @@ def map_slices(
         keep: Input columns to put in front. The function must then give one value per row.
         sized_by: The text or binary column, without nulls, of which a slice holds ``size`` bytes.
     """
-    ship_package(rows.sparkSession)
+    prepare_workers(rows.sparkSession)
     schema = StructType([*rows.select(*keep).schema, *StructType.fromDDL(columns)]).toNullable()
     target = to_arrow_schema(schema)
 
@@ -76,6 +84,8 @@ def map_slices(
         for batch in batches:
             for part in slices(batch, sized_by, size):
                 yield pa.record_batch([*part.select(keep).columns, *function(part)], schema=target)
+        # The worker stays alive, idle, while later stages need the memory.
+        pa.default_memory_pool().release_unused()
 
     return rows.mapInArrow(apply, schema)
 
