@@ -22,7 +22,8 @@ from xxhash import xxh64_intdigest
 from tillwatch.llm.runtime import map_slices, store
 from tillwatch.llm.text import whole_text
 from tillwatch.operators.components import connected_components
-from tillwatch.operators.skew import hot_keys, salted_join
+from tillwatch.operators.skew import hot_keys, salted_join, with_group_figures
+from tillwatch.session import shuffle_partitions
 
 SEED = 42
 
@@ -58,8 +59,12 @@ def near_duplicate_groups(
     columns are ignored, and an empty table gives no rows.
     """
     prints = store(fingerprints(docs, shingle_words))
-    grouped = _with_smallest(prints, "doc_id", max_distance, bucket_size)
-    return grouped.select("doc_id", "fingerprint", F.col("smallest").alias("component_id"))
+    distinct = _distinct_with_root(prints, "doc_id", max_distance, bucket_size)
+    first = F.min("smallest").alias("component_id")
+    labels = with_group_figures(distinct, ["root"], "n_prints", first, spread_by="fingerprint")
+    floods = hot_keys(distinct, ["fingerprint"], "n_docs")
+    grouped = salted_join(prints, labels, ["fingerprint"], floods, spread_by="doc_id")
+    return grouped.select("doc_id", "fingerprint", "component_id")
 
 
 def drop_near_duplicates(
@@ -73,10 +78,8 @@ def drop_near_duplicates(
         F.isnull("doc_id").alias("unnamed"), "doc_id", F.xxhash64("text").alias("content")
     )
     prints = _with_fingerprint(docs.select(identity.alias("doc"), whole_text()), shingle_words)
-    firsts = _smallest_per_fingerprint(prints, "doc")
-    followers = _components(firsts.select("fingerprint"), max_distance, BUCKET_SIZE)
-    groups = firsts.join(followers, "fingerprint", "left")
-    kept = groups.groupBy(F.coalesce("root", "fingerprint")).agg(F.min("smallest").alias("doc"))
+    distinct = _distinct_with_root(prints, "doc", max_distance, BUCKET_SIZE)
+    kept = distinct.groupBy("root").agg(F.min("smallest").alias("doc"))
     rows = docs.select(identity.alias("doc"), F.struct("*").alias("row"))
     survivors = rows.join(store(kept.select("doc")), "doc", "semi")
     return survivors.dropDuplicates(["doc"]).select("row.*")
@@ -126,24 +129,15 @@ def _fingerprint(content: bytes, shingle_words: int) -> int:
     return int.from_bytes(np.packbits(votes > len(hashes) // 2).tobytes(), signed=True)
 
 
-def _smallest_per_fingerprint(prints: DataFrame, name: str) -> DataFrame:
+def _distinct_with_root(
+    prints: DataFrame, name: str, max_distance: int, bucket_size: int
+) -> DataFrame:
+    """Each fingerprint once, with ``n_docs``, their ``smallest`` name and its group's ``root``."""
     figures = F.min(name).alias("smallest"), F.count("*").alias("n_docs")
-    return store(prints.groupBy("fingerprint").agg(*figures))
-
-
-def _with_smallest(prints: DataFrame, name: str, max_distance: int, bucket_size: int) -> DataFrame:
-    """Add the ``smallest`` value of a column in each row's group."""
-    firsts = _smallest_per_fingerprint(prints, name)
-    followers = _components(firsts.select("fingerprint"), max_distance, bucket_size)
-    rooted = firsts.join(followers, "fingerprint", "left")
-    rooted = store(rooted.withColumn("root", F.coalesce("root", "fingerprint")))
-    figures = F.min("smallest").alias("smallest"), F.count("*").alias("size")
-    groups = store(rooted.groupBy("root").agg(*figures))
-    hot_groups = hot_keys(groups, ["root"], "size")
-    labels = salted_join(rooted.drop("smallest"), groups, ["root"], hot_groups, "fingerprint")
-    hot_prints = hot_keys(firsts, ["fingerprint"], "n_docs")
-    labels = labels.select("fingerprint", "smallest")
-    return salted_join(prints, labels, ["fingerprint"], hot_prints, spread_by=name)
+    distinct = store(prints.groupBy("fingerprint").agg(*figures))
+    followers = _components(distinct.select("fingerprint"), max_distance, bucket_size)
+    rooted = distinct.join(followers, "fingerprint", "left")
+    return store(rooted.withColumn("root", F.coalesce("root", "fingerprint")))
 
 
 def _components(prints: DataFrame, max_distance: int, bucket_size: int) -> DataFrame:
@@ -207,11 +201,11 @@ def _matched_variants(prints: DataFrame, segments: list[range]) -> DataFrame:
     parts = parts.withColumn("value", F.col("fingerprint").bitwiseAND(segment))
     values = store(parts.groupBy(*key).count())
 
-    variant = value.bitwiseOR(wildcard).alias("variant")
     both_values = F.explode(F.array("variant", F.col("variant").bitwiseXOR(wildcard)))
     one_bit_apart = (
-        values.withColumn("wildcard", F.explode(_set_bits(segment)))
-        .groupBy("segment", "wildcard", variant)
+        values.repartition(shuffle_partitions(prints.sparkSession), "value")
+        .withColumn("wildcard", F.explode(_set_bits(segment)))
+        .groupBy("segment", "wildcard", value.bitwiseOR(wildcard).alias("variant"))
         .count()
         .where("count = 2")
         .select("segment", both_values.alias("value"), "wildcard")
