@@ -35,14 +35,12 @@ def unigram_scores(
     """
     texts = labelled_texts(docs, held_out)
     counts = store(_word_counts(texts.where(~F.col("held_out"))))
-    # There are fewer distinct counts than the root of twice the number of tokens.
-    by_count = counts.groupBy("n").agg(F.count("*"), F.count_if(F.col("word") == "")).collect()
-    n_training = sum(n * n_words for n, n_words, _ in by_count)
-    n_distinct = sum(n_words for _, n_words, _ in by_count)
-    n_ends = sum(n * is_end for n, _, is_end in by_count)
+    ends = F.sum(F.when(F.col("word") == "", F.col("n")))
+    figures = counts.agg(F.sum("n"), F.count("*"), ends).first()
+    n_training, n_distinct, n_ends = (figure or 0 for figure in figures)
 
     least, n_shared = n_training + 1, 0
-    for n, n_words, _ in sorted(by_count, reverse=True):
+    for n, n_words in counts.groupBy("n").count().orderBy(F.desc("n")).take(shared_words):
         n_shared += n_words
         least = n if n_shared <= shared_words else least
     is_shared = (F.col("n") >= least) & (F.octet_length("word") <= SHARED_WORD_BYTES)
@@ -71,7 +69,7 @@ def _word_counts(texts: DataFrame) -> DataFrame:
         words, counts = counted.flatten()
         return pa.concat_arrays([words, pa.array([""], words.type)]), np.append(counts, len(batch))
 
-    parts = map_slices(texts.select("text"), count, "word string, n long", size=16 * SLICE_BYTES)
+    parts = map_slices(texts.select("text"), count, "word string, n long", size=8 * SLICE_BYTES)
     return parts.groupBy("word").agg(F.sum("n").alias("n"))
 
 
