@@ -5,6 +5,7 @@ Publishing relies on an atomic folder rename, as Spark's own streaming checkpoin
 
 from collections.abc import Callable, Container, Iterator
 from contextlib import contextmanager
+from functools import lru_cache
 from uuid import uuid4
 
 from pyspark.sql import SparkSession
@@ -122,8 +123,9 @@ class Folder:
         return system.globStatus(path) or []
 
     def _resolve(self):
-        path = getattr(self.spark._jvm, "org.apache.hadoop.fs.Path")(self.path)
-        return path.getFileSystem(self.spark._jsc.hadoopConfiguration()), path
+        path_class, configuration = _hadoop(self.spark)
+        path = path_class(self.path)
+        return path.getFileSystem(configuration), path
 
 
 class NewFolder(Folder):
@@ -144,3 +146,8 @@ class NewFolder(Folder):
             if name not in kept:
                 system, path = (self / name)._resolve()
                 system.delete(path, True)
+
+
+@lru_cache(maxsize=4)
+def _hadoop(spark: SparkSession):
+    return getattr(spark._jvm, "org.apache.hadoop.fs.Path"), spark._jsc.hadoopConfiguration()
