@@ -34,9 +34,10 @@ def test_stream_and_rebuild_agree_under_other_rules(spark, awkward_dir, warehous
         min_units=5,
         min_orders=3,
     )
-    stream = inputs.silver_stream(awkward_dir, warehouse)
+    stream = inputs.silver_stream(awkward_dir, warehouse, warehouse.kpi)
     run_available(
-        kpi_stage(stream, warehouse.kpi, rules), reorder_stage(stream, warehouse.reorder, rules)
+        kpi_stage(stream, warehouse.kpi, rules),
+        reorder_stage(warehouse.silver.read_stream(warehouse.reorder), warehouse.reorder, rules),
     )
     rebuilt = Warehouse.scratch(spark, "rebuilt", rules)
     jobs.rebuild_gold(warehouse.silver.read(), rebuilt)

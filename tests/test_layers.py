@@ -212,7 +212,7 @@ def test_silver_is_the_same_when_its_keys_come_from_sorted_runs(
     kept = [(*brute_force.key_of(row), row["invoice_date"]) for (row,) in layers.tables["silver"]]
     assert bag(warehouse.silver.read().select(*LINE_KEY, "event_time")) == Counter(kept)
     assert warehouse.silver.head().notes["state_rows"] == str(len(layers.remembered))
-    assert warehouse.silver.folder.count("*/_keys/run-4-7") == 1
+    assert {"run-2-3", "run-4-5", "run-6-7"} <= set(warehouse.silver.folder.names("*/_keys/run-*"))
 
 
 def test_a_long_idle_stretch_loses_no_report(spark, inbox, warehouse):

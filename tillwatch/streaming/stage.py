@@ -95,11 +95,19 @@ def run_available(*stages: Stage) -> list[StreamingQuery]:
 
 @contextmanager
 def unchanged(*tables: Table) -> Iterator[None]:
-    """Fail if a ``with`` block, such as a pass without new input, changes any of these tables."""
-    before = [table.head() for table in tables]
+    """Fail if a ``with`` block, such as a pass without new input, changes any of these tables.
+
+    Creating an empty table is no change.
+    """
+
+    def state(table: Table) -> tuple[int, int]:
+        head = table.head()
+        return (head.version, head.table_rows) if head else (0, 0)
+
+    before = list(map(state, tables))
     yield
-    for table, head in zip(tables, before):
-        if table.head() != head:
+    for table, earlier in zip(tables, before):
+        if state(table) != earlier:
             raise ProgressMismatch(f"{table.name} changed without new input")
 
 
