@@ -13,15 +13,18 @@ from tests.llm.corpus import odd_rows, prose
 from tillwatch.llm import language_model, queries, word_baseline
 from tillwatch.llm.attention import Architecture, AttentionModel
 
-TINY = Architecture(window=6, overlap=2, width=4, symbols=8, classes=5, batch_windows=3)
+TINY = Architecture(
+    window=6, overlap=2, width=4, symbols=8, classes=5, followers=4, batch_windows=3
+)
 
 
 @pytest.fixture
 def model():
-    """A model of twelve ids with large random weights, in double precision."""
+    """A model of twelve ids with large random weights, in double precision, and random pairs."""
     untrained = AttentionModel.untrained(TINY, np.arange(12), list("abcdefghijkl"))
     untrained.weights = np.random.default_rng(0).normal(0, 0.7, len(untrained.weights))
-    return untrained
+    pairs = untrained.pairs(np.random.default_rng(3).integers(12, size=200))
+    return untrained.with_pair_counts(np.bincount(pairs, minlength=untrained.log_lift.size))
 
 
 def next_id_probabilities(model, context):
@@ -31,6 +34,7 @@ def next_id_probabilities(model, context):
     attention = np.exp(x @ (x[-1] @ to_query) + position_bias[len(x) - 1, : len(x)])
     classes = np.exp((x[-1] + attention @ x @ to_value / attention.sum()) @ to_class) * model.prior
     within_class = np.exp(model.log_unigram) / model.prior[model.class_of]
+    within_class *= np.exp(model.log_lift[model.symbol_of[context[-1]], model.follower_of])
     return classes[model.class_of] / classes.sum() * within_class
 
 
@@ -67,6 +71,17 @@ def test_batched_windows_score_each_token_once_from_earlier_tokens_only(model):
     assert model.score(np.concatenate(texts), bounds) == pytest.approx(expected, rel=1e-5)
 
 
+def test_counted_pairs_tell_subwords_of_one_class_apart():
+    untrained = AttentionModel.untrained(TINY, np.ones(12), list("abcdefghijkl"))
+    assert untrained.class_of[0] == untrained.class_of[1]
+    seen, unseen = [5, 0, 6, 1, 11], [5, 1, 6, 0, 11]
+    pairs = untrained.pairs(np.tile(seen, 100))
+    fitted = untrained.with_pair_counts(np.bincount(pairs, minlength=untrained.log_lift.size))
+    texts = np.array(seen + unseen), np.array([0, 5, 10])
+    gain, loss = fitted.score(*texts) - untrained.score(*texts)
+    assert gain > 0.5 and loss < -2
+
+
 def test_the_gradient_matches_finite_differences(model):
     inputs, targets = np.random.default_rng(2).integers(12, size=(2, 3, 6))
     layers = model.split(model.weights)

@@ -2,13 +2,14 @@
 
 It is kept small enough to be trained on every token of a corpus, on ordinary cores. The network
 predicts the class of the next subword, and classes hold subwords that are spelled alike. The
-subword's share within its class comes from the training counts (Goodman, "Classes for Fast
-Maximum Entropy Training", 2001), so the probabilities of all subwords add up to one.
+subword's share within its class comes from the training counts of what follows the last symbol
+(Goodman, "Classes for Fast Maximum Entropy Training", 2001), so the probabilities of all subwords
+add up to one.
 """
 
 import math
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import cache
 
 import numpy as np
@@ -19,6 +20,9 @@ from tillwatch.llm.text import bounds_of
 # Logits are kept within this bound, so that their exponentials need no shift.
 _LOGIT_LIMIT = np.float32(30)
 
+# Within a class, the shares without context weigh as much as this many counted pairs.
+_PAIR_SMOOTHING = 4
+
 
 @dataclass(frozen=True)
 class Architecture:
@@ -30,6 +34,8 @@ class Architecture:
         width: The length of an embedding.
         symbols: Embeddings. The rarer subwords share the last eighth of them.
         classes: Outputs of the network.
+        followers: The commonest subwords, which are counted one by one after each symbol. The
+            others are counted together, by class.
         batch_windows: Windows per batch, in training and in scoring.
     """
 
@@ -38,6 +44,7 @@ class Architecture:
     width: int = 16
     symbols: int = 1024
     classes: int = 48
+    followers: int = 1024
     batch_windows: int = 160
 
     def shapes(self) -> list[tuple[int, int]]:
@@ -53,14 +60,18 @@ class AttentionModel:
     Attributes:
         symbol_of: Each subword's embedding.
         class_of: Each subword's class.
+        follower_of: Each subword's column in ``log_lift``.
         log_unigram: Each subword's log probability without context.
+        log_lift: Per symbol, the log factors on the next subwords' shares within their classes.
         prior: Each class's probability without context. The network gives odds against it.
     """
 
     architecture: Architecture
     symbol_of: np.ndarray
     class_of: np.ndarray
+    follower_of: np.ndarray
     log_unigram: np.ndarray
+    log_lift: np.ndarray
     prior: np.ndarray
     weights: np.ndarray
 
@@ -82,9 +93,14 @@ class AttentionModel:
         class_of[order] = np.ceil(spans / spans[-1] * architecture.classes) - 1
         prior = np.bincount(class_of, mass, architecture.classes).astype(np.float32)
 
+        n_followers = architecture.followers
+        follower_of = np.where(rank < n_followers, rank, n_followers + class_of)
+        lift = np.zeros((architecture.symbols, n_followers + architecture.classes), np.float32)
+
         size = sum(map(math.prod, architecture.shapes()))
         weights = np.random.default_rng(seed).normal(0, 0.1, size).astype(np.float32)
-        model = cls(architecture, symbol_of, class_of, np.log(mass), prior, weights)
+        log_mass = np.log(mass)
+        model = cls(architecture, symbol_of, class_of, follower_of, log_mass, lift, prior, weights)
         *_, position_bias, _ = model.split(weights)
         places = np.arange(architecture.window)
         position_bias[:] = -0.5 * np.abs(places[:, None] - places - 1)
@@ -101,6 +117,22 @@ class AttentionModel:
         bounds = bounds_of([math.prod(shape) for shape in shapes])
         return [flat[a:b].reshape(shape) for a, b, shape in zip(bounds, bounds[1:], shapes)]
 
+    def pairs(self, ids: np.ndarray) -> np.ndarray:
+        """Each token's cell in ``log_lift``, for texts that lie end to end, each with its end."""
+        rows = (self.symbol_of * self.log_lift.shape[1]).astype(np.int32)
+        return rows[np.roll(ids, 1)] + self.follower_of.astype(np.int32)[ids]
+
+    def with_pair_counts(self, counts: np.ndarray) -> "AttentionModel":
+        """The model with its shares within classes fitted to how often each of ``pairs`` occurs."""
+        counts = counts.reshape(self.log_lift.shape)
+        classes = np.zeros(counts.shape[1], np.int64)
+        classes[self.follower_of] = self.class_of
+        within_class = np.exp(self.log_unigram) / self.prior[self.class_of]
+        shares = np.bincount(self.follower_of, within_class, len(classes))
+        totals = (counts @ np.eye(len(self.prior))[classes])[:, classes]
+        lift = (counts / shares.clip(min=1e-30) + _PAIR_SMOOTHING) / (totals + _PAIR_SMOOTHING)
+        return replace(self, log_lift=np.log(lift).astype(np.float32))
+
     def train(self, ids: np.ndarray, learning_rate: float, seed: int) -> np.ndarray:
         """The weights after one pass of Adam over texts that lie end to end, each with its end."""
         window = self.architecture.window
@@ -150,7 +182,8 @@ class AttentionModel:
             gains[batch] = (chosen / (_rows(odds) @ self.prior)).reshape(-1, stride)
         gains[np.arange(stride) >= (lengths[text] - done)[:, None]] = 1
         from_context = np.add.reduceat(np.log(gains).ravel(), firsts * stride, dtype=float)
-        return (from_context + np.add.reduceat(self.log_unigram[ids], bounds[:-1])) / math.log(10)
+        from_counts = self.log_unigram[ids] + self.log_lift.take(self.pairs(ids))
+        return (from_context + np.add.reduceat(from_counts, bounds[:-1])) / math.log(10)
 
     def gradient(self, layers: list, symbols: np.ndarray, classes: np.ndarray) -> np.ndarray:
         """The gradient of the summed loss of a batch of windows, as one vector."""

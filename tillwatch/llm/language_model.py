@@ -7,6 +7,7 @@ every shard trains a copy of the model, and Spark averages the copies (McMahan a
 from hashes, so the model does not depend on how the input was partitioned.
 """
 
+from collections.abc import Callable
 from dataclasses import replace
 
 import numpy as np
@@ -16,7 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillwatch.llm.attention import Architecture, AttentionModel
-from tillwatch.llm.runtime import SLICE_BYTES, map_slices, store
+from tillwatch.llm.runtime import SLICE_BYTES, map_slices, slices, store
 from tillwatch.llm.subwords import Encoder, encoder_for, share_vocabulary
 from tillwatch.llm.text import bounds_of, pack, split_words, unpack, whole_text
 
@@ -63,7 +64,7 @@ def score_documents(
     keys, columns = texts.drop("text").columns, "n_subwords long, ids binary"
     encoded = store(map_slices(texts, encode, columns, keys, size=2 * SLICE_BYTES))
     training = encoded.where(~F.col("held_out"))
-    counts = _subword_counts(training, id_type, len(spellings))
+    counts = _counts(training, id_type, np.asarray, len(spellings))
     model = AttentionModel.untrained(architecture, counts, spellings)
 
     draw = F.shiftrightunsigned(F.xxhash64("doc_id", "content"), 11) / 2.0**53
@@ -73,7 +74,8 @@ def score_documents(
         shards = stage.withColumn("shard", F.pmod(F.xxhash64("draw"), F.lit(n_shards)))
         model = _train_stage(model, shards, id_type, learning_rate, shard_tokens)
 
-    trained = docs.sparkSession.sparkContext.broadcast(model)
+    pair_counts = _counts(training, id_type, model.pairs, model.log_lift.size)
+    trained = docs.sparkSession.sparkContext.broadcast(model.with_pair_counts(pair_counts))
 
     def score(batch):
         return [trained.value.score(*unpack(batch["ids"], id_type))]
@@ -97,15 +99,20 @@ def _spaced_words(texts: pa.Array) -> pa.Array:
     return pc.binary_join_element_wise(lead, joined, nothing)
 
 
-def _subword_counts(training: DataFrame, id_type: np.dtype, n_ids: int) -> np.ndarray:
-    def count(batch):
-        counts = np.bincount(unpack(batch["ids"], id_type)[0])
-        return np.flatnonzero(counts), counts[counts > 0]
+def _counts(training: DataFrame, id_type: np.dtype, cells_of: Callable, n_cells: int) -> np.ndarray:
+    """How many training tokens fall into each cell of a table of fixed size."""
 
-    parts = map_slices(training.select("ids"), count, "id long, n long", sized_by="ids")
-    totals = parts.groupBy("id").agg(F.sum("n").alias("n")).toArrow()
-    counts = np.zeros(n_ids, np.int64)
-    counts[totals["id"].to_numpy()] = totals["n"].to_numpy()
+    def count(batches):
+        counts = np.zeros(n_cells, np.int64)
+        for batch in batches:
+            for part in slices(batch, "ids", SLICE_BYTES):
+                np.add.at(counts, cells_of(unpack(part["ids"], id_type)[0]), 1)
+        yield pa.record_batch({"cell": np.flatnonzero(counts), "n": counts[counts > 0]})
+
+    parts = training.select("ids").mapInArrow(count, "cell long, n long")
+    totals = parts.groupBy("cell").agg(F.sum("n").alias("n")).toArrow()
+    counts = np.zeros(n_cells, np.int64)
+    counts[totals["cell"].to_numpy()] = totals["n"].to_numpy()
     return counts
 
 
