@@ -133,6 +133,20 @@ def test_the_model_learns_from_training_rows_alone(docs_of, sample_rows):
     assert scores(more_held_out) == pytest.approx(trained, rel=1e-6)
 
 
+def test_a_flood_of_identical_rows_is_spread_over_shards(docs_of, monkeypatch):
+    sizes = []
+
+    def measure(model, shards, *_):
+        sizes.extend(n_rows for _, n_rows in shards.groupBy("shard").count().collect())
+        return model
+
+    monkeypatch.setattr(language_model, "_train_stage", measure)
+    docs = docs_of([(1, "one two three")] * 2000)
+    scored = language_model.score_documents(docs, F.lit(False), shard_tokens=400)
+    assert list(Counter(scored.collect()).values()) == [2000]
+    assert sum(sizes) == 2000 and max(sizes) < 150
+
+
 def test_tables_without_training_rows(spark, folder_of):
     assert queries.language_model_scores(spark, folder_of([])).collect() == []
     row = queries.language_model_scores(spark, folder_of([(None, "one")])).first()

@@ -53,6 +53,16 @@ def test_pools_do_not_depend_on_partitions_and_keep_their_ids_apart(docs_of):
     assert len({(piece.sequence_id, piece.offset) for piece in one}) == len(one)
 
 
+def test_a_flood_of_identical_rows_is_spread_over_pools(docs_of, encode):
+    text = prose(0, 40)
+    pieces = packing.pack_documents(docs_of([(None, text)] * 2000), 1, pool_bytes=50_000).collect()
+    pools = Counter()
+    for piece in pieces:
+        pools[piece.sequence_id >> 32] += piece.length
+    assert pools.total() == 2000 * (len(encode(text)) + 1)
+    assert len(pools) > 10 and max(pools.values()) < 1.5 * mean(pools.values())
+
+
 @settings(max_examples=300, deadline=None, database=None, derandomize=True)
 @given(strategies.lists(strategies.integers(1, 90), max_size=60), strategies.integers(1, 4))
 def test_only_the_last_step_can_be_short(lengths, step_size):

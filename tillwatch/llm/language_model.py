@@ -4,7 +4,8 @@ Texts are encoded once and stored. Training makes one pass over all training doc
 stages of growing size. In each, Spark deals the stage's documents into shards of bounded size,
 every shard trains a copy of the model, and Spark averages the copies (McMahan and others,
 "Communication-Efficient Learning of Deep Networks from Decentralized Data", 2017). Shards follow
-from hashes, so the model does not depend on how the input was partitioned.
+from hashes, so the model does not depend on how the input was partitioned. A flood of identical
+rows is dealt out like any other rows.
 """
 
 from collections.abc import Callable
@@ -17,6 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillwatch.llm.attention import Architecture, AttentionModel
+from tillwatch.llm.copies import number_copies
 from tillwatch.llm.runtime import SLICE_BYTES, map_slices, slices, store
 from tillwatch.llm.subwords import Encoder, encoder_for, share_vocabulary
 from tillwatch.llm.text import bounds_of, pack, split_words, unpack, whole_text
@@ -67,10 +69,12 @@ def score_documents(
     counts = _counts(training, id_type, np.asarray, len(spellings))
     model = AttentionModel.untrained(architecture, counts, spellings)
 
-    draw = F.shiftrightunsigned(F.xxhash64("doc_id", "content"), 11) / 2.0**53
+    identity = ["doc_id", "content"]
+    numbered, n_tokens = number_copies(training, identity, F.col("n_subwords"), shard_tokens // 4)
+    draw = F.shiftrightunsigned(F.xxhash64(*identity, "copy"), 11) / 2.0**53
     for start, end in zip((0, *STAGE_ENDS), STAGE_ENDS):
-        stage = training.select(draw.alias("draw"), "ids").where((draw >= start) & (draw < end))
-        n_shards = int((end - start) * counts.sum()) // shard_tokens + 1
+        stage = numbered.select(draw.alias("draw"), "ids").where((draw >= start) & (draw < end))
+        n_shards = int((end - start) * n_tokens) // shard_tokens + 1
         shards = stage.withColumn("shard", F.pmod(F.xxhash64("draw"), F.lit(n_shards)))
         model = _train_stage(model, shards, id_type, learning_rate, shard_tokens)
 

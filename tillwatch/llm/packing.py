@@ -19,6 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillwatch.llm.copies import number_copies
 from tillwatch.llm.runtime import SLICE_BYTES, arrow_schema, prepare_workers, slices
 from tillwatch.llm.subwords import Encoder, encoder_for, share_vocabulary
 from tillwatch.llm.text import whole_text
@@ -139,10 +140,11 @@ def attention_cost(window: Iterable[Piece]) -> int:
 
 
 def _with_pool(texts: DataFrame, pool_bytes: int) -> DataFrame:
-    """Deal rows into pools by id and text, which spreads a large source or group of copies."""
-    total = texts.agg(F.sum(F.octet_length("text").cast("long") + _ROW_BYTES)).first()[0]
-    n_pools = max(1, -(-(total or 0) // pool_bytes))
-    return texts.withColumn("pool", F.pmod(F.xxhash64("doc_id", "text"), F.lit(n_pools)))
+    """Deal rows into pools by a hash that spreads a large source, and even identical rows."""
+    weight = F.octet_length("text").cast("long") + _ROW_BYTES
+    numbered, total = number_copies(texts, texts.columns, weight, pool_bytes // 4)
+    pool = F.pmod(F.xxhash64(*numbered.columns), F.lit(max(1, -(-total // pool_bytes))))
+    return numbered.select(*texts.columns, pool.alias("pool"))
 
 
 def _encode(pool: pa.Table, encoder: Encoder, end_id: int) -> Iterator[np.ndarray]:
