@@ -124,9 +124,11 @@ def _near_repeats(lines: DataFrame, texts: DataFrame) -> DataFrame:
     blocks = _blocks(halves.select(*_PLACE, "hash_a", half).select(*_PLACE, "hash_a", "half.*"))
     variants = _variants(store(_with_company(blocks)))
 
-    pairs = _later_than_first(variants, ["variant"]).select(*_PLACE, "first").distinct()
+    pairs = store(_later_than_first(variants, ["variant"]).select(*_PLACE, "first").distinct())
+    much_edited = hot_keys(pairs.groupBy("first").count(), ["first"], "count")
     earlier = suspects.select(F.struct(*_PLACE).alias("first"), F.col("line").alias("earlier"))
-    pairs = pairs.join(suspects, _PLACE).join(earlier, "first")
+    later = _spread(pairs.join(suspects, _PLACE))
+    pairs = salted_join(later, earlier, ["first"], much_edited, "spread")
     return pairs.where(_within_one_edit("line", "earlier")).select(*_PLACE)
 
 

@@ -79,10 +79,10 @@ def drop_near_duplicates(
     )
     prints = _with_fingerprint(docs.select(identity.alias("doc"), whole_text()), shingle_words)
     distinct = _distinct_with_root(prints, "doc", max_distance, BUCKET_SIZE)
-    kept = distinct.groupBy("root").agg(F.min("smallest").alias("doc"))
+    kept = distinct.groupBy("root").agg(F.min("smallest").alias("doc")).drop("root")
     rows = docs.select(identity.alias("doc"), F.struct("*").alias("row"))
-    survivors = rows.join(store(kept.select("doc")), "doc", "semi")
-    return survivors.dropDuplicates(["doc"]).select("row.*")
+    # Repeated rows are thinned in each task before the shuffle, which the join then shares.
+    return rows.dropDuplicates(["doc"]).join(store(kept), "doc", "semi").select("row.*")
 
 
 def near_links(prints: DataFrame, max_distance: int, bucket_size: int = BUCKET_SIZE) -> DataFrame:
