@@ -75,6 +75,24 @@ def test_repeated_orders_across_the_whole_range(spark, monkeypatch, seed, covera
     assert len(groups) > 10 and max(map(len, groups)) > 20
 
 
+def test_pairs_of_large_invoices_are_counted_where_they_are_made(spark, monkeypatch, capsys):
+    monkeypatch.setattr(baskets, "LARGE_INVOICE", 10)
+    monkeypatch.setattr(baskets, "BLOCK_LINES", 2)
+    candidates = baskets._candidates
+
+    def explained(*arguments):
+        (frame := candidates(*arguments)).explain()
+        return frame
+
+    monkeypatch.setattr(baskets, "_candidates", explained)
+    draw = random.Random(8)
+    large = [draw.sample(range(300, 800), 25) for _ in range(100)] + [range(900, 925)] * 3
+    groups = assert_groups_are_right(spark, random_invoices(8) + large)
+    assert sum(len(group) > 1 for group in groups) > 5
+    above_union = capsys.readouterr().out.partition("Union")[0]
+    assert "Exchange" not in above_union[above_union.index("functions=[sum(count") :]
+
+
 def test_a_share_of_exactly_a_fifth_links(spark):
     invoices = [[1, 2]] * 3 + [[1]] * 12 + [[3, 4]] * 3 + [[3]] * 13
     groups = assert_groups_are_right(spark, invoices)

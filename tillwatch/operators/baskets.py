@@ -12,11 +12,16 @@ target then looks up the invoices that were set aside.
 *Cores.* A wholesaler who orders the whole range again and again leaves too many huge invoices to
 set aside. Their products are first tested against a few hubs, which connects most of them. Pairs
 that are connected add nothing, so the largest connected part of such an invoice is not paired up.
+
+The pairs that are left of large invoices are never shuffled. Products are hashed into blocks, and
+one task holds the *cell* of each two blocks. A line is sent once to each cell of its block, and all
+invoices that two products share then meet, and are counted, in one place.
 """
 
+import math
 from fractions import Fraction
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillwatch.functions.columns import only_if
@@ -29,13 +34,19 @@ from tillwatch.sources.scratch import materialize
 MIN_SHARED = 3
 MIN_SHARE = Fraction(1, 5)
 
-# Above these numbers of lines, an invoice has its candidates spread over tasks, and gets a core.
+# Above these numbers of lines, an invoice is paired up cell by cell, and gets a core.
 LARGE_INVOICE = 256
 HUGE_INVOICE = 1024
 
 HUBS_PER_PRODUCT = 3
 
+# There are enough blocks for this many cells per task, and for about this many lines of the largest
+# invoice per block, which bounds the lists that a task holds.
+CELLS_PER_TASK = 4
+BLOCK_LINES = 50_000
+
 _LINK = ("stock_code", "partner")
+_PAIR = ("id", "partner_id", "bar")
 
 
 def co_purchase_groups(
@@ -166,31 +177,78 @@ def _candidates(members: DataFrame, products: DataFrame) -> DataFrame:
     has been counted, so the missing ones can only be among those that it set aside. Pairs far
     outnumber lines, so they are counted as plain integers, and only survivors get their codes back.
     """
-    most_tiles = F.lit(shuffle_partitions(members.sparkSession))
-    tiles = F.least(F.ceil(F.col("size") / LARGE_INVOICE), most_tiles)
-    figures = ("invoice_no", "id", "size_limit", "aside", "need", "invoices", "group_code")
-    # Each line lies in one tile of its invoice, where the lines outside the core visit it.
-    own_tile = (F.pmod(F.xxhash64("id"), tiles) + 1).alias("tile")
-    hosts = members.select(*figures, own_tile, "in_core").alias("host")
-    every_tile = F.explode(F.sequence(F.lit(1), tiles)).alias("tile")
-    visitors = members.where("not in_core").select(*figures, every_tile).alias("visitor")
-    host_first = """(
-        host.size_limit < visitor.size_limit
-        or host.size_limit = visitor.size_limit and host.id < visitor.id
+    figures = F.struct("id", "size_limit", "aside", "need", "invoices", "group_code")
+    lines = members.select("invoice_no", "size", "in_core", figures.alias("product"))
+    small = lines.where(F.col("size") <= LARGE_INVOICE).select("invoice_no", "product")
+    pairs = small.toDF("invoice_no", "one").join(small.toDF("invoice_no", "other"), "invoice_no")
+    counts = _meetings(pairs.where("one.id < other.id")).groupBy(*_PAIR).count()
+
+    largest = products.agg(F.max("size_limit")).first()[0] or 0
+    if largest > LARGE_INVOICE:
+        n_tasks = shuffle_partitions(members.sparkSession)
+        n_blocks = max(math.isqrt(2 * CELLS_PER_TASK * n_tasks), largest // BLOCK_LINES + 1)
+        large = _pairs_by_cell(lines.where(F.col("size") > LARGE_INVOICE), n_blocks, n_tasks)
+        cell = _cell(_block("id", n_blocks), _block("partner_id", n_blocks))
+        # Both sides are partitioned alike, so the sum needs no further shuffle.
+        joining = counts.withColumn("cell", cell).repartition(n_tasks, "cell")
+        both = joining.unionByName(_meetings(large, "cell", "count"))
+        counts = both.groupBy("cell", *_PAIR).agg(F.sum("count").alias("count"))
+
+    partners = products.selectExpr("id as partner_id", "stock_code as partner")
+    named = counts.where("count >= bar").join(products, "id").join(partners, "partner_id")
+    return named.selectExpr(*_LINK, "bar + aside - count as missing")
+
+
+def _meetings(pairs: DataFrame, *kept: str) -> DataFrame:
+    """The pairs of ``one`` and ``other`` that could add a link, and the ``bar`` they must reach."""
+    one_first = """(
+        one.size_limit < other.size_limit or one.size_limit = other.size_limit and one.id < other.id
     )"""
-    own_aside = f"if({host_first}, host.aside, visitor.aside)"
-    meetings = (
-        hosts.join(visitors, ["invoice_no", "tile"])
-        .where(f"in_core or {host_first}")
-        .where("host.invoices >= visitor.need and visitor.invoices >= host.need")
-        .where("(host.group_code = visitor.group_code) is not true")
+    return (
+        pairs.where("one.invoices >= other.need and other.invoices >= one.need")
+        .where("(one.group_code = other.group_code) is not true")
         .selectExpr(
-            f"if({host_first}, host.id, visitor.id) as id",
-            f"if({host_first}, visitor.id, host.id) as partner_id",
-            f"greatest(host.need, visitor.need) - {own_aside} as bar",
+            f"if({one_first}, one.id, other.id) as id",
+            f"if({one_first}, other.id, one.id) as partner_id",
+            f"greatest(one.need, other.need) - if({one_first}, one.aside, other.aside) as bar",
+            *kept,
         )
     )
-    survivors = meetings.groupBy("id", "partner_id", "bar").count().where("count >= bar")
-    partners = products.selectExpr("id as partner_id", "stock_code as partner")
-    named = survivors.join(products, "id").join(partners, "partner_id")
-    return named.selectExpr(*_LINK, "bar + aside - count as missing")
+
+
+def _pairs_by_cell(lines: DataFrame, n_blocks: int, n_tasks: int) -> DataFrame:
+    """Pairs of products with a ``count`` of invoices, made in the task that holds their ``cell``.
+
+    Invoices that have the same products in a cell are paired up once. Cores are not paired up.
+    """
+    own, visited = _block("product.id", n_blocks), F.col("visited")
+    sent = lines.withColumn("visited", F.explode(F.sequence(F.lit(0), F.lit(n_blocks - 1))))
+
+    def listed(is_wanted: Column) -> Column:
+        return F.sort_array(F.collect_list(F.when(is_wanted, F.col("product"))))
+
+    is_one, is_other, in_core = own <= visited, own >= visited, F.col("in_core")
+    sides = (
+        F.struct(listed(ones).alias("ones"), listed(others).alias("others"))
+        for ones, others in ((is_one & ~in_core, is_other), (is_one & in_core, is_other & ~in_core))
+    )
+    return (
+        sent.withColumn("cell", _cell(own, visited))
+        .repartition(n_tasks, "cell")
+        .groupBy("cell", (own != visited).alias("has_two_blocks"), "invoice_no")
+        .agg(F.array(*sides).alias("sides"))
+        .groupBy("cell", "has_two_blocks", "sides")
+        .count()
+        .select("*", F.inline("sides"))
+        .withColumn("one", F.explode("ones"))
+        .withColumn("other", F.explode("others"))
+        .where("has_two_blocks or one.id < other.id")
+    )
+
+
+def _block(product_id: str, n_blocks: int) -> Column:
+    return F.pmod(F.xxhash64(product_id), F.lit(n_blocks))
+
+
+def _cell(block: Column, other_block: Column) -> Column:
+    return F.shiftleft(F.least(block, other_block), 32) + F.greatest(block, other_block)
