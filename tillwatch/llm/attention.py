@@ -120,7 +120,7 @@ class AttentionModel:
     def pairs(self, ids: np.ndarray) -> np.ndarray:
         """Each token's cell in ``log_lift``, for texts that lie end to end, each with its end."""
         rows = (self.symbol_of * self.log_lift.shape[1]).astype(np.int32)
-        return rows[np.roll(ids, 1)] + self.follower_of.astype(np.int32)[ids]
+        return rows.take(np.roll(ids, 1)) + self.follower_of.astype(np.int32).take(ids)
 
     def with_pair_counts(self, counts: np.ndarray) -> "AttentionModel":
         """The model with its shares within classes fitted to how often each of ``pairs`` occurs."""
@@ -182,7 +182,7 @@ class AttentionModel:
             gains[batch] = (chosen / (_rows(odds) @ self.prior)).reshape(-1, stride)
         gains[np.arange(stride) >= (lengths[text] - done)[:, None]] = 1
         from_context = np.add.reduceat(np.log(gains).ravel(), firsts * stride, dtype=float)
-        from_counts = self.log_unigram[ids] + self.log_lift.take(self.pairs(ids))
+        from_counts = self.log_unigram.take(ids) + self.log_lift.take(self.pairs(ids))
         return (from_context + np.add.reduceat(from_counts, bounds[:-1])) / math.log(10)
 
     def gradient(self, layers: list, symbols: np.ndarray, classes: np.ndarray) -> np.ndarray:
@@ -194,29 +194,26 @@ class AttentionModel:
         total = _rows(odds) @ self.prior
         odds.ravel()[_cells(classes, len(self.prior))] -= total / self.prior.take(classes).ravel()
         scale = np.repeat(1 / total, x.shape[-1]).reshape(x.shape)
-        d_hidden = odds @ _transposed(to_class * self.prior)
+        d_hidden = _mapped(odds, _transposed(to_class * self.prior))
         d_hidden *= scale
         hidden *= scale
 
-        d_context = d_hidden @ _transposed(to_value)
+        d_context = _mapped(d_hidden, _transposed(to_value))
         d_scores = d_context @ keys
         d_scores *= attention
         d_scores -= attention * _row_sums(d_scores)
         d_queries = d_scores @ x
-        d_x = d_queries @ _transposed(to_query)
+        d_x = _mapped(d_queries, _transposed(to_query))
         d_x += d_hidden
         d_x += attention.mT @ d_context
         d_x += d_scores.mT @ queries
 
-        d_embeddings = np.zeros(embeddings.size, x.dtype)
-        cells = np.arange(embeddings.size).reshape(embeddings.shape).take(symbols, axis=0)
-        np.add.at(d_embeddings, cells.ravel(), d_x.ravel())
         parts = (
-            d_embeddings,
+            _sums_by_symbol(d_x, symbols, len(embeddings)),
             _rows(x).T @ _rows(d_queries),
             _rows(context).T @ _rows(d_hidden),
             d_scores.sum(axis=0),
-            _rows(hidden).T @ _rows(odds) * self.prior,
+            _summed_products(hidden, odds) * self.prior,
         )
         return np.concatenate([part.ravel() for part in parts])
 
@@ -225,15 +222,17 @@ def _forward(layers: list, symbols: np.ndarray, first: int = 0) -> tuple[np.ndar
     """The activations from place ``first`` of each window on. The last are the classes' odds."""
     embeddings, to_query, to_value, position_bias, to_class = layers
     x = embeddings.take(symbols, axis=0)
+    scored = np.ascontiguousarray(x[:, first:])
     # With one head, the key map is part of the query map.
-    keys, queries = _transposed(x), x[:, first:] @ to_query
-    attention = _exp(queries @ keys)
+    keys, queries = _transposed(x), _mapped(scored, to_query)
+    attention = _powers(np.exp, queries @ keys)
     attention *= (np.exp(position_bias) * _causal_mask(len(position_bias)))[first:]
     attention /= _row_sums(attention)
     context = attention @ x
-    hidden = context @ to_value
-    hidden += x[:, first:]
-    return x, keys, queries, attention, context, hidden, _exp(hidden @ to_class)
+    hidden = _mapped(context, to_value)
+    hidden += scored
+    odds = _powers(np.exp2, _mapped(hidden, to_class / math.log(2)))
+    return x, keys, queries, attention, context, hidden, odds
 
 
 @cache
@@ -246,8 +245,34 @@ def _cells(classes: np.ndarray, n_classes: int) -> np.ndarray:
     return classes.ravel() + np.arange(0, classes.size * n_classes, n_classes)
 
 
-def _exp(logits: np.ndarray) -> np.ndarray:
-    return np.exp(logits.clip(-_LOGIT_LIMIT, _LOGIT_LIMIT, out=logits), out=logits)
+def _powers(exponential: np.ufunc, logits: np.ndarray) -> np.ndarray:
+    """Exponentials in place. Looking for a logit out of bounds is cheaper than clipping all."""
+    if max(logits.max(), -logits.min()) > _LOGIT_LIMIT:
+        logits.clip(-_LOGIT_LIMIT, _LOGIT_LIMIT, out=logits)
+    return exponential(logits, out=logits)
+
+
+def _sums_by_symbol(batch: np.ndarray, symbols: np.ndarray, n_symbols: int) -> np.ndarray:
+    """The sum of each symbol's vectors. As complex numbers, two components are added at once."""
+    is_even = batch.shape[-1] % 2 == 0
+    values = batch.view(np.promote_types(batch.dtype, np.complex64)) if is_even else batch
+    sums = np.zeros(n_symbols * values.shape[-1], values.dtype)
+    cells = np.arange(len(sums)).reshape(n_symbols, -1).take(symbols, axis=0)
+    np.add.at(sums, cells.ravel(), values.ravel())
+    return sums.view(batch.dtype)
+
+
+def _summed_products(left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    """The sum of all tokens' outer products, in parts that are small enough to stay in cache."""
+    n_windows, window, _ = left.shape
+    parts = left.reshape(window, n_windows, -1).mT @ right.reshape(window, n_windows, -1)
+    return parts.sum(axis=0)
+
+
+def _mapped(batch: np.ndarray, matrix: np.ndarray) -> np.ndarray:
+    """Each token's vector times a matrix. A few long products are faster than one per window."""
+    n_windows, window, _ = batch.shape
+    return (batch.reshape(window, n_windows, -1) @ matrix).reshape(n_windows, window, -1)
 
 
 def _rows(batch: np.ndarray) -> np.ndarray:
@@ -261,4 +286,4 @@ def _transposed(matrices: np.ndarray) -> np.ndarray:
 def _row_sums(batch: np.ndarray) -> np.ndarray:
     """Each row's sum in all its places. On short rows a product is faster than a reduction."""
     size = batch.shape[-1]
-    return (_rows(batch) @ np.ones((size, size), batch.dtype)).reshape(batch.shape)
+    return _mapped(batch, np.ones((size, size), batch.dtype))
