@@ -1,7 +1,8 @@
 """Subword ids from a byte-level BPE vocabulary, with each distinct word encoded only once.
 
 Such a tokenizer never joins text across certain places, such as the end of a word. Texts are cut
-there into chunks, and only chunks that a worker has not met before go to the tokenizer.
+there into chunks, and only chunks that a worker has not met before are encoded. Short plain words
+are merged side by side in NumPy, by the vocabulary's own rules; all else goes to the tokenizer.
 """
 
 import json
@@ -10,11 +11,13 @@ import re
 from array import array
 from codecs import charmap_decode
 from collections.abc import Callable
-from functools import lru_cache
+from functools import cached_property, lru_cache
 from pathlib import Path
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 from numpy.lib.stride_tricks import sliding_window_view
 from pyspark import Broadcast
 from pyspark.sql import SparkSession
@@ -31,13 +34,13 @@ _FILLED = np.tri(_SLOT_BYTES + 1, _SLOT_BYTES, -1, bool)
 _HASH_FACTORS = np.random.default_rng(0).integers(2**64, size=_SLOT_BYTES // 4, dtype=np.uint64)
 
 _BLANK = np.isin(np.arange(256), list(b" \t\n\r"))
-_STOP = np.isin(np.arange(256), list(b".,;:!?"))
+_STOP = np.isin(np.arange(256), list(b'.,;:!?")#$%&*'))
 _ALPHANUMERIC = np.array([bytes([byte]).isalnum() for byte in range(256)])
 # The last byte but one of every white-space character outside ASCII.
 _MAY_BE_BLANK = np.isin(np.arange(256), [0x80, 0x81, 0x9A, 0xA0, 0xC2])
 
 # Latin, Greek or Cyrillic letters, perhaps after a space.
-_PLAIN_WORD = re.compile(" ?[A-Za-zÀ-ÖØ-öø-ɏΑ-ΡΣ-ώЀ-џ]+").fullmatch
+_PLAIN_WORD = re.compile(" ?[A-Za-zÀ-ÖØ-öø-ɏΑ-ΡΣ-ώЀ-џ]+")
 
 # Byte-level vocabularies spell printable bytes as themselves, and the others from U+0100 on.
 _UNPRINTABLE = [*range(33), *range(127, 161), 173]
@@ -67,7 +70,8 @@ class Encoder:
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
         self._merge = self.tokenizer.model.tokenize
-        self._memory = ChunkMemory(self._encode_chunk)
+        self._definition = definition
+        self._memory = ChunkMemory(self._encode_chunks)
 
     def spellings(self) -> list[str]:
         """Every token by id, in the vocabulary's own alphabet of one character per byte."""
@@ -77,6 +81,16 @@ class Encoder:
         """The ids of all texts laid end to end, and the bounds of each text in them."""
         return self._memory.apply(texts, np.uint32)
 
+    @cached_property
+    def _merges(self) -> "_Merges":
+        return _Merges(json.loads(self._definition)["model"])
+
+    def _encode_chunks(self, chunks: pa.Array) -> pa.Array:
+        is_plain = np.asarray(pc.match_substring_regex(chunks, rf"\A{_PLAIN_WORD.pattern}\z"))
+        is_word = is_plain & (np.asarray(pc.binary_length(chunks)) < _SLOT_BYTES)
+        others = one_by_one(self._encode_chunk, chunks.filter(~is_word))
+        return _interleaved(is_word, self._merges.encode(chunks.filter(is_word)), others)
+
     def _encode_chunk(self, chunk: str) -> bytes:
         if piece := as_single_piece(chunk):
             ids = [token.id for token in self._merge(piece)]
@@ -85,9 +99,46 @@ class Encoder:
         return array("I", ids).tobytes()
 
 
+class _Merges:
+    """Byte-pair encoding of many words at once."""
+
+    def __init__(self, model: dict):
+        id_of = model["vocab"]
+        pairs = [pair.split(" ") if isinstance(pair, str) else pair for pair in model["merges"]]
+        ranks = {id_of[left] << 32 | id_of[right]: rank for rank, (left, right) in enumerate(pairs)}
+        self._pairs, self._ranks = pd.Index(list(ranks)), np.array([*ranks.values(), -1])
+        self._merged = np.array([id_of[left + right] for left, right in pairs])
+        self._id_of_byte = np.array([id_of[character] for character in _ALPHABET])
+
+    def encode(self, words: pa.Array) -> pa.Array:
+        """Each word's 32-bit ids. In every step, each word joins its first pair of lowest rank."""
+        content, bounds = unpack(words)
+        ids = self._id_of_byte.take(content)
+        ranks, changed = np.empty_like(ids), np.arange(len(ids))
+        while len(changed):
+            pairs = ids[changed - 1] << 32 | ids.take(changed, mode="wrap")
+            ranks[changed - 1] = self._ranks.take(self._pairs.get_indexer(pairs))
+            ranks[bounds[1:] - 1] = -1
+            # Read as unsigned numbers, the pairs without a rank come last.
+            order = (ranks << 32 | np.arange(len(ids))).view(np.uint64)
+            best = np.minimum.reduceat(order, bounds[:-1]).view(np.int64)
+            places = best[best >= 0] & 0xFFFFFFFF
+            ids[places] = self._merged[ranks[places]]
+            ids, ranks = np.delete(ids, places + 1), np.delete(ranks, places + 1)
+            bounds, places = bounds - bounds_of(best >= 0), places - np.arange(len(places))
+            changed = np.concatenate([places, places + 1])
+        return pack(ids.astype(np.uint32), bounds)
+
+
 def as_single_piece(chunk: str) -> str | None:
     """A plain word, which the tokenizer does not split, in the vocabulary's alphabet."""
-    return charmap_decode(chunk.encode(), None, _ALPHABET)[0] if _PLAIN_WORD(chunk) else None
+    is_plain = _PLAIN_WORD.fullmatch(chunk)
+    return charmap_decode(chunk.encode(), None, _ALPHABET)[0] if is_plain else None
+
+
+def one_by_one(function: Callable[[str], bytes], chunks: pa.Array) -> pa.Array:
+    """The result of a function for each chunk."""
+    return pa.array(list(map(function, chunks.to_numpy(zero_copy_only=False))), pa.large_binary())
 
 
 @lru_cache(maxsize=1)
@@ -102,7 +153,7 @@ class ChunkMemory:
     A chunk's hash picks its slot, and a new chunk takes the slot over.
     """
 
-    def __init__(self, function: Callable[[str], bytes]):
+    def __init__(self, function: Callable[[pa.Array], pa.Array]):
         self._function = function
         self._chunks, self._results = np.zeros((2, 1 << SLOT_BITS, _SLOT_BYTES), np.uint8)
 
@@ -121,16 +172,18 @@ class ChunkMemory:
         known = _from_slots(self._results.take(slots[is_known], 0))
 
         missing = np.flatnonzero(~is_known)
-        texts = chunks.take(missing).to_numpy(zero_copy_only=False)
-        found = pa.array(list(map(self._function, texts)), known.type)
+        found = self._function(chunks.take(missing))
         results = _as_slots(found)
         fitting = np.flatnonzero(np.maximum(keys[missing, -1], results[:, -1]) < _SLOT_BYTES)
         taken, first = np.unique(slots[missing[fitting]], return_index=True)
         self._chunks[taken] = keys[missing[fitting[first]]]
         self._results[taken] = results[fitting[first]]
+        return _interleaved(is_known, known, found)
+
 
-        places = np.where(is_known, is_known.cumsum(), len(known) + (~is_known).cumsum()) - 1
-        return pa.concat_arrays([known, found]).take(places)
+def _interleaved(is_first: np.ndarray, firsts: pa.Array, seconds: pa.Array) -> pa.Array:
+    places = np.where(is_first, is_first.cumsum(), len(firsts) + (~is_first).cumsum()) - 1
+    return pa.concat_arrays([firsts, seconds]).take(places)
 
 
 def _as_slots(values: pa.Array) -> np.ndarray:
@@ -150,13 +203,15 @@ def _from_slots(slots: np.ndarray) -> pa.Array:
 def _safe_cuts(content: np.ndarray, text_bounds: np.ndarray) -> np.ndarray:
     """Places that no token spans, in the texts or in any prefix of them.
 
-    These are the ends of texts, the starts of white space, and stops that follow a word.
+    These are the ends of texts, the starts of white space, and punctuation that follows a word.
     """
     is_cut = np.zeros(len(content) + 1, bool)
     places = np.flatnonzero(content[2:] < ord("A")) + 2
     byte, last, last_but_one = content[places], content[places - 1], content[places - 2]
     after_visible = (last > ord(" ")) & ((last < 0x80) | ~_MAY_BE_BLANK[last_but_one])
-    is_cut[places] = (_BLANK[byte] & after_visible) | (_STOP[byte] & _ALPHANUMERIC[last])
+    # From U+00C0 to U+00FF, all characters but the signs for times and division are letters.
+    after_word = _ALPHANUMERIC[last] | ((last_but_one == 0xC3) & (last != 0x97) & (last != 0xB7))
+    is_cut[places] = (_BLANK[byte] & after_visible) | (_STOP[byte] & after_word)
     is_cut[text_bounds] = True
     return np.flatnonzero(is_cut)
 
@@ -166,6 +221,7 @@ def _is_plain_byte_bpe(definition: dict) -> bool:
     model_options = ("dropout", "continuing_subword_prefix", "end_of_word_suffix", "ignore_merges")
     return (
         model.get("type") == "BPE"
+        and all(character in model["vocab"] for character in _ALPHABET)
         and not any(model.get(option) for option in model_options)
         and not definition.get("normalizer")
         and splitter.get("type") == "ByteLevel"

@@ -12,7 +12,7 @@ budgets from it without encoding anything again. Nothing is shuffled.
 
 import re
 from array import array
-from functools import lru_cache
+from functools import lru_cache, partial
 from itertools import accumulate
 from operator import sub
 
@@ -24,7 +24,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillwatch.llm.runtime import map_slices
-from tillwatch.llm.subwords import ChunkMemory, as_single_piece, encoder_for, share_vocabulary
+from tillwatch.llm.subwords import (
+    ChunkMemory,
+    as_single_piece,
+    encoder_for,
+    one_by_one,
+    share_vocabulary,
+)
 from tillwatch.llm.text import whole_text
 
 # The endings that the tokenizer keeps together, but splits in two if the last letter is missing.
@@ -81,7 +87,7 @@ class _PrefixCounter:
             self._tokens.add_word(spelling, spelling)
         self._tokens.make_automaton()
         self._fits = lru_cache(maxsize=1 << 17)(self._stay_apart)
-        self.steps = ChunkMemory(self._steps)
+        self.steps = ChunkMemory(partial(one_by_one, self._steps))
 
     def _steps(self, chunk: str) -> bytes:
         piece = as_single_piece(chunk)
