@@ -113,7 +113,9 @@ def _counts(training: DataFrame, id_type: np.dtype, cells_of: Callable, n_cells:
                 np.add.at(counts, cells_of(unpack(part["ids"], id_type)[0]), 1)
         yield pa.record_batch({"cell": np.flatnonzero(counts), "n": counts[counts > 0]})
 
-    parts = training.select("ids").mapInArrow(count, "cell long, n long")
+    # Every task sends on a whole table, so there is one task per core and not one per file.
+    n_cores = training.sparkSession.sparkContext.defaultParallelism
+    parts = training.select("ids").coalesce(n_cores).mapInArrow(count, "cell long, n long")
     totals = parts.groupBy("cell").agg(F.sum("n").alias("n")).toArrow()
     counts = np.zeros(n_cells, np.int64)
     counts[totals["cell"].to_numpy()] = totals["n"].to_numpy()
