@@ -24,9 +24,11 @@ def cut_by_hand(texts, max_edits=1):
         kept = []
         for raw in text.split("\n"):
             line = raw.strip(" \t\r")
-            alike = (other for other in earlier if 20 <= len(other) and 20 <= len(line))
-            is_near = max_edits and any(within_one_edit(line, other) for other in alike)
-            if len(line) < 10 or not (line in earlier or is_near):
+            if not any(character.isalnum() for character in line):
+                kept.append(raw)
+                continue
+            is_near = max_edits and any(within_one_edit(line, other) for other in earlier)
+            if not (line in earlier or is_near):
                 kept.append(raw)
             earlier.add(line)
         n_lines = text.count("\n") + 1
@@ -75,6 +77,12 @@ def test_a_text_of_very_many_lines_under_a_later_filter(docs_of):
     assert [row.text for row in result.collect()] == ["\n".join(lines)]
 
 
+def test_short_lines_go_and_layout_stays(docs_of):
+    texts = ["Menu\n\n}\n---\nRead more.\n7\nab", "Menu\n\n}\n---\nRead more!\n7\n#7\nb\n漢\nEnd"]
+    result = line_dedup.dedup_lines(docs_of(numbered(texts))).orderBy("doc_id")
+    assert [row.text for row in result.collect()] == [texts[0], "\n}\n---\nEnd"]
+
+
 def test_exact_repeats_alone(docs_of):
     texts = edited_texts()
     result = line_dedup.dedup_lines(docs_of(numbered(texts)), max_edits=0).orderBy("doc_id")

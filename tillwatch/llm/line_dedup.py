@@ -30,16 +30,18 @@ _LINE = ["hash_a", "hash_b"]
 
 _ADDED = ("n_lines", "removed_lines")
 
+_LETTER_OR_DIGIT = r"[\p{L}\p{N}]"
 
-def dedup_lines(
-    docs: DataFrame, max_edits: int = 1, min_chars: int = 10, min_near_chars: int = 20
-) -> DataFrame:
+
+def dedup_lines(docs: DataFrame, max_edits: int = 1) -> DataFrame:
     """Each row with its repeated lines cut from ``text``, plus ``n_lines`` and ``removed_lines``.
 
     Lines end at ``\\n`` and are compared without surrounding spaces, tabs and carriage returns. A
     line goes if an earlier one, by ``doc_id`` and then by position, is within ``max_edits``
     insertions, deletions or substitutions of it, whether or not that one stays. ``n_lines`` counts
     the lines before the cut, and ``removed_lines`` lists the numbers of those that went, from 0.
+    Lines without a letter or digit, such as blank ones or a closing brace, are layout: they always
+    stay, and no line is compared with them.
 
     A null text stays null and has no lines. Texts and lines of any length are compared whole. Null
     ids come last, and a hash of the text orders rows that share an id. Rows with the same id and
@@ -48,13 +50,11 @@ def dedup_lines(
 
     Args:
         max_edits: 1, or 0 for exact repeats only.
-        min_chars: Shorter lines, such as blank ones or a closing brace, always stay.
-        min_near_chars: Shorter lines are only compared exactly.
     """
-    if max_edits not in (0, 1) or not 1 <= min_chars <= min_near_chars or min_near_chars < 3:
-        raise ValueError("need max_edits of 0 or 1, and min_near_chars >= max(3, min_chars) >= 1")
+    if max_edits not in (0, 1):
+        raise ValueError("need max_edits of 0 or 1")
     texts = docs.select(*_identity(), F.col("text").cast("string"))
-    lines = _hashed_lines(texts, min_chars, min_near_chars)
+    lines = _hashed_lines(texts)
     repeats = _later_than_first(lines.drop("halves"), _LINE).select(*_PLACE)
     if max_edits:
         repeats = repeats.union(_near_repeats(lines, texts))
@@ -74,16 +74,16 @@ def _trimmed(line: Column) -> Column:
     return F.btrim(line, F.lit(" \t\r")).alias("line")
 
 
-def _hashed_lines(texts: DataFrame, min_chars: int, min_near_chars: int) -> DataFrame:
+def _hashed_lines(texts: DataFrame) -> DataFrame:
     """Store each line's place, its hashes, and the contexts of its ``halves``, but not its text."""
     lines = texts.select(*_DOC, F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
     lines = lines.select(*_PLACE, _trimmed(F.col("line"))).withColumn("size", F.length("line"))
     contexts = F.array(*(half["context"] for half in _halves()))
     return store(
-        lines.where(F.length(F.left("line", F.lit(min_chars))) == min_chars).select(
+        lines.where(F.col("line").rlike(_LETTER_OR_DIGIT)).select(
             *_PLACE,
             *(F.xxhash64(F.lit(name), "line").alias(name) for name in _LINE),
-            F.when(F.col("size") >= min_near_chars, contexts).alias("halves"),
+            contexts.alias("halves"),
         )
     )
 
@@ -181,7 +181,9 @@ def _blocks(stretches: DataFrame) -> DataFrame:
     """Cut each stretch of n characters into about the root of n blocks."""
     sized = stretches.withColumn("size", F.length("stretch") - F.col("extra"))
     sized = sized.withColumn("width", F.greatest(F.sqrt("size").cast("int"), F.lit(16)))
-    starts = F.explode(F.sequence(F.lit(0), F.col("size") - 1, F.col("width")))
+    # Half of a one-character line is empty, and still has room for an insertion.
+    last = F.greatest(F.col("size") - 1, F.lit(0))
+    starts = F.explode(F.sequence(F.lit(0), last, F.col("width")))
     end = F.least(F.col("start") + F.col("width"), F.col("size"))
     block = _stretch(F.col("stretch"), F.col("context"), F.col("extra"), F.col("start"), end)
     blocks = sized.withColumn("start", starts).select(*_PLACE, "hash_a", block.alias("block"))
