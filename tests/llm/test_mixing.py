@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tests.llm.corpus import odd_rows, random_texts
 from tillwatch.llm import mixing, queries, topics
+from tillwatch.llm.runtime import store
 
 TARGETS = {
     "source": {"web": 0.5, "books": 0.3, "news": 0.2},
@@ -36,6 +37,14 @@ def normalized(weights):
     return {value: weight / sum(weights.values()) for value, weight in weights.items()}
 
 
+def capped(weights, most, total=1):
+    """Shares in proportion to the weights, where a value over its cap passes the excess on."""
+    wanted = {value: total * share for value, share in normalized(weights).items()}
+    full = {value: most[value] for value in wanted if wanted[value] > most[value]}
+    rest = {value: weight for value, weight in weights.items() if value not in full}
+    return full | capped(rest, most, total - sum(full.values())) if full else wanted
+
+
 @pytest.mark.parametrize("budget, max_copies", [(1_000_000, 1), (4_000_000, 4)])
 def test_rates_and_sample_meet_all_targets(skewed, budget, max_copies):
     drawn = mixing.draw(skewed, mixing.calibrate(skewed, TARGETS, budget, max_copies), "id")
@@ -48,14 +57,41 @@ def test_rates_and_sample_meet_all_targets(skewed, budget, max_copies):
 
 def test_unnamed_values_keep_their_share_unless_given_one(skewed):
     rows = skewed.withColumn("source", F.nullif("source", F.lit("news")))
-    kept = mixing.calibrate(rows, {"source": {"web": 1, "books": 1, "absent": 5}})
+    targets = {"source": {"web": 1, "books": 1, "absent": 5}}
+    kept = mixing.calibrate(rows, targets, 1_000_000)
     expected = {"web": 0.45, "books": 0.45, None: 0.1}
     assert shares(mixing.draw(rows, kept, "id"), "source", "rate") == pytest.approx(expected, 0.01)
+    # Books hold a fifth of the tokens, which is only a third of the default budget.
+    kept = mixing.calibrate(rows, targets)
+    expected = {"web": 0.9 - 1 / 3, "books": 1 / 3, None: 0.1}
+    assert shares(mixing.draw(rows, kept, "id"), "source", "rate") == pytest.approx(expected, 0.01)
     dropped = mixing.calibrate(rows, {"source": {"web": 1, None: 0}})
     drawn = mixing.draw(rows, dropped, "id")
     assert shares(drawn, "source", "copies") == {"web": 1, "books": 0, None: 0}
 
 
+@pytest.mark.parametrize("source, lang", [("web", "xx"), ("stray", "en"), ("stray", "xx")])
+def test_a_rare_value_is_taken_whole_and_does_not_shrink_the_sample(spark, skewed, source, lang):
+    rows = skewed.union(spark.sql(f"select -1, '{source}', '{lang}', 0, 50"))
+    drawn = mixing.draw(rows, mixing.calibrate(rows, mixing.flattened_targets(rows)), "id")
+    figures = drawn.selectExpr("sum(rate * n_tokens) / sum(n_tokens)", "min_by(rate, id)").first()
+    assert tuple(figures) == (pytest.approx(0.6), 1)
+
+
+def test_a_value_that_is_ruled_out_stays_out_of_one_that_is_taken_whole(skewed):
+    targets = {"source": {"web": 1, "books": 1, "news": 8}, "lang": {"en": 1, "de": 0}}
+    drawn = mixing.draw(skewed, mixing.calibrate(skewed, targets), "id").where("source = 'news'")
+    assert set(drawn.select("lang", "rate").distinct().collect()) == {("en", 1), ("de", 0)}
+
+
+def test_scarce_values_do_not_overrun_the_budget(spark):
+    cells = [("a", "x", 30), ("b", "y", 40), ("b", "x", 30)]
+    rows = spark.createDataFrame(cells, "source string, lang string, n_tokens long")
+    calibration = mixing.calibrate(rows, {"source": {"a": 9, "b": 1}, "lang": {"x": 1, "y": 9}})
+    drawn = mixing.draw(rows, calibration, "source").selectExpr("sum(rate * n_tokens)")
+    assert drawn.first()[0] == pytest.approx(60, rel=0.01)
+
+
 def test_contradictory_targets_are_reported(skewed, caplog):
     rows = skewed.withColumn("lang", F.col("source"))
     targets = {"source": {"web": 9, "books": 1}, "lang": {"web": 1, "books": 9}}
@@ -66,10 +102,15 @@ def test_contradictory_targets_are_reported(skewed, caplog):
 
 
 def test_the_default_mix_flattens_every_dimension(spark, medium_dir):
-    mix = queries.source_mix(spark, medium_dir).withColumn("all", F.lit(1))
+    mix = store(queries.source_mix(spark, medium_dir).withColumn("all", F.lit(1)))
+    # Every value can supply its target in a sample this small, but not in the default one.
+    small = mixing.draw(mix, mixing.calibrate(mix, mixing.flattened_targets(mix), 10_000), "doc_id")
     for column in mixing.DIMENSIONS:
-        flattened = {value: share**0.7 for value, share in shares(mix, column, "all").items()}
-        assert shares(mix, column, "probability") == pytest.approx(normalized(flattened), abs=1e-4)
+        natural = shares(mix, column, "all")
+        flattened = {value: share**0.7 for value, share in natural.items()}
+        assert shares(small, column, "rate") == pytest.approx(normalized(flattened), abs=1e-4)
+        expected = capped(flattened, {value: share / 0.6 for value, share in natural.items()})
+        assert shares(mix, column, "probability") == pytest.approx(expected, abs=1e-4)
 
 
 def test_odd_rows_get_the_same_fate_however_they_are_split(docs_of, sample_rows, encode):

@@ -3,6 +3,7 @@
 Reweighting sources shifts the languages, and the other way round. Iterative proportional fitting
 (Deming and Stephan, 1940) rescales the rates for each dimension in turn until all shares hold.
 A document's rate is then the product of one factor per dimension, and a hash decides its fate.
+A value too scarce for its target is taken whole, and the others make up what it lacks.
 
 Spark sums the tokens of every cell. The targets name the values, and all others share one level,
 so the table that is fitted has a size that is known beforehand. Documents get their rates from
@@ -32,6 +33,9 @@ DIMENSIONS = {"source": 1000, "lang": 100, "topic": 15}
 
 MAX_CELLS = 2_000_000
 
+# Without a budget, a sample holds this share of all tokens for each copy that is allowed.
+SAMPLE_SHARE = 0.6
+
 
 @dataclass(frozen=True)
 class Calibration:
@@ -39,7 +43,8 @@ class Calibration:
 
     Attributes:
         values: Per column, the values that the targets name, as text.
-        factors: Per column, a factor for all other values and then one for each named value.
+        factors: Per column, a factor for all other values and then one for each named value. It
+            is infinite for a value that is taken whole.
         max_copies: The highest rate.
         token_budget: The tokens that a sample is expected to hold.
         share_error: The largest gap left between a share and its target.
@@ -57,7 +62,7 @@ class Calibration:
             F.get(F.lit(np.array(self.factors[name])), _level(name, values))
             for name, values in self.values.items()
         )
-        return F.least(F.lit(product), F.lit(float(self.max_copies)))
+        return F.least(F.nanvl(product, F.lit(0.0)), F.lit(float(self.max_copies)))
 
 
 def mix_documents(
@@ -116,11 +121,13 @@ def calibrate(
 ) -> Calibration:
     """Rake the ``n_tokens`` of rows to the targets.
 
-    The target of a value without tokens is shared out among the others. Targets that contradict
-    each other or the budget are met as nearly as the fit gets, with a warning.
+    A value with too few tokens for its target gives all that it has, ``max_copies`` times, and the
+    rest of its target is shared out among the others. Targets that contradict each other are met
+    as nearly as the fit gets. Either way, a share that is off by more than 0.001 gives a warning.
 
     Args:
-        token_budget: By default, nine tenths of what the scarcest value allows.
+        token_budget: By default, ``SAMPLE_SHARE`` of the tokens that no weight of 0 rules out,
+            times ``max_copies``.
         max_copies: The most times that a document may be used.
     """
     weights = {
@@ -140,10 +147,19 @@ def calibrate(
         _target_shares(supply, list(weights[name].values()), targets[name].get(None))
         for name, supply in zip(weights, supplies)
     ]
+    is_allowed = np.all([share[at] > 0 for share, at in zip(shares, levels)], axis=0)
+    available = tokens * is_allowed * float(max_copies)
     if token_budget is None:
-        allowed = np.concatenate([have[s > 0] / s[s > 0] for have, s in zip(supplies, shares)])
-        token_budget = 0.9 * max_copies * allowed.min(initial=tokens.sum())
-    factors, error = rake(levels, tokens, [token_budget * share for share in shares], max_copies)
+        token_budget = SAMPLE_SHARE * available.sum()
+    if token_budget > available.sum() or (tokens.any() and not available.any()):
+        log.warning("the targets cannot all be met; they allow only %d tokens", available.sum())
+        token_budget = available.sum()
+    keep_unnamed = [targets[name].get(None) is None for name in weights]
+    quotas, whole = _quotas(levels, available, shares, keep_unnamed, token_budget)
+    factors, _ = rake(levels, tokens, quotas, max_copies, whole=whole)
+    given = tokens * _rates(levels, factors, max_copies)
+    gaps = [np.bincount(at, given, len(s)) - token_budget * s for at, s in zip(levels, shares)]
+    error = float(np.abs(np.concatenate(gaps)).max() / max(token_budget, 1e-9))
     if error > 0.001:
         log.warning("the targets cannot all be met; a share is off by %.3f", error)
     return Calibration(
@@ -168,6 +184,7 @@ def rake(
     wanted: Sequence[np.ndarray],
     max_rate: float,
     max_sweeps: int = 1000,
+    whole: Sequence[np.ndarray] = (),
 ) -> tuple[list[np.ndarray], float]:
     """Factors per dimension under which cells give the wanted tokens, and the error that is left.
 
@@ -176,22 +193,34 @@ def rake(
         tokens: What each cell holds.
         wanted: Per dimension, the tokens that each level is to give.
         max_rate: No cell gives more than this many times what it holds.
+        whole: Per dimension, whether each level is held at ``max_rate``.
     """
-    factors = [np.ones(len(totals)) for totals in wanted]
+    factors = [(totals > 0).astype(float) for totals in wanted]
+    for factor, is_whole in zip(factors, whole):
+        factor[is_whole] = np.inf
     budget = max(*(totals.sum() for totals in wanted), 1e-9)
     for _ in range(max_sweeps):
         error = 0.0
         for level, factor, totals in zip(levels, factors, wanted):
-            rates = math.prod(other[at] for other, at in zip(factors, levels)).clip(max=max_rate)
-            given = np.bincount(level, tokens * rates, len(totals))
+            given = np.bincount(level, tokens * _rates(levels, factors, max_rate), len(totals))
             error = max(error, float(np.abs(given - totals).max() / budget))
             factor *= np.divide(totals, given, out=np.sign(totals), where=given > 0)
         # Under targets that cannot be met, some factors grow without end.
-        if error < 1e-7 or max(factor.max() for factor in factors) > 1e50:
+        largest = max(factor.max(initial=0, where=np.isfinite(factor)) for factor in factors)
+        if error < 1e-7 or largest > 1e50:
             break
     return factors, error
 
 
+def _rates(
+    levels: Sequence[np.ndarray], factors: Sequence[np.ndarray], max_rate: float
+) -> np.ndarray:
+    """Each cell's rate. A level that is ruled out beats one that is taken whole."""
+    with np.errstate(invalid="ignore"):
+        rates = math.prod(factor[at] for factor, at in zip(factors, levels))
+    return np.nan_to_num(rates.clip(max=max_rate))
+
+
 def _mixed(docs, targets, token_budget, max_copies, seed, vocabulary) -> DataFrame:
     rows = docs.select("doc_id", "source", "lang", _draw_key(), "text")
     described = store(with_tokens_and_topic(rows, vocabulary=vocabulary))
@@ -216,6 +245,51 @@ def _level(name: str, values: Sequence[str]) -> Column:
     return F.coalesce(place.cast("int"), F.lit(0))
 
 
+def _quotas(
+    levels: Sequence[np.ndarray],
+    available: np.ndarray,
+    shares: Sequence[np.ndarray],
+    keep_unnamed: Sequence[bool],
+    budget: float,
+) -> tuple[list[np.ndarray], list[np.ndarray]]:
+    """Per dimension, the tokens that each level is to give, and whether that is all it has."""
+
+    def by_level(cells: np.ndarray) -> list[np.ndarray]:
+        return [np.bincount(at, cells, len(share)) for at, share in zip(levels, shares)]
+
+    most = by_level(available)
+    is_taken = np.zeros(len(available), bool)
+    while True:
+        # A cell that one dimension takes whole counts towards its levels in all others.
+        bounds = zip(shares, by_level(available * is_taken), most, keep_unnamed)
+        quotas = [_share_out(budget, *dimension) for dimension in bounds]
+        whole = [(quota >= supply) & (supply > 0) for quota, supply in zip(quotas, most)]
+        is_due = np.any([is_whole[at] for is_whole, at in zip(whole, levels)], axis=0)
+        if not (is_due & ~is_taken).any():
+            return quotas, whole
+        is_taken |= is_due
+        # Scarce values that together overrun the budget contradict each other, and are only raked.
+        if available[is_taken].sum() > budget:
+            return quotas, []
+
+
+def _share_out(
+    budget: float, shares: np.ndarray, least: np.ndarray, most: np.ndarray, keep_unnamed: bool
+) -> np.ndarray:
+    """Split a budget in proportion to the shares, as far as each level's bounds allow."""
+    least, most = least.astype(float), most.astype(float)
+    if keep_unnamed:
+        unnamed = np.clip(budget * shares[0], budget - most[1:].sum(), budget - least[1:].sum())
+        least[0] = most[0] = np.clip(unnamed, least[0], most[0])
+    low, high = 0.0, 2 * (most[shares > 0] / shares[shares > 0]).max(initial=0)
+    while budget > 0 and low < (middle := (low + high) / 2) < high:
+        if (middle * shares).clip(least, most).sum() <= budget:
+            low = middle
+        else:
+            high = middle
+    return (low * shares).clip(least, most)
+
+
 def _target_shares(supply: np.ndarray, named: list[float], unnamed: float | None) -> np.ndarray:
     weights = np.array([unnamed or 0.0, *named]) * (supply > 0)
     natural = supply / max(supply.sum(), 1)
