@@ -1,6 +1,7 @@
 """Line deduplication equals comparing each line with all earlier ones."""
 
 import random
+import re
 from collections import Counter
 from os.path import commonprefix
 
@@ -18,8 +19,12 @@ def within_one_edit(a, b):
     return a[n + 1 :] == b[n + 1 :] or a[n:] == b[n + 1 :] or a[n + 1 :] == b[n:]
 
 
-def cut_by_hand(texts, max_edits=1):
-    earlier = set()
+def within_one_word(a, b, min_shared_words):
+    return max(len(a), len(b)) - (a != b) >= min_shared_words and within_one_edit(a, b)
+
+
+def cut_by_hand(texts, max_edits=1, min_shared_words=9):
+    earlier = {}
     for text in texts:
         kept = []
         for raw in text.split("\n"):
@@ -27,10 +32,14 @@ def cut_by_hand(texts, max_edits=1):
             if not any(character.isalnum() for character in line):
                 kept.append(raw)
                 continue
-            is_near = max_edits and any(within_one_edit(line, other) for other in earlier)
+            words = re.split("[ \t\r]+", line)
+            is_near = max_edits and any(
+                within_one_edit(line, other) or within_one_word(words, its_words, min_shared_words)
+                for other, its_words in earlier.items()
+            )
             if not (line in earlier or is_near):
                 kept.append(raw)
-            earlier.add(line)
+            earlier[line] = words
         n_lines = text.count("\n") + 1
         yield "\n".join(kept), n_lines, n_lines - len(kept)
 
@@ -70,6 +79,20 @@ def test_one_edit_is_found_at_every_place_and_in_long_lines(docs_of):
     assert [row.removed_lines for row in result] == [[1]] * len(texts)
 
 
+def test_one_word_is_found_at_every_place_and_in_long_lines(docs_of):
+    texts = ["Home\nContact", "The cat sat.\nThe horse sat."]
+    for size, places in ((9, range(10)), (10, range(11)), (71, range(72)), (20_000, (0, 10_000))):
+        for at in places:
+            for inserted, deleted in ((["other"], 0), (["other"], 1), ([], 1)):
+                words = [f"w{len(texts)}x{n}" for n in range(size)]
+                edited = words[:at] + inserted + words[at + deleted :]
+                twice = ["first", *words[1:-1], "last"]
+                texts.append("\n".join([" ".join(words), " \t".join(edited), " ".join(twice)]))
+    result = line_dedup.dedup_lines(docs_of(numbered(texts))).orderBy("doc_id").collect()
+    assert [row.text for row in result] == [cut[0] for cut in cut_by_hand(texts)]
+    assert [row.removed_lines for row in result[:2] + result[32:]] == [[], []] + [[1]] * 255
+
+
 def test_a_text_of_very_many_lines_under_a_later_filter(docs_of):
     lines = [f"entry {n:06} is number {n:06}" for n in range(30_000)]
     text = "\n".join([*lines, *lines, *(f"{line}!" for line in lines[::10])])

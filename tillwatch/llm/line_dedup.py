@@ -1,9 +1,10 @@
-"""Removing lines that repeat an earlier line, exactly or but for one character.
+"""Removing lines that repeat an earlier line, exactly or but for one character or word.
 
 Two lines are one edit apart exactly if deleting a character from one or both, at the same place,
 makes them equal (Bocek, Hunt and Stiller, "Fast Similarity Search in Large Dictionaries", 2007).
 So lines emit these variants as hashed keys, and each is joined to the earliest line under its key
 and verified. All lines under one key are within an edit of each other, so no pairs are needed.
+The same holds with words in the place of characters.
 
 Most variants cannot match, and are ruled out in bulk: an edit leaves everything outside its own
 stretch of the line alone. A half of a line, and then a block of that half, is looked into only if
@@ -13,7 +14,8 @@ Everything here is built-in Spark functions. Frequent lines and keys are aggrega
 shuffle and salted in each join.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -32,14 +34,35 @@ _ADDED = ("n_lines", "removed_lines")
 
 _LETTER_OR_DIGIT = r"[\p{L}\p{N}]"
 
+# The 64-bit slots of the bitmap that thins stretches before a shuffle. A full one only thins less.
+_BITMAP_SLOTS = 1 << 18
 
-def dedup_lines(docs: DataFrame, max_edits: int = 1) -> DataFrame:
+
+@dataclass(frozen=True)
+class _Unit:
+    """What an edit works on: the column that holds a line as such units, and how it is cut."""
+
+    column: str
+    length: Callable[..., Column]
+    part: Callable[..., Column]
+    rest: Callable[..., Column]
+
+
+_CHARACTERS = _Unit("line", F.length, F.substr, F.substr)
+_WORDS = _Unit("words", F.size, F.slice, lambda words, start: F.slice(words, start, F.size(words)))
+
+# A line has four halves in each unit, which are numbered through in this order.
+_UNITS = (_CHARACTERS, _WORDS)
+
+
+def dedup_lines(docs: DataFrame, max_edits: int = 1, min_shared_words: int = 9) -> DataFrame:
     """Each row with its repeated lines cut from ``text``, plus ``n_lines`` and ``removed_lines``.
 
     Lines end at ``\\n`` and are compared without surrounding spaces, tabs and carriage returns. A
     line goes if an earlier one, by ``doc_id`` and then by position, is within ``max_edits``
-    insertions, deletions or substitutions of it, whether or not that one stays. ``n_lines`` counts
-    the lines before the cut, and ``removed_lines`` lists the numbers of those that went, from 0.
+    insertions, deletions or substitutions of it, whether or not that one stays. An edit is of a
+    character, or of a whole word, however the words are spaced. ``n_lines`` counts the lines before
+    the cut, and ``removed_lines`` lists the numbers of those that went, from 0.
     Lines without a letter or digit, such as blank ones or a closing brace, are layout: they always
     stay, and no line is compared with them.
 
@@ -50,14 +73,16 @@ def dedup_lines(docs: DataFrame, max_edits: int = 1) -> DataFrame:
 
     Args:
         max_edits: 1, or 0 for exact repeats only.
+        min_shared_words: Lines a word apart are alike if they agree in this many words, by default
+            nine in ten. Without it, any two one-word headings would repeat each other.
     """
-    if max_edits not in (0, 1):
-        raise ValueError("need max_edits of 0 or 1")
+    if max_edits not in (0, 1) or min_shared_words < 1:
+        raise ValueError("need max_edits of 0 or 1, and min_shared_words >= 1")
     texts = docs.select(*_identity(), F.col("text").cast("string"))
-    lines = _hashed_lines(texts)
+    lines = _hashed_lines(texts, min_shared_words)
     repeats = _later_than_first(lines.drop("halves"), _LINE).select(*_PLACE)
     if max_edits:
-        repeats = repeats.union(_near_repeats(lines, texts))
+        repeats = repeats.union(_near_repeats(lines, texts, min_shared_words))
     removed = store(repeats.groupBy(*_DOC).agg(F.collect_set("line_no").alias("removed")))
     return _cut(docs, removed)
 
@@ -74,62 +99,92 @@ def _trimmed(line: Column) -> Column:
     return F.btrim(line, F.lit(" \t\r")).alias("line")
 
 
-def _hashed_lines(texts: DataFrame) -> DataFrame:
+def _words(line: str) -> Column:
+    return F.split(line, "[ \t\r]+")
+
+
+def _hashed_lines(texts: DataFrame, min_shared_words: int) -> DataFrame:
     """Store each line's place, its hashes, and the contexts of its ``halves``, but not its text."""
     lines = texts.select(*_DOC, F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
-    lines = lines.select(*_PLACE, _trimmed(F.col("line"))).withColumn("size", F.length("line"))
-    contexts = F.array(*(half["context"] for half in _halves()))
+    lines = lines.select(*_PLACE, _trimmed(F.col("line")))
+    lines = lines.withColumns({"size": F.length("line"), "words": _words("line")})
+    by_character, by_word = (
+        F.array(*(half["context"] for half in _halves(unit, size)))
+        for unit, size in zip(_UNITS, (F.col("size"), F.size("words")))
+    )
+    by_word = F.when(F.size("words") >= min_shared_words, by_word).otherwise(F.array())
     return store(
         lines.where(F.col("line").rlike(_LETTER_OR_DIGIT)).select(
             *_PLACE,
             *(F.xxhash64(F.lit(name), "line").alias(name) for name in _LINE),
-            contexts.alias("halves"),
+            F.concat(by_character, by_word).alias("halves"),
         )
     )
 
 
-def _stretch(text: Column, context: Column, extra: Column, start: Column, end: Column) -> Column:
+def _stretch(
+    unit: _Unit, text: Column, context: Column, extra: Column, start: Column, end: Column
+) -> Column:
     """A stretch in which an edit may lie, with a hash of all that surrounds it as its ``context``.
 
     ``extra`` is 1 where the line stands for the longer of two lines. Its stretch then has one
-    character more, and ``start`` and ``end`` are those of the shorter line.
+    unit more, and ``start`` and ``end`` are those of the shorter line.
     """
-    before, after = F.left(text, start), F.substr(text, end + extra + 1)
     return F.struct(
-        F.xxhash64(context, before, after).alias("context"),
+        _surroundings(unit, text, context, start, end + extra).alias("context"),
         extra.alias("extra"),
-        F.substr(text, start + 1, end + extra - start).alias("stretch"),
+        unit.part(text, start + 1, end + extra - start).alias("stretch"),
     )
 
 
-def _halves() -> list[Column]:
-    """Both halves of a ``line`` of some ``size``, against lines as long and one shorter."""
+def _surroundings(unit: _Unit, text: Column, context: Column, start: Column, end: Column) -> Column:
+    """A hash of a text around a gap. Hashed arrays run together, so ``start`` marks the gap."""
+    return F.xxhash64(context, start, unit.part(text, F.lit(1), start), unit.rest(text, end + 1))
+
+
+def _halves(unit: _Unit, length: Column) -> list[Column]:
+    """Both halves of a line of some length, against lines as long and one shorter."""
     halves = []
     for extra in (0, 1):
-        size = F.col("size") - extra
-        middle = F.shiftright(size, 1)
+        size = length - extra
+        middle, context = F.shiftright(size, 1), F.xxhash64(F.lit(unit.column), size)
         for start, end in ((F.lit(0), middle), (middle, size)):
-            halves.append(_stretch(F.col("line"), size, F.lit(extra), start, end))
+            halves.append(_stretch(unit, F.col(unit.column), context, F.lit(extra), start, end))
     return halves
 
 
-def _near_repeats(lines: DataFrame, texts: DataFrame) -> DataFrame:
+def _near_repeats(lines: DataFrame, texts: DataFrame, min_shared_words: int) -> DataFrame:
     """The first places of the distinct lines that are one edit from an earlier line."""
     halves = lines.select(*_PLACE, *_LINE, F.posexplode("halves").alias("half", "context"))
-    halves = _with_company(halves.withColumn("extra", F.shiftright("half", 1)))
+    halves = _with_company(halves.withColumn("extra", F.shiftright("half", 1) % 2))
     suspects = _first_with_text(halves, texts)
 
-    half = F.get(F.array(*_halves()), "half").alias("half")
-    halves = suspects.withColumn("size", F.length("line")).withColumn("half", F.explode("halves"))
-    blocks = _blocks(halves.select(*_PLACE, "hash_a", half).select(*_PLACE, "hash_a", "half.*"))
-    variants = _variants(store(_with_company(blocks)))
+    by_character, by_word = (
+        _variants(unit, store(_with_company(_blocks(unit, _suspect_halves(unit, suspects)))))
+        for unit in _UNITS
+    )
+    matches = _later_than_first(by_character.union(by_word), ["variant"])
+    pairs = store(matches.groupBy(*_PLACE, "first").agg(F.every("by_word").alias("by_word")))
 
-    pairs = store(_later_than_first(variants, ["variant"]).select(*_PLACE, "first").distinct())
     much_edited = hot_keys(pairs.groupBy("first").count(), ["first"], "count")
     earlier = suspects.select(F.struct(*_PLACE).alias("first"), F.col("line").alias("earlier"))
     later = _spread(pairs.join(suspects, _PLACE))
     pairs = salted_join(later, earlier, ["first"], much_edited, "spread")
-    return pairs.where(_within_one_edit("line", "earlier")).select(*_PLACE)
+    is_near = F.when(F.col("by_word"), _within_one_word("line", "earlier", min_shared_words))
+    return pairs.where(is_near.otherwise(_within_one_edit("line", "earlier"))).select(*_PLACE)
+
+
+def _within_one_word(one: str, other: str, min_shared_words: int) -> Column:
+    """Whether the words that two lines start and end with alike leave out one at most."""
+
+    def agreeing(left: Column, right: Column) -> Column:
+        is_same = F.zip_with(left, right, lambda a, b: a.eqNullSafe(b))
+        return F.array_position(F.array_append(is_same, False), False) - 1
+
+    left, right = _words(one), _words(other)
+    at_the_ends = agreeing(left, right) + agreeing(F.reverse(left), F.reverse(right))
+    shared = F.least(at_the_ends, F.size(left), F.size(right))
+    return shared >= F.greatest(F.size(left) - 1, F.size(right) - 1, F.lit(min_shared_words))
 
 
 def _within_one_edit(one: str, other: str) -> Column:
@@ -160,8 +215,17 @@ def _with_company(stretches: DataFrame) -> DataFrame:
     )
     shared = store(contexts.where("is_shared").drop("is_shared"))
     hot = hot_keys(shared, ["context"], "n_rows")
-    found = salted_join(_spread(stretches), shared, ["context"], hot, "spread", "semi")
-    return found.drop("spread")
+    likely = _spread(_thinned(stretches, shared))
+    return salted_join(likely, shared, ["context"], hot, "spread", "semi").drop("spread")
+
+
+def _thinned(stretches: DataFrame, shared: DataFrame) -> DataFrame:
+    """All stretches with a shared context and some others, found without shuffling them."""
+    slot = F.pmod(F.shiftright("context", 6), F.lit(_BITMAP_SLOTS))
+    bit = F.expr("shiftleft(1L, int(context & 63))")
+    bitmap = shared.groupBy(slot.alias("slot")).agg(F.bit_or(bit).alias("bits"))
+    is_set = (slot == F.col("slot")) & (bit.bitwiseAND(F.col("bits")) != 0)
+    return stretches.join(F.broadcast(bitmap), is_set, "semi")
 
 
 def _first_with_text(halves: DataFrame, texts: DataFrame) -> DataFrame:
@@ -177,27 +241,37 @@ def _first_with_text(halves: DataFrame, texts: DataFrame) -> DataFrame:
     return store(found.dropDuplicates(_PLACE))
 
 
-def _blocks(stretches: DataFrame) -> DataFrame:
-    """Cut each stretch of n characters into about the root of n blocks."""
-    sized = stretches.withColumn("size", F.length("stretch") - F.col("extra"))
+def _suspect_halves(unit: _Unit, suspects: DataFrame) -> DataFrame:
+    """The stretches of those of the suspects' ``halves`` that are in this unit."""
+    halves = suspects.withColumn("half", F.explode("halves"))
+    halves = halves.where(F.shiftright("half", 2) == _UNITS.index(unit))
+    halves = halves.withColumn("words", _words("line")).withColumn("size", unit.length(unit.column))
+    half = F.get(F.array(*_halves(unit, F.col("size"))), F.col("half") % 4).alias("half")
+    return halves.select(*_PLACE, "hash_a", half).select(*_PLACE, "hash_a", "half.*")
+
+
+def _blocks(unit: _Unit, stretches: DataFrame) -> DataFrame:
+    """Cut each stretch of n units into about the root of n blocks."""
+    sized = stretches.withColumn("size", unit.length("stretch") - F.col("extra"))
     sized = sized.withColumn("width", F.greatest(F.sqrt("size").cast("int"), F.lit(16)))
     # Half of a one-character line is empty, and still has room for an insertion.
     last = F.greatest(F.col("size") - 1, F.lit(0))
     starts = F.explode(F.sequence(F.lit(0), last, F.col("width")))
     end = F.least(F.col("start") + F.col("width"), F.col("size"))
-    block = _stretch(F.col("stretch"), F.col("context"), F.col("extra"), F.col("start"), end)
+    block = _stretch(unit, *map(F.col, ("stretch", "context", "extra", "start")), end)
     blocks = sized.withColumn("start", starts).select(*_PLACE, "hash_a", block.alias("block"))
     return blocks.select(*_PLACE, "hash_a", "block.*")
 
 
-def _variants(stretches: DataFrame) -> DataFrame:
-    """Keys for the line without each character of a stretch, and for all of it at each gap."""
-    deleted = F.explode(F.sequence(F.col("extra"), F.lit(1)))
-    position = F.explode(F.sequence(F.lit(0), F.length("stretch") - F.col("deleted")))
+def _variants(unit: _Unit, stretches: DataFrame) -> DataFrame:
+    """Keys for the line without each unit of a stretch, and for all of it at each gap."""
+    length = unit.length("stretch")
+    deleted = F.explode(F.sequence(F.col("extra"), F.least(length, F.lit(1))))
+    position = F.explode(F.sequence(F.lit(0), length - F.col("deleted")))
     rows = stretches.withColumn("deleted", deleted).withColumn("position", position)
-    before = F.left("stretch", "position")
-    after = F.substr("stretch", F.col("position") + F.col("deleted") + 1)
-    return rows.select(*_PLACE, F.xxhash64("context", before, after).alias("variant"))
+    start, end = F.col("position"), F.col("position") + F.col("deleted")
+    variant = _surroundings(unit, F.col("stretch"), F.col("context"), start, end)
+    return rows.select(*_PLACE, variant.alias("variant"), F.lit(unit is _WORDS).alias("by_word"))
 
 
 def _later_than_first(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
