@@ -113,6 +113,21 @@ def test_the_default_mix_flattens_every_dimension(spark, medium_dir):
         assert shares(mix, column, "probability") == pytest.approx(expected, abs=1e-4)
 
 
+def test_each_of_very_many_values_meets_its_own_target(spark):
+    rows = spark.range(60_000).selectExpr(
+        "id",
+        "id % 3001 as source",
+        "id % 151 as lang",
+        "id % 20 as topic",
+        "10 + id % 3001 % 40 + id % 151 % 30 as n_tokens",
+        "1 as all",
+    )
+    drawn = mixing.draw(rows, mixing.calibrate(rows, mixing.flattened_targets(rows)), "id")
+    for column in mixing.DIMENSIONS:
+        flattened = {value: share**0.7 for value, share in shares(rows, column, "all").items()}
+        assert shares(drawn, column, "rate") == pytest.approx(normalized(flattened), rel=1e-3)
+
+
 def test_odd_rows_get_the_same_fate_however_they_are_split(docs_of, sample_rows, encode):
     rows = odd_rows() + sample_rows
     docs = docs_of(rows)

@@ -5,17 +5,18 @@ Reweighting sources shifts the languages, and the other way round. Iterative pro
 A document's rate is then the product of one factor per dimension, and a hash decides its fate.
 A value too scarce for its target is taken whole, and the others make up what it lacks.
 
-Spark sums the tokens of every cell. The targets name the values, and all others share one level,
-so the table that is fitted has a size that is known beforehand. Documents get their rates from
-literals, without a join, so a large source costs nothing extra.
+Spark sums the tokens of every cell, and only cells that hold tokens are fitted. The targets name
+any number of values, and all others share one level. Documents get their factors from broadcast
+joins, without a shuffle, so a large source costs nothing extra.
 """
 
 import logging
 import math
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -28,10 +29,7 @@ log = logging.getLogger(__name__)
 # without it, these keep the share that they have in the corpus.
 Targets = Mapping[str, Mapping[object, float]]
 
-# The dimensions of a corpus, each with the most values that get a default target of their own.
-DIMENSIONS = {"source": 1000, "lang": 100, "topic": 15}
-
-MAX_CELLS = 2_000_000
+DIMENSIONS = ("source", "lang", "topic")
 
 # Without a budget, a sample holds this share of all tokens for each copy that is allowed.
 SAMPLE_SHARE = 0.6
@@ -56,14 +54,6 @@ class Calibration:
     token_budget: float
     share_error: float
 
-    def rate(self) -> Column:
-        """A row's expected number of copies; up to 1, its probability of being sampled."""
-        product = math.prod(
-            F.get(F.lit(np.array(self.factors[name])), _level(name, values))
-            for name, values in self.values.items()
-        )
-        return F.least(F.nanvl(product, F.lit(0.0)), F.lit(float(self.max_copies)))
-
 
 def mix_documents(
     docs: DataFrame,
@@ -81,8 +71,8 @@ def mix_documents(
 
     A null text is empty: it weighs nothing, and is drawn like any other document of its cell. Long
     texts are counted whole. Null sources and languages belong to the unnamed values. Null ids take
-    part, and repeated rows all count and share one fate. Values that tie in size go by name. Other
-    columns are ignored, and an empty table gives no rows.
+    part, and repeated rows all count and share one fate. Other columns are ignored, and an empty
+    table gives no rows.
     """
     return _mixed(docs, targets, token_budget, max_copies, seed, vocabulary).drop("draw_key")
 
@@ -104,15 +94,14 @@ def sample_documents(
 
 
 def flattened_targets(
-    rows: DataFrame, dimensions: Mapping[str, int] = DIMENSIONS, exponent: float = 0.7
+    rows: DataFrame, dimensions: Iterable[str] = DIMENSIONS, exponent: float = 0.7
 ) -> Targets:
     """Targets that lift small values: each weighs its ``n_tokens`` to a power below 1."""
     targets = {}
-    for name, most_values in dimensions.items():
+    for name in dimensions:
         sizes = rows.groupBy(F.col(name).cast("string").alias("value")).agg(_tokens())
-        named = sizes.where("value is not null and n_tokens > 0")
-        largest = named.orderBy(F.desc("n_tokens"), "value").take(most_values)
-        targets[name] = {value: size**exponent for value, size in largest}
+        named = sizes.where("value is not null and n_tokens > 0").toArrow().sort_by("value")
+        targets[name] = {value: size**exponent for value, size in zip(*named.to_pydict().values())}
     return targets
 
 
@@ -134,12 +123,12 @@ def calibrate(
         name: {str(value): weight for value, weight in wanted.items() if value is not None}
         for name, wanted in targets.items()
     }
-    if math.prod(len(named) + 1 for named in weights.values()) > MAX_CELLS:
-        raise ValueError(f"the targets span more than {MAX_CELLS} cells; name fewer values")
     if not targets or any(w < 0 for wanted in targets.values() for w in wanted.values()):
         raise ValueError("targets must be given, and no weight may be negative")
-    keys = [_level(name, list(named)).alias(name) for name, named in weights.items()]
-    cells = rows.groupBy(*keys).agg(_tokens()).where("n_tokens > 0").toArrow()
+    values = {name: list(named) for name, named in weights.items()}
+    numbers = {name: np.arange(len(named) + 1, dtype="int32") for name, named in values.items()}
+    leveled = _looked_up(rows, values, numbers).select("found.*", "row.n_tokens")
+    cells = leveled.groupBy(*values).agg(_tokens()).where("n_tokens > 0").toArrow()
     *levels, tokens = map(np.asarray, cells.sort_by([(name, "ascending") for name in weights]))
 
     supplies = [np.bincount(at, tokens, len(w) + 1) for at, w in zip(levels, weights.values())]
@@ -163,7 +152,7 @@ def calibrate(
     if error > 0.001:
         log.warning("the targets cannot all be met; a share is off by %.3f", error)
     return Calibration(
-        {name: list(named) for name, named in weights.items()},
+        values,
         {name: factor.tolist() for name, factor in zip(weights, factors)},
         max_copies,
         float(token_budget),
@@ -174,7 +163,10 @@ def calibrate(
 def draw(rows: DataFrame, calibration: Calibration, key: str, seed: int = 0) -> DataFrame:
     """Add each row's ``rate`` and its ``copies``, which depend only on the seed and its key."""
     chance = F.shiftrightunsigned(F.xxhash64(F.lit(seed).cast("long"), key), 11) / 2.0**53
-    rated = rows.withColumn("rate", calibration.rate())
+    factors = _looked_up(rows, calibration.values, calibration.factors)
+    product = math.prod(F.col("found")[name] for name in calibration.values)
+    rate = F.least(F.nanvl(product, F.lit(0.0)), F.lit(float(calibration.max_copies)))
+    rated = factors.select(F.col("row").withField("rate", rate).alias("row")).select("row.*")
     return rated.withColumn("copies", F.ceil(F.col("rate") - chance).cast("int"))
 
 
@@ -237,12 +229,21 @@ def _tokens() -> Column:
     return F.sum("n_tokens").alias("n_tokens")
 
 
-def _level(name: str, values: Sequence[str]) -> Column:
-    """The place of a column's value among the named ones, from 1; else 0."""
-    if not values:
-        return F.lit(0)
-    place = F.array_position(F.lit(list(values)), F.col(name).cast("string"))
-    return F.coalesce(place.cast("int"), F.lit(0))
+def _looked_up(
+    rows: DataFrame, values: Mapping[str, Sequence[str]], figures: Mapping[str, Sequence]
+) -> DataFrame:
+    """Each ``row``, with the figure ``found`` for its value in each column.
+
+    A column's first figure is for all unnamed values, and the others follow its named ``values``.
+    """
+    joined, found = rows.select(F.struct("*").alias("row")), []
+    for n, (name, named) in enumerate(values.items()):
+        numbers, value, figure = np.asarray(figures[name]), f"value_{n}", f"figure_{n}"
+        table = pa.table({value: pa.array(named, pa.string()), figure: numbers[1:]})
+        lookup = F.broadcast(rows.sparkSession.createDataFrame(table))
+        joined = joined.join(lookup, F.col("row")[name].cast("string") == F.col(value), "left")
+        found.append(F.coalesce(figure, F.lit(numbers[0].item())).alias(name))
+    return joined.select("row", F.struct(*found).alias("found"))
 
 
 def _quotas(
