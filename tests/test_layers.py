@@ -283,3 +283,15 @@ def test_a_continuous_run_takes_in_the_whole_feed(spark, sample_dir):
         written = [row.rows_written for row in progress if row.layer == layer]
         assert len(written) >= 2
         assert sum(written) == sum(row[2] for row in found)
+
+
+def test_large_files_among_tiny_ones_are_read_by_separate_tasks(spark, inbox, warehouse):
+    table = warehouse.table("numbers")
+    table.append(spark.range(0, 1_000_000, numPartitions=2).select(F.xxhash64("id").alias("id")))
+    table.append(spark.range(0, 12, numPartitions=12))
+    with (
+        default_setting(spark, "spark.sql.files.minPartitionNum", "2"),
+        ContinuousRun(stream_json(spark, inbox.path), warehouse, QUICK),
+    ):
+        per_task = dict(rows(table.read().groupBy(F.spark_partition_id()).count()))
+    assert max(per_task.values()) <= 500_012

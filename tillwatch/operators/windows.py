@@ -13,6 +13,7 @@ from tillwatch.rules import Rules
 WINDOW = ("window_start", "window_end")
 KPI_GROUP = ("country", "is_guest")
 DEMAND_GROUP = ("stock_code", "country")
+DEMAND_INPUTS = (*DEMAND_GROUP, "quantity", "total_amount")
 KPI_MEASURES = (
     "n_orders",
     "n_lines",

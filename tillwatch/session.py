@@ -15,6 +15,10 @@ T = TypeVar("T")
 # Spark's default Parquet type for times has no statistics, so a filter could not skip old files.
 PARQUET_TIMES = ("spark.sql.parquet.outputTimestampType", "TIMESTAMP_MICROS")
 
+# Spark counts 4 MB for opening a file. Where most files are tiny, that leaves all large ones to a
+# few tasks, and gives every other task at most 32 tiny ones.
+EVEN_SCANS = ("spark.sql.files.openCostInBytes", "256k")
+
 _STREAM_NEEDS = {
     # Closed windows are written by a batch without input.
     "spark.sql.streaming.noDataMicroBatches.enabled": "true",

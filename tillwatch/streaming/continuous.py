@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.streaming.listener import StreamingQueryProgress
 
+from tillwatch.session import EVEN_SCANS, default_setting
 from tillwatch.sources.warehouse import Warehouse
 from tillwatch.streaming.layers import GOLD, TIERS, layer_stage, run_layers
 from tillwatch.streaming.progress import ProgressLog
@@ -46,6 +47,7 @@ class ContinuousRun:
     def __enter__(self) -> "ContinuousRun":
         self.warehouse.pin_state_rules()
         with ExitStack() as starting:
+            starting.enter_context(default_setting(self.warehouse.spark, *EVEN_SCANS))
             starting.enter_context(self.progress.listening())
             starting.callback(lambda: self._stop(*self._running))
             # A query fires once as it starts, so starting tier by tier clears any backlog at once.

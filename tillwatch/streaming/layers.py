@@ -10,11 +10,12 @@ from tillwatch.functions import clock
 from tillwatch.functions.events import FEED_FIELDS
 from tillwatch.operators.cleaning import clean_orders
 from tillwatch.operators.orders import assemble_orders
-from tillwatch.operators.windows import kpi_window, reorder_window, watermark
+from tillwatch.operators.windows import DEMAND_INPUTS, kpi_window, reorder_window, watermark
 from tillwatch.rules import DEFAULT_RULES, Rules
 from tillwatch.sources.json_feed import stream_json
 from tillwatch.sources.table import Table
 from tillwatch.sources.warehouse import DEFAULT_DATABASE, Warehouse
+from tillwatch.streaming.packs import PackedWindowStage, can_pack
 from tillwatch.streaming.silver import SilverStage
 from tillwatch.streaming.stage import ProgressMismatch, Stage, run_available
 
@@ -57,9 +58,14 @@ def kpi_stage(silver: DataFrame, table: Table, rules: Rules = DEFAULT_RULES) ->
 
 def reorder_stage(silver: DataFrame, table: Table, rules: Rules = DEFAULT_RULES) -> Stage:
     """Append each demand window once, as it closes. Lines for a closed window are dropped."""
+
+    def demand(lines: DataFrame) -> DataFrame:
+        return reorder_window(lines, rules.reorder_window, rules.min_units, rules.min_orders)
+
     on_time = _for_open_windows(silver, table, rules)
-    demand = reorder_window(on_time, rules.reorder_window, rules.min_units, rules.min_orders)
-    return Stage(demand, table)
+    if can_pack(on_time, table):
+        return PackedWindowStage(on_time, table, rules.reorder_window, DEMAND_INPUTS, demand)
+    return Stage(demand(on_time), table)
 
 
 def orders_stage(silver: DataFrame, table: Table, rules: Rules = DEFAULT_RULES) -> Stage:

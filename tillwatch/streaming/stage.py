@@ -10,7 +10,7 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from tillwatch.functions.clock import duration
-from tillwatch.session import settings, streaming_settings
+from tillwatch.session import EVEN_SCANS, default_setting, settings, streaming_settings
 from tillwatch.sources.table import Notes, Table
 
 log = logging.getLogger(__name__)
@@ -81,6 +81,7 @@ def run_available(*stages: Stage) -> list[StreamingQuery]:
     with ExitStack() as running:
         queries = []
         for stage in stages:
+            running.enter_context(default_setting(stage.rows.sparkSession, *EVEN_SCANS))
             queries.append(stage.start())
             running.callback(queries[-1].stop)
         for stage, query, version in zip(stages, queries, arrived):
