@@ -1,6 +1,7 @@
 """What ingestion and cleaning discard, and what that does to the reported figures."""
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import ExitStack, contextmanager
 from functools import reduce
 from itertools import accumulate
 from operator import and_, or_
@@ -27,6 +28,9 @@ FUNNEL_STEPS = {
     "after_time": "missing_time",
 }
 
+# The hashes of contested keys are broadcast up to this number, and joined by a shuffle beyond it.
+MAX_BROADCAST_HASHES = 2_000_000
+
 
 def feed_file_audit(lines: DataFrame) -> DataFrame:
     """Per feed file, the broken lines, unfit values and unknown keys that ingestion hides.
@@ -87,6 +91,47 @@ def dropped_rows(bronze: DataFrame, kept: DataFrame, is_late: Column) -> DataFra
     return rows.exceptAll(kept.select(rows.columns)).withColumn("reason", reason).drop("event_time")
 
 
+@contextmanager
+def kept_and_dropped(
+    bronze: DataFrame, is_late: Column, known: DataFrame | None = None
+) -> Iterator[tuple[DataFrame, DataFrame]]:
+    """The lines that silver keeps and the ``dropped_rows``, to be written inside a ``with`` block.
+
+    A valid line that is not late is kept if it is the first of its key, and that key is not among
+    the ``known`` ones. Hashes of the keys show which lines have no rival, and those stay where they
+    are. Only the others are shuffled and compared in full, so equal hashes decide nothing.
+    """
+    rows, key_hash = cleaning.with_event_time(bronze), F.xxhash64(*LINE_KEY)
+    is_contested = key_hash == F.col("_hash")
+    with ExitStack() as cleanup:
+
+        def cached(frame: DataFrame) -> DataFrame:
+            cleanup.callback(frame.persist().unpersist)
+            return frame
+
+        lines = cleaning.valid_lines(bronze).where(~is_late)
+        hashes = cached(_contested_hashes(lines, known, key_hash))
+        is_small = hashes.count() <= MAX_BROADCAST_HASHES
+        hashes = hashes.hint("broadcast" if is_small else "shuffle_hash")
+        marked = rows.join(hashes, is_contested, "left")
+        is_clear = (cleaning.is_valid() & ~is_late & F.col("_hash").isNull()).eqNullSafe(True)
+        doubtful = cached(marked.where(~is_clear).drop("_hash"))
+        firsts = cleaning.dedup_lines(cleaning.valid_lines(doubtful).where(~is_late))
+        if known is not None:
+            firsts = firsts.join(known.join(hashes, is_contested, "semi"), list(LINE_KEY), "anti")
+        kept = marked.where(is_clear).drop("_hash").unionByName(cached(firsts))
+        yield kept, dropped_rows(doubtful, firsts, is_late)
+
+
+def _contested_hashes(lines: DataFrame, known: DataFrame | None, key_hash: Column) -> DataFrame:
+    """Each ``_hash`` that a line shares with another line or with a known key."""
+    claims = lines.select(key_hash.alias("_hash"), F.lit(True).alias("is_new"))
+    if known is not None:
+        claims = claims.union(known.select(key_hash, F.lit(False)))
+    is_shared = (F.count("*") > 1) & F.bool_or("is_new")
+    return claims.groupBy("_hash").agg(is_shared.alias("shared")).where("shared").select("_hash")
+
+
 def quarantine_schema(bronze: DataFrame) -> StructType:
     """The columns of ``dropped_rows``."""
     return bronze.withColumnsRenamed(EVENT_FIELDS).withColumn("reason", F.lit("")).schema

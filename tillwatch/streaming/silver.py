@@ -2,7 +2,6 @@
 
 import logging
 from bisect import bisect_left
-from contextlib import ExitStack
 from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame, Row
@@ -58,15 +57,12 @@ class SilverStage(Stage):
         watermark = _noted(head, "watermark_micros")
         arrived = _measure(batch, watermark, self._delay)
         lines = cleaning.valid_lines(batch).where(_is_after(watermark))
-        fresh, n_remembered = cleaning.dedup_lines(lines), 0
+        known, n_remembered = None, 0
         if head.table_rows:
             known, n_remembered = self._remembered(head, lines, arrived)
-            fresh = fresh.join(known, list(LINE_KEY), "anti")
-        with ExitStack() as cleanup:
+        with quality.kept_and_dropped(batch, ~_is_after(watermark), known) as (fresh, dropped):
             # The quarantine comes first, so that a crash between the two writes repeats the batch.
             if self.quarantine is not None:
-                cleanup.callback(fresh.persist().unpersist)
-                dropped = quality.dropped_rows(batch, fresh, is_late=~_is_after(watermark))
                 self.quarantine.append(dropped, batch_id)
             notes = _state_notes(arrived, n_remembered, self._delay)
             commit = self.table.append(cleaning.as_silver(fresh), batch_id, notes)
