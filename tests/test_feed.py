@@ -4,11 +4,14 @@ import os
 from collections import Counter
 from pathlib import Path
 
+import pytest
+
 from tests import brute_force, shop
 from tests.results import bag, rows
 from tillwatch.plans import bronze
 from tillwatch.schemas import EVENT_FIELDS
 from tillwatch.sources import json_feed
+from tillwatch.sources.files import Folder
 from tillwatch.streaming.layers import bronze_stage
 from tillwatch.streaming.stage import run_available
 
@@ -88,3 +91,22 @@ def test_rare_spellings_of_times_numbers_and_line_ends(spark):
         cases['{"InvoiceNo":"1"}' + tail] = (None, None, None)
     events = json_feed.parse_lines(spark.createDataFrame(zip(cases), "line string"), "line")
     assert rows(events.select("InvoiceNo", "InvoiceDate", "UnitPrice")) == list(cases.values())
+
+
+def test_many_named_files_share_one_folder(spark, inbox):
+    lines = spark.range(200).selectExpr("string(id % 100) AS file_name", "'{}' AS json_text")
+    json_feed.land_named_files(lines, inbox)
+    (delivery,) = Path(inbox.path).glob("delivery-*")
+    assert [path.read_text() for path in delivery.iterdir()] == ["{}\n{}\n"] * 100
+
+
+@pytest.mark.parametrize("is_mounted", [True, False])
+def test_odd_file_names_are_traced_back_on_any_store(spark, tmp_path, monkeypatch, is_mounted):
+    # These names are deliberately odd, and made up for the test.
+    names = ["", ".a", "_a", "a b", "a+b", "a%20b", "../a", "*", "é:[1]", "a._COPYING_", "a.landed"]
+    feed = [(name, shop.at("10:00"), text) for name in names for text in ("é", "", "é")]
+    monkeypatch.setattr(bronze, "_FILES_PER_BATCH", 4)
+    if not is_mounted:
+        monkeypatch.setattr(Folder, "uri", lambda folder: f"hdfs://store{folder.path}")
+    lineage = bronze.bronze_file_lineage(spark, shop.write_tables(tmp_path, feed=feed))
+    assert bag(lineage) == Counter((name, 7, 2) for name in names)

@@ -16,14 +16,20 @@ from tillwatch.streaming.deliveries import Deliveries
 from tillwatch.streaming.layers import bronze_stage
 from tillwatch.streaming.stage import check_caught_up, run_available
 
+# A restart looks up every file of the last batch again, so a backlog is loaded in several.
+_FILES_PER_BATCH = 20_000
+
 
 def _ingest(
     spark: SparkSession, data_dir: str, land: Callable[[DataFrame, Folder], None]
 ) -> DataFrame:
     inbox = scratch_folder(spark, "inbox")
+    inbox.create()
+    # Opening a stream lists its folder, which costs nothing while that is empty.
+    events = json_feed.stream_json(spark, inbox.path, max_files_per_batch=_FILES_PER_BATCH)
     land(raw.feed_lines(spark, data_dir), inbox)
     table = Warehouse.scratch(spark, "ingest").bronze
-    stage = bronze_stage(json_feed.stream_json(spark, inbox.path), table)
+    stage = bronze_stage(events, table)
     run_available(stage)
     check_caught_up(stage)
     return table.read()

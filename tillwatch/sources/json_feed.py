@@ -2,6 +2,9 @@
 
 from collections.abc import Mapping
 from datetime import timedelta
+from itertools import groupby
+from operator import itemgetter
+from pathlib import Path
 from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -21,7 +24,7 @@ _MANY_SMALL_FILES = {
     "fs.file.impl.disable.cache": True,
 }
 
-_NAMED_FILE = r"/file=_([^/]*)/[^/]+\z"
+_NAMED_FILE = r"/file=_([^/]*)(?:/[^/]+|\.landed)\z"
 
 
 def land_lines(lines: DataFrame, folder: Folder) -> None:
@@ -31,18 +34,44 @@ def land_lines(lines: DataFrame, folder: Folder) -> None:
 
 
 def land_named_files(lines: DataFrame, folder: Folder) -> None:
-    """Like ``land_lines``, with one file for each ``file_name``, which its path spells out."""
+    """Like ``land_lines``, with one file for each ``file_name``, which its path spells out.
+
+    On a mounted file system they share one folder, which a stream lists in one call. Other stores
+    are reached only by Spark's writer, which needs a folder for each name.
+    """
+    # Spark would skip a name with this ending as an unfinished upload.
+    escaped = F.replace(F.url_encode("file_name"), F.lit("._COPYING_"), F.lit("%2E_COPYING_"))
     # The leading underscore keeps an empty name apart from Spark's marker for null.
-    named = lines.select("json_text", F.concat(F.lit("_"), F.url_encode("file_name")).alias("file"))
+    named = lines.select("json_text", F.concat(F.lit("_"), escaped).alias("file"))
     with folder.publishing(f"delivery-{uuid4().hex}") as draft:
         by_file = named.repartition(shuffle_partitions(folder.spark), "file")
-        by_file.write.option("maxRecordsPerFile", 0).partitionBy("file").text(draft.path)
+        scheme, _, path = draft.uri().partition(":")
+        if scheme == "file":
+            draft.create()
+            _write_side_by_side(by_file, path)
+        else:
+            by_file.write.option("maxRecordsPerFile", 0).partitionBy("file").text(draft.path)
+
+
+def _write_side_by_side(by_file: DataFrame, path: str) -> None:
+    """Let each task write its files, each under a hidden name first, so that it can be retried."""
+
+    def write(rows):
+        for name, lines in groupby(rows, itemgetter(0)):
+            unfinished = Path(path, f".{uuid4().hex}")
+            with unfinished.open("xb") as file:
+                file.writelines((text or b"") + b"\n" for _, text in lines)
+            escaped = (name or "").replace("%", "%25").replace("*", "%2A")
+            unfinished.replace(Path(path, f"file={escaped}.landed"))
+
+    as_bytes = by_file.select("file", F.col("json_text").cast("binary"))
+    as_bytes.sortWithinPartitions("file").foreachPartition(write)
 
 
 def file_name_of(path: ColumnOrName) -> Column:
     """The name under which a feed file was delivered, from the path stored as its lineage."""
     decoded = F.url_decode(F.replace(path, F.lit("+"), F.lit("%2B")))
-    # A landed name was escaped by land_named_files, and once more by Spark as a partition value.
+    # A landed name was escaped by land_named_files, and once more as a partition value is.
     landed = F.url_decode(F.url_decode(F.regexp_extract(decoded, _NAMED_FILE, 1)))
     return F.when(decoded.rlike(_NAMED_FILE), landed).otherwise(F.substring_index(decoded, "/", -1))
 
