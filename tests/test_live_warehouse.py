@@ -16,7 +16,8 @@ from tillwatch.saved_sql import SAVED_SQL, refresh_saved_reports, saved_report
 from tillwatch.session import CLUSTER_STREAM_DEFAULTS, default_setting
 from tillwatch.sources import raw
 from tillwatch.streaming.deliveries import Deliveries
-from tillwatch.streaming.layers import run_layers
+from tillwatch.streaming.layers import orders_stage, run_layers
+from tillwatch.streaming.stage import run_available
 from tillwatch.streaming.upserts import live_stock, run_upserts
 
 
@@ -156,3 +157,14 @@ def test_orders_join_and_close_exactly_on_time_under_rocksdb(spark, tmp_path):
         orders = rows(kpis.order_assembly_stream(spark, data_dir))
     assert sorted(order[0] for order in orders) == ["closed", "joined", "split", "split"]
     assert Counter(orders) == Counter(run_sql(data_dir, sql.statement("order_assembly_stream"))[1])
+
+
+def test_closed_orders_are_cleared_out_of_rocksdb(spark, silver_of, warehouse, monkeypatch):
+    monkeypatch.setattr("tillwatch.session.is_local", lambda spark: False)
+    lines = [*(line(str(number), "A") for number in range(50)), line("newest", "A", "11:00:00")]
+    warehouse.silver.append(silver_of(lines))
+    orders = warehouse.table("orders")
+    (query,) = run_available(orders_stage(warehouse.silver.read_stream(orders), orders))
+    (state,) = query.lastProgress.stateOperators
+    assert (orders.head().table_rows, state.numRowsTotal) == (50, 1)
+    assert state.customMetrics["rocksdbTotalBytesReadByCompaction"] > 0

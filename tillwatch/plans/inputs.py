@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tillwatch import jobs
 from tillwatch.functions import clock
-from tillwatch.operators import cleaning, inventory, windows
+from tillwatch.operators import cleaning, inventory, quality, windows
 from tillwatch.sources import raw
 from tillwatch.sources.scratch import materialize
 from tillwatch.sources.table import Table
@@ -42,6 +42,13 @@ def silver_deliveries(spark: SparkSession, data_dir: str) -> Deliveries:
     return Deliveries.daily(silver(spark, data_dir).drop(*_NOT_IN_GOLD), "bronze_ingested_at")
 
 
+def silver_by_sales_date(spark: SparkSession, data_dir: str) -> Deliveries:
+    """The clean lines with one delivery per sales date, mostly still in their stored order."""
+    with quality.kept_and_dropped(raw.order_events(spark, data_dir), F.lit(False)) as (kept, _):
+        lines = cleaning.as_silver(kept).drop(*_NOT_IN_GOLD, "bronze_ingested_at")
+        return Deliveries.daily(lines, "event_time")
+
+
 def latest_sale(spark: SparkSession, data_dir: str) -> datetime | None:
     """The time of the latest clean line, which decides what windows are closed."""
     return cleaning.latest_sale_time(raw.order_events(spark, data_dir))

@@ -7,7 +7,6 @@ from tillwatch.operators import rollups, windows
 from tillwatch.plans import inputs
 from tillwatch.rules import Rules
 from tillwatch.sources.warehouse import Warehouse
-from tillwatch.streaming.deliveries import Deliveries
 from tillwatch.streaming.layers import kpi_stage, orders_stage
 from tillwatch.streaming.stage import check_caught_up, run_available
 from tillwatch.streaming.upserts import CorrectedKpiStage
@@ -40,8 +39,7 @@ def kpi_late_merge(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def order_assembly_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream each sales date into a table of whole orders, written as their invoices fall quiet."""
-    unused = ("description", "unit_price", "bronze_ingested_at", "bronze_source_file")
-    deliveries = Deliveries.daily(inputs.silver(spark, data_dir).drop(*unused), "event_time")
+    deliveries = inputs.silver_by_sales_date(spark, data_dir)
     table = Warehouse.scratch(spark, "orders").table("orders", dated_by="first_event_time")
     stage = orders_stage(deliveries.stream, table)
     deliveries.feed(stage)

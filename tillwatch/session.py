@@ -108,9 +108,12 @@ def batch_file_listings(spark: SparkSession) -> None:
         spark.conf.set(_LISTING_TASKS, max(16, 2 * spark.sparkContext.defaultParallelism))
 
 
-def streaming_settings(spark: SparkSession) -> dict[str, str]:
+def streaming_settings(
+    spark: SparkSession, tuning: Mapping[str, str] | None = None
+) -> dict[str, str]:
     """The settings that a stream is started under: those it needs, and defaults for its host."""
     defaults = _LOCAL_STREAM_DEFAULTS if is_local(spark) else CLUSTER_STREAM_DEFAULTS
+    defaults = {**defaults, **(tuning or {})}
     values = {key: spark.conf.get(key, value) for key, value in defaults.items()} | _STREAM_NEEDS
     if is_local(spark):
         # Each state partition costs a file per batch, and more than one per core gains nothing.

@@ -28,6 +28,13 @@ TIERS = (("bronze",), ("silver",), GOLD)
 # The note in which a gold table that was built in batch says where its open windows begin.
 OPEN_FROM = "open_from_micros"
 
+# Looking for an invoice's open order steps over every deleted key behind it, and nearly all keys
+# of a batch are deleted. Compaction clears them out, but RocksDB does it only for full snapshots.
+_CLEAR_CLOSED_ORDERS = {
+    "spark.sql.streaming.stateStore.rocksdb.compactOnCommit": "true",
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "false",
+}
+
 
 def bronze_stage(events: DataFrame, table: Table) -> Stage:
     """Append events unfiltered. Bronze alone takes new columns."""
@@ -70,7 +77,8 @@ def reorder_stage(silver: DataFrame, table: Table, rules: Rules = DEFAULT_RULES)
 
 def orders_stage(silver: DataFrame, table: Table, rules: Rules = DEFAULT_RULES) -> Stage:
     """Append each order once, when its invoice has fallen quiet, and release its state."""
-    return Stage(assemble_orders(watermark(silver, rules.gold_delay), rules.order_gap), table)
+    orders = assemble_orders(watermark(silver, rules.gold_delay), rules.order_gap)
+    return Stage(orders, table, tuning=_CLEAR_CLOSED_ORDERS)
 
 
 def feed_events(

@@ -1,7 +1,7 @@
 """A stream that loads one table exactly once, and can be stopped and restarted at any time."""
 
 import logging
-from collections.abc import Iterator
+from collections.abc import Iterator, Mapping
 from contextlib import ExitStack, contextmanager
 from datetime import timedelta
 
@@ -26,15 +26,22 @@ class Stage:
     The table is created, or its schema checked, as the stage is made. With ``evolve`` it takes
     new columns instead of refusing them. The checkpoint lives in the table's folder, and the
     table records each batch's id, so a batch that Spark repeats after a crash is not loaded twice.
-    Rows that a batch job wrote to the table before stay.
+    Rows that a batch job wrote to the table before stay. ``tuning`` holds Spark settings for this
+    stream alone, which yield to the session's own.
     """
 
     def __init__(
-        self, rows: DataFrame, table: Table, evolve: bool = False, notes: Notes | None = None
+        self,
+        rows: DataFrame,
+        table: Table,
+        evolve: bool = False,
+        notes: Notes | None = None,
+        tuning: Mapping[str, str] | None = None,
     ):
         self.rows = rows
         self.table = table
         self.notes = notes
+        self.tuning = tuning
         self.checkpoint = table.checkpoint
         table.prepare(self.stored_schema(), evolve)
 
@@ -56,7 +63,7 @@ class Stage:
             .trigger(**trigger)
         )
         spark = self.rows.sparkSession
-        with settings(spark, streaming_settings(spark)):
+        with settings(spark, streaming_settings(spark, self.tuning)):
             return writer.start(checkpointLocation=self.checkpoint.path)
 
     def _load_once(self, batch: DataFrame, batch_id: int) -> None:
