@@ -54,3 +54,9 @@ def test_every_row_is_either_kept_or_dropped(spark, bronze_of, monkeypatch, trou
             ("8", "duplicate"),
             ("9", "duplicate"),
         ]
+
+
+def test_a_rebuild_compares_only_rivals(bronze_of, warehouse, compared):
+    jobs.rebuild_warehouse(bronze_of(LINES), warehouse)
+    assert compared == [2]
+    assert rows(jobs.audit_quarantine(warehouse)) == [("duplicate", 1), ("missing_invoice", 1)]

@@ -13,9 +13,7 @@ from tillwatch.operators import dashboard, inventory, ordering, quality, rollups
 from tillwatch.operators.cleaning import (
     as_silver,
     clean_orders,
-    dedup_lines,
     is_valid,
-    valid_lines,
     with_arrival_id,
     with_event_time,
 )
@@ -59,16 +57,10 @@ def rebuild_warehouse(backlog: DataFrame, warehouse: Warehouse) -> None:
     """
     stored = warehouse.bronze.replace(backlog)
     bronze = warehouse.bronze.read()
-    kept = materialize(dedup_lines(valid_lines(bronze)))
     notes = handover_notes(bronze, warehouse.rules.silver_delay)
-    dropped = quality.dropped_rows(bronze, kept, is_late=F.lit(False))
-    in_parallel(
-        warehouse.spark,
-        [
-            partial(warehouse.silver.replace, as_silver(kept), notes),
-            partial(warehouse.quarantine.replace, dropped),
-        ],
-    )
+    with quality.kept_and_dropped(bronze, is_late=F.lit(False)) as (kept, dropped):
+        warehouse.silver.replace(as_silver(kept), notes)
+        warehouse.quarantine.replace(dropped)
     warehouse.silver.bookmark.advance(to=stored)
     rebuild_gold(warehouse.silver.read(), warehouse)
     warehouse.register_layers()
