@@ -19,6 +19,9 @@ PARQUET_TIMES = ("spark.sql.parquet.outputTimestampType", "TIMESTAMP_MICROS")
 # few tasks, and gives every other task at most 32 tiny ones.
 EVEN_SCANS = ("spark.sql.files.openCostInBytes", "256k")
 
+# A task writes this many partitions side by side. By default it would sort all its rows first.
+OPEN_WRITERS = ("spark.sql.maxConcurrentOutputFileWriters", "16")
+
 _STREAM_NEEDS = {
     # Closed windows are written by a batch without input.
     "spark.sql.streaming.noDataMicroBatches.enabled": "true",

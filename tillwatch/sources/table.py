@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tillwatch.schemas import enforce_schema, evolve_schema
-from tillwatch.session import PARQUET_TIMES, batch_file_listings, default_setting
+from tillwatch.session import OPEN_WRITERS, PARQUET_TIMES, batch_file_listings, default_setting
 from tillwatch.sources import layout
 from tillwatch.sources.bookmark import Bookmark
 from tillwatch.sources.commit import HISTORY_SCHEMA, STREAMING_UPDATE, Commit
@@ -319,16 +319,17 @@ class Table:
 def _write(rows: DataFrame, folder: Folder, notes: Notes, dated_by: str | None) -> tuple[int, dict]:
     """Write rows, and return their number and the notes as measured on the way out.
 
-    Dated rows are sorted by time within each file, so that a time filter skips most of that too.
+    Dated rows go to their dates' files in the order in which they come, so no task holds them all.
     """
     seen = Observation()
     measures = [note.cast("string").alias(name) for name, note in notes.items()]
     rows = rows.observe(seen, F.count("*").alias("_rows"), *measures)
-    with default_setting(rows.sparkSession, *PARQUET_TIMES):
+    spark = rows.sparkSession
+    with default_setting(spark, *PARQUET_TIMES), default_setting(spark, *OPEN_WRITERS):
         if dated_by is None:
             rows.write.parquet(folder.path)
         else:
             dated = rows.withColumn(DAY, layout.day_of(dated_by))
-            dated.sortWithinPartitions(DAY, dated_by).write.partitionBy(DAY).parquet(folder.path)
+            dated.write.partitionBy(DAY).parquet(folder.path)
     noted = dict(seen.get)
     return noted.pop("_rows"), noted

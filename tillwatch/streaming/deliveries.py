@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 
 from tillwatch.functions import clock
 from tillwatch.functions.columns import ColumnOrName, column
+from tillwatch.session import OPEN_WRITERS, PARQUET_TIMES, default_setting
 from tillwatch.sources.scratch import scratch_folder
 from tillwatch.streaming.stage import Stage, run_available
 
@@ -25,7 +26,9 @@ class Deliveries:
         folder = scratch_folder(spark, "deliveries")
         self._waiting, self._arrived = folder / "waiting", folder / "arrived"
         labelled = rows.withColumn("delivery", column(label))
-        labelled.write.options(**_SPLITTABLE).partitionBy("delivery").parquet(self._waiting.path)
+        writer = labelled.write.options(**_SPLITTABLE).partitionBy("delivery")
+        with default_setting(spark, *PARQUET_TIMES), default_setting(spark, *OPEN_WRITERS):
+            writer.parquet(self._waiting.path)
         self._arrived.create()
         self._schema = rows.schema
         reader = spark.readStream.schema(rows.schema).option("recursiveFileLookup", True)
