@@ -7,7 +7,8 @@ import pytest
 from tests import shop
 from tests.results import rows
 from tests.shop import at, line
-from tillwatch.plans import bronze
+from tillwatch import session
+from tillwatch.plans import bronze, silver
 
 LINES = [line(str(n), "A", at("00:00") + timedelta(minutes=n)) for n in range(2 * 1440)]
 
@@ -40,3 +41,12 @@ def test_deliveries_and_loads_are_written_without_holding_rows(spark, tmp_path,
     history = bronze.load_history(spark, shop.write_tables(tmp_path, LINES))
     assert memory_of_writes(stages) == [0, 0, 0]
     assert rows(history.select("table_rows")) == [(0,), (1440,), (2880,)]
+
+
+@pytest.mark.parametrize("n_lines", [1440, 2880])
+def test_more_keys_are_checked_by_more_tasks(spark, tmp_path, stages, monkeypatch, n_lines):
+    monkeypatch.setattr(session, "TASK_ROWS", 100)
+    data_dir, before = shop.write_tables(tmp_path, [*LINES[:n_lines], LINES[5]]), spark.conf.getAll
+    assert rows(silver.duplicate_keys(spark, data_dir)) == [("5", "A", 2)]
+    assert 0 < max(stage.shuffleReadRecords() / stage.numTasks() for stage in stages()) <= 100
+    assert spark.conf.getAll == before

@@ -7,7 +7,9 @@ from tillwatch.functions import clock
 from tillwatch.operators import cleaning, orders, profiles, quality
 from tillwatch.plans import inputs
 from tillwatch.schemas import LINE_KEY
+from tillwatch.session import sized_tasks
 from tillwatch.sources import raw
+from tillwatch.sources.scratch import materialize
 from tillwatch.sources.warehouse import Warehouse
 from tillwatch.streaming.deliveries import Deliveries
 from tillwatch.streaming.silver import SilverStage
@@ -48,8 +50,10 @@ def silver_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def duplicate_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """The invoice and product pairs with several valid lines. Fails if any is left in silver."""
-    jobs.check_unique_lines(inputs.silver(spark, data_dir))
-    return profiles.duplicate_keys(cleaning.valid_lines(raw.order_events(spark, data_dir)))
+    events = raw.order_events(spark, data_dir)
+    with sized_tasks(spark, events.count()):
+        jobs.check_unique_lines(inputs.silver(spark, data_dir))
+        return materialize(profiles.duplicate_keys(cleaning.valid_lines(events)))
 
 
 def rejected_lines_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,5 +1,6 @@
 """Helpers around the caller's Spark session."""
 
+import math
 from collections import Counter
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
@@ -22,6 +23,9 @@ EVEN_SCANS = ("spark.sql.files.openCostInBytes", "256k")
 # A task writes this many partitions side by side. By default it would sort all its rows first.
 OPEN_WRITERS = ("spark.sql.maxConcurrentOutputFileWriters", "16")
 
+# The rows that one task sorts or groups where nearly every row has a key of its own.
+TASK_ROWS = 250_000
+
 _STREAM_NEEDS = {
     # Closed windows are written by a batch without input.
     "spark.sql.streaming.noDataMicroBatches.enabled": "true",
@@ -102,6 +106,23 @@ def default_setting(spark: SparkSession, key: str, value: str) -> Iterator[None]
                     spark.conf.unset(key)
 
 
+@contextmanager
+def sized_tasks(spark: SparkSession, n_rows: int) -> Iterator[None]:
+    """Cut the scans and shuffles that run in a ``with`` block into tasks of about ``TASK_ROWS``.
+
+    Spark sizes tasks by compressed bytes, and a few megabytes of those are a million short keys.
+    """
+    n_tasks = math.ceil(n_rows / TASK_ROWS)
+    values = {
+        "spark.sql.files.minPartitionNum": str(n_tasks),
+        "spark.sql.shuffle.partitions": str(n_tasks),
+        "spark.sql.adaptive.coalescePartitions.enabled": "false",
+    }
+    usual = min(shuffle_partitions(spark), spark.sparkContext.defaultParallelism)
+    with settings(spark, values if n_tasks > usual else {}):
+        yield
+
+
 def batch_file_listings(spark: SparkSession) -> None:
     """Have Spark list many small files with a few tasks per core, instead of one task per file.
 
