@@ -5,7 +5,7 @@ from datetime import timedelta
 import pytest
 
 from tests import shop
-from tests.results import rows
+from tests.results import bag, rows
 from tests.shop import at, line
 from tillwatch import session
 from tillwatch.plans import bronze, silver
@@ -50,3 +50,12 @@ def test_more_keys_are_checked_by_more_tasks(spark, tmp_path, stages, monkeypatc
     assert rows(silver.duplicate_keys(spark, data_dir)) == [("5", "A", 2)]
     assert 0 < max(stage.shuffleReadRecords() / stage.numTasks() for stage in stages()) <= 100
     assert spark.conf.getAll == before
+
+
+def test_compaction_writes_without_holding_rows(bronze_of, warehouse, stages):
+    events = bronze_of(LINES)
+    warehouse.bronze.append(events.repartition(6, "invoice_no"))
+    warehouse.bronze.compact()
+    assert memory_of_writes(stages) == [0, 0]
+    assert warehouse.bronze.file_count() == 2
+    assert bag(warehouse.bronze.read()) == bag(events)

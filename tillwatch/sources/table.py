@@ -189,7 +189,8 @@ class Table:
         """Rewrite the dates that have new or needlessly small files as a few large files each.
 
         A table without dates is rewritten whole. The rewrite is discarded unless it holds as many
-        rows as it should.
+        rows as it should. Each file of a dated table gets its own range of time, so a time filter
+        skips the others. Its rows are not sorted, which would take many times its size in memory.
 
         Args:
             keep: Picks the rows to keep from those that are rewritten.
